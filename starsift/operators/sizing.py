@@ -1,0 +1,42 @@
+"""Size checks that choose between plans. They read file statistics and run no job."""
+
+from pyspark.sql import DataFrame, Row
+
+# Session setting: inputs of at most this many bytes may be broadcast and are not checked for skew.
+SMALL_INPUT_SETTING = "spark.starsift.smallInputBytes"
+DEFAULT_SMALL_INPUT_BYTES = 16 * 1024 * 1024
+
+# Spark gives a scan task at least this much input, so smaller files leave cores idle.
+_SCAN_BYTES_PER_TASK = 4 * 1024 * 1024
+_WORTHWHILE_BYTES_PER_TASK = 128 * 1024
+
+
+def input_bytes(frame: DataFrame) -> int:
+    """The stored size of all that ``frame`` reads. A source of unknown size counts as huge."""
+    leaves = frame._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(str(leaves.apply(i).computeStats().sizeInBytes())) for i in range(leaves.size()))
+
+
+def is_small(frame: DataFrame) -> bool:
+    """Whether ``frame`` comes from so little input that one task could hold it."""
+    limit = frame.sparkSession.conf.get(SMALL_INPUT_SETTING, str(DEFAULT_SMALL_INPUT_BYTES))
+    return input_bytes(frame) <= int(limit)
+
+
+def spread(frame: DataFrame) -> DataFrame:
+    """Share a small input among the cores ahead of costly per-row work. A large one is left be."""
+    if frame.isStreaming:
+        return frame
+    size = input_bytes(frame)
+    cores = frame.sparkSession.sparkContext.defaultParallelism
+    tasks = min(cores, size // _WORTHWHILE_BYTES_PER_TASK)
+    scan_tasks = 1 + size // _SCAN_BYTES_PER_TASK
+    return frame.repartition(tasks) if tasks >= 2 * scan_tasks else frame
+
+
+def collect_at_most(frame: DataFrame, limit: int, what: str) -> list[Row]:
+    """Collect a result that is small by nature, and fail rather than cut it short if it is not."""
+    rows = frame.take(limit + 1)
+    if len(rows) > limit:
+        raise ValueError(f"expected at most {limit} {what}")
+    return rows
