@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starsift.analytics.cities import business_cities
-from starsift.functions.columns import evaluated_once
+from starsift.functions.columns import all_present, evaluated_once
 from starsift.functions.lists import fields
 from starsift.functions.times import TIME_UNITS, month_label, parse_time, time_parts
 from starsift.operators.sizing import spread
@@ -93,5 +93,5 @@ def merge_histories(stored: DataFrame, delivered: DataFrame) -> DataFrame:
 
 
 def _entries(checkins: DataFrame) -> DataFrame:
-    histories = spread(checkins.select("business_id", "date").dropna())
+    histories = spread(checkins.where(all_present("business_id", "date")))
     return histories.select("business_id", F.explode(fields(F.col("date"))).alias("entry"))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starsift.functions.columns import ordering, sum_or_zero
+from starsift.functions.columns import all_present, ordering, sum_or_zero
 from starsift.operators.ranking import top_k, top_k_per_group
 
 # Means are compared at this precision, so the order of summation cannot decide a rank.
@@ -17,7 +17,7 @@ def in_named_city(frame: DataFrame) -> DataFrame:
 
 def business_cities(businesses: DataFrame) -> DataFrame:
     """One ``(business_id, city)`` row per business: the smallest city that its rows name."""
-    named = in_named_city(businesses).dropna(subset="business_id")
+    named = in_named_city(businesses).where(all_present("business_id"))
     return named.groupBy("business_id").agg(F.min("city").alias("city"))
 
 

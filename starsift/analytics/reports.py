@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from starsift.analytics.checkins import peak_times
 from starsift.analytics.trending import hide_unknown_ids
 from starsift.analytics.words import word_counts
-from starsift.functions.columns import ordering
+from starsift.functions.columns import all_present, ordering
 from starsift.functions.lists import field_count
 from starsift.functions.ratings import is_positive
 from starsift.functions.times import TIME_UNITS, parse_time
@@ -37,8 +37,8 @@ def business_by_status(businesses: DataFrame) -> DataFrame:
 def business_checkins(businesses: DataFrame, checkins: DataFrame) -> DataFrame:
     """Each complete business row, once per history row of its id, with that history's length."""
     key, figures = "business_id", ["name", "city", "is_open", "review_count", "stars"]
-    complete = businesses.select(key, *figures).dropna()
-    lengths = checkins.dropna(subset=[key, "date"]).select(
+    complete = businesses.select(key, *figures).where(all_present(key, *figures))
+    lengths = checkins.where(all_present(key, "date")).select(
         key, field_count(F.col("date")).alias("checkin_count")
     )
     pairs = salted_join(
@@ -71,7 +71,7 @@ def user_details(
     """
     signed_up = parse_time(F.col("member_since"))
     this_year = (as_of or date.today()).year
-    complete = users.dropna(subset=USER.columns).where(signed_up.isNotNull())
+    complete = users.where(all_present(*USER.columns) & signed_up.isNotNull())
     return complete.select(
         "user_id",
         "review_count",

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starsift.analytics.checkins import checkin_events
-from starsift.functions.columns import evaluated_once, ordering
+from starsift.functions.columns import all_present, evaluated_once, ordering
 from starsift.functions.lists import fields
 from starsift.functions.ratings import is_positive
 from starsift.functions.times import is_on_or_after, month_end, parse_time, recency_start
@@ -67,7 +67,7 @@ def recent_checkins(checkins: DataFrame, as_of: date, rule: TrendingRule) -> Dat
     start = recency_start(as_of, rule.checkin_months)
     recent = F.filter(fields(F.col("date")), lambda entry: is_on_or_after(entry, start))
     count = evaluated_once(F.size(recent).cast("long"))
-    counted = checkins.dropna(subset="date").select("business_id", count.alias("checkins"))
+    counted = checkins.where(all_present("date")).select("business_id", count.alias("checkins"))
     return counted.where(F.col("checkins") > rule.checkins_over)
 
 
@@ -126,7 +126,7 @@ def trending_history(
 
 
 def _positive_since(reviews: DataFrame, start: date) -> DataFrame:
-    identified = F.col("review_id").isNotNull() & F.col("business_id").isNotNull()
+    identified = all_present("review_id", "business_id")
     return reviews.where(identified & is_positive() & is_on_or_after(F.col("date"), start))
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from starsift.analytics.cities import business_cities
 from starsift.functions import text
-from starsift.functions.columns import ordering, sum_or_zero
+from starsift.functions.columns import all_present, ordering, sum_or_zero
 from starsift.functions.ratings import polarity
 from starsift.operators.joins import lookup
 from starsift.operators.ranking import top_k_per_group
@@ -24,7 +24,7 @@ _SCORE_DECIMALS = 9
 
 def polar_texts(reviews: DataFrame, *columns: str) -> DataFrame:
     """The ``polarity``, ``text`` and ``columns`` of the reviews that have stars and a text."""
-    usable = reviews.where(F.col("stars").isNotNull() & F.col("text").isNotNull())
+    usable = reviews.where(all_present("stars", "text"))
     return spread(usable.select(polarity().alias("polarity"), "text", *columns))
 
 
@@ -134,7 +134,7 @@ def business_keywords(
     reviews: DataFrame, stop_words: DataFrame, k: int = 5, min_reviews: int = 5
 ) -> DataFrame:
     """Each business's ``k`` tokens with the highest TF-IDF, among those in ``min_reviews``."""
-    texts = reviews.where(F.col("text").isNotNull()).select("business_id", "text")
+    texts = reviews.where(all_present("text")).select("business_id", "text")
     counts = materialize(token_counts(spread(texts), ["business_id"]))
     (text_count,) = counts.agg(sum_or_zero("texts")).first()
     counts = counts.join(stop_words, F.col("token") == F.col("word"), "anti")

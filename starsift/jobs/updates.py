@@ -43,14 +43,14 @@ class RecordStore:
         parsed = deliveries.parse_lines(lines, self.entity)
         self._set_aside(deliveries.rejected(parsed))
 
-        key = self.entity.key
+        key, stored = self.entity.key, self.table.read()
         latest = materialize(deliveries.latest_records(parsed, self.entity))
-        matched = lookup(self.table.read().drop(*self.entity.columns[1:]), latest, key, "semi")
+        matched = lookup(stored.drop(*self.entity.columns[1:]), latest, key, "semi")
         action = F.when(F.col("replaces"), "updated").otherwise("inserted")
         newer = deliveries.newer_records(latest, matched, self.entity).withColumn("action", action)
         changes = materialize(self._as_stored(newer))
         if not changes.isEmpty():
-            self._apply(changes, matched)
+            self._apply(changes, stored, matched)
 
     def read(self) -> DataFrame:
         """The table, with each row's ``action`` and the ``line_id`` that it came from."""
@@ -61,8 +61,9 @@ class RecordStore:
         merged_in = F.lit(self.table.version + 1).alias("merged_in")
         return rows.select(*self.entity.columns, *deliveries.DELIVERY_COLUMNS, "action", merged_in)
 
-    def _apply(self, changes: DataFrame, matched: DataFrame) -> None:
-        self.table.replace(self._merged(self.table.read(), changes))
+    def _apply(self, changes: DataFrame, stored: DataFrame, matched: DataFrame) -> None:
+        """Write the next version. ``matched`` has the stored rows of all delivered keys."""
+        self.table.replace(self._merged(stored, changes))
 
     def _merged(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
         key = self.entity.key
@@ -87,12 +88,13 @@ class ReviewStore(RecordStore):
         month = F.coalesce(month_label(parse_time(F.col("date"))), F.lit("unknown"))
         return super()._as_stored(rows).withColumn("review_month", month)
 
-    def _apply(self, changes: DataFrame, matched: DataFrame) -> None:
+    def _apply(self, changes: DataFrame, stored: DataFrame, matched: DataFrame) -> None:
         places = matched.select("review_id", "review_month").distinct()
         losing = places.join(changes, "review_id", "semi").select("review_month")
         touched = losing.union(changes.select("review_month")).distinct()
         months = [row.review_month for row in touched.collect()]
-        self.table.replace_partitions(self._merged(self.table.read(months), changes), months)
+        affected = stored.where(F.col("review_month").isin(months))
+        self.table.replace_partitions(self._merged(affected, changes), months)
 
 
 class CityTotals:

@@ -11,7 +11,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starsift.operators.joins import hot_keys, lookup, salted_join
+from starsift.operators.joins import hot_keys, lookup, repeated_lookup, salted_join
 from starsift.sources.scratch import materialize
 
 # How far a node looks for its leader before the graph is contracted.
@@ -40,10 +40,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     merges = []
     for step in itertools.count():
-        hot = hot_keys(edges, "source")
-        leaders = materialize(_nearby_leaders(edges, hot, step))
+        leaders = _nearby_leaders(edges, step)
         merges.append(leaders)
-        links = edges.where(F.col("source") < F.col("target"))
+        links, hot = edges.where(F.col("source") < F.col("target")), hot_keys(edges, "source")
         for end in ("source", "target"):
             links = salted_join(links, leaders.toDF(end, f"new_{end}"), end, left_hot=hot)
         between = links.where(F.col("new_source") != F.col("new_target"))
@@ -59,16 +58,16 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return components
 
 
-def _nearby_leaders(edges: DataFrame, hot: dict, step: int) -> DataFrame:
+def _nearby_leaders(edges: DataFrame, step: int) -> DataFrame:
     """``(node, leader)``: the node within a few hops, itself included, that has the least hash."""
     least = F.min_by("leader", F.xxhash64("leader", F.lit(step))).alias("leader")
     either_end = F.explode(F.array("source", "target"))
     offers = edges.select(F.col("source").alias("node"), either_end.alias("leader"))
-    for _ in range(_HOPS_PER_CONTRACTION - 1):
-        leaders = offers.groupBy("node").agg(least).toDF("source", "leader")
-        passed = salted_join(edges, leaders, "source", left_hot=hot)
-        offers = passed.select(either_end.alias("node"), "leader")
-    return offers.groupBy("node").agg(least)
+    with repeated_lookup(edges, "source") as along_edges:
+        for _ in range(_HOPS_PER_CONTRACTION - 1):
+            leaders = offers.groupBy("node").agg(least).toDF("source", "leader")
+            offers = along_edges(leaders).select(either_end.alias("node"), "leader")
+        return materialize(offers.groupBy("node").agg(least))
 
 
 def solve_on_graph(
@@ -79,7 +78,7 @@ def solve_on_graph(
     ``nodes`` has ``(node, scale, constant)``. ``edges`` has a ``weight``, the same in both
     directions, and no loops. A node's absolute weights may add up to at most ``dominance * scale``,
     with ``dominance`` below 1. That bounds the error by the residual, and the iteration goes on
-    until every value is proven to be within ``tolerance``.
+    until every value is proven to be within ``tolerance``, relative to the largest if that is over 1.
 
     Sweeps are Jacobi steps with momentum (Golub and Varga, 1961), which need a third as many as
     plain ones. A sweep is one join and one aggregation: a node keeps its own state by sending it
@@ -90,36 +89,27 @@ def solve_on_graph(
         F.col("node").alias("source"), F.col("node").alias("target"), "scale", "constant"
     )
     system = materialize(edges.unionByName(loops, allowMissingColumns=True))
-    hot = hot_keys(system, "source")
-    # Without hubs the edges are partitioned once, and each sweep shuffles only its sums.
-    placed = system if hot else system.repartition("source").sortWithinPartitions("source").persist()
-
-    zero = F.lit(0.0)
-    state = nodes.select(F.col("node").alias("source"), zero.alias("value"), zero.alias("earlier"))
-    try:
-        error = math.inf
+    state = nodes.selectExpr("node AS source", "0D AS value", "0D AS earlier")
+
+    # Only a node's loop has a scale and a constant, and only the other edges have a weight.
+    residual = F.expr("sum(nvl(weight * value, constant - scale * value)) / max(scale)")
+    value, earlier = (F.expr(f"max(if(source = target, {c}, NULL))") for c in ("value", "earlier"))
+    node = F.col("target").alias("source")
+    sweep = [
+        (earlier + momentum * (value + residual - earlier)).alias("value"),
+        value.alias("earlier"),
+        residual.alias("residual"),
+    ]
+
+    error = math.inf
+    with repeated_lookup(system, "source") as along_edges:
         while error > tolerance:
             for _ in range(_SWEEPS_PER_WRITE):
-                state = _sweep(salted_join(placed, state, "source", left_hot=hot), momentum)
+                state = along_edges(state).groupBy(node).agg(*sweep)
             state = materialize(state)
-            (residual,) = state.agg(F.max(F.abs("residual"))).first()
-            previous_error, error = error, (residual or 0.0) / (1 - dominance)
-            if not error < previous_error:
-                raise ArithmeticError(f"the error bound stopped falling at {error:g}")
-    finally:
-        placed.unpersist()
+            worst, largest = state.agg(F.max(F.abs("residual")), F.max(F.abs("value"))).first()
+            bound = (worst or 0.0) / (1 - dominance) / max(largest or 0.0, 1.0)
+            if not bound < error:
+                raise ArithmeticError(f"the error bound stopped falling at {bound:g}")
+            error = bound
     return state.select(F.col("source").alias("node"), "value")
-
-
-def _sweep(messages: DataFrame, momentum: float) -> DataFrame:
-    received = messages.groupBy("target").agg(
-        F.expr("sum(nvl(weight * value, constant - scale * value)) / max(scale) AS residual"),
-        F.expr("max(if(source = target, value, NULL)) AS current"),
-        F.expr("max(if(source = target, earlier, NULL)) AS earlier"),
-    )
-    return received.selectExpr(
-        "target AS source",
-        f"earlier + {momentum!r}D * (current + residual - earlier) AS value",
-        "current AS earlier",
-        "residual",
-    )

@@ -5,8 +5,9 @@ on the optional side of an outer join. Joins against an aggregate, the common ca
 go through these functions. Their results are those of a plain join.
 """
 
+import contextlib
 import math
-from collections.abc import Mapping
+from collections.abc import Callable, Iterator, Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,6 +23,9 @@ DEFAULT_HOT_KEY_ROWS = 1_000_000
 _MAX_HOT_KEYS = 10_000
 _PROBES_PER_SHARD = 100
 
+_SALTS = ("_left_salt", "_right_salt")
+_HELPERS = (*_SALTS, "_left_copied", "_right_copied")
+
 HotKeys = Mapping[object, int]
 
 
@@ -54,6 +58,28 @@ def lookup(
     return salted_join(rows, table, key, how, left_hot=hot)
 
 
+@contextlib.contextmanager
+def repeated_lookup(rows: DataFrame, key: str) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A function that inner-joins ``rows`` to one table after another, each with a row per key.
+
+    ``rows`` is salted, shuffled and sorted once and then cached, so only the tables move.
+    """
+    if is_small(rows):
+        yield lambda table: rows.join(table, key)
+        return
+    hot = hot_keys(rows, key)
+    shards, keys = _shard_counts(rows, key, hot, {}), [key, *_SALTS] if hot else [key]
+
+    def salted(frame: DataFrame, side: str, other: str) -> DataFrame:
+        return _salted(frame, key, shards, side, other) if hot else frame
+
+    placed = salted(rows, "left", "right").repartition(*keys).sortWithinPartitions(*keys).persist()
+    try:
+        yield lambda table: placed.join(salted(table, "right", "left"), keys).drop(*_HELPERS)
+    finally:
+        placed.unpersist()
+
+
 def salted_join(
     left: DataFrame,
     right: DataFrame,
@@ -76,19 +102,15 @@ def salted_join(
     if not left_hot and not right_hot:
         return left.join(right, key, how)
 
-    shards = literal_frame(
-        left.sparkSession,
-        [(hot, left_hot.get(hot, 1), right_hot.get(hot, 1)) for hot in {*left_hot, *right_hot}],
-        f"_hot {left.schema[key].dataType.simpleString()}, _left_shards int, _right_shards int",
-    )
+    shards = _shard_counts(left, key, left_hot, right_hot)
     joined = _salted(left, key, shards, "left", "right").join(
-        _salted(right, key, shards, "right", "left"), [key, "_left_salt", "_right_salt"], how
+        _salted(right, key, shards, "right", "left"), [key, *_SALTS], how
     )
     if how in ("left", "full"):
         # A copied row has a partner in some shard, so finding none in another is no miss.
         matched = F.col("_left_copied").isNotNull() & F.col("_right_copied").isNotNull()
         joined = joined.where(matched | ~F.coalesce("_left_copied", "_right_copied"))
-    return joined.drop("_left_salt", "_right_salt", "_left_copied", "_right_copied")
+    return joined.drop(*_HELPERS)
 
 
 def _occurring(hot: HotKeys, frame: DataFrame, key: str) -> HotKeys:
@@ -101,6 +123,14 @@ def _occurring(hot: HotKeys, frame: DataFrame, key: str) -> HotKeys:
     return {value: shards for value, shards in hot.items() if value in present}
 
 
+def _shard_counts(left: DataFrame, key: str, left_hot: HotKeys, right_hot: HotKeys) -> DataFrame:
+    return literal_frame(
+        left.sparkSession,
+        [(hot, left_hot.get(hot, 1), right_hot.get(hot, 1)) for hot in {*left_hot, *right_hot}],
+        f"_hot {left.schema[key].dataType.simpleString()}, _left_shards int, _right_shards int",
+    )
+
+
 def _salted(frame: DataFrame, key: str, shards: DataFrame, side: str, other: str) -> DataFrame:
     """Put each row in one shard of its own side and in every shard of the other side.
 

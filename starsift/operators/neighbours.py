@@ -134,7 +134,7 @@ def _by_best_cell(queries: DataFrame, cones: Broadcast) -> DataFrame:
             yield block.append_column("cell", pa.array(cell, pa.int32()))
 
     labelled = queries.mapInArrow(add_best_cell, f"{queries.schema.toDDL()}, cell int")
-    return materialize(labelled.sortWithinPartitions("cell"))
+    return materialize(labelled.hint("rebalance", "cell").sortWithinPartitions("cell"))
 
 
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -152,6 +152,8 @@ STORED_TOTALS_CHECK = " UNION ALL ".join(
     for entity, stars in ((BUSINESS, "stars"), (USER, "average_stars"))
 )
 
+CHECKIN_EVENT_TABLE = CHECKIN_EVENTS
+
 CHECKIN_HISTORY_MERGE = f"""
 WITH histories AS (
     SELECT business_id, date, true AS stored FROM checkins

@@ -10,7 +10,7 @@ from starsift.analytics.reports import user_details
 from starsift.functions.times import TIME_UNITS
 from starsift.models import sentiment
 from starsift.sources import deliveries
-from starsift.sources.schemas import CHECKIN, REVIEW, USER, Entity
+from starsift.sources.schemas import CHECKIN, DELIVERY_LINES, REVIEW, USER, Entity
 from starsift.sources.versioned import VersionedTable
 from starsift.streaming.job import StreamJob
 from starsift.streaming.keyed_table import KeyedTable
@@ -51,6 +51,8 @@ class DeliveryLog:
 class IngestStream(StreamJob):
     """Loads an entity's lines into a typed table, once each, and quarantines the bad ones."""
 
+    input_schema = DELIVERY_LINES
+
     def __init__(self, spark: SparkSession, folder: str, entity: Entity = REVIEW):
         super().__init__(spark, folder)
         self.log = DeliveryLog(spark, self.path(entity.table), entity)
@@ -75,6 +77,8 @@ class UserDetailsStream(StreamJob):
     bringing the user back.
     """
 
+    input_schema = DELIVERY_LINES
+
     def __init__(self, spark: SparkSession, folder: str, profiles: DataFrame, as_of: date):
         super().__init__(spark, folder)
         self.profiles, self.as_of = profiles, as_of
@@ -105,6 +109,8 @@ class CheckinPeakStream(StreamJob):
     without reading any earlier check-in.
     """
 
+    input_schema = DELIVERY_LINES
+
     def __init__(self, spark: SparkSession, folder: str, histories: DataFrame):
         super().__init__(spark, folder)
         self.histories = histories
@@ -141,6 +147,8 @@ class CheckinPeakStream(StreamJob):
 class SentimentStream(StreamJob):
     """Scores every delivered review that has a text with the classifier saved in ``model_dir``."""
 
+    input_schema = DELIVERY_LINES
+
     def __init__(self, spark: SparkSession, folder: str, model_dir: str):
         super().__init__(spark, folder)
         self.model = sentiment.load_model(spark, model_dir)

@@ -30,6 +30,8 @@ class StreamJob(ABC):
     A job that is created on the folder of a stopped one resumes where that one left off.
     """
 
+    input_schema: StructType
+
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = str(folder)

@@ -9,6 +9,7 @@ from starsift.analytics import trending, words
 from starsift.analytics.activity import dated_reviews
 from starsift.analytics.reports import REPORTED_WORDS
 from starsift.functions.ratings import is_positive
+from starsift.sources.schemas import REVIEW
 from starsift.sources.versioned import VersionedTable
 from starsift.streaming.job import StreamJob
 from starsift.streaming.keyed_table import KeyedTable
@@ -21,6 +22,8 @@ class TrendingStream(StreamJob):
     the trending businesses that it has reviews for.
     """
 
+    input_schema = REVIEW.schema
+
     def __init__(
         self,
         spark: SparkSession,
@@ -59,6 +62,8 @@ class WordCountStream(StreamJob):
     The rest of the vocabulary stays untouched in Spark's state store.
     """
 
+    input_schema = REVIEW.schema
+
     def __init__(
         self, spark: SparkSession, folder: str, stop_words: DataFrame, k: int = REPORTED_WORDS
     ):
@@ -82,6 +87,8 @@ class WordCountStream(StreamJob):
 class DailyBalanceStream(StreamJob):
     """The number, positive share and mean stars of reviews by the day they were written."""
 
+    input_schema = REVIEW.schema
+
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self.days = KeyedTable(spark, self.path("days"), "day")
@@ -113,6 +120,8 @@ class BusinessRatingStream(StreamJob):
     beat the stored ones to the totals, and takes back those they replace.
     """
 
+    input_schema = REVIEW.schema
+
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self.versions = KeyedTable(spark, self.path("review_versions"), "review")
