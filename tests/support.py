@@ -1,7 +1,10 @@
 """Helpers for comparing query results with DuckDB and for writing small input tables."""
 
+import contextlib
+import importlib
+import io
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from pathlib import Path
 
 import duckdb
@@ -28,6 +31,12 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
         return connection.sql(sql).to_arrow_table()
 
 
+def sql_of(query: Callable) -> str | None:
+    """The SQL that stands beside a named query, if there is any."""
+    statements = importlib.import_module(f"{query.__module__}_sql")
+    return getattr(statements, query.__name__.upper(), None)
+
+
 def write_rows(path: Path, schema: StructType, rows: Iterable[Sequence]) -> None:
     records = [dict(zip(schema.fieldNames(), row, strict=True)) for row in rows]
     path.parent.mkdir(parents=True, exist_ok=True)
@@ -72,3 +81,15 @@ def _close(a, b, tolerance: float) -> bool:
     if isinstance(a, float) and isinstance(b, float | int):
         return math.isclose(a, b, rel_tol=tolerance, abs_tol=tolerance)
     return a == b
+
+
+def plan_of(frame: DataFrame) -> str:
+    """The physical plan as ``explain`` prints it."""
+    with contextlib.redirect_stdout(io.StringIO()) as printed:
+        frame.explain("formatted")
+    return printed.getvalue()
+
+
+def files_in(folder: Path | str) -> dict[Path, int]:
+    """Every file under a folder with the time it was last changed."""
+    return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*") if path.is_file()}

@@ -1,12 +1,10 @@
 """Every named query that has a statement in SQL returns the same rows as DuckDB does."""
 
-import importlib
-
 import pytest
 
 from starsift.cli import named_queries
 from starsift.plans import reports
-from tests.support import assert_same_rows, run_sql
+from tests.support import assert_same_rows, run_sql, sql_of
 
 ORDERED = {
     reports.business_ranking,
@@ -17,12 +15,6 @@ ORDERED = {
     reports.trending_businesses,
 }
 
-
-def sql_of(query):
-    statements = importlib.import_module(f"{query.__module__}_sql")
-    return getattr(statements, query.__name__.upper(), None)
-
-
 each_query = pytest.mark.parametrize("query", list(filter(sql_of, named_queries().values())))
 
 
