@@ -33,8 +33,8 @@ def is_on_or_after(text: Column, start: date) -> Column:
     because Parquet can use it to skip old row groups, and because it spares most rows the parse.
     """
     day = start.isoformat()
-    may_qualify = (text >= day) | (text.startswith(" ") & (F.ltrim(text) >= day))
-    return may_qualify & parse_time(text).isNotNull()
+    may_qualify = (text >= day) | text.startswith(" ")
+    return may_qualify & (F.ltrim(text) >= day) & parse_time(text).isNotNull()
 
 
 def month_label(time: Column) -> Column:

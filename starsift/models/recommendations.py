@@ -12,7 +12,7 @@ from starsift.functions.vectors import direction
 from starsift.models.ratings import of_kind, with_both_sides
 from starsift.models.recommender import RatingModel
 from starsift.operators.joins import hot_keys, salted_join
-from starsift.operators.neighbours import top_inner_products
+from starsift.operators.neighbours import nearest_directions, top_inner_products
 from starsift.operators.ranking import top_k_per_group
 from starsift.sources.scratch import materialize
 
@@ -33,8 +33,8 @@ def recommend(
     found = top_inner_products(
         tastes.toDF("query", "vector"),
         of_kind(model.factors, "business", "factor").toDF("item", "vector"),
+        rated.select(*_PAIR).distinct().toDF("query", "item"),
         k,
-        excluded=rated.select(*_PAIR).distinct().toDF("query", "item"),
     )
     return found.toDF("user_id", "rank", "business_id", "score")
 
@@ -70,22 +70,20 @@ def ranking_quality(
 def similar_businesses(model: RatingModel, k: int = 10) -> DataFrame:
     """Each business's ``k`` nearest by cosine: ``(business_id, rank, similar_id, similarity)``.
 
-    Businesses with the same few ratings get the same factor. Such twins are searched for once, and
-    only their ``k + 1`` smallest ids are candidates, as no other could win a tie against those.
+    Businesses with the same few ratings get the same factor. Only the ``k + 1`` smallest ids among
+    such twins take part in the search, as no other could win a tie; the rest share their result.
     """
     businesses = of_kind(model.factors, "business", "factor").select(
         "business_id", direction("business_factor").alias("vector")
     )
-    businesses = materialize(businesses.withColumn("query", F.md5(F.to_json("vector"))))
-    twins = materialize(top_k_per_group(businesses, ["query"], ordering("business_id"), k + 1))
-    nearest = top_inner_products(
-        twins.where(F.col("rank") == 1).select("query", "vector"),
-        twins.select(F.col("business_id").alias("item"), "vector"),
-        k + 1,
-    )
+    businesses = materialize(businesses.withColumn("twins", F.md5(F.to_json("vector"))))
+    searched = materialize(top_k_per_group(businesses, ["twins"], ordering("business_id"), k + 1))
+    firsts = searched.where(F.col("rank") == 1).select(F.col("business_id").alias("query"), "twins")
+    items = searched.select(F.col("business_id").alias("item"), "vector")
+    nearest = nearest_directions(items, k + 1).join(firsts, "query")
     ids = businesses.drop("vector")
     others = (
-        salted_join(ids, nearest, "query", left_hot=hot_keys(ids, "query"))
+        salted_join(ids, nearest, "twins", left_hot=hot_keys(ids, "twins"))
         .where(F.col("item") != F.col("business_id"))
         .select(
             "business_id",

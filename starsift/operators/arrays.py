@@ -1,6 +1,7 @@
 """Moving vectors between Arrow columns and NumPy matrices inside tasks."""
 
 import sys
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -20,8 +21,19 @@ def to_matrix(vectors: pa.Array) -> np.ndarray:
 
 def to_vectors(matrix: np.ndarray) -> pa.ListArray:
     """The rows of a matrix as a column of lists."""
-    rows, width = matrix.shape
-    return pa.ListArray.from_arrays(np.arange(rows + 1, dtype=np.int32) * width, matrix.ravel())
+    return to_lists(matrix.ravel(), np.full(len(matrix), matrix.shape[1]))
+
+
+def to_lists(values: pa.Array | np.ndarray, lengths: np.ndarray) -> pa.ListArray:
+    """Consecutive runs of ``values`` as a column of lists."""
+    return pa.ListArray.from_arrays(np.append(0, lengths.cumsum()).astype(np.int32), values)
+
+
+def in_blocks(batches: Iterator[pa.RecordBatch], rows: int = 512) -> Iterator[pa.RecordBatch]:
+    """Cut batches to at most ``rows``, which bounds the matrices that are computed from them."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, rows):
+            yield batch.slice(start, rows)
 
 
 ship_with_tasks(__name__)

@@ -6,7 +6,6 @@ its own rows and passes on only their weighted sums.
 """
 
 import functools
-import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -15,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starsift.functions.columns import all_present
-from starsift.operators.arrays import ship_with_tasks, to_matrix
+from starsift.operators.arrays import in_blocks, ship_with_tasks, to_matrix
 from starsift.operators.distributions import summarized
 from starsift.operators.regression import Pairs
 from starsift.sources.literals import literal_frame
@@ -23,7 +22,6 @@ from starsift.sources.literals import literal_frame
 ship_with_tasks(__name__)
 
 _SUMS = ("n", "su", "sv", "suu", "suv")
-_ROWS_PER_DRAW = 2_048
 # A resample's x counts as constant once its variance is lost in the rounding of its squares.
 _CONSTANT_RATIO = 1e-12
 
@@ -99,18 +97,16 @@ def _resampled_sums(
 ) -> Iterator[pa.RecordBatch]:
     """A task's share of the sums of each pair and resample. Resample 0 is the data itself."""
     sums = np.zeros((resamples + 1, len(pairs) * len(_SUMS)))
-    for batch in batches:
-        for start in range(0, batch.num_rows, _ROWS_PER_DRAW):
-            chunk = batch.slice(start, _ROWS_PER_DRAW)
-            rows, copies = to_matrix(chunk["row"]), chunk["count"].to_numpy()
-            # Seeding from the rows makes a repeated task draw what the lost one drew.
-            generator = np.random.default_rng([seed, zlib.crc32(rows), *rows[0].view(np.uint32)])
-            weights = np.vstack([copies, generator.poisson(copies, (resamples, len(copies)))])
-            terms = []
-            for x, y, x_mean in pairs:
-                u, v = rows[:, x] - x_mean, rows[:, y]
-                terms += [np.ones_like(u), u, v, u * u, u * v]
-            sums += weights.astype(np.float64) @ np.column_stack(terms)
+    for block in in_blocks(batches):
+        rows, copies = to_matrix(block["row"]), block["count"].to_numpy()
+        # Seeding from the rows makes a repeated task draw what the lost one drew.
+        generator = np.random.default_rng([seed, *rows[0].view(np.uint32)])
+        weights = np.vstack([copies, generator.poisson(copies, (resamples, len(copies)))])
+        terms = []
+        for x, y, x_mean in pairs:
+            u, v = rows[:, x] - x_mean, rows[:, y]
+            terms += [np.ones_like(u), u, v, u * u, u * v]
+        sums += weights.astype(np.float64) @ np.column_stack(terms)
     if sums.any():
         resample, pair = np.divmod(np.arange((resamples + 1) * len(pairs)), len(pairs))
         columns = [pair, resample, *sums.reshape(-1, len(_SUMS)).T]

@@ -1,202 +1,147 @@
-"""Exact top-k search by inner product that does not score every pair.
+"""Exact top-k search among vectors that does not score every pair.
 
-Items are grouped into cells around pivots, and each cell is summed up by a cone: its axis, its
-widest angle and its longest vector. The cone bounds what any query can score in the cell (Ram and
-Gray, 2012). A first pass scores each query's most promising cells, and its k-th best score becomes
-a floor. A second pass scores only the other cells whose bound reaches that floor.
-
-Only the cones are broadcast, and there are at most ``_MAX_CELLS`` of them. Queries and items meet
-in a join on the cell, in blocks of bounded size that are scored as one matrix product.
+A first pass scores each query's most promising cells of an index, and its k-th best score becomes a
+floor. A second pass scores only the other cells in which that floor could be reached. Queries and
+items meet in a join, in blocks of bounded size that are scored as one matrix product.
 """
 
 import functools
 import math
 from collections.abc import Iterator
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starsift.functions.columns import ordering
-from starsift.operators.arrays import ship_with_tasks, to_matrix
+from starsift.operators.arrays import in_blocks, ship_with_tasks, to_lists, to_matrix
+from starsift.operators.joins import salted_join
 from starsift.operators.ranking import top_k_per_group
+from starsift.operators.sizing import is_small
+from starsift.operators.vector_index import CellIndex, by_length, by_pivot
 from starsift.sources.literals import literal_frame
 from starsift.sources.scratch import materialize
 
 ship_with_tasks(__name__)
 
-_MAX_CELLS = 16_384
+CELL_SIZE = 512
+
 _ITEMS_PER_BLOCK = 4_096
-_QUERIES_PER_BLOCK = 512
-# Allowances for rounding, so that a bound or a first estimate never cuts off a true result.
-_ANGLE_SLACK = 1e-6
+# How far a score from a matrix product may be from the same score summed on its own.
 _SCORE_SLACK = 1e-9
-
 _PROBE_SCHEMA = (
-    "cell int, queries array<struct<query: string, vector: array<double>, wanted: long, "
-    "floor: double>>"
+    "cell long, "
+    "queries array<struct<query: string, vector: array<double>, wanted: long, floor: double>>"
 )
 
 
-class _Cones(NamedTuple):
-    """Per cell: its pivot, number of items, greatest length and widest angle from the pivot."""
+def top_inner_products(
+    queries: DataFrame, items: DataFrame, excluded: DataFrame, k: int, cell_size: int = CELL_SIZE
+) -> DataFrame:
+    """Each query's ``k`` best items, as ``(query, rank, item, score)``; the smaller id wins a tie.
+
+    ``queries`` has ``(query, vector)`` and ``items`` has ``(item, vector)``, with unique string ids
+    and arrays of doubles. ``excluded`` lists distinct ``(query, item)`` pairs to pass over. A query
+    asks for one more item per exclusion, so its exclusions never have to fit in one row.
+    """
+    index, placed = by_length(items, cell_size)
+    excluded = materialize(excluded)
+    counted = queries.join(excluded.groupBy("query").count(), "query", "left")
+    asking = counted.select("query", "vector", (k + F.coalesce("count", F.lit(0))).alias("wanted"))
+    return _search(asking, placed, index, k, excluded)
+
 
-    pivots: np.ndarray
-    sizes: np.ndarray
-    lengths: np.ndarray
-    angles: np.ndarray
+def nearest_directions(items: DataFrame, k: int, cell_size: int = CELL_SIZE) -> DataFrame:
+    """Each item's ``k`` nearest items by cosine, itself included: ``(query, rank, item, score)``.
 
+    ``items`` has ``(item, vector)`` with unique string ids and vectors of length 1 or 0.
+    """
+    index, placed = by_pivot(items, cell_size)
+    wanted = F.lit(k).cast("long").alias("wanted")
+    return _search(placed.select(F.col("item").alias("query"), "vector", wanted), placed, index, k)
 
-def top_inner_products(
+
+def _search(
     queries: DataFrame,
-    items: DataFrame,
+    placed: DataFrame,
+    index: CellIndex,
     k: int,
     excluded: DataFrame | None = None,
-    cell_size: int = 512,
 ) -> DataFrame:
-    """Each query's ``k`` best items, as ``(query, rank, item, score)``; the smaller id wins a tie.
+    blocks = _ItemBlocks(placed, index)
 
-    ``queries`` has ``(query, vector)`` and ``items`` has ``(item, vector)``, with unique string ids
-    and arrays of doubles. ``excluded`` lists distinct ``(query, item)`` pairs to pass over.
-    """
-    spark = queries.sparkSession
-    item_count = items.count()
-    if item_count == 0:
-        return literal_frame(spark, [], "query string, rank long, item string, score double")
-    blocks, cones = _index(items, min(math.ceil(item_count / cell_size), _MAX_CELLS))
-    shared = spark.sparkContext.broadcast(tuple(cones))
-
-    # A query asks for one more item per exclusion, so its exclusions never have to be in one row.
-    wanted = F.lit(k).cast("long")
-    if excluded is not None:
-        excluded = materialize(excluded)
-        queries = queries.join(excluded.groupBy("query").count(), "query", "left")
-        wanted += F.coalesce("count", F.lit(0))
-    queries = _by_best_cell(queries.select("query", "vector", wanted.alias("wanted")), shared)
-
-    def search(probing: DataFrame) -> DataFrame:
-        probes = probing.select("query", "vector", "wanted", "floor").mapInArrow(
-            functools.partial(_route, cones=shared), _PROBE_SCHEMA
-        )
-        found = probes.join(blocks, "cell").mapInArrow(
-            _score, "query string, item string, score double"
-        )
+    def scored(probing: DataFrame) -> DataFrame:
+        found = blocks.score(probing.mapInArrow(_by_cell, _PROBE_SCHEMA))
         return found if excluded is None else found.join(excluded, ["query", "item"], "anti")
 
     def best(found: DataFrame) -> DataFrame:
         return top_k_per_group(found, ["query"], ordering("-score", "item"), k)
 
-    first = materialize(best(search(queries.withColumn("floor", F.lit(-math.inf)))))
+    schema = "query string, vector array<double>, wanted long, cells array<long>, floor double"
+    planned = materialize(queries.mapInArrow(functools.partial(_first_cells, index), schema))
+    first = materialize(best(scored(planned)))
+
     # A query that found fewer than k items has already seen every cell.
     floors = first.where(F.col("rank") == k).select("query", F.col("score").alias("floor"))
-    second = search(queries.join(floors, "query").sortWithinPartitions("cell"))
+    floored = planned.drop("floor").join(floors, "query").sortWithinPartitions("cells")
+    second = scored(floored.mapInArrow(functools.partial(_remaining_cells, index), schema))
     return best(first.drop("rank").unionByName(second))
 
 
-def _index(items: DataFrame, cells: int) -> tuple[DataFrame, _Cones]:
-    """Group the items around ``cells`` of them: ``(cell, items)`` blocks and the cells' cones."""
-    chosen = items.orderBy(F.xxhash64("item"), "item").take(cells)
-    pivots = np.array([row.vector for row in chosen])
-    placed = materialize(
-        items.select("item", "vector").mapInArrow(
-            functools.partial(_place, pivots=pivots),
-            "item string, vector array<double>, cell int, length double, angle double",
-        )
-    )
-    extents = np.zeros((3, cells))
-    summaries = placed.groupBy("cell").agg(F.count("*"), F.max("length"), F.max("angle"))
-    for cell, *extent in summaries.collect():
-        extents[:, cell] = extent
-    cones = _Cones(pivots, *extents)
-
-    block_counts = literal_frame(
-        items.sparkSession,
-        [(cell, math.ceil(size / _ITEMS_PER_BLOCK)) for cell, size in enumerate(cones.sizes)],
-        "cell int, blocks int",
-    )
-    blocks = (
-        placed.join(F.broadcast(block_counts), "cell")
-        .groupBy("cell", F.pmod(F.hash("item"), "blocks"))
-        .agg(F.sort_array(F.collect_list(F.struct("item", "vector"))).alias("items"))
-    )
-    return materialize(blocks.select("cell", "items")), cones
-
-
-def _by_best_cell(queries: DataFrame, cones: Broadcast) -> DataFrame:
-    """Store the queries so that neighbouring rows probe the same cells and can share a block."""
-
-    def add_best_cell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in _blocks(batches):
-            cell = (to_matrix(block["vector"]) @ _Cones(*cones.value).pivots.T).argmax(axis=1)
-            yield block.append_column("cell", pa.array(cell, pa.int32()))
-
-    labelled = queries.mapInArrow(add_best_cell, f"{queries.schema.toDDL()}, cell int")
-    return materialize(labelled.hint("rebalance", "cell").sortWithinPartitions("cell"))
-
-
-def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for start in range(0, batch.num_rows, _QUERIES_PER_BLOCK):
-            yield batch.slice(start, _QUERIES_PER_BLOCK)
-
-
-def _directions(vectors: np.ndarray) -> np.ndarray:
-    lengths = np.linalg.norm(vectors, axis=1, keepdims=True)
-    return vectors / np.where(lengths > 0, lengths, 1.0)
-
+class _ItemBlocks:
+    """The items of each cell, stored in as many numbered blocks as it takes to bound their size."""
 
-def _place(batches: Iterator[pa.RecordBatch], pivots: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """Add each item's nearest pivot, its length and its angle from that pivot."""
-    half_squares, axes = (pivots**2).sum(axis=1) / 2, _directions(pivots)
-    for block in _blocks(batches):
-        vectors = to_matrix(block["vector"])
-        cell = (vectors @ pivots.T - half_squares).argmax(axis=1).astype(np.int32)
-        angle = np.arccos((_directions(vectors) * axes[cell]).sum(axis=1).clip(-1, 1))
-        yield pa.record_batch(
-            [*block.columns, cell, np.linalg.norm(vectors, axis=1), angle],
-            names=[*block.schema.names, "cell", "length", "angle"],
+    def __init__(self, placed: DataFrame, index: CellIndex):
+        spark = placed.sparkSession
+        counts = np.ceil(index.sizes / _ITEMS_PER_BLOCK).astype(int)
+        spans = zip(range(len(counts)), counts.cumsum() - counts, counts, strict=True)
+        layout = literal_frame(spark, spans, "cell long, start long, blocks long")
+        self.layout = F.broadcast(layout.where(F.col("blocks") > 0))
+        self.blocks = materialize(
+            placed.join(self.layout, "cell")
+            .groupBy((F.col("start") + F.pmod(F.hash("item"), "blocks")).alias("block"))
+            .agg(F.sort_array(F.collect_list(F.struct("item", "vector"))).alias("items"))
         )
-
-
-def _route(batches: Iterator[pa.RecordBatch], cones: Broadcast) -> Iterator[pa.RecordBatch]:
-    """Regroup queries into one ``(cell, queries)`` row for each cell that any of them probes."""
-    for block in _blocks(batches):
-        probed = _cells_to_probe(
-            to_matrix(block["vector"]),
-            block["wanted"].to_numpy(),
-            block["floor"].to_numpy(),
-            _Cones(*cones.value),
-        )
-        cells, members = np.nonzero(probed.T)
-        distinct, starts = np.unique(cells, return_index=True)
-        offsets = np.append(starts, len(members)).astype(np.int32)
-        queries = pa.ListArray.from_arrays(offsets, block.to_struct_array().take(members))
-        yield pa.record_batch([distinct.astype(np.int32), queries], names=["cell", "queries"])
-
-
-def _cells_to_probe(
-    vectors: np.ndarray, wanted: np.ndarray, floors: np.ndarray, cones: _Cones
-) -> np.ndarray:
-    """A query-by-cell mask of the promising cells or, given a floor, of the others that reach it.
-
-    The promising cells are those with the best pivots, as many as hold ``wanted`` items. Their
-    scores are summed in a fixed order, so that both passes agree on which they are.
-    """
-    pivot_scores = sum(np.outer(*pair) for pair in zip(vectors.T, cones.pivots.T, strict=True))
-    order = np.argsort(-pivot_scores, axis=1, kind="stable")
-    sizes = cones.sizes[order]
-    promising = np.empty(order.shape, dtype=bool)
-    np.put_along_axis(promising, order, sizes.cumsum(axis=1) - sizes < wanted[:, None], axis=1)
-
-    to_axis = np.arccos((_directions(vectors) @ _directions(cones.pivots).T).clip(-1, 1))
-    to_cone = (to_axis - cones.angles - _ANGLE_SLACK).clip(0, np.pi / 2)
-    bounds = np.linalg.norm(vectors, axis=1, keepdims=True) * cones.lengths * np.cos(to_cone)
-    reaching = bounds * (1 + _SCORE_SLACK) >= floors[:, None]
-    has_floor = np.isfinite(floors)[:, None]
-    return np.where(has_floor, reaching & ~promising, promising) & (cones.sizes > 0)
+        crowded = 0 if is_small(self.blocks) else counts[: index.crowded_cells].sum()
+        self.hot = dict.fromkeys(range(crowded), int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+    def score(self, probes: DataFrame) -> DataFrame:
+        """The best ``(query, item, score)`` rows of each block that a ``(cell, queries)`` row meets."""
+        block = F.explode(F.sequence("start", F.col("start") + F.col("blocks") - 1))
+        addressed = probes.join(self.layout, "cell").select(block.alias("block"), "queries")
+        pairs = salted_join(addressed, self.blocks, "block", left_hot=self.hot)
+        return pairs.mapInArrow(_score, "query string, item string, score double")
+
+
+def _first_cells(index: CellIndex, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Give each query its promising ``cells`` and no ``floor``."""
+    for block in in_blocks(batches):
+        mask = index.promising(to_matrix(block["vector"]), block["wanted"].to_numpy())
+        cells = to_lists(mask.nonzero()[1], mask.sum(axis=1))
+        floors = pa.repeat(-math.inf, len(block))
+        yield block.append_column("cells", cells).append_column("floor", floors)
+
+
+def _remaining_cells(
+    index: CellIndex, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Replace each query's ``cells`` by the others in which it could reach its floor."""
+    for block in in_blocks(batches):
+        mask = index.reachable(to_matrix(block["vector"]), block["floor"].to_numpy())
+        mask[block["cells"].value_parent_indices(), block["cells"].flatten()] = False
+        cells = to_lists(mask.nonzero()[1], mask.sum(axis=1))
+        yield block.set_column(block.schema.get_field_index("cells"), "cells", cells)
+
+
+def _by_cell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Regroup queries into one ``(cell, queries)`` row for each cell that any of them lists."""
+    for block in in_blocks(batches):
+        listed = block["cells"].flatten().to_numpy()
+        members = block["cells"].value_parent_indices().to_numpy()[np.argsort(listed)]
+        cells, counts = np.unique(listed, return_counts=True)
+        queries = block.drop_columns("cells").to_struct_array().take(members)
+        yield pa.record_batch([cells, to_lists(queries, counts)], names=["cell", "queries"])
 
 
 def _score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -222,13 +167,13 @@ def _best_pairs(
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Row numbers of the queries and items, and scores. The earlier item wins a tie."""
     estimates = queries @ items.T
-    last_wanted = np.sort(estimates, axis=1)[np.arange(len(queries)), -wanted.clip(1, len(items))]
-    cutoffs = np.maximum(last_wanted, floors)
-    query, item = np.nonzero(estimates >= (cutoffs - _SCORE_SLACK * (1 + abs(cutoffs)))[:, None])
+    if np.isinf(floors).all():
+        floors = np.sort(estimates, axis=1)[np.arange(len(queries)), -wanted.clip(1, len(items))]
+    query, item = np.nonzero(estimates >= (floors - _SCORE_SLACK * (1 + abs(floors)))[:, None])
 
     # A matrix product rounds by position in the block, so the short list is scored pair by pair.
     score = (queries[query] * items[item]).sum(axis=1)
-    order = np.lexsort((item, -score, query))
+    order = np.lexsort((-score, query))
     place = np.arange(len(query)) - np.searchsorted(query, query)
     kept = order[place < wanted[query]]
     return query[kept], item[kept], score[kept]

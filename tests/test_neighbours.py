@@ -3,7 +3,8 @@
 import numpy as np
 import pytest
 
-from starsift.operators.neighbours import top_inner_products
+from starsift.operators.neighbours import nearest_directions, top_inner_products
+from starsift.operators.vector_index import by_length, by_pivot
 from tests.support import assert_same_rows
 
 
@@ -16,6 +17,10 @@ def vectors(prefix, count, seed, signed):
     return {f"{prefix}{number}": row for number, row in enumerate(rows)}
 
 
+def directions(items):
+    return {i: np.divide(v, np.linalg.norm(v) or 1).tolist() for i, v in items.items()}
+
+
 def brute_force(queries, items, k, excluded):
     rows = []
     for query, taste in queries.items():
@@ -40,8 +45,36 @@ def test_search_is_exact_with_copies_zeros_and_exclusions(frame, cell_size, sign
     found = top_inner_products(
         frame(queries.items(), "query string, vector array<double>"),
         frame(items.items(), "item string, vector array<double>"),
+        frame(excluded, "query string, item string"),
         k=10,
-        excluded=frame(excluded, "query string, item string"),
         cell_size=cell_size,
     )
     assert_same_rows(found, brute_force(queries, items, 10, excluded))
+
+
+@pytest.mark.parametrize(("cell_size", "signed"), [(3, True), (25, False)])
+def test_nearest_directions_are_exact_with_copies_and_zeros(frame, at_scale, cell_size, signed):
+    items = directions(vectors("i", 400, 3, signed))
+    table = frame(items.items(), "item string, vector array<double>")
+    assert_same_rows(nearest_directions(table, 10, cell_size), brute_force(items, items, 10, set()))
+
+
+def test_cells_of_several_blocks_are_searched_whole(frame, at_scale):
+    items = directions(vectors("i", 20_000, 4, True))
+    queries = dict(list(vectors("q", 12, 5, True).items())[3:])
+    found = top_inner_products(
+        frame(queries.items(), "query string, vector array<double>"),
+        frame(items.items(), "item string, vector array<double>"),
+        frame([], "query string, item string"),
+        k=5,
+    )
+    assert_same_rows(found, brute_force(queries, items, 5, set()))
+
+
+@pytest.mark.parametrize(("build_index", "prepare"), [(by_length, dict), (by_pivot, directions)])
+def test_the_indexes_rule_out_most_items(frame, build_index, prepare):
+    items = prepare(dict(list(vectors("i", 6000, 6, False).items())[2000:]))
+    index, _ = build_index(frame(items.items(), "item string, vector array<double>"), 32)
+    matrix = np.array(list(items.values()))
+    floors = np.sort(matrix[:100] @ matrix.T, axis=1)[:, -10]
+    assert (index.reachable(matrix[:100], floors) @ index.sizes).mean() < len(items) / 10

@@ -40,7 +40,8 @@ def test_no_python_cross_join_or_single_partition(spark, odd_dir, at_scale, quer
     assert not re.search("Python|InArrow|Cartesian|NestedLoop|SinglePartition", plan)
 
 
-def test_trending_filters_in_the_scan_and_shuffles_no_text_or_history(tables, at_scale):
+def test_trending_filters_in_the_scan_and_shuffles_no_history(tables, at_scale, configure):
+    configure({"spark.sql.maxMetadataStringLength": "1000"})
     plan = plan_of(
         trending.trending_businesses(tables.businesses, tables.checkins, tables.reviews, DUMP_DAY)
     )
