@@ -7,7 +7,7 @@ from starsift.analytics.cities import business_cities
 from starsift.functions.columns import all_present, evaluated_once
 from starsift.functions.lists import fields
 from starsift.functions.times import TIME_UNITS, month_label, parse_time, time_parts
-from starsift.operators.sizing import spread
+from starsift.sources.sizing import spread
 
 _ENTRY_SEPARATOR = ", "
 

@@ -9,9 +9,9 @@ from starsift.analytics.cities import business_cities
 from starsift.functions import text
 from starsift.functions.columns import all_present, ordering, sum_or_zero
 from starsift.functions.ratings import polarity
-from starsift.operators.joins import lookup
+from starsift.operators.joins import hot_keys_from_counts, lookup, salted_join
 from starsift.operators.ranking import top_k_per_group
-from starsift.operators.sizing import spread
+from starsift.sources.sizing import clustered, is_small, spread
 from starsift.sources.scratch import materialize
 
 # Each sketch has 8,192 counters, which keeps its error under 1/2,340 of the words it has seen.
@@ -135,38 +135,29 @@ def business_keywords(
 ) -> DataFrame:
     """Each business's ``k`` tokens with the highest TF-IDF, among those in ``min_reviews``."""
     texts = reviews.where(all_present("text")).select("business_id", "text")
-    counts = materialize(token_counts(spread(texts), ["business_id"]))
-    (text_count,) = counts.agg(sum_or_zero("texts")).first()
-    counts = counts.join(stop_words, F.col("token") == F.col("word"), "anti")
+    tokens = text.tokens(F.col("text"))
+    # Every text also gets the empty token, whose row count is thus the number of texts.
+    distinct = F.explode(F.array_append(F.array_distinct(tokens), ""))
+    frequencies = materialize(
+        spread(texts).select(distinct.alias("token")).groupBy("token").agg(F.count("*").alias("rows"))
+    )
+    (text_count,) = frequencies.agg(F.max("rows")).first()
     weights = (
-        counts.groupBy("token")
-        .agg(F.sum("rows").alias("rows"))
-        .where(F.col("rows") >= min_reviews)
-        .select("token", F.log((text_count + 1) / (F.col("rows") + 1)).alias("idf"))
+        frequencies.where(F.col("rows") >= min_reviews)
+        .join(stop_words, F.col("token") == F.col("word"), "anti")
+        .select("token", F.log((F.lit(text_count) + 1) / (F.col("rows") + 1)).alias("idf"))
+    )
+
+    # Shuffling a business's texts together is far cheaper than shuffling their scattered tokens.
+    counts = (
+        clustered(texts.where(all_present("business_id")), "business_id")
+        .select("business_id", F.explode(tokens).alias("token"))
+        .groupBy("business_id", "token")
+        .count()
     )
-    scored = lookup(counts.dropna(subset=["business_id", "token"]), weights, "token").select(
+    hot = {} if is_small(frequencies) else hot_keys_from_counts(frequencies)
+    scored = salted_join(counts, weights, "token", left_hot=hot).select(
         "business_id", "token", "count", (F.col("count") * F.col("idf")).alias("score")
     )
     order = [F.round("score", _SCORE_DECIMALS).desc(), F.asc("token")]
     return top_k_per_group(scored, ["business_id"], order, k)
-
-
-def token_counts(texts: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
-    """Per group and ``token``: its ``count`` of occurrences and the ``rows`` that contain it.
-
-    Both come from one pass, over each text's tokens followed by its distinct tokens. Every text
-    also adds 1 to ``texts`` at its first token, or at a null token if it has none, so that column
-    sums to the number of texts.
-    """
-    tokenized = texts.select(*groups, text.tokens(F.col("text")).alias("tokens"))
-    listed = tokenized.select(
-        *groups,
-        F.size("tokens").alias("length"),
-        F.posexplode_outer(F.concat("tokens", F.array_distinct("tokens"))).alias("place", "token"),
-    )
-    place, length = F.col("place"), F.col("length")
-    return listed.groupBy(*groups, "token").agg(
-        F.count_if(place < length).alias("count"),
-        F.count_if(place >= length).alias("rows"),
-        F.count_if(place.isNull() | (place == 0)).alias("texts"),
-    )

@@ -6,13 +6,12 @@ go through these functions. Their results are those of a plain join.
 """
 
 import contextlib
-import math
 from collections.abc import Callable, Iterator, Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starsift.operators.sizing import is_small
+from starsift.sources.sizing import is_small
 from starsift.sources.literals import literal_frame
 
 # Session setting: a key with more rows than this is split over several tasks.
@@ -37,11 +36,17 @@ def hot_keys(frame: DataFrame, key: str) -> HotKeys:
     """
     if is_small(frame):
         return {}
-    shard_rows = int(frame.sparkSession.conf.get(HOT_KEY_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
-    probes = min(shard_rows, _PROBES_PER_SHARD)
-    counts = frame.select(key).sample(probes / shard_rows, seed=0).groupBy(key).count()
-    hottest = counts.where(F.col("count") > probes).orderBy(F.desc("count")).take(_MAX_HOT_KEYS)
-    return {value: math.ceil(count / probes) for value, count in hottest}
+    fraction = min(1.0, _PROBES_PER_SHARD / _shard_rows(frame))
+    probed = frame.select(key).sample(fraction, seed=0)
+    return hot_keys_from_counts(probed.groupBy(key).agg(F.count("*") / fraction))
+
+
+def hot_keys_from_counts(counts: DataFrame) -> HotKeys:
+    """:func:`hot_keys` for a frame that has already been reduced to its keys and their row counts."""
+    shards = counts.toDF("key", "rows").select(
+        "key", F.ceil(F.col("rows") / _shard_rows(counts)).alias("shards")
+    )
+    return dict(shards.where(F.col("shards") > 1).orderBy(F.desc("shards")).take(_MAX_HOT_KEYS))
 
 
 def lookup(
@@ -113,6 +118,10 @@ def salted_join(
     return joined.drop(*_HELPERS)
 
 
+def _shard_rows(frame: DataFrame) -> int:
+    return int(frame.sparkSession.conf.get(HOT_KEY_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
+
+
 def _occurring(hot: HotKeys, frame: DataFrame, key: str) -> HotKeys:
     """The hot keys that ``frame`` really has. Null needs no check, as it is never copied."""
     candidates = [value for value in hot if value is not None]

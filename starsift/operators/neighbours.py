@@ -18,7 +18,7 @@ from starsift.functions.columns import ordering
 from starsift.operators.arrays import in_blocks, ship_with_tasks, to_lists, to_matrix
 from starsift.operators.joins import salted_join
 from starsift.operators.ranking import top_k_per_group
-from starsift.operators.sizing import is_small
+from starsift.sources.sizing import is_small
 from starsift.operators.vector_index import CellIndex, by_length, by_pivot
 from starsift.sources.literals import literal_frame
 from starsift.sources.scratch import materialize

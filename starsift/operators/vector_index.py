@@ -19,6 +19,7 @@ from starsift.functions.vectors import dot
 from starsift.operators.arrays import in_blocks, ship_with_tasks, to_matrix
 from starsift.operators.ranking import ranked
 from starsift.sources.scratch import materialize
+from starsift.sources.sizing import clustered
 
 ship_with_tasks(__name__)
 
@@ -114,7 +115,7 @@ def by_pivot(items: DataFrame, cell_size: int) -> tuple[PivotCells, DataFrame]:
             yield block.append_column("cell", pa.array(nearest))
 
     labelled = items.mapInArrow(with_cells, f"{items.schema.toDDL()}, cell long")
-    placed = materialize(labelled.hint("rebalance", "cell").sortWithinPartitions("cell"))
+    placed = materialize(clustered(labelled, "cell").sortWithinPartitions("cell"))
     counts = dict(placed.groupBy("cell").count().collect())
     return PivotCells(pivots, np.array([counts.get(cell, 0) for cell in range(cells)])), placed
 

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from starsift.functions import strict_json
 from starsift.functions.columns import all_present, evaluated_once
 from starsift.sources.schemas import DELIVERY_LINES, ENTITIES, Entity
+from starsift.sources.sizing import spread
 
 ACCEPTED = "accepted"
 # What makes one version of a record newer than another, in order.
@@ -33,7 +34,7 @@ QUARANTINE_COLUMNS = ("line_id", "entity", "file_name", "exported_at", "line", "
 def parse_lines(lines: DataFrame, entity: Entity) -> DataFrame:
     """The entity's lines, with their ``status`` and the entity's columns added."""
     line = F.col("line")
-    parsed = lines.where(F.col("entity") == entity.name).withColumn(
+    parsed = spread(lines.where(F.col("entity") == entity.name)).withColumn(
         "parsed", evaluated_once(strict_json.parse_line(line, entity.columns))
     )
     record = strict_json.sole_object(F.col("parsed"))
@@ -104,7 +105,9 @@ def field_types(lines: DataFrame) -> DataFrame:
 
     Returns ``(entity, field, json_type, line_count, first_line_id, declared)``.
     """
-    parsed = lines.withColumn("parsed", evaluated_once(strict_json.parse_line(F.col("line"))))
+    parsed = spread(lines).withColumn(
+        "parsed", evaluated_once(strict_json.parse_line(F.col("line")))
+    )
     literals = strict_json.field_literals(strict_json.sole_object(F.col("parsed")))
     declared = functools.reduce(
         operator.or_,

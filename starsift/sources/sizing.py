@@ -1,4 +1,4 @@
-"""Size checks that choose between plans. They read file statistics and run no job."""
+"""Size checks that choose between plans, from file statistics alone."""
 
 from pyspark.sql import DataFrame, Row
 
@@ -34,6 +34,13 @@ def spread(frame: DataFrame) -> DataFrame:
     return frame.repartition(tasks) if tasks >= 2 * scan_tasks else frame
 
 
+def clustered(frame: DataFrame, column: str) -> DataFrame:
+    """Bring the rows of each value of ``column`` together, in several tasks if they are many."""
+    if is_small(frame):
+        return frame.repartition(frame.sparkSession.sparkContext.defaultParallelism, column)
+    return frame.hint("rebalance", column)
+
+
 def collect_at_most(frame: DataFrame, limit: int, what: str) -> list[Row]:
     """Collect a result that is small by nature, and fail rather than cut it short if it is not."""
     rows = frame.take(limit + 1)

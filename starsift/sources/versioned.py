@@ -21,6 +21,7 @@ from pyspark.sql.types import StructType
 
 from starsift.sources import filesystem
 from starsift.sources.literals import literal_frame
+from starsift.sources.sizing import clustered
 
 MAX_FOLDERS = 32
 
@@ -146,8 +147,7 @@ class VersionedTable(VersionedFolder):
         if self.partition_by is None:
             frame.write.parquet(self.location(folder))
             return [folder]
-        # Rebalancing gives a small partition one file and splits a large one over many tasks.
-        writer = frame.hint("rebalance", self.partition_by).write.partitionBy(self.partition_by)
+        writer = clustered(frame, self.partition_by).write.partitionBy(self.partition_by)
         writer.parquet(self.location(folder))
         names = filesystem.list_names(self.spark, self.location(folder))
         return [f"{folder}/{name}" for name in names if name.startswith(f"{self.partition_by}=")]

@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from starsift.operators.joins import HOT_KEY_SETTING
-from starsift.operators.sizing import SMALL_INPUT_SETTING
+from starsift.sources.sizing import SMALL_INPUT_SETTING
 from starsift.sources.literals import literal_frame
 from starsift.sources.schemas import Entity
 from tests import odd_tables

@@ -7,7 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from starsift.functions.columns import ordering
-from starsift.operators import joins, ranking, sizing
+from starsift.operators import joins, ranking
+from starsift.sources import sizing
 from starsift.operators.split import Split
 from tests.support import assert_same_rows, plan_of, rows_of
 
