@@ -76,9 +76,10 @@ def city_scorecard(
     entries = checkins.groupBy("business_id").agg(
         F.sum(field_count(F.col("date"))).alias("entries")
     )
-    activity = entries.join(well_reviewed(reviews, as_of or date.today(), rule), "business_id", "full")
+    trending = well_reviewed(reviews, as_of or date.today(), rule)
     return (
-        listed.join(activity, "business_id", "left")
+        listed.join(entries, "business_id", "left")
+        .join(trending, "business_id", "left")
         .groupBy("city")
         .agg(
             F.sum("rows").alias("businesses"),

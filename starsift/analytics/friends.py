@@ -68,9 +68,10 @@ def influence(network: Network, damping: float = 0.85) -> DataFrame:
     which has a closed form, so only the linked users are solved for: each for the rank that it
     sends along one link.
     """
-    (unlinked_share,) = network.members.agg(F.avg((F.col("linked_friends") == 0).cast("int"))).first()
+    is_linked = F.col("linked_friends") > 0
+    (unlinked_share,) = network.members.agg(F.avg((~is_linked).cast("int"))).first()
     base = (1 - damping) / (1 - damping * (unlinked_share or 0.0))
-    linked = network.members.where(F.col("linked_friends") > 0).select(
+    linked = network.members.where(is_linked).select(
         "node", F.col("linked_friends").alias("scale"), F.lit(base).alias("constant")
     )
     edges = network.edges.withColumn("weight", F.lit(damping))

@@ -32,7 +32,7 @@ def status_share(status_counts: DataFrame) -> DataFrame:
     for name, flag in _STATUSES.items():
         status = F.when(F.col("is_open") == flag, name).otherwise(status)
     counts = status_counts.groupBy(status.alias("status")).agg(F.sum("count").alias("count"))
-    # The window spans these three rows at most. Decimals make a half round up exactly.
+    # The window spans these three rows at most. In decimals, a half is exactly a half.
     share = F.col("count").cast("decimal(19)") * 100 / F.sum("count").over(Window.partitionBy())
     return counts.withColumn("pct", F.round(share, 1).cast("double"))
 

@@ -1,13 +1,12 @@
 """Checks on the input tables: rows that the reports would drop, repeat or fail to match."""
 
-import functools
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starsift.analytics.checkins import is_invalid_entry
-from starsift.functions.columns import all_present, sum_or_zero
+from starsift.functions.columns import all_present, any_of, sum_or_zero
 from starsift.functions.lists import fields
 from starsift.functions.ratings import rated_sides
 from starsift.functions.times import is_invalid_time
@@ -49,7 +48,7 @@ def failing_rows(entity: Entity, tables: Mapping[Entity, DataFrame]) -> DataFram
         checks[name] = F.col(name)
 
     failed = F.array_compact(F.array(*[F.when(test, name) for name, test in checks.items()]))
-    suspects = flagged.where(functools.reduce(Column.__or__, checks.values()))
+    suspects = flagged.where(any_of(checks.values()))
     distinct = suspects.groupBy(*entity.columns, failed.alias("failed")).count()
     repeated = F.when(F.col("count") > 1, F.array_append("failed", "repeated_row"))
     return distinct.select(
@@ -68,7 +67,8 @@ def failure_counts(entity: Entity, failing: DataFrame) -> DataFrame:
     def fails(name: str) -> Column:
         return F.array_contains("failed_checks", name)
 
-    counts = {name: sum_or_zero(F.when(fails(name), F.col("copies"))) for name in check_names(entity)}
+    copies = F.col("copies")
+    counts = {name: sum_or_zero(F.when(fails(name), copies)) for name in check_names(entity)}
     counts["repeated_row"] -= F.count_if(fails("repeated_row"))
     counts["repeated_key"] -= F.count_distinct(F.when(fails("repeated_key"), F.col(entity.key)))
     totals = failing.agg(*[count.alias(name) for name, count in counts.items()])
@@ -80,13 +80,12 @@ def stored_totals(businesses: DataFrame, users: DataFrame, reviews: DataFrame) -
 
     An id that only the reviews have gets one row, without stored figures.
     """
-    actual = (
+    actual = materialize(
         reviews.select(rated_sides(), "stars")
         .where(all_present("id"))
         .groupBy("kind", "id")
         .agg(F.count("*").alias("actual_count"), F.avg("stars").alias("actual_stars"))
     )
-    actual = materialize(actual)
     actual_count = F.coalesce("actual_count", F.lit(0))
 
     def compared(entity: Entity, table: DataFrame) -> DataFrame:

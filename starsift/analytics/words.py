@@ -11,12 +11,12 @@ from starsift.functions.columns import all_present, ordering, sum_or_zero
 from starsift.functions.ratings import polarity
 from starsift.operators.joins import hot_keys_from_counts, lookup, salted_join
 from starsift.operators.ranking import top_k_per_group
-from starsift.sources.sizing import clustered, is_small, spread
+from starsift.sources.literals import literal_frame
 from starsift.sources.scratch import materialize
+from starsift.sources.sizing import clustered, is_small, shuffle_partitions, spread
 
-# Each sketch has 8,192 counters, which keeps its error under 1/2,340 of the words it has seen.
-_SKETCH_ITEMS = 6_000
-_SKETCHES_PER_POLARITY = 16
+# A sketch of this size has 16,384 counters, and is off by under 1/4,680 of the words it has seen.
+_SKETCH_ITEMS = 12_288
 
 # Scores are compared at this precision, so that equal scores tie however they were computed.
 _SCORE_DECIMALS = 9
@@ -50,42 +50,33 @@ def leading_words(counts: DataFrame, k: int) -> DataFrame:
 def approx_leading_words(reviews: DataFrame, stop_words: DataFrame, k: int = 100) -> DataFrame:
     """Estimate each polarity's ``k`` most frequent words with frequent-item sketches.
 
-    Returns ``(polarity, rank, word, estimate, total_words)``; an estimate is off by less than
-    ``total_words / 2000``. Words are dealt to the sketches by hash, so the sketches hold different
-    words and are merged side by side.
+    Returns ``(polarity, rank, word, estimate, total_words)``. Every task keeps one sketch of fixed
+    size per polarity. These are merged in two steps, so that no task has to take them all.
     """
     found = word_occurrences(polar_texts(reviews), stop_words, ["polarity"])
-    shard = F.pmod(F.hash("word"), F.lit(_SKETCHES_PER_POLARITY)).alias("shard")
-    sketches = materialize(
-        found.groupBy("polarity", shard).agg(
-            F.expr(f"approx_top_k(word, {_SKETCH_ITEMS}, {_SKETCH_ITEMS})").alias("items"),
-            F.count("*").alias("words"),
-        )
-    )
-    listed_words = F.aggregate("items.count", F.lit(0).cast("long"), lambda total, n: total + n)
-    polarities = (
-        sketches.groupBy("polarity")
+    merger = F.pmod(F.spark_partition_id(), F.lit(shuffle_partitions(found)))
+    sketches = (
+        found.withColumn("merger", merger)
+        .groupBy("polarity", "merger")
         .agg(
-            F.sum("words").alias("total"),
-            F.sum(F.size("items")).alias("listed"),
-            F.bool_and(listed_words == F.col("words")).alias("complete"),
+            F.expr(f"approx_top_k_accumulate(word, {_SKETCH_ITEMS})").alias("sketch"),
+            F.count("*").alias("words"),
         )
-        .collect()
+        .groupBy("polarity")
+        .agg(F.expr(f"approx_top_k_combine(sketch, {_SKETCH_ITEMS})").alias("all"), F.sum("words"))
+        .withColumn("all", F.expr(f"approx_top_k_estimate(all, {_SKETCH_ITEMS})"))
     )
-    estimates = sketches.select("polarity", F.inline("items")).toDF("polarity", "word", "count")
-
-    # A sketch names only words that stand out from its error. If too few do, count them exactly.
-    too_flat = [row.polarity for row in polarities if row.listed < k and not row.complete]
-    if too_flat:
-        recount = F.col("polarity").isin(too_flat)
-        exact = found.where(recount).groupBy("polarity", "word").count()
-        estimates = estimates.where(~recount).unionByName(exact)
 
-    total = F.lit(None).cast("long")
-    for row in polarities:
-        total = F.when(F.col("polarity") == row.polarity, row.total).otherwise(total)
-    leaders = leading_words(estimates, k).withColumnRenamed("count", "estimate")
-    return leaders.withColumn("total_words", total)
+    rows = []
+    for side, estimates, total in sketches.collect():
+        # A sketch names only words that stand out from its error. If too few do, count exactly.
+        if len(estimates) < k and sum(count for _, count in estimates) < total:
+            counts = found.where(F.col("polarity") == side).groupBy("word").count()
+            estimates = counts.orderBy(*ordering("-count", "word")).take(k)
+        leaders = sorted(estimates, key=lambda estimate: (-estimate[1], estimate[0]))[:k]
+        rows += [(side, rank, *leader, total) for rank, leader in enumerate(leaders, start=1)]
+    schema = "polarity string, rank long, word string, estimate long, total_words long"
+    return literal_frame(reviews.sparkSession, rows, schema)
 
 
 def distinctive_words(reviews: DataFrame, stop_words: DataFrame, k: int = 100) -> DataFrame:
@@ -138,9 +129,8 @@ def business_keywords(
     tokens = text.tokens(F.col("text"))
     # Every text also gets the empty token, whose row count is thus the number of texts.
     distinct = F.explode(F.array_append(F.array_distinct(tokens), ""))
-    frequencies = materialize(
-        spread(texts).select(distinct.alias("token")).groupBy("token").agg(F.count("*").alias("rows"))
-    )
+    contained = spread(texts).select(distinct.alias("token"))
+    frequencies = materialize(contained.groupBy("token").agg(F.count("*").alias("rows")))
     (text_count,) = frequencies.agg(F.max("rows")).first()
     weights = (
         frequencies.where(F.col("rows") >= min_reviews)

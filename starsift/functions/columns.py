@@ -2,6 +2,7 @@
 
 import functools
 import operator
+from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -19,6 +20,11 @@ def all_present(*columns: str) -> Column:
     return functools.reduce(operator.and_, map(F.isnotnull, columns))
 
 
+def any_of(conditions: Iterable[Column]) -> Column:
+    """Whether at least one of the conditions holds."""
+    return functools.reduce(operator.or_, conditions)
+
+
 def evaluated_once(expression: Column) -> Column:
     """Wrap a costly expression so that a later filter on its value does not compute it again.
 

@@ -29,8 +29,9 @@ class RecordStore:
 
     def __init__(self, spark: SparkSession, folder: str, entity: Entity):
         self.entity = entity
-        self.table = VersionedTable(spark, filesystem.join(folder, entity.table), self.partition_by)
-        self.quarantine = VersionedTable(spark, filesystem.join(folder, f"{entity.name}_quarantine"))
+        path = filesystem.join(folder, entity.table)
+        self.table = VersionedTable(spark, path, self.partition_by)
+        self.quarantine = VersionedTable(spark, f"{path}_quarantine")
 
     def start_from(self, dump: DataFrame) -> None:
         """Store the rows of the dump, unless the table exists already."""
@@ -127,7 +128,8 @@ def compare_city_totals(before: DataFrame, after: DataFrame) -> DataFrame:
     after = after.toDF("later_city", "count_after", "reviews_after")
     both = before.join(after, F.col("earlier_city").eqNullSafe(F.col("later_city")), "full")
     city = F.coalesce("earlier_city", "later_city").alias("city")
-    return both.select(city, "count_before", "count_after", "reviews_before", "reviews_after").fillna(0)
+    figures = ["count_before", "count_after", "reviews_before", "reviews_after"]
+    return both.select(city, *figures).fillna(0)
 
 
 def merge_checkin_deliveries(histories: DataFrame, lines: DataFrame, table_dir: str) -> DataFrame:

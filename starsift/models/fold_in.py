@@ -1,34 +1,16 @@
-"""Updating users' factors from new ratings while the business factors stay fixed.
+"""Bringing the rating model up to date with new ratings, without retraining it."""
 
-A user's loss is a quadratic in their factor. Spark averages its coefficients over the user's
-ratings, so a user with millions of them still arrives at the solver as one short row.
-"""
-
-import functools
-import itertools
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starsift.functions.columns import ordering
 from starsift.models.ratings import of_kind
 from starsift.models.recommender import DEFAULT_FACTORIZATION, RatingModel
-from starsift.operators.arrays import ship_with_tasks, to_matrix, to_vectors
+from starsift.models.user_factors import refit_users
 from starsift.operators.joins import lookup
 from starsift.operators.ranking import ranked
 from starsift.sources.scratch import materialize
 
-ship_with_tasks(__name__)
-
-_SETTLED_STEP = 1e-11
-_SOLVED_SCHEMA = (
-    "user_id string, user_idx long, old_ratings long, new_ratings long, "
-    "loss_before double, loss_after double, factor array<double>"
-)
-
 
 def fold_in(
     model: RatingModel,
@@ -36,107 +18,41 @@ def fold_in(
     new: DataFrame,
     reg: float = DEFAULT_FACTORIZATION.reg,
 ) -> tuple[RatingModel, DataFrame]:
-    """Refit each user with ``new`` ratings of known businesses, to those and their ``trained`` ones.
+    """Refit users with ``new`` ratings of known businesses, to those and their ``trained`` ones.
 
-    A user's loss is their mean squared error plus ``reg`` times their factor's squared length.
-    Returns the refreshed model and ``(user_id, old_ratings, new_ratings, loss_before, loss_after)``;
-    a new user starts from a zero factor.
+    Businesses and other users keep their factors. Returns the refreshed model, and for each
+    refitted user ``(user_id, old_ratings, new_ratings, loss_before, loss_after)``.
     """
-    businesses = of_kind(model.factors, "business", "factor")
-    users = of_kind(model.factors, "user", "idx", "factor")
-    columns = ["user_id", "business_id", "stars"]
-    rank, next_index = users.agg(
-        F.coalesce(F.max(F.size("user_factor")), F.lit(1)), F.count("*")
+    rank, user_count = model.factors.agg(
+        F.coalesce(F.max(F.size("factor")), F.lit(1)), F.count_if(F.col("kind") == "user")
     ).first()
+    added = materialize(lookup(new, of_kind(model.factors, "business"), "business_id", "semi"))
+    earlier = lookup(trained, added.select("user_id").distinct(), "user_id", "semi")
+    ratings = _marked(added, is_new=True).union(_marked(earlier, is_new=False))
 
-    added = materialize(lookup(new.select(*columns), businesses, "business_id"))
-    own = lookup(trained.select(*columns), added.select("user_id").distinct(), "user_id", "semi")
-    earlier = lookup(own, businesses, "business_id", probe=trained)
-    ratings = added.withColumn("is_new", F.lit(True)).unionByName(
-        earlier.withColumn("is_new", F.lit(False))
-    )
-    start = F.coalesce("user_factor", F.array_repeat(F.lit(0.0), rank))
-    problems = _loss_terms(ratings, rank).join(users, "user_id", "left")
-    solved = materialize(
-        problems.withColumn("user_factor", start).mapInArrow(
-            functools.partial(_solve, reg=reg), _SOLVED_SCHEMA
-        )
-    )
-    return _with_users(model, solved, next_index), solved.drop("user_idx", "factor")
-
-
-def _loss_terms(ratings: DataFrame, rank: int) -> DataFrame:
-    """Per user, the means of ``v v'`` (upper triangle), ``stars v`` and ``stars^2``."""
-    parts = [f"business_factor[{i}]" for i in range(rank)]
-    products = [f"sum({a} * {b})" for a, b in itertools.combinations_with_replacement(parts, 2)]
-    pulls = [f"sum(stars * {part})" for part in parts]
-
-    def means(sums: list[str]) -> str:
-        return "array(" + ", ".join(f"{total} / count(*)" for total in sums) + ")"
-
-    return ratings.groupBy("user_id").agg(
+    counts = [
         F.count_if(~F.col("is_new")).alias("old_ratings"),
         F.count_if("is_new").alias("new_ratings"),
-        F.expr(means(products)).alias("quadratic"),
-        F.expr(means(pulls)).alias("linear"),
-        F.avg(F.col("stars") * F.col("stars")).alias("constant"),
-    )
-
-
-def _solve(batches: Iterator[pa.RecordBatch], reg: float) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        start, linear = to_matrix(batch["user_factor"]), to_matrix(batch["linear"])
-        users, rank = start.shape
-        upper, lower = np.triu_indices(rank)
-        quadratic = np.zeros((users, rank, rank))
-        quadratic[:, upper, lower] = quadratic[:, lower, upper] = to_matrix(batch["quadratic"])
-        quadratic += reg * np.eye(rank)
-
-        factor = _nonnegative_minimum(quadratic, linear, start)
-        before, after = (
-            np.einsum("ui,uij,uj->u", x, quadratic, x)
-            - 2 * (linear * x).sum(axis=1)
-            + batch["constant"].to_numpy()
-            for x in (start, factor)
-        )
-        yield (
-            batch.select(["user_id", "user_idx", "old_ratings", "new_ratings"])
-            .append_column("loss_before", pa.array(before))
-            .append_column("loss_after", pa.array(np.minimum(after, before)))
-            .append_column("factor", to_vectors(np.where((after < before)[:, None], factor, start)))
-        )
+    ]
+    solved = materialize(refit_users(model.factors, ratings, rank, reg, *counts))
+    return _with_users(model, solved, user_count), solved.drop("factor")
 
 
-def _nonnegative_minimum(
-    quadratic: np.ndarray, linear: np.ndarray, start: np.ndarray
-) -> np.ndarray:
-    """Minimise each user's ``x'Qx - 2 l'x`` over ``x >= 0`` by coordinate descent."""
-    factor, moving = start.copy(), np.arange(len(start))
-    while len(moving):
-        x, curvature, pull = factor[moving], quadratic[moving], linear[moving]
-        for i in range(x.shape[1]):
-            slope = (curvature[:, i] * x).sum(axis=1) - pull[:, i]
-            x[:, i] = np.maximum(x[:, i] - slope / curvature[:, i, i], 0.0)
-        step = abs(x - factor[moving]).max(axis=1) / (1 + x.max(axis=1))
-        factor[moving] = x
-        moving = moving[step > _SETTLED_STEP]
-    return factor
+def _marked(ratings: DataFrame, is_new: bool) -> DataFrame:
+    return ratings.select("user_id", "business_id", "stars", F.lit(is_new).alias("is_new"))
 
 
-def _with_users(model: RatingModel, solved: DataFrame, next_index: int) -> RatingModel:
+def _with_users(model: RatingModel, solved: DataFrame, user_count: int) -> RatingModel:
     """The model with the solved users in place. New ones take the indexes after the existing."""
-    is_known = F.col("user_idx").isNotNull()
-    newcomers = ranked(solved.where(~is_known), ordering("-new_ratings", "user_id"))
-    numbered = newcomers.withColumn("user_idx", F.col("rank") + (next_index - 1)).drop("rank")
-    refitted = (
-        solved.where(is_known)
-        .unionByName(numbered)
-        .select(
-            F.lit("user").alias("kind"),
-            F.col("user_id").alias("id"),
-            F.col("user_idx").alias("idx"),
-            (F.col("old_ratings") + F.col("new_ratings")).alias("train_rows"),
-            "factor",
-        )
+    keys = ["kind", "id"]
+    refitted = solved.select(
+        F.lit("user").alias("kind"),
+        F.col("user_id").alias("id"),
+        (F.col("old_ratings") + F.col("new_ratings")).alias("train_rows"),
+        "factor",
     )
-    return RatingModel(model.factors.join(refitted, ["kind", "id"], "anti").unionByName(refitted))
+    known = refitted.join(model.factors.select(*keys, "idx"), keys)
+    newcomers = ranked(refitted.join(model.factors, keys, "anti"), ordering("-train_rows", "id"))
+    numbered = newcomers.withColumn("idx", F.col("rank") + (user_count - 1)).drop("rank")
+    unchanged = model.factors.join(refitted, keys, "anti")
+    return RatingModel(unchanged.unionByName(known).unionByName(numbered))

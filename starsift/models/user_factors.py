@@ -1,0 +1,100 @@
+"""The best non-negative factor for each user while the business factors stay fixed.
+
+A user's loss is a quadratic in their factor. Spark averages its coefficients over the user's
+ratings, so a user with millions of them still arrives at the solver as one short row.
+"""
+
+import functools
+import itertools
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from starsift.models.ratings import of_kind
+from starsift.operators.arrays import ship_with_tasks, to_matrix, to_vectors
+from starsift.operators.joins import lookup
+
+ship_with_tasks(__name__)
+
+_SETTLED_STEP = 1e-11
+_SOLVER_INPUTS = ["quadratic", "linear", "constant", "user_factor"]
+
+
+def refit_users(
+    factors: DataFrame, ratings: DataFrame, rank: int, reg: float, *measures: Column
+) -> DataFrame:
+    """Fit the users of ``ratings`` to the businesses in a ``(kind, id, factor)`` table.
+
+    The loss is the user's mean squared error plus ``reg`` times their factor's squared length.
+    Returns ``user_id``, any further aggregate ``measures`` of the ratings, the new ``factor``, and
+    ``loss_before`` and ``loss_after``. A user that the table lacks starts from a zero factor.
+    """
+    start = F.coalesce("user_factor", F.array_repeat(F.lit(0.0), rank))
+    problems = (
+        lookup(ratings, of_kind(factors, "business", "factor"), "business_id")
+        .groupBy("user_id")
+        .agg(*measures, *_loss_terms(rank))
+        .join(of_kind(factors, "user", "factor"), "user_id", "left")
+        .withColumn("user_factor", start)
+    )
+    kept = problems.drop(*_SOLVER_INPUTS).schema.toDDL()
+    schema = f"{kept}, loss_before double, loss_after double, factor array<double>"
+    return problems.mapInArrow(functools.partial(_solve, reg), schema)
+
+
+def _loss_terms(rank: int) -> list[Column]:
+    """Means of ``v v'`` (upper triangle), ``stars v`` and ``stars^2`` for business factors v."""
+    parts = [f"business_factor[{i}]" for i in range(rank)]
+
+    def means(pairs: Iterator[tuple[str, str]]) -> Column:
+        return F.expr("array(" + ", ".join(f"sum({a} * {b}) / count(*)" for a, b in pairs) + ")")
+
+    return [
+        means(itertools.combinations_with_replacement(parts, 2)).alias("quadratic"),
+        means(itertools.product(["stars"], parts)).alias("linear"),
+        F.avg(F.col("stars") * F.col("stars")).alias("constant"),
+    ]
+
+
+def _solve(reg: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        start, linear = to_matrix(batch["user_factor"]), to_matrix(batch["linear"])
+        users, rank = start.shape
+        upper, lower = np.triu_indices(rank)
+        quadratic = np.zeros((users, rank, rank))
+        quadratic[:, upper, lower] = quadratic[:, lower, upper] = to_matrix(batch["quadratic"])
+        quadratic += reg * np.eye(rank)
+
+        factor = _nonnegative_minimum(quadratic, linear, start)
+        before, after = (
+            np.einsum("ui,uij,uj->u", x, quadratic, x)
+            - 2 * (linear * x).sum(axis=1)
+            + batch["constant"].to_numpy()
+            for x in (start, factor)
+        )
+        # A factor that was already at its minimum stays, rather than lose to rounding.
+        yield (
+            batch.drop_columns(_SOLVER_INPUTS)
+            .append_column("loss_before", pa.array(before))
+            .append_column("loss_after", pa.array(np.minimum(after, before)))
+            .append_column("factor", to_vectors(np.where((after < before)[:, None], factor, start)))
+        )
+
+
+def _nonnegative_minimum(
+    quadratic: np.ndarray, linear: np.ndarray, start: np.ndarray
+) -> np.ndarray:
+    """Minimise each user's ``x'Qx - 2 l'x`` over ``x >= 0`` by coordinate descent."""
+    factor, moving = start.copy(), np.arange(len(start))
+    while len(moving):
+        x, curvature, pull = factor[moving], quadratic[moving], linear[moving]
+        for i in range(x.shape[1]):
+            slope = (curvature[:, i] * x).sum(axis=1) - pull[:, i]
+            x[:, i] = np.maximum(x[:, i] - slope / curvature[:, i, i], 0.0)
+        step = abs(x - factor[moving]).max(axis=1) / (1 + x.max(axis=1))
+        factor[moving] = x
+        moving = moving[step > _SETTLED_STEP]
+    return factor

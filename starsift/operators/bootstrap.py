@@ -18,6 +18,7 @@ from starsift.operators.arrays import in_blocks, ship_with_tasks, to_matrix
 from starsift.operators.distributions import summarized
 from starsift.operators.regression import Pairs
 from starsift.sources.literals import literal_frame
+from starsift.sources.sizing import shuffle_partitions
 
 ship_with_tasks(__name__)
 
@@ -39,11 +40,10 @@ def bootstrap_bands(
     The points span the range of ``x``. Only rows with a value in every named column are used, and
     a pair whose ``x`` is constant has no rows.
     """
-    spark = frame.sparkSession
     columns = list(dict.fromkeys(column for pair in pairs for column in pair))
     values, stats = summarized(frame.where(all_present(*columns)), columns)
     axes = literal_frame(
-        spark,
+        frame.sparkSession,
         [(i, x, y, stats[x].low, stats[x].high, stats[x].mean) for i, (x, y) in enumerate(pairs)],
         "pair long, x string, y string, low double, high double, x_mean double",
     )
@@ -52,7 +52,7 @@ def bootstrap_bands(
     distinct = (
         values.groupBy(F.array(*columns).alias("row"))
         .count()
-        .repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "row")
+        .repartition(shuffle_partitions(values), "row")
         .sortWithinPartitions("row")
     )
     draw = functools.partial(

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from starsift.operators.ranking import running_totals
 from starsift.sources.literals import literal_frame
 from starsift.sources.scratch import materialize
+from starsift.sources.sizing import shuffle_partitions
 
 MAX_BINS = 50
 
@@ -158,8 +159,10 @@ def approx_quantiles(
         for name in columns
     ]
     percent = F.get(F.lit(list(percents)), "place").cast("long")
+    # One task merges the sketches, so their number must follow the cluster and not the input.
     return (
-        frame.agg(F.array(*sketches).alias("features"))
+        frame.coalesce(shuffle_partitions(frame))
+        .agg(F.array(*sketches).alias("features"))
         .select(F.inline("features"))
         .select("feature", "n", F.posexplode("values").alias("place", "value"))
         .select("feature", percent.alias("percent"), "n", "value")

@@ -73,12 +73,13 @@ def _nearby_leaders(edges: DataFrame, step: int) -> DataFrame:
 def solve_on_graph(
     nodes: DataFrame, edges: DataFrame, dominance: float, tolerance: float = 1e-10
 ) -> DataFrame:
-    """Find the ``(node, value)`` with ``scale * value = constant + sum(weight * neighbour's value)``.
+    """Solve ``scale * value = constant + sum(weight * neighbour's value)`` for every node.
 
-    ``nodes`` has ``(node, scale, constant)``. ``edges`` has a ``weight``, the same in both
-    directions, and no loops. A node's absolute weights may add up to at most ``dominance * scale``,
-    with ``dominance`` below 1. That bounds the error by the residual, and the iteration goes on
-    until every value is proven to be within ``tolerance``, relative to the largest if that is over 1.
+    ``nodes`` has ``(node, scale, constant)``, and the result ``(node, value)``. ``edges`` has a
+    ``weight``, the same in both directions, and no loops. A node's absolute weights may add up to
+    at most ``dominance * scale``, with ``dominance`` below 1. That bounds the error by the
+    residual, and the iteration goes on until every value is proven to be within ``tolerance``,
+    relative to the largest value if that is over 1.
 
     Sweeps are Jacobi steps with momentum (Golub and Varga, 1961), which need a third as many as
     plain ones. A sweep is one join and one aggregation: a node keeps its own state by sending it

@@ -8,11 +8,11 @@ go through these functions. Their results are those of a plain join.
 import contextlib
 from collections.abc import Callable, Iterator, Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starsift.sources.sizing import is_small
 from starsift.sources.literals import literal_frame
+from starsift.sources.sizing import is_small
 
 # Session setting: a key with more rows than this is split over several tasks.
 HOT_KEY_SETTING = "spark.starsift.hotKeyRows"
@@ -28,6 +28,11 @@ _HELPERS = (*_SALTS, "_left_copied", "_right_copied")
 HotKeys = Mapping[object, int]
 
 
+def rows_per_shard(spark: SparkSession) -> int:
+    """The most rows of one key that a single task is expected to take."""
+    return int(spark.conf.get(HOT_KEY_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
+
+
 def hot_keys(frame: DataFrame, key: str) -> HotKeys:
     """Estimate which keys are too frequent for one task, and how many shards each needs.
 
@@ -36,15 +41,15 @@ def hot_keys(frame: DataFrame, key: str) -> HotKeys:
     """
     if is_small(frame):
         return {}
-    fraction = min(1.0, _PROBES_PER_SHARD / _shard_rows(frame))
+    fraction = min(1.0, _PROBES_PER_SHARD / rows_per_shard(frame.sparkSession))
     probed = frame.select(key).sample(fraction, seed=0)
     return hot_keys_from_counts(probed.groupBy(key).agg(F.count("*") / fraction))
 
 
 def hot_keys_from_counts(counts: DataFrame) -> HotKeys:
-    """:func:`hot_keys` for a frame that has already been reduced to its keys and their row counts."""
+    """:func:`hot_keys` for a frame of keys and their row counts."""
     shards = counts.toDF("key", "rows").select(
-        "key", F.ceil(F.col("rows") / _shard_rows(counts)).alias("shards")
+        "key", F.ceil(F.col("rows") / rows_per_shard(counts.sparkSession)).alias("shards")
     )
     return dict(shards.where(F.col("shards") > 1).orderBy(F.desc("shards")).take(_MAX_HOT_KEYS))
 
@@ -118,10 +123,6 @@ def salted_join(
     return joined.drop(*_HELPERS)
 
 
-def _shard_rows(frame: DataFrame) -> int:
-    return int(frame.sparkSession.conf.get(HOT_KEY_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
-
-
 def _occurring(hot: HotKeys, frame: DataFrame, key: str) -> HotKeys:
     """The hot keys that ``frame`` really has. Null needs no check, as it is never copied."""
     candidates = [value for value in hot if value is not None]

@@ -18,10 +18,10 @@ from starsift.functions.columns import ordering
 from starsift.operators.arrays import in_blocks, ship_with_tasks, to_lists, to_matrix
 from starsift.operators.joins import salted_join
 from starsift.operators.ranking import top_k_per_group
-from starsift.sources.sizing import is_small
 from starsift.operators.vector_index import CellIndex, by_length, by_pivot
 from starsift.sources.literals import literal_frame
 from starsift.sources.scratch import materialize
+from starsift.sources.sizing import is_small, shuffle_partitions
 
 ship_with_tasks(__name__)
 
@@ -93,10 +93,9 @@ class _ItemBlocks:
     """The items of each cell, stored in as many numbered blocks as it takes to bound their size."""
 
     def __init__(self, placed: DataFrame, index: CellIndex):
-        spark = placed.sparkSession
         counts = np.ceil(index.sizes / _ITEMS_PER_BLOCK).astype(int)
         spans = zip(range(len(counts)), counts.cumsum() - counts, counts, strict=True)
-        layout = literal_frame(spark, spans, "cell long, start long, blocks long")
+        layout = literal_frame(placed.sparkSession, spans, "cell long, start long, blocks long")
         self.layout = F.broadcast(layout.where(F.col("blocks") > 0))
         self.blocks = materialize(
             placed.join(self.layout, "cell")
@@ -104,10 +103,10 @@ class _ItemBlocks:
             .agg(F.sort_array(F.collect_list(F.struct("item", "vector"))).alias("items"))
         )
         crowded = 0 if is_small(self.blocks) else counts[: index.crowded_cells].sum()
-        self.hot = dict.fromkeys(range(crowded), int(spark.conf.get("spark.sql.shuffle.partitions")))
+        self.hot = dict.fromkeys(range(crowded), shuffle_partitions(placed))
 
     def score(self, probes: DataFrame) -> DataFrame:
-        """The best ``(query, item, score)`` rows of each block that a ``(cell, queries)`` row meets."""
+        """For ``(cell, queries)`` rows: the best ``(query, item, score)`` in each block."""
         block = F.explode(F.sequence("start", F.col("start") + F.col("blocks") - 1))
         addressed = probes.join(self.layout, "cell").select(block.alias("block"), "queries")
         pairs = salted_join(addressed, self.blocks, "block", left_hot=self.hot)
@@ -171,7 +170,7 @@ def _best_pairs(
         floors = np.sort(estimates, axis=1)[np.arange(len(queries)), -wanted.clip(1, len(items))]
     query, item = np.nonzero(estimates >= (floors - _SCORE_SLACK * (1 + abs(floors)))[:, None])
 
-    # A matrix product rounds by position in the block, so the short list is scored pair by pair.
+    # A product's last digits depend on the position in the block, so ties need pairwise scores.
     score = (queries[query] * items[item]).sum(axis=1)
     order = np.lexsort((-score, query))
     place = np.arange(len(query)) - np.searchsorted(query, query)

@@ -15,7 +15,7 @@ _LOTS = 100
 
 @dataclass(frozen=True)
 class Split:
-    """Deals rows into 100 lots by ``key`` and gives the first ``train_share`` of them to training."""
+    """Deals rows into 100 lots by ``key``; the first ``train_share`` of the lots train."""
 
     key: str = "review_id"
     seed: int = 42

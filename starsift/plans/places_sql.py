@@ -45,7 +45,9 @@ FROM ({_CITY_MEANS}) QUALIFY rank <= 10
 
 CITY_TOP_BUSINESSES = """
 SELECT city,
-    row_number() OVER (PARTITION BY city ORDER BY stars DESC, review_count DESC, business_id) AS rank,
+    row_number() OVER (
+        PARTITION BY city ORDER BY stars DESC, review_count DESC, business_id
+    ) AS rank,
     business_id, name, stars, review_count
 FROM (
     SELECT * FROM businesses WHERE is_open = 1 AND business_id IS NOT NULL AND city <> ''

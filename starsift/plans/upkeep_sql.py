@@ -51,7 +51,8 @@ def upserted(entity: Entity) -> str:
     SELECT {columns}, 'kept' AS action, NULL::BIGINT AS line_id
     FROM {entity.table} ANTI JOIN changes USING ({key})
     UNION ALL
-    SELECT {columns}, if({key} IN (SELECT {key} FROM {entity.table}), 'updated', 'inserted'), line_id
+    SELECT {columns},
+        if({key} IN (SELECT {key} FROM {entity.table}), 'updated', 'inserted'), line_id
     FROM changes
     """
 

@@ -14,14 +14,11 @@ A line's ``status`` is the first of these that applies:
     Absent fields are null, other fields are ignored, and a repeated field has its last value.
 """
 
-import functools
-import operator
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starsift.functions import strict_json
-from starsift.functions.columns import all_present, evaluated_once
+from starsift.functions.columns import all_present, any_of, evaluated_once
 from starsift.sources.schemas import DELIVERY_LINES, ENTITIES, Entity
 from starsift.sources.sizing import spread
 
@@ -47,7 +44,7 @@ def parse_lines(lines: DataFrame, entity: Entity) -> DataFrame:
     status = (
         F.when(strict_json.is_blank(line), "blank")
         .when(record.isNull(), "malformed")
-        .when(functools.reduce(operator.or_, misfits), "wrong_type")
+        .when(any_of(misfits), "wrong_type")
         .otherwise(ACCEPTED)
     )
     return parsed.select(*lines.columns, status.alias("status"), *values)
@@ -109,9 +106,9 @@ def field_types(lines: DataFrame) -> DataFrame:
         "parsed", evaluated_once(strict_json.parse_line(F.col("line")))
     )
     literals = strict_json.field_literals(strict_json.sole_object(F.col("parsed")))
-    declared = functools.reduce(
-        operator.or_,
-        [(F.col("entity") == e.name) & F.col("field").isin(e.columns) for e in ENTITIES],
+    declared = any_of(
+        (F.col("entity") == entity.name) & F.col("field").isin(entity.columns)
+        for entity in ENTITIES
     )
     return (
         parsed.select("entity", "line_id", F.inline(literals))

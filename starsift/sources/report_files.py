@@ -3,6 +3,7 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starsift.functions.columns import ordering
 from starsift.sources import filesystem
@@ -21,7 +22,11 @@ class Report:
         return filesystem.join(report_dir, self.name)
 
     def sorted(self, rows: DataFrame) -> DataFrame:
-        return rows.orderBy(*ordering(*self.order)) if self.order else rows
+        if not self.order:
+            return rows
+        # A last key that differs between tasks lets the sort split a long run of equal rows.
+        tagged = rows.withColumn("_origin", F.spark_partition_id())
+        return tagged.orderBy(*ordering(*self.order), "_origin").drop("_origin")
 
     def write(
         self,

@@ -23,6 +23,11 @@ def is_small(frame: DataFrame) -> bool:
     return input_bytes(frame) <= int(limit)
 
 
+def shuffle_partitions(frame: DataFrame) -> int:
+    """The number of tasks that the session divides a shuffle among."""
+    return int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def spread(frame: DataFrame) -> DataFrame:
     """Share a small input among the cores ahead of costly per-row work. A large one is left be."""
     if frame.isStreaming:

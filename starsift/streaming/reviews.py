@@ -164,7 +164,8 @@ class BusinessRatingStream(StreamJob):
             F.col("version.written_at").alias("last_review_at"),
         )
         if self.totals.exists():
-            changes = changes.unionByName(self.totals.read(winners.select("business_id").distinct()))
+            changed = winners.select("business_id").distinct()
+            changes = changes.unionByName(self.totals.read(changed))
         return changes.groupBy("business_id").agg(
             F.sum("review_count").alias("review_count"),
             F.sum("stars").alias("stars"),

@@ -155,7 +155,9 @@ _LINES = [
     ("checkin", None),
     ("tip", '{"text": "no such entity"}'),
 ]
-_SENT = [(datetime(2024, 7, _random.randint(1, 3), _random.randint(0, 1)), *line) for line in _LINES]
+_SENT = [
+    (datetime(2024, 7, _random.randint(1, 3), _random.randint(0, 1)), *line) for line in _LINES
+]
 _SENT += _SENT[::2]
 _random.shuffle(_SENT)
 DELIVERY_LINES = [

@@ -74,7 +74,7 @@ def assert_same_rows(actual, expected, ordered: bool = False, tolerance: float =
 
 
 def _sort_key(row: tuple) -> list[tuple]:
-    return [(value is None, round(value, 6) if isinstance(value, float) else value) for value in row]
+    return [(cell is None, round(cell, 6) if isinstance(cell, float) else cell) for cell in row]
 
 
 def _close(a, b, tolerance: float) -> bool:

@@ -57,6 +57,7 @@ def test_top_lists_are_cut_before_they_are_shuffled(spark, odd_dir, tables):
 
 
 def test_a_delivered_line_is_parsed_once_however_it_is_filtered(tables):
-    records = deliveries.latest_records(deliveries.parse_lines(tables.delivery_lines, REVIEW), REVIEW)
+    parsed = deliveries.parse_lines(tables.delivery_lines, REVIEW)
+    records = deliveries.latest_records(parsed, REVIEW)
     assert plan_of(records).count("from_json(") == 1
     assert "EqualTo(entity,review)" in plan_of(records)

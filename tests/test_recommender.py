@@ -6,9 +6,10 @@ import math
 import numpy as np
 import pytest
 
-from starsift.models import recommendations
+from starsift.models import recommendations, recommender
 from starsift.models.fold_in import fold_in
 from starsift.models.recommender import RatingModel
+from starsift.operators.joins import HOT_KEY_SETTING
 from starsift.plans import recommending
 from starsift.plans.recommending_sql import RATINGS
 from tests.support import assert_same_rows, rows_of, run_sql
@@ -78,6 +79,24 @@ def test_predictions_cover_known_ids_and_beat_the_mean(spark, sample_dir, model,
     assert math.sqrt(np.mean((stars - predictions) ** 2)) < 0.87 * stars.std()
 
 
+def test_splitting_busy_ids_over_slots_keeps_the_model_as_good(frame, model, ratings, configure):
+    train, test = (frame(rows, RATING_SCHEMA) for rows in ratings)
+    configure({HOT_KEY_SETTING: "150"})
+    assert model.factors.where("train_rows > 450").count() > 0
+    split = recommender.train(train)
+    assert_same_rows(split.factors.drop("factor"), model.factors.drop("factor"))
+    whole, sharded = (fitted.evaluate(test).first().rmse for fitted in (model, split))
+    assert sharded != whole and sharded == pytest.approx(whole, rel=0.02)
+
+
+def test_copies_of_one_rating_are_still_fitted_when_both_ids_are_split(frame, ratings, configure):
+    configure({HOT_KEY_SETTING: "500"})
+    copies = [("r", "echo", "chamber", 4.0, 0)] * (len(ratings[0]) // 2)
+    model = recommender.train(frame([*ratings[0], *copies], RATING_SCHEMA).repartition(8))
+    prediction = model.predict(frame(copies[:1], RATING_SCHEMA)).first().prediction
+    assert prediction == pytest.approx(4.0, abs=0.35)
+
+
 def test_recommendations_are_the_best_unreviewed_businesses(spark, sample_dir, model, ratings):
     expected = [
         (user, rank, *candidate)

@@ -193,7 +193,8 @@ def test_report_oddities_can_be_turned_off(frame):
     details = reports.user_details(users, date(2019, 1, 1), no_friends_markers=["None"])
     assert rows_of(details) == [("u", 1, 3.0, 1, 0)]
 
-    reviews, stop_words = frame([(5.0, '"Great"')], "stars double, text string"), frame([], "word string")
+    reviews = frame([(5.0, '"Great"')], "stars double, text string")
+    stop_words = frame([], "word string")
     assert rows_of(reports.frequent_words(reviews, stop_words, True)) == [("", 1), ("great", 1)]
     plain = reports.frequent_words(reviews, stop_words, True, empty_word=False)
     assert rows_of(plain) == [("great", 1)]

@@ -115,8 +115,9 @@ def test_accepted_values_are_decoded_exactly(frame):
 def test_a_failed_write_leaves_the_earlier_version(spark, frame, tmp_path):
     table = VersionedTable(spark, tmp_path)
     table.replace(frame([(1,)], "id long"))
+    failing = spark.range(9).where(F.assert_true(F.col("id") < 8, "stopped midway").isNull())
     with pytest.raises(Exception, match="stopped midway"):
-        table.replace(spark.range(9).where(F.assert_true(F.col("id") < 8, "stopped midway").isNull()))
+        table.replace(failing)
     assert rows_of(table.read()) == [(1,)]
 
     earlier = table.read()

@@ -105,7 +105,11 @@ def test_a_review_merge_rewrites_only_touched_months_and_survives_a_stop(
     store.merge(lines)
     assert_same_rows(
         store.read().select("review_id", "review_month", "action"),
-        [("moved", "2020-03", "updated"), ("idle", "2020-02", "kept"), ("neighbour", "2020-03", "kept")],
+        [
+            ("moved", "2020-03", "updated"),
+            ("idle", "2020-02", "kept"),
+            ("neighbour", "2020-03", "kept"),
+        ],
     )
     after = folders_by_partition(store.table)
     assert after.keys() == {"2020-02", "2020-03"}
