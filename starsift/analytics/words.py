@@ -9,11 +9,11 @@ from starsift.analytics.cities import business_cities
 from starsift.functions import text
 from starsift.functions.columns import all_present, ordering, sum_or_zero
 from starsift.functions.ratings import polarity
-from starsift.operators.joins import hot_keys_from_counts, lookup, salted_join
+from starsift.operators.joins import hot_keys_from_counts, lookup, salted_join, salted_repartition
 from starsift.operators.ranking import top_k_per_group
 from starsift.sources.literals import literal_frame
 from starsift.sources.scratch import materialize
-from starsift.sources.sizing import clustered, is_small, shuffle_partitions, spread
+from starsift.sources.sizing import is_small, shuffle_partitions, spread
 
 # A sketch of this size has 16,384 counters, and is off by under 1/4,680 of the words it has seen.
 _SKETCH_ITEMS = 12_288
@@ -140,7 +140,7 @@ def business_keywords(
 
     # Shuffling a business's texts together is far cheaper than shuffling their scattered tokens.
     counts = (
-        clustered(texts.where(all_present("business_id")), "business_id")
+        salted_repartition(reviews.where(all_present("business_id")), "business_id")
         .select("business_id", F.explode(tokens).alias("token"))
         .groupBy("business_id", "token")
         .count()

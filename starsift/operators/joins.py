@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starsift.sources.literals import literal_frame
-from starsift.sources.sizing import is_small
+from starsift.sources.sizing import clustered, is_small
 
 # Session setting: a key with more rows than this is split over several tasks.
 HOT_KEY_SETTING = "spark.starsift.hotKeyRows"
@@ -123,6 +123,15 @@ def salted_join(
     return joined.drop(*_HELPERS)
 
 
+def salted_repartition(rows: DataFrame, key: str) -> DataFrame:
+    """Bring the rows of each key together ahead of an aggregation, a hot key's in several tasks."""
+    hot = hot_keys(rows, key)
+    if not hot:
+        return clustered(rows, key)
+    salted = _salted(rows, key, _shard_counts(rows, key, hot, {}), "left", "right")
+    return salted.repartition(key, *_SALTS).drop(*_HELPERS)
+
+
 def _occurring(hot: HotKeys, frame: DataFrame, key: str) -> HotKeys:
     """The hot keys that ``frame`` really has. Null needs no check, as it is never copied."""
     candidates = [value for value in hot if value is not None]

@@ -40,7 +40,10 @@ def spread(frame: DataFrame) -> DataFrame:
 
 
 def clustered(frame: DataFrame, column: str) -> DataFrame:
-    """Bring the rows of each value of ``column`` together, in several tasks if they are many."""
+    """Bring the rows of each value of ``column`` together, as for a partitioned write.
+
+    Spark splits a large value over several tasks, unless a later step relies on having it whole.
+    """
     if is_small(frame):
         return frame.repartition(frame.sparkSession.sparkContext.defaultParallelism, column)
     return frame.hint("rebalance", column)

@@ -41,14 +41,14 @@ def test_lookup_in_a_large_table_salts_instead_of_broadcasting(left, right, at_s
     assert_same_rows(found, left.join(table, "key", how).toArrow())
 
 
-def test_a_key_with_a_third_of_the_rows_is_joined_in_several_tasks(spark, at_scale, configure):
+def test_a_key_with_a_third_of_the_rows_goes_to_several_tasks(spark, at_scale, configure):
     configure({joins.HOT_KEY_SETTING: "1000"})
     key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id")).alias("key")
     rows, table = spark.range(60_000, numPartitions=24).select(key), spark.range(60_000).toDF("key")
     assert list(joins.hot_keys(rows, "key")) == [0]
-    loads = joins.lookup(rows, table, "key").groupBy(F.spark_partition_id()).count()
-    counts = [count for _, count in rows_of(loads)]
-    assert sum(counts) == 60_000 and max(counts) < 12_000
+    for spread in (joins.lookup(rows, table, "key"), joins.salted_repartition(rows, "key")):
+        counts = [count for _, count in rows_of(spread.groupBy(F.spark_partition_id()).count())]
+        assert sum(counts) == 60_000 and max(counts) < 12_000
 
 
 def test_joins_that_salting_would_falsify_are_refused(left, right):
