@@ -29,19 +29,34 @@ def polar_texts(reviews: DataFrame, *columns: str) -> DataFrame:
 
 
 def word_occurrences(
-    texts: DataFrame, stop_words: DataFrame, groups: Sequence[str], empty_word: bool = False
+    texts: DataFrame, groups: Sequence[str] = ("polarity",), empty_word: bool = False
 ) -> DataFrame:
-    """One row of ``groups`` and lower-cased ``word`` per occurrence that is not a stop word."""
+    """One row of ``groups`` and lower-cased ``word`` per occurrence, stop words included."""
     found = texts.select(*groups, F.explode(text.words(F.col("text"), empty_word)).alias("word"))
-    return found.withColumn("word", F.lower("word")).join(stop_words, "word", "anti")
+    return found.withColumn("word", F.lower("word"))
 
 
-def word_counts(reviews: DataFrame, stop_words: DataFrame, empty_word: bool = True) -> DataFrame:
-    """The ``count`` of every ``(polarity, word)``. ``reviews`` may be a stream."""
-    found = word_occurrences(polar_texts(reviews), stop_words, ["polarity"], empty_word)
+def without_stop_words(counts: DataFrame, stop_words: DataFrame) -> DataFrame:
+    """Drop the rows whose ``word`` is a stop word.
+
+    Spark would move an anti join ahead of the counting, to a look-up for every occurrence. An outer
+    join stays behind it, where there is one for every distinct word.
+    """
+    marked = counts.join(stop_words.select("word", F.lit(True).alias("_stop")), "word", "left")
+    return marked.where(F.col("_stop").isNull()).select(*counts.columns)
+
+
+def all_word_counts(reviews: DataFrame, empty_word: bool = True) -> DataFrame:
+    """The ``count`` of every ``(polarity, word)``, stop words too. ``reviews`` may be a stream."""
+    found = word_occurrences(polar_texts(reviews), empty_word=empty_word)
     return found.groupBy("polarity", "word").count()
 
 
+def word_counts(reviews: DataFrame, stop_words: DataFrame, empty_word: bool = True) -> DataFrame:
+    """The ``count`` of every ``(polarity, word)`` but the stop words."""
+    return without_stop_words(all_word_counts(reviews, empty_word), stop_words)
+
+
 def leading_words(counts: DataFrame, k: int) -> DataFrame:
     """The ``k`` highest word counts of each polarity, as ``(polarity, rank, word, count)``."""
     return top_k_per_group(counts, ["polarity"], ordering("-count", "word"), k)
@@ -53,7 +68,7 @@ def approx_leading_words(reviews: DataFrame, stop_words: DataFrame, k: int = 100
     Returns ``(polarity, rank, word, estimate, total_words)``. Every task keeps one sketch of fixed
     size per polarity. These are merged in two steps, so that no task has to take them all.
     """
-    found = word_occurrences(polar_texts(reviews), stop_words, ["polarity"])
+    found = without_stop_words(word_occurrences(polar_texts(reviews)), stop_words)
     merger = F.pmod(F.spark_partition_id(), F.lit(shuffle_partitions(found)))
     sketches = (
         found.withColumn("merger", merger)
@@ -85,11 +100,9 @@ def distinctive_words(reviews: DataFrame, stop_words: DataFrame, k: int = 100) -
     ``ratio`` divides the word's two relative frequencies, both with add-one smoothing.
     """
     opposites = {"positive": "negative", "negative": "positive"}
-    counts = materialize(
-        word_occurrences(polar_texts(reviews), stop_words, ["polarity"])
-        .groupBy("word")
-        .agg(*[F.count_if(F.col("polarity") == side).alias(side) for side in opposites])
-    )
+    by_side = [F.count_if(F.col("polarity") == side).alias(side) for side in opposites]
+    every_word = word_occurrences(polar_texts(reviews)).groupBy("word").agg(*by_side)
+    counts = materialize(without_stop_words(every_word, stop_words))
     totals = counts.agg(*[sum_or_zero(F.col(side) + 1).alias(side) for side in opposites]).first()
     frequency = {side: (F.col(side) + 1) / totals[side] for side in opposites}
     sides = [
@@ -117,8 +130,9 @@ def city_top_words(
         probe=reviews,
     )
     groups = ["city", "polarity"]
-    counts = word_occurrences(texts, stop_words, groups).groupBy(*groups, "word").count()
-    return top_k_per_group(counts, groups, ordering("-count", "word"), k)
+    counts = word_occurrences(texts, groups).groupBy(*groups, "word").count()
+    telling = without_stop_words(counts, stop_words)
+    return top_k_per_group(telling, groups, ordering("-count", "word"), k)
 
 
 def business_keywords(

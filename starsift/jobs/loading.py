@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from starsift.analytics import quality
 from starsift.analytics.checkins import checkin_events, rejected_checkins
-from starsift.concurrency import map_concurrently
+from starsift.concurrency import map_concurrently, run_concurrently
 from starsift.sources import deliveries, filesystem
 from starsift.sources.schemas import ENTITIES, Entity
 from starsift.sources.versioned import VersionedTable
@@ -41,8 +41,8 @@ def load_deliveries(lines: DataFrame, output_dir: str) -> DataFrame:
         stored = _stored(_union(bad), filesystem.join(output_dir, "quarantine"))
         return stored.select("line_id", "entity", "status")
 
-    writes = [*(functools.partial(load, entity) for entity in ENTITIES), quarantine]
-    return _union(map_concurrently(lines.sparkSession, lambda write: write(), writes))
+    loads = [functools.partial(load, entity) for entity in ENTITIES]
+    return _union(run_concurrently(lines.sparkSession, *loads, quarantine))
 
 
 def validate_inputs(tables: Mapping[Entity, DataFrame], output_dir: str) -> DataFrame:
@@ -70,11 +70,9 @@ def store_checkin_events(checkins: DataFrame, output_dir: str) -> DataFrame:
     spark = checkins.sparkSession
     events = VersionedTable(spark, filesystem.join(output_dir, "events"), partition_by="year")
     quarantine = VersionedTable(spark, filesystem.join(output_dir, "quarantine"))
-    contents = {
-        events: checkin_events(checkins).withColumn("year", F.year("checked_in_at")),
-        quarantine: rejected_checkins(checkins),
-    }
-    map_concurrently(spark, lambda table: table.replace(contents[table]), contents)
+    by_year = checkin_events(checkins).withColumn("year", F.year("checked_in_at"))
+    rejected = rejected_checkins(checkins)
+    run_concurrently(spark, lambda: events.replace(by_year), lambda: quarantine.replace(rejected))
     return events.read().drop("year")
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from starsift.analytics.checkins import merge_histories
 from starsift.analytics.trending import trending_history
+from starsift.concurrency import run_concurrently
 from starsift.functions.columns import sum_or_zero
 from starsift.functions.times import month_label, parse_time
 from starsift.operators.joins import lookup
@@ -42,22 +43,26 @@ class RecordStore:
     def merge(self, lines: DataFrame) -> None:
         """Let the newest record of each key replace all of that key's rows, or be added."""
         parsed = deliveries.parse_lines(lines, self.entity)
-        self._set_aside(deliveries.rejected(parsed))
+        run_concurrently(
+            lines.sparkSession,
+            lambda: self._take_in(materialize(deliveries.latest_records(parsed, self.entity))),
+            lambda: self._set_aside(deliveries.rejected(parsed)),
+        )
 
-        key, stored = self.entity.key, self.table.read()
-        latest = materialize(deliveries.latest_records(parsed, self.entity))
-        matched = lookup(stored.drop(*self.entity.columns[1:]), latest, key, "semi")
+    def read(self) -> DataFrame:
+        """The table, with each row's ``action`` and the ``line_id`` that it came from."""
+        partition = [self.partition_by] if self.partition_by else []
+        return self.table.read().select(*self.entity.columns, *partition, "action", "line_id")
+
+    def _take_in(self, latest: DataFrame) -> None:
+        stored = self.table.read()
+        matched = lookup(stored.drop(*self.entity.columns[1:]), latest, self.entity.key, "semi")
         action = F.when(F.col("replaces"), "updated").otherwise("inserted")
         newer = deliveries.newer_records(latest, matched, self.entity).withColumn("action", action)
         changes = materialize(self._as_stored(newer))
         if not changes.isEmpty():
             self._apply(changes, stored, matched)
 
-    def read(self) -> DataFrame:
-        """The table, with each row's ``action`` and the ``line_id`` that it came from."""
-        partition = [self.partition_by] if self.partition_by else []
-        return self.table.read().select(*self.entity.columns, *partition, "action", "line_id")
-
     def _as_stored(self, rows: DataFrame) -> DataFrame:
         merged_in = F.lit(self.table.version + 1).alias("merged_in")
         return rows.select(*self.entity.columns, *deliveries.DELIVERY_COLUMNS, "action", merged_in)

@@ -7,6 +7,7 @@ its own rows and passes on only their weighted sums.
 
 import functools
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -17,14 +18,27 @@ from starsift.functions.columns import all_present
 from starsift.operators.arrays import in_blocks, ship_with_tasks, to_matrix
 from starsift.operators.distributions import summarized
 from starsift.operators.regression import Pairs
-from starsift.sources.literals import literal_frame
 from starsift.sources.sizing import shuffle_partitions
 
 ship_with_tasks(__name__)
 
+# The weighted count and sums that determine a line, for u = x - mean(x) and v = y.
 _SUMS = ("n", "su", "sv", "suu", "suv")
 # A resample's x counts as constant once its variance is lost in the rounding of its squares.
 _CONSTANT_RATIO = 1e-12
+_BAND_SCHEMA = "x string, y string, point long, x_value double, fitted double, lo double, hi double"
+
+
+class _Axes(NamedTuple):
+    """A pair's column names, their places in a row, and the range and mean of ``x``."""
+
+    x: str
+    y: str
+    x_place: int
+    y_place: int
+    x_low: float
+    x_high: float
+    x_mean: float
 
 
 def bootstrap_bands(
@@ -42,11 +56,11 @@ def bootstrap_bands(
     """
     columns = list(dict.fromkeys(column for pair in pairs for column in pair))
     values, stats = summarized(frame.where(all_present(*columns)), columns)
-    axes = literal_frame(
-        frame.sparkSession,
-        [(i, x, y, stats[x].low, stats[x].high, stats[x].mean) for i, (x, y) in enumerate(pairs)],
-        "pair long, x string, y string, low double, high double, x_mean double",
-    )
+    axes = [
+        _Axes(x, y, columns.index(x), columns.index(y), stats[x].low, stats[x].high, stats[x].mean)
+        for x, y in pairs
+        if stats[x].low != stats[x].high
+    ]
 
     # Equal rows are drawn together, as a sum of Poisson counts is a Poisson count.
     distinct = (
@@ -55,59 +69,47 @@ def bootstrap_bands(
         .repartition(shuffle_partitions(values), "row")
         .sortWithinPartitions("row")
     )
-    draw = functools.partial(
-        _resampled_sums,
-        pairs=[(columns.index(x), columns.index(y), stats[x].mean) for x, y in pairs],
-        resamples=resamples,
-        seed=seed,
-    )
+    draw = functools.partial(_resampled_sums, axes, resamples, seed)
     schema = "pair long, resample long, " + ", ".join(f"{name} double" for name in _SUMS)
-    sums = (
+    return (
         distinct.mapInArrow(draw, schema)
         .groupBy("pair", "resample")
         .agg(*[F.sum(name).alias(name) for name in _SUMS])
-    )
-
-    n, su, sv, suu, suv = map(F.col, _SUMS)
-    spread = n * suu - su * su
-    slope = (n * suv - su * sv) / spread
-    x_value = F.col("low") + (F.col("point") - 1) * (F.col("high") - F.col("low")) / (points - 1)
-    height = sv / n + slope * (x_value - F.col("x_mean") - su / n)
-    is_original = F.col("resample") == 0
-    band = F.percentile(F.when(~is_original, height), [(1 - level) / 2, (1 + level) / 2])
-    return (
-        sums.where(spread > _CONSTANT_RATIO * n * suu)
-        .join(F.broadcast(axes.where(F.col("low") < F.col("high"))), "pair")
-        .withColumn("point", F.explode(F.sequence(F.lit(1), F.lit(points).cast("long"))))
-        .groupBy("x", "y", "point")
-        .agg(
-            F.min(x_value).alias("x_value"),
-            F.min(F.when(is_original, height)).alias("fitted"),
-            band[0].alias("lo"),
-            band[1].alias("hi"),
-        )
+        .groupBy("pair")
+        .applyInArrow(lambda sums: _band(sums, axes, points, level), _BAND_SCHEMA)
     )
 
 
 def _resampled_sums(
-    batches: Iterator[pa.RecordBatch],
-    pairs: list[tuple[int, int, float]],
-    resamples: int,
-    seed: int,
+    axes: list[_Axes], resamples: int, seed: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """A task's share of the sums of each pair and resample. Resample 0 is the data itself."""
-    sums = np.zeros((resamples + 1, len(pairs) * len(_SUMS)))
+    sums = np.zeros((len(axes), resamples + 1, len(_SUMS)))
     for block in in_blocks(batches):
         rows, copies = to_matrix(block["row"]), block["count"].to_numpy()
         # Seeding from the rows makes a repeated task draw what the lost one drew.
         generator = np.random.default_rng([seed, *rows[0].view(np.uint32)])
-        weights = np.vstack([copies, generator.poisson(copies, (resamples, len(copies)))])
-        terms = []
-        for x, y, x_mean in pairs:
-            u, v = rows[:, x] - x_mean, rows[:, y]
-            terms += [np.ones_like(u), u, v, u * u, u * v]
-        sums += weights.astype(np.float64) @ np.column_stack(terms)
+        draws = generator.poisson(copies, (resamples, len(copies)))
+        weights = np.vstack([copies, draws], dtype=np.float64)
+        for pair, own in enumerate(axes):
+            u, v = rows[:, own.x_place] - own.x_mean, rows[:, own.y_place]
+            sums[pair] += weights @ np.column_stack([np.ones_like(u), u, v, u * u, u * v])
     if sums.any():
-        resample, pair = np.divmod(np.arange((resamples + 1) * len(pairs)), len(pairs))
-        columns = [pair, resample, *sums.reshape(-1, len(_SUMS)).T]
+        columns = [*np.indices(sums.shape[:2]).reshape(2, -1), *sums.reshape(-1, len(_SUMS)).T]
         yield pa.record_batch(columns, names=["pair", "resample", *_SUMS])
+
+
+def _band(sums: pa.Table, axes: list[_Axes], points: int, level: float) -> pa.Table:
+    """One pair's line and band, from its one row of sums per resample."""
+    own = axes[sums["pair"][0].as_py()]
+    n, su, sv, suu, suv = (sums.sort_by("resample")[name].to_numpy() for name in _SUMS)
+    spread = n * suu - su * su
+    varies = spread > _CONSTANT_RATIO * n * suu
+    slopes = (n * suv - su * sv)[varies] / spread[varies]
+    heights_at_mean = (sv[varies] - slopes * su[varies]) / n[varies]
+
+    x_values = np.linspace(own.x_low, own.x_high, points)
+    lines = heights_at_mean[:, None] + np.outer(slopes, x_values - own.x_mean)
+    lo, hi = np.quantile(lines[1:], [(1 - level) / 2, (1 + level) / 2], axis=0)
+    labels = {"x": [own.x] * points, "y": [own.y] * points, "point": np.arange(1, points + 1)}
+    return pa.table({**labels, "x_value": x_values, "fitted": lines[0], "lo": lo, "hi": hi})

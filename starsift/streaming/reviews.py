@@ -72,9 +72,10 @@ class WordCountStream(StreamJob):
         self.leaders = VersionedTable(spark, self.path("leading_words"))
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        return words.word_counts(stream, self.stop_words)
+        return words.all_word_counts(stream)
 
     def store(self, rows: DataFrame, batch: int) -> None:
+        rows = words.without_stop_words(rows, self.stop_words)
         if self.leaders.exists():
             candidates = rows.unionByName(self.leaders.read())
             rows = candidates.groupBy("polarity", "word").agg(F.max("count").alias("count"))
