@@ -56,7 +56,8 @@ class RecordStore:
 
     def _take_in(self, latest: DataFrame) -> None:
         stored = self.table.read()
-        matched = lookup(stored.drop(*self.entity.columns[1:]), latest, self.entity.key, "semi")
+        origins = stored.drop(*self.entity.columns[1:])
+        matched = materialize(lookup(origins, latest, self.entity.key, "semi").distinct())
         action = F.when(F.col("replaces"), "updated").otherwise("inserted")
         newer = deliveries.newer_records(latest, matched, self.entity).withColumn("action", action)
         changes = materialize(self._as_stored(newer))
@@ -68,7 +69,7 @@ class RecordStore:
         return rows.select(*self.entity.columns, *deliveries.DELIVERY_COLUMNS, "action", merged_in)
 
     def _apply(self, changes: DataFrame, stored: DataFrame, matched: DataFrame) -> None:
-        """Write the next version. ``matched`` has the stored rows of all delivered keys."""
+        """Write the next version. ``matched`` tells where the delivered keys are stored."""
         self.table.replace(self._merged(stored, changes))
 
     def _merged(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
@@ -95,8 +96,7 @@ class ReviewStore(RecordStore):
         return super()._as_stored(rows).withColumn("review_month", month)
 
     def _apply(self, changes: DataFrame, stored: DataFrame, matched: DataFrame) -> None:
-        places = matched.select("review_id", "review_month").distinct()
-        losing = places.join(changes, "review_id", "semi").select("review_month")
+        losing = matched.join(changes, "review_id", "semi").select("review_month")
         touched = losing.union(changes.select("review_month")).distinct()
         months = [row.review_month for row in touched.collect()]
         affected = stored.where(F.col("review_month").isin(months))

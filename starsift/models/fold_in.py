@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starsift.functions.columns import ordering
+from starsift.models.factorization import DEFAULT_FACTORIZATION
+from starsift.models.least_squares import refit
 from starsift.models.ratings import of_kind
-from starsift.models.recommender import DEFAULT_FACTORIZATION, RatingModel
-from starsift.models.user_factors import refit_users
+from starsift.models.recommender import RatingModel
 from starsift.operators.joins import lookup
 from starsift.operators.ranking import ranked
 from starsift.sources.scratch import materialize
@@ -34,8 +35,9 @@ def fold_in(
         F.count_if(~F.col("is_new")).alias("old_ratings"),
         F.count_if("is_new").alias("new_ratings"),
     ]
-    solved = materialize(refit_users(model.factors, ratings, rank, reg, *counts))
-    return _with_users(model, solved, user_count), solved.drop("factor")
+    solved = materialize(refit("user", model.factors, ratings, rank, reg, *counts))
+    losses = solved.drop("kind", "factor").withColumnRenamed("id", "user_id")
+    return _with_users(model, solved, user_count), losses
 
 
 def _marked(ratings: DataFrame, is_new: bool) -> DataFrame:
@@ -45,12 +47,8 @@ def _marked(ratings: DataFrame, is_new: bool) -> DataFrame:
 def _with_users(model: RatingModel, solved: DataFrame, user_count: int) -> RatingModel:
     """The model with the solved users in place. New ones take the indexes after the existing."""
     keys = ["kind", "id"]
-    refitted = solved.select(
-        F.lit("user").alias("kind"),
-        F.col("user_id").alias("id"),
-        (F.col("old_ratings") + F.col("new_ratings")).alias("train_rows"),
-        "factor",
-    )
+    train_rows = (F.col("old_ratings") + F.col("new_ratings")).alias("train_rows")
+    refitted = solved.select(*keys, train_rows, "factor")
     known = refitted.join(model.factors.select(*keys, "idx"), keys)
     newcomers = ranked(refitted.join(model.factors, keys, "anti"), ordering("-train_rows", "id"))
     numbered = newcomers.withColumn("idx", F.col("rank") + (user_count - 1)).drop("rank")

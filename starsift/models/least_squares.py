@@ -1,7 +1,7 @@
-"""The best non-negative factor for each user while the business factors stay fixed.
+"""A step of alternating least squares: the best non-negative factors for users or businesses.
 
-A user's loss is a quadratic in their factor. Spark averages its coefficients over the user's
-ratings, so a user with millions of them still arrives at the solver as one short row.
+With the other side fixed, an id's loss is a quadratic in its factor. Spark averages the quadratic's
+coefficients over the id's ratings, so even an id with billions reaches the solver as a short row.
 """
 
 import functools
@@ -13,32 +13,34 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starsift.models.ratings import of_kind
+from starsift.models.ratings import KINDS, of_kind
 from starsift.operators.arrays import ship_with_tasks, to_matrix, to_vectors
 from starsift.operators.joins import lookup
 
 ship_with_tasks(__name__)
 
 _SETTLED_STEP = 1e-11
-_SOLVER_INPUTS = ["quadratic", "linear", "constant", "user_factor"]
+_SOLVER_INPUTS = ["quadratic", "linear", "constant", "start"]
 
 
-def refit_users(
-    factors: DataFrame, ratings: DataFrame, rank: int, reg: float, *measures: Column
+def refit(
+    kind: str, factors: DataFrame, ratings: DataFrame, rank: int, reg: float, *measures: Column
 ) -> DataFrame:
-    """Fit the users of ``ratings`` to the businesses in a ``(kind, id, factor)`` table.
+    """Fit the ids of one ``kind`` in ``ratings`` to the other's rows of ``(kind, id, factor)``.
 
-    The loss is the user's mean squared error plus ``reg`` times their factor's squared length.
-    Returns ``user_id``, any further aggregate ``measures`` of the ratings, the new ``factor``, and
-    ``loss_before`` and ``loss_after``. A user that the table lacks starts from a zero factor.
+    The loss is the id's mean squared error plus ``reg`` times its factor's squared length. Returns
+    ``(kind, id)``, any further aggregate ``measures`` of the ratings, ``loss_before``,
+    ``loss_after`` and the new ``factor``. An id that ``factors`` lacks starts from zero.
     """
-    start = F.coalesce("user_factor", F.array_repeat(F.lit(0.0), rank))
+    (other,) = set(KINDS) - {kind}
+    fixed = of_kind(factors, other, "factor").withColumnRenamed(f"{other}_factor", "fixed")
+    starts = of_kind(factors, kind, "factor").toDF("id", "start")
     problems = (
-        lookup(ratings, of_kind(factors, "business", "factor"), "business_id")
-        .groupBy("user_id")
+        lookup(ratings, fixed, f"{other}_id")
+        .groupBy(F.lit(kind).alias("kind"), F.col(f"{kind}_id").alias("id"))
         .agg(*measures, *_loss_terms(rank))
-        .join(of_kind(factors, "user", "factor"), "user_id", "left")
-        .withColumn("user_factor", start)
+        .join(starts, "id", "left")
+        .withColumn("start", F.coalesce("start", F.array_repeat(F.lit(0.0), rank)))
     )
     kept = problems.drop(*_SOLVER_INPUTS).schema.toDDL()
     schema = f"{kept}, loss_before double, loss_after double, factor array<double>"
@@ -46,8 +48,8 @@ def refit_users(
 
 
 def _loss_terms(rank: int) -> list[Column]:
-    """Means of ``v v'`` (upper triangle), ``stars v`` and ``stars^2`` for business factors v."""
-    parts = [f"business_factor[{i}]" for i in range(rank)]
+    """Means of ``v v'`` (upper triangle), ``stars v`` and ``stars^2`` for the fixed factors v."""
+    parts = [f"fixed[{i}]" for i in range(rank)]
 
     def means(pairs: Iterator[tuple[str, str]]) -> Column:
         return F.expr("array(" + ", ".join(f"sum({a} * {b}) / count(*)" for a, b in pairs) + ")")
@@ -61,10 +63,10 @@ def _loss_terms(rank: int) -> list[Column]:
 
 def _solve(reg: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        start, linear = to_matrix(batch["user_factor"]), to_matrix(batch["linear"])
-        users, rank = start.shape
+        start, linear = to_matrix(batch["start"]), to_matrix(batch["linear"])
+        count, rank = start.shape
         upper, lower = np.triu_indices(rank)
-        quadratic = np.zeros((users, rank, rank))
+        quadratic = np.zeros((count, rank, rank))
         quadratic[:, upper, lower] = quadratic[:, lower, upper] = to_matrix(batch["quadratic"])
         quadratic += reg * np.eye(rank)
 
@@ -87,7 +89,7 @@ def _solve(reg: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
 def _nonnegative_minimum(
     quadratic: np.ndarray, linear: np.ndarray, start: np.ndarray
 ) -> np.ndarray:
-    """Minimise each user's ``x'Qx - 2 l'x`` over ``x >= 0`` by coordinate descent."""
+    """Minimise each id's ``x'Qx - 2 l'x`` over ``x >= 0`` by coordinate descent."""
     factor, moving = start.copy(), np.arange(len(start))
     while len(moving):
         x, curvature, pull = factor[moving], quadratic[moving], linear[moving]

@@ -1,6 +1,6 @@
 """Ratings and what can be said about them without factors: indexes, baselines and biases."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starsift.functions.columns import all_present, ordering
@@ -38,12 +38,11 @@ def with_both_sides(
     return joined
 
 
-def index_ids(ratings: DataFrame, split: Split | None = None, **running: Column) -> DataFrame:
+def index_ids(ratings: DataFrame, split: Split | None = None) -> DataFrame:
     """Number each kind's ids from 0, most training rows first: ``(kind, id, train_rows, idx)``.
 
     Without a ``split`` all ratings train. Ids that are only held out share the first unused index.
-    The index is a table, where ``StringIndexer`` would gather every id on one machine. ``running``
-    names further amounts to sum along the index.
+    The index is a table, where ``StringIndexer`` would gather every id on one machine.
     """
     trains = F.lit(True) if split is None else split.trains()
     counts = (
@@ -53,9 +52,8 @@ def index_ids(ratings: DataFrame, split: Split | None = None, **running: Column)
         .agg(F.count_if("trains").alias("train_rows"))
     )
     is_trained = (F.col("train_rows") > 0).cast("long")
-    amounts = {"seen": is_trained, **running}
-    numbered = running_totals(counts, ordering("-train_rows", "id"), amounts, ["kind"])
-    return numbered.select(*counts.columns, (F.col("seen") - is_trained).alias("idx"), *running)
+    numbered = running_totals(counts, ordering("-train_rows", "id"), {"seen": is_trained}, ["kind"])
+    return numbered.select(*counts.columns, (F.col("seen") - is_trained).alias("idx"))
 
 
 def baseline_metrics(train: DataFrame, test: DataFrame, decimals: int = 6) -> DataFrame:

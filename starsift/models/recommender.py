@@ -1,4 +1,4 @@
-"""The rating model: non-negative user and business factors, fitted by alternating least squares."""
+"""The rating model: non-negative user and business factors whose product predicts stars."""
 
 import dataclasses
 import math
@@ -6,40 +6,19 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.ml.recommendation import ALS
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from starsift.concurrency import map_concurrently
 from starsift.functions.vectors import dot
-from starsift.models.ratings import KINDS, index_ids, of_kind, with_both_sides
-from starsift.models.user_factors import refit_users
+from starsift.models.factorization import DEFAULT_FACTORIZATION, Factorization, Factorizer
+from starsift.models.ratings import with_both_sides
 from starsift.operators.evaluation import regression_measures
-from starsift.operators.joins import lookup, rows_per_shard
 from starsift.sources.scratch import materialize
 from starsift.sources.versioned import VersionedTable
 
 TUNING_RANKS = (5, 10)
 TUNING_PENALTIES = (0.05, 0.2, 0.5)
 
-# The block count follows the data and not the cluster, so a seed gives the same model anywhere.
-_MIN_BLOCKS = 8
-_RATINGS_PER_BLOCK = 5_000_000
-_MAX_SLOT = 2**31 - 1
-
-
-@dataclass(frozen=True)
-class Factorization:
-    """The settings of a fit. ``reg`` is weighted by each id's rating count (Zhou et al., 2008)."""
-
-    rank: int = 10
-    reg: float = 0.2
-    iterations: int = 8
-    seed: int = 42
-
-
-DEFAULT_FACTORIZATION = Factorization()
-
 
 class Trial(NamedTuple):
     """One setting of the rating model and how it did on the validation ratings."""
@@ -78,7 +57,7 @@ class RatingModel:
 
 def train(ratings: DataFrame, settings: Factorization = DEFAULT_FACTORIZATION) -> RatingModel:
     """Index the ids of ``ratings`` and fit their factors."""
-    return _IndexedRatings.of(ratings).factorize(settings)
+    return RatingModel(Factorizer(ratings).fit(settings))
 
 
 def tune(
@@ -92,11 +71,11 @@ def tune(
     The ratings are indexed once for all fits. Among equal results the smaller rank wins, then the
     smaller penalty.
     """
-    indexed, validation = _IndexedRatings.of(fit), materialize(validation)
+    factorizer, validation = Factorizer(fit), materialize(validation)
 
     def run(settings: Factorization) -> Trial:
-        measured = indexed.factorize(settings).evaluate(validation).first()
-        return Trial(settings.rank, settings.reg, indexed.size, measured.n, measured.rmse)
+        measured = RatingModel(factorizer.fit(settings)).evaluate(validation).first()
+        return Trial(settings.rank, settings.reg, factorizer.size, measured.n, measured.rmse)
 
     grid = [
         dataclasses.replace(DEFAULT_FACTORIZATION, rank=rank, reg=reg)
@@ -105,85 +84,3 @@ def tune(
     ]
     trials = map_concurrently(fit.sparkSession, run, grid)
     return sorted(trials, key=lambda trial: math.inf if trial.rmse is None else trial.rmse)
-
-
-@dataclass(frozen=True)
-class _IndexedRatings:
-    """The id index, and the stored ``(user, business, stars)`` rows that ALS is given.
-
-    ALS holds all ratings of an id in one task. An id with too many therefore gets several slots,
-    each with a share of its ratings, and its factor is the mean of theirs. Other ids have one slot.
-    """
-
-    index: DataFrame
-    triples: DataFrame
-    size: int
-    split_users_ratings: DataFrame | None
-
-    @classmethod
-    def of(cls, ratings: DataFrame) -> "_IndexedRatings":
-        slot_count = F.ceil(F.col("train_rows") / rows_per_shard(ratings.sparkSession))
-        numbered = index_ids(ratings, taken=slot_count)
-        slots = F.struct((F.col("taken") - slot_count).alias("first"), slot_count.alias("count"))
-        index = materialize(numbered.withColumn("slots", slots).drop("taken"))
-        is_split_user = (F.col("kind") == "user") & (F.col("slots.count") > 1)
-        size, last_slot, has_split_users = index.agg(
-            F.sum("train_rows") / len(KINDS), F.max(_last_slot()), F.bool_or(is_split_user)
-        ).first()
-        if (last_slot or 0) > _MAX_SLOT:
-            raise ValueError(f"ALS takes at most {_MAX_SLOT + 1} users and as many businesses")
-
-        draw = F.hash("user_id", "business_id", F.spark_partition_id())
-        chosen = [
-            (F.col(f"{kind}_slots.first") + F.pmod(draw, f"{kind}_slots.count")).alias(kind)
-            for kind in KINDS
-        ]
-        triples = with_both_sides(ratings, index, "slots").select(*chosen, "stars")
-        split_users = of_kind(index.where(is_split_user), "user")
-        theirs = lookup(ratings, split_users, "user_id", "semi") if has_split_users else None
-        return cls(index, materialize(triples), int(size or 0), theirs)
-
-    def factorize(self, settings: Factorization) -> RatingModel:
-        if self.size == 0:
-            no_factor = F.lit(None).cast("array<double>")
-            return RatingModel(self.index.drop("slots").withColumn("factor", no_factor))
-        factors = materialize(self._mean_factors(settings))
-        if self.split_users_ratings is None:
-            return RatingModel(factors)
-        # The slots of a split user and a split business can settle pair by pair, and then the two
-        # means no longer fit each other. One exact step for those users mends that.
-        exact = refit_users(factors, self.split_users_ratings, settings.rank, settings.reg)
-        exact = exact.selectExpr("'user' AS kind", "user_id AS id", "factor AS exact")
-        mended = factors.join(exact, ["kind", "id"], "left").withColumn(
-            "factor", F.coalesce("exact", "factor")
-        )
-        return RatingModel(materialize(mended.drop("exact")))
-
-    def _mean_factors(self, settings: Factorization) -> DataFrame:
-        blocks = max(_MIN_BLOCKS, math.ceil(self.size / _RATINGS_PER_BLOCK))
-        fitted = ALS(
-            userCol="user",
-            itemCol="business",
-            ratingCol="stars",
-            rank=settings.rank,
-            regParam=settings.reg,
-            maxIter=settings.iterations,
-            seed=settings.seed,
-            nonnegative=True,
-            numUserBlocks=blocks,
-            numItemBlocks=blocks,
-            checkpointInterval=4,
-        ).fit(self.triples)
-        users = fitted.userFactors.withColumn("kind", F.lit("user"))
-        businesses = fitted.itemFactors.withColumn("kind", F.lit("business"))
-        mean = F.array(*[F.avg(F.col("features")[part]) for part in range(settings.rank)])
-        return (
-            self.index.withColumn("slot", F.explode(F.sequence("slots.first", _last_slot())))
-            .join(users.union(businesses).withColumnRenamed("id", "slot"), ["kind", "slot"])
-            .groupBy("kind", "id", "train_rows", "idx")
-            .agg(mean.alias("factor"))
-        )
-
-
-def _last_slot() -> Column:
-    return F.col("slots.first") + F.col("slots.count") - 1

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from starsift.jobs import training
 from starsift.models import ratings, recommendations, recommender
-from starsift.models.recommender import DEFAULT_FACTORIZATION, RatingModel
+from starsift.models.factorization import DEFAULT_FACTORIZATION
+from starsift.models.recommender import RatingModel
 from starsift.operators.split import DEFAULT_SPLIT
 from starsift.sources.scratch import new_folder
 from starsift.sources.tables import Tables

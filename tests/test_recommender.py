@@ -2,11 +2,12 @@
 
 import collections
 import math
+from unittest import mock
 
 import numpy as np
 import pytest
 
-from starsift.models import recommendations, recommender
+from starsift.models import factorization, recommendations, recommender
 from starsift.models.fold_in import fold_in
 from starsift.models.recommender import RatingModel
 from starsift.operators.joins import HOT_KEY_SETTING
@@ -79,22 +80,20 @@ def test_predictions_cover_known_ids_and_beat_the_mean(spark, sample_dir, model,
     assert math.sqrt(np.mean((stars - predictions) ** 2)) < 0.87 * stars.std()
 
 
-def test_splitting_busy_ids_over_slots_keeps_the_model_as_good(frame, model, ratings, configure):
-    train, test = (frame(rows, RATING_SCHEMA) for rows in ratings)
-    configure({HOT_KEY_SETTING: "150"})
-    assert model.factors.where("train_rows > 450").count() > 0
-    split = recommender.train(train)
-    assert_same_rows(split.factors.drop("factor"), model.factors.drop("factor"))
-    whole, sharded = (fitted.evaluate(test).first().rmse for fitted in (model, split))
-    assert sharded != whole and sharded == pytest.approx(whole, rel=0.02)
-
-
-def test_copies_of_one_rating_are_still_fitted_when_both_ids_are_split(frame, ratings, configure):
-    configure({HOT_KEY_SETTING: "500"})
+def test_ids_too_busy_for_a_block_are_fitted_as_well_by_aggregation(
+    frame, model, ratings, configure
+):
+    configure({HOT_KEY_SETTING: "100"})
     copies = [("r", "echo", "chamber", 4.0, 0)] * (len(ratings[0]) // 2)
-    model = recommender.train(frame([*ratings[0], *copies], RATING_SCHEMA).repartition(8))
-    prediction = model.predict(frame(copies[:1], RATING_SCHEMA)).first().prediction
-    assert prediction == pytest.approx(4.0, abs=0.35)
+    with mock.patch.object(factorization, "ALS", side_effect=AssertionError):
+        aggregated = recommender.train(frame([*ratings[0], *copies], RATING_SCHEMA))
+
+    test = frame(ratings[1], RATING_SCHEMA)
+    blocked, summed = (fitted.evaluate(test).first() for fitted in (model, aggregated))
+    assert summed.n == blocked.n and summed.rmse < 1.02 * blocked.rmse
+    # A pair with no other ratings is best predicted at its stars less the penalty.
+    prediction = aggregated.predict(frame(copies[:1], RATING_SCHEMA)).first().prediction
+    assert prediction == pytest.approx(3.8, abs=0.1)
 
 
 def test_recommendations_are_the_best_unreviewed_businesses(spark, sample_dir, model, ratings):
