@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starsift.sources.literals import literal_frame
-from starsift.sources.sizing import clustered, is_small
+from starsift.sources.sizing import clustered, is_small, may_broadcast
 
 # Session setting: a key with more rows than this is split over several tasks.
 HOT_KEY_SETTING = "spark.starsift.hotKeyRows"
@@ -62,7 +62,7 @@ def lookup(
     The table is broadcast if its size allows; otherwise the hot keys of ``rows`` are salted. Where
     ``rows`` is costly to compute, ``probe`` names a cheaper frame with the same spread of keys.
     """
-    if is_small(table):
+    if may_broadcast(table):
         return rows.join(F.broadcast(table), key, how)
     hot = hot_keys(rows if probe is None else probe, key)
     return salted_join(rows, table, key, how, left_hot=hot)

@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starsift.concurrency import run_concurrently
 from starsift.functions.columns import ordering
 from starsift.operators.arrays import in_blocks, ship_with_tasks, to_lists, to_matrix
 from starsift.operators.joins import salted_join
@@ -30,6 +31,7 @@ CELL_SIZE = 512
 _ITEMS_PER_BLOCK = 4_096
 # How far a score from a matrix product may be from the same score summed on its own.
 _SCORE_SLACK = 1e-9
+_PLAN_SCHEMA = "query string, vector array<double>, wanted long, cells array<long>, floor double"
 _PROBE_SCHEMA = (
     "cell long, "
     "queries array<struct<query: string, vector: array<double>, wanted: long, floor: double>>"
@@ -69,24 +71,25 @@ def _search(
     k: int,
     excluded: DataFrame | None = None,
 ) -> DataFrame:
-    blocks = _ItemBlocks(placed, index)
+    plans = queries.mapInArrow(functools.partial(_first_cells, index), _PLAN_SCHEMA)
+    blocks, planned = run_concurrently(
+        queries.sparkSession, lambda: _ItemBlocks(placed, index), lambda: materialize(plans)
+    )
 
-    def scored(probing: DataFrame) -> DataFrame:
-        found = blocks.score(probing.mapInArrow(_by_cell, _PROBE_SCHEMA))
+    def scored(probes: DataFrame) -> DataFrame:
+        found = blocks.score(probes)
         return found if excluded is None else found.join(excluded, ["query", "item"], "anti")
 
     def best(found: DataFrame) -> DataFrame:
         return top_k_per_group(found, ["query"], ordering("-score", "item"), k)
 
-    schema = "query string, vector array<double>, wanted long, cells array<long>, floor double"
-    planned = materialize(queries.mapInArrow(functools.partial(_first_cells, index), schema))
-    first = materialize(best(scored(planned)))
+    first = materialize(best(scored(planned.mapInArrow(_by_cell, _PROBE_SCHEMA))))
 
     # A query that found fewer than k items has already seen every cell.
     floors = first.where(F.col("rank") == k).select("query", F.col("score").alias("floor"))
     floored = planned.drop("floor").join(floors, "query").sortWithinPartitions("cells")
-    second = scored(floored.mapInArrow(functools.partial(_remaining_cells, index), schema))
-    return best(first.drop("rank").unionByName(second))
+    probes = floored.mapInArrow(lambda rows: _by_cell(_remaining_cells(index, rows)), _PROBE_SCHEMA)
+    return best(first.drop("rank").unionByName(scored(probes)))
 
 
 class _ItemBlocks:

@@ -19,8 +19,16 @@ def input_bytes(frame: DataFrame) -> int:
 
 def is_small(frame: DataFrame) -> bool:
     """Whether ``frame`` comes from so little input that one task could hold it."""
-    limit = frame.sparkSession.conf.get(SMALL_INPUT_SETTING, str(DEFAULT_SMALL_INPUT_BYTES))
-    return input_bytes(frame) <= int(limit)
+    return input_bytes(frame) <= _small_input_bytes(frame)
+
+
+def may_broadcast(frame: DataFrame) -> bool:
+    """Whether ``frame`` is small, and its input within the session's broadcast threshold.
+
+    Spark's own estimate is far too high after a join, and it would learn better only by shuffling.
+    """
+    threshold = frame.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return input_bytes(frame) <= min(threshold, _small_input_bytes(frame))
 
 
 def shuffle_partitions(frame: DataFrame) -> int:
@@ -55,3 +63,7 @@ def collect_at_most(frame: DataFrame, limit: int, what: str) -> list[Row]:
     if len(rows) > limit:
         raise ValueError(f"expected at most {limit} {what}")
     return rows
+
+
+def _small_input_bytes(frame: DataFrame) -> int:
+    return int(frame.sparkSession.conf.get(SMALL_INPUT_SETTING, str(DEFAULT_SMALL_INPUT_BYTES)))

@@ -41,6 +41,13 @@ def test_lookup_in_a_large_table_salts_instead_of_broadcasting(left, right, at_s
     assert_same_rows(found, left.join(table, "key", how).toArrow())
 
 
+def test_lookup_broadcasts_a_small_table_unless_the_session_forbids_it(left, right, configure):
+    table = right.groupBy("key").count()
+    assert "BroadcastHashJoin" in plan_of(joins.lookup(left, table, "key"))
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    assert "Broadcast" not in plan_of(joins.lookup(left, table, "key"))
+
+
 def test_a_key_with_a_third_of_the_rows_goes_to_several_tasks(spark, at_scale, configure):
     configure({joins.HOT_KEY_SETTING: "1000"})
     key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id")).alias("key")
