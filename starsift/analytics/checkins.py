@@ -9,6 +9,9 @@ from starsift.functions.lists import fields
 from starsift.functions.times import TIME_UNITS, month_label, parse_time, time_parts
 from starsift.sources.sizing import spread
 
+# About 1 GB of text. A year has fewer seconds, so its distinct times always fit.
+MAX_LIST_ENTRIES = 50_000_000
+
 _ENTRY_SEPARATOR = ", "
 
 
@@ -69,12 +72,15 @@ def city_time_profile(businesses: DataFrame, checkins: DataFrame) -> DataFrame:
     return counts.withColumn("share", F.col("checkins") / city_total)
 
 
-def merge_histories(stored: DataFrame, delivered: DataFrame) -> DataFrame:
+def merge_histories(
+    stored: DataFrame, delivered: DataFrame, max_entries: int = MAX_LIST_ENTRIES
+) -> DataFrame:
     """One ascending list of distinct times per business, from two tables of histories.
 
     Returns ``(business_id, date, entries, added)``, where ``added`` counts the times that
     ``stored`` lacked. Times are de-duplicated, sorted and packed a month at a time, so the last
-    step for even the busiest business only joins finished pieces of text.
+    step for even the busiest business only joins finished pieces of text. A history of more than
+    ``max_entries`` is too long for one value and gets a row per year.
     """
     events = checkin_events(stored).withColumn("is_new", F.lit(False))
     events = events.unionByName(checkin_events(delivered).withColumn("is_new", F.lit(True)))
@@ -85,11 +91,14 @@ def merge_histories(stored: DataFrame, delivered: DataFrame) -> DataFrame:
         F.count("*").alias("entries"),
         F.count_if("is_new").alias("added"),
     )
-    return months.groupBy("business_id").agg(
+    too_long = F.sum("entries").over(Window.partitionBy("business_id")) > max_entries
+    parts = months.withColumn("year", F.when(too_long, F.substring("piece", 1, 4)))
+    lists = parts.groupBy("business_id", "year").agg(
         F.array_join(F.sort_array(F.collect_list("piece")), _ENTRY_SEPARATOR).alias("date"),
         F.sum("entries").alias("entries"),
         F.sum("added").alias("added"),
     )
+    return lists.drop("year")
 
 
 def _entries(checkins: DataFrame) -> DataFrame:

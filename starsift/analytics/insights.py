@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starsift.analytics.words import leading_words
@@ -31,10 +31,18 @@ def status_share(status_counts: DataFrame) -> DataFrame:
     status = F.lit("unknown")
     for name, flag in _STATUSES.items():
         status = F.when(F.col("is_open") == flag, name).otherwise(status)
-    counts = status_counts.groupBy(status.alias("status")).agg(F.sum("count").alias("count"))
-    # The window spans these three rows at most. In decimals, a half is exactly a half.
-    share = F.col("count").cast("decimal(19)") * 100 / F.sum("count").over(Window.partitionBy())
-    return counts.withColumn("pct", F.round(share, 1).cast("double"))
+    statuses = [
+        F.struct(
+            F.lit(name).alias("status"),
+            F.sum(F.when(status == name, F.col("count"))).alias("count"),
+        )
+        for name in (*_STATUSES, "unknown")
+    ]
+    counts = status_counts.agg(F.array(*statuses).alias("rows"), F.sum("count").alias("total"))
+    # In decimals, a half is exactly a half.
+    share = F.round(F.col("count").cast("decimal(19)") * 100 / F.col("total"), 1)
+    occurring = counts.select(F.inline("rows"), "total").dropna()
+    return occurring.select("status", "count", share.cast("double").alias("pct"))
 
 
 def status_averages(business_checkins: DataFrame) -> DataFrame:

@@ -57,6 +57,21 @@ def roc_auc(counts: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
     )
 
 
+def calibration(
+    scored: DataFrame, score: str, label: str = "positive", bins: int = 10
+) -> DataFrame:
+    """Whether probabilities mean what they say: ``(bin, rows, mean_score, positive_share)``.
+
+    The range from 0 to 1 is cut into equal bins, from 1, and the empty ones are left out.
+    """
+    number = F.least(F.floor(F.col(score) * bins) + 1, F.lit(bins))
+    return scored.groupBy(number.alias("bin")).agg(
+        F.count("*").alias("rows"),
+        F.avg(score).alias("mean_score"),
+        F.avg(label).alias("positive_share"),
+    )
+
+
 def regression_measures(label: str, prediction: str) -> list[Column]:
     """The aggregates ``n``, ``variance`` of the label, ``rmse`` and ``r2``; null if undefined.
 

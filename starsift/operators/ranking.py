@@ -1,17 +1,20 @@
 """Ranks and running totals that never sort a whole table, or a whole group, in one task."""
 
+import collections
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from starsift.sources.literals import literal_frame
 from starsift.sources.scratch import materialize
 
 
 def top_k(frame: DataFrame, order: Sequence[Column], k: int) -> DataFrame:
     """The first ``k`` rows, led by their ``rank`` from 1. Each task passes on only its own best."""
-    rank = F.row_number().over(Window.orderBy(*order)).cast("long")
-    return frame.orderBy(*order).limit(k).select(rank.alias("rank"), "*")
+    # A limit leaves one partition. Saying so spares the warning about a window over a whole table.
+    rank = F.row_number().over(Window.partitionBy(F.spark_partition_id()).orderBy(*order))
+    return frame.orderBy(*order).limit(k).select(rank.cast("long").alias("rank"), "*")
 
 
 def top_k_per_group(
@@ -24,8 +27,8 @@ def top_k_per_group(
     """
     rank = F.row_number().over(Window.partitionBy(*groups).orderBy(*order))
     others = [column for column in frame.columns if column not in groups]
-    ranked = frame.withColumn("rank", rank).where(F.col("rank") <= k)
-    return ranked.select(*groups, F.col("rank").cast("long"), *others)
+    leaders = frame.withColumn("rank", rank).where(F.col("rank") <= k)
+    return leaders.select(*groups, F.col("rank").cast("long"), *others)
 
 
 def running_totals(
@@ -48,13 +51,7 @@ def running_totals(
 
     # These sums have one row per shuffle partition and group, however large the table is.
     sums = sliced.groupBy(*keys).agg(*[F.sum(value).alias(name) for name, value in amounts.items()])
-    group = Window.partitionBy(*groups)
-    through_slice = group.orderBy("_slice")
-    offsets = sums.select(
-        *keys,
-        *[(F.sum(name).over(through_slice) - F.col(name)).alias(name) for name in amounts],
-        *[F.sum(name).over(group).alias(f"{name}_total") for name in amounts],
-    )
+    offsets = _slice_offsets(sums, groups, list(amounts))
 
     in_slice = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     running = {name: F.col(name) + F.sum(value).over(in_slice) for name, value in amounts.items()}
@@ -64,3 +61,16 @@ def running_totals(
 def ranked(frame: DataFrame, order: Sequence[Column], groups: Sequence[str] = ()) -> DataFrame:
     """Add every row's ``rank``, from 1, within the whole table or a few large groups."""
     return running_totals(frame, order, {"rank": F.lit(1)}, groups).drop("rank_total")
+
+
+def _slice_offsets(sums: DataFrame, groups: Sequence[str], names: Sequence[str]) -> DataFrame:
+    """Replace each slice's sums by those of the earlier slices, and add the totals of its group."""
+    so_far = collections.defaultdict(lambda: [0] * len(names))
+    offsets = []
+    for row in sorted(sums.collect()):
+        group = row[: len(groups)]
+        offsets.append((group, row["_slice"], so_far[group]))
+        so_far[group] = [seen + row[name] for seen, name in zip(so_far[group], names, strict=True)]
+    schema = sums.withColumns({f"{name}_total": F.col(name) for name in names}).schema
+    rows = [(*group, number, *before, *so_far[group]) for group, number, before in offsets]
+    return literal_frame(sums.sparkSession, rows, schema.toDDL())

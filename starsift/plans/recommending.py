@@ -31,6 +31,12 @@ def predict_ratings(spark: SparkSession, data_dir: str, output: str | None = Non
     return RatingModel.load(spark, _train_and_save(train, output)).predict(test)
 
 
+def rating_error_by_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The model's held-out error by how many training ratings the user or the business had."""
+    train, test = _split(spark, data_dir)
+    return recommender.train(train).evaluate_by_activity(test)
+
+
 def rating_baseline_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """RMSE and R² of plain means, on the ratings that the model is judged on."""
     return ratings.baseline_metrics(*_split(spark, data_dir))

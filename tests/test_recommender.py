@@ -80,6 +80,23 @@ def test_predictions_cover_known_ids_and_beat_the_mean(spark, sample_dir, model,
     assert math.sqrt(np.mean((stars - predictions) ** 2)) < 0.87 * stars.std()
 
 
+def test_errors_are_banded_by_each_sides_training_rows(spark, sample_dir, trained, ratings):
+    (users, businesses), bands = factors_of(trained[0]), collections.defaultdict(list)
+    train_rows = {row[:2]: row[2] for row in trained[1]}
+    for _, user, business, stars, _ in ratings[1]:
+        if user in users and business in businesses:
+            for side in (("user", user), ("business", business)):
+                band = side[0], 1 << (train_rows[side].bit_length() - 1)
+                bands[band].append((stars, users[user] @ businesses[business]))
+    expected = []
+    for band, pairs in bands.items():
+        stars, predictions = np.array(pairs).T
+        error = np.mean((stars - predictions) ** 2)
+        r2 = 1 - error / stars.var() if stars.var() else None
+        expected.append((*band, len(pairs), math.sqrt(error), r2))
+    assert_same_rows(recommending.rating_error_by_activity(spark, sample_dir), expected)
+
+
 def test_ids_too_busy_for_a_block_are_fitted_as_well_by_aggregation(
     frame, model, ratings, configure
 ):

@@ -2,6 +2,7 @@
 
 import csv
 import json
+import random
 from datetime import date, datetime
 from types import SimpleNamespace
 
@@ -101,6 +102,33 @@ def test_each_line_gets_the_first_status_that_applies(frame):
     assert_same_rows(parsed.select("line", "status"), expected)
 
 
+def test_randomly_damaged_lines_get_the_status_that_pythons_parser_implies(frame):
+    def status(line):
+        try:
+            record = json.loads(line, parse_constant=int)
+        except ValueError:
+            return "malformed"
+        if not isinstance(record, dict):
+            return "malformed"
+        types = {"name": (str,), "stars": (int, float), "is_open": (int,)}
+        fits = (type(record.get(name)) in (*allowed, type(None)) for name, allowed in types.items())
+        return "accepted" if all(fits) else "wrong_type"
+
+    generator, lines = random.Random(4), []
+    whole = '{"name": "a\\"\\\\\\u00e9", "x": [{"name": 1}, null], "stars": -4.5e1, "is_open": 10}'
+    for _ in range(5000):
+        line = whole
+        for _ in range(generator.randint(1, 2)):
+            place = generator.randrange(len(line) + 1)
+            piece = generator.choice(["", "", *'"\\{}[],:.e1- ', "null", '"stars":', '"name":2,'])
+            line = line[:place] + piece + line[place + generator.randint(0, 2) :]
+        lines.append(line)
+    expected = [(line, status(line)) for line in lines]
+    assert len({verdict for _, verdict in expected}) == 3
+    parsed = deliveries.parse_lines(business_lines(frame, lines), BUSINESS)
+    assert_same_rows(parsed.select("line", "status"), expected)
+
+
 def test_accepted_values_are_decoded_exactly(frame):
     records = [(text, text, None, 0.1 + n, -(2**63) + n, n) for n, text in enumerate(AWKWARD)]
     lines = [

@@ -6,6 +6,7 @@ from unittest import mock
 
 import pytest
 
+from starsift.analytics.checkins import merge_histories
 from starsift.jobs import updates
 from starsift.plans import upkeep
 from starsift.sources.schemas import BUSINESS, CHECKIN, DELIVERY_LINES, ENTITIES, REVIEW
@@ -77,6 +78,19 @@ def test_merging_the_same_checkins_again_changes_no_history(spark, odd_dir, tmp_
     assert_same_rows(table.read(), first.select("business_id", "date"))
 
 
+def test_a_history_too_long_for_one_value_is_kept_whole_in_a_row_per_year(frame):
+    stored = frame([("busy", "2024-02-01,2023-05-01"), ("calm", "2024-01-01,2020-01-01")], CHECKIN)
+    merged = merge_histories(stored, frame([("busy", "2024-01-01")], CHECKIN), max_entries=2)
+    assert_same_rows(
+        merged,
+        [
+            ("busy", "2023-05-01 00:00:00", 1, 0),
+            ("busy", "2024-01-01 00:00:00, 2024-02-01 00:00:00", 2, 1),
+            ("calm", "2020-01-01 00:00:00, 2024-01-01 00:00:00", 2, 0),
+        ],
+    )
+
+
 def test_late_and_repeated_lines_change_nothing(spark, frame, deliver, tmp_path):
     store = updates.RecordStore(spark, str(tmp_path), BUSINESS)
     store.start_from(frame([("b1", "Old", "Aston", 3.0, 1, 1)] * 2, BUSINESS))
