@@ -26,20 +26,12 @@ def friendship_network(users: DataFrame) -> Network:
     """Resolve the packed friend lists into a stored graph."""
     profiles = users.where(F.col("user_id").isNotNull())
     numbered = graphs.with_node_numbers(profiles.select("user_id").distinct())
-    friend = F.explode(fields(F.col("friends")))
-
-    def listed(frame: DataFrame) -> DataFrame:
-        return frame.withColumn("friend", friend).withColumn("friend", F.trim("friend"))
-
     owned = lookup(profiles, numbered.toDF("user_id", "source"), "user_id")
     links = lookup(
-        listed(owned).select("source", "friend"),
-        numbered.toDF("friend", "target"),
-        "friend",
-        probe=listed(profiles),
+        _listed(owned), numbered.toDF("friend", "target"), "friend", probe=_listed(profiles)
     )
-    distinct_users = links.where(F.col("source") != F.col("target")).select("source", "target")
-    edges = materialize(graphs.both_directions(distinct_users).distinct())
+    to_others = links.where(F.col("source") != F.col("target")).select("source", "target")
+    edges = materialize(graphs.both_directions(to_others).distinct())
 
     degrees = edges.groupBy(F.col("source").alias("node")).agg(F.count("*").alias("linked_friends"))
     members = numbered.join(degrees, "node", "left").fillna(0, ["linked_friends"])
@@ -79,3 +71,9 @@ def influence(network: Network, damping: float = 0.85) -> DataFrame:
     rank = F.coalesce(F.col("value") * F.col("linked_friends"), F.lit(base))
     ranked = network.members.join(per_link, "node", "left")
     return ranked.select("user_id", "linked_friends", rank.alias("influence"))
+
+
+def _listed(profiles: DataFrame) -> DataFrame:
+    """One row per field of each friend list, as ``friend`` without its outer spaces."""
+    listed = profiles.withColumn("friend", F.explode(fields(F.col("friends"))))
+    return listed.withColumn("friend", F.trim("friend")).drop("friends")

@@ -2,12 +2,13 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starsift.analytics.words import leading_words
 from starsift.functions.times import TIME_UNITS
 from starsift.operators import distributions, regression
+from starsift.operators.aggregation import aggregate_rows
 
 USER_FEATURES = ("review_count", "average_stars", "member_for", "friends")
 # The scatter plots of user features, as (x, y).
@@ -31,33 +32,28 @@ def status_share(status_counts: DataFrame) -> DataFrame:
     status = F.lit("unknown")
     for name, flag in _STATUSES.items():
         status = F.when(F.col("is_open") == flag, name).otherwise(status)
+    count = F.col("count")
     statuses = [
-        F.struct(
-            F.lit(name).alias("status"),
-            F.sum(F.when(status == name, F.col("count"))).alias("count"),
-        )
+        {"status": name, "count": F.sum(F.when(status == name, count)), "total": F.sum(count)}
         for name in (*_STATUSES, "unknown")
     ]
-    counts = status_counts.agg(F.array(*statuses).alias("rows"), F.sum("count").alias("total"))
     # In decimals, a half is exactly a half.
-    share = F.round(F.col("count").cast("decimal(19)") * 100 / F.col("total"), 1)
-    occurring = counts.select(F.inline("rows"), "total").dropna()
+    share = F.round(count.cast("decimal(19)") * 100 / F.col("total"), 1)
+    occurring = aggregate_rows(status_counts, statuses).dropna()
     return occurring.select("status", "count", share.cast("double").alias("pct"))
 
 
 def status_averages(business_checkins: DataFrame) -> DataFrame:
     """Mean stars, check-ins and reviews in the check-in report: a row each for closed and open."""
-    statuses = [
-        F.struct(
-            F.lit(name).alias("status"),
-            *[
-                F.avg(F.when(F.col("is_open") == flag, F.col(column))).alias(f"avg_{column}")
-                for column in ("stars", "checkin_count", "review_count")
-            ],
-        )
-        for name, flag in _STATUSES.items()
-    ]
-    return business_checkins.agg(F.array(*statuses).alias("rows")).select(F.inline("rows"))
+
+    def means(flag: int) -> dict[str, Column]:
+        return {
+            f"avg_{column}": F.avg(F.when(F.col("is_open") == flag, F.col(column)))
+            for column in ("stars", "checkin_count", "review_count")
+        }
+
+    statuses = [{"status": name, **means(flag)} for name, flag in _STATUSES.items()]
+    return aggregate_rows(business_checkins, statuses)
 
 
 def top_words(positive_words: DataFrame, negative_words: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from starsift.analytics.cities import business_cities
 from starsift.functions import text
-from starsift.functions.columns import all_present, ordering, sum_or_zero
+from starsift.functions.columns import all_present, ordering, stacked, sum_or_zero
 from starsift.functions.ratings import polarity
 from starsift.operators.joins import hot_keys_from_counts, lookup, salted_join, salted_repartition
 from starsift.operators.ranking import top_k_per_group
@@ -105,16 +105,16 @@ def distinctive_words(reviews: DataFrame, stop_words: DataFrame, k: int = 100) -
     counts = materialize(without_stop_words(every_word, stop_words))
     totals = counts.agg(*[sum_or_zero(F.col(side) + 1).alias(side) for side in opposites]).first()
     frequency = {side: (F.col(side) + 1) / totals[side] for side in opposites}
-    sides = [
-        F.struct(
-            F.lit(side).alias("polarity"),
-            F.col(side).alias("count"),
-            F.col(other).alias("other_count"),
-            (frequency[side] / frequency[other]).alias("ratio"),
-        )
+    sides = stacked(
+        {
+            "polarity": side,
+            "count": F.col(side),
+            "other_count": F.col(other),
+            "ratio": frequency[side] / frequency[other],
+        }
         for side, other in opposites.items()
-    ]
-    occurring = counts.select("word", F.inline(F.array(*sides))).where(F.col("count") > 0)
+    )
+    occurring = counts.select("word", sides).where(F.col("count") > 0)
     odds = (F.col("count") + 1) / (F.col("other_count") + 1)
     return top_k_per_group(occurring, ["polarity"], [odds.desc(), F.asc("word")], k)
 

@@ -2,11 +2,14 @@
 
 import functools
 import operator
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Column names with an expression or a constant for each.
+Record = Mapping[str, object]
+
 
 def ordering(*keys: str) -> list[Column]:
     """Sort keys from column names. A leading ``-`` means descending; nulls always come last."""
@@ -34,6 +37,21 @@ def evaluated_once(expression: Column) -> Column:
     return F.explode(F.array(expression))
 
 
+def named(record: Record) -> list[Column]:
+    """The record's expressions and constants as columns of their names."""
+    return [F.lit(cell).alias(name) for name, cell in record.items()]
+
+
+def records(rows: Iterable[Record]) -> Column:
+    """An array with one struct per record."""
+    return F.array(*[F.struct(*named(row)) for row in rows])
+
+
+def stacked(rows: Iterable[Record]) -> Column:
+    """A generator that turns each input row into one row per record."""
+    return F.inline(records(rows))
+
+
 def sum_or_zero(column: Column | str) -> Column:
     """An integer sum that is 0, rather than null, when there is nothing to add."""
     return F.coalesce(F.sum(column), F.lit(0))

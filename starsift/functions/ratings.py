@@ -3,8 +3,12 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from starsift.functions.columns import stacked
+
 # The highest rating that still counts as negative.
 NEUTRAL_STARS = 3.0
+# The two sides of a rating.
+KINDS = ("user", "business")
 
 
 def is_positive(stars: str = "stars", threshold: float = NEUTRAL_STARS) -> Column:
@@ -25,8 +29,4 @@ def polarity(stars: str = "stars") -> Column:
 
 def rated_sides() -> Column:
     """A generator of two ``(kind, id)`` rows per review: its ``user`` and its ``business``."""
-    sides = [
-        F.struct(F.lit(kind).alias("kind"), F.col(f"{kind}_id").alias("id"))
-        for kind in ("user", "business")
-    ]
-    return F.inline(F.array(*sides))
+    return stacked({"kind": kind, "id": F.col(f"{kind}_id")} for kind in KINDS)

@@ -6,6 +6,8 @@ from datetime import date, timedelta
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from starsift.functions.columns import stacked
+
 # ``yyyy-MM-dd`` with an optional `` HH:mm:ss``, between optional spaces. There is no year zero.
 TIME_PATTERN = r"\A *(?!0000)\d{4}-\d\d-\d\d(?: \d\d:\d\d:\d\d)? *\z"
 
@@ -44,11 +46,9 @@ def month_label(time: Column) -> Column:
 
 def time_parts(time: Column) -> Column:
     """A generator of one ``(unit, value)`` row for each of the calendar units of ``time``."""
-    parts = [
-        F.struct(F.lit(unit).alias("unit"), part(time).cast("long").alias("value"))
-        for unit, part in TIME_UNITS.items()
-    ]
-    return F.inline(F.array(*parts))
+    return stacked(
+        {"unit": unit, "value": part(time).cast("long")} for unit, part in TIME_UNITS.items()
+    )
 
 
 def month_end(day: date, months_back: int = 0) -> date:

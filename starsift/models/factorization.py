@@ -7,8 +7,9 @@ from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starsift.functions.ratings import KINDS
 from starsift.models.least_squares import refit
-from starsift.models.ratings import KINDS, index_ids, with_both_sides
+from starsift.models.ratings import index_ids, with_both_sides
 from starsift.operators.joins import rows_per_shard
 from starsift.sources.scratch import materialize
 

@@ -13,7 +13,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starsift.models.ratings import KINDS, of_kind
+from starsift.functions.ratings import KINDS
+from starsift.models.ratings import of_kind
 from starsift.operators.arrays import ship_with_tasks, to_matrix, to_vectors
 from starsift.operators.joins import lookup
 

@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starsift.functions.columns import all_present, ordering
-from starsift.functions.ratings import rated_sides
+from starsift.functions.ratings import KINDS, rated_sides
 from starsift.operators import graphs
+from starsift.operators.aggregation import aggregate_rows
 from starsift.operators.evaluation import regression_measures
 from starsift.operators.joins import lookup
 from starsift.operators.ranking import running_totals
@@ -13,8 +14,6 @@ from starsift.operators.split import Split
 from starsift.sources.literals import literal_frame
 from starsift.sources.scratch import materialize
 
-KINDS = ("user", "business")
-
 
 def usable_ratings(reviews: DataFrame) -> DataFrame:
     """The reviews with a user, a business and stars, without their date and text."""
@@ -63,12 +62,11 @@ def baseline_metrics(train: DataFrame, test: DataFrame, decimals: int = 6) -> Da
         "global_mean", F.lit(overall).cast("double")
     )
     predictors = [
-        F.struct(F.lit(name).alias("predictor"), *regression_measures("stars", name))
+        {"predictor": name, **regression_measures("stars", name)}
         for name in ("global_mean", "user_mean", "business_mean")
     ]
     rounded = [F.round(measure, decimals).alias(measure) for measure in ("rmse", "r2")]
-    measured = scored.agg(F.array(*predictors).alias("rows")).select(F.inline("rows"))
-    return measured.select("predictor", "n", *rounded)
+    return aggregate_rows(scored, predictors).select("predictor", "n", *rounded)
 
 
 def cold_start_coverage(train: DataFrame, test: DataFrame) -> DataFrame:

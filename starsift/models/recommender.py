@@ -10,9 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starsift.concurrency import map_concurrently
+from starsift.functions.columns import named, stacked
+from starsift.functions.ratings import KINDS
 from starsift.functions.vectors import dot
 from starsift.models.factorization import DEFAULT_FACTORIZATION, Factorization, Factorizer
-from starsift.models.ratings import KINDS, with_both_sides
+from starsift.models.ratings import with_both_sides
 from starsift.operators.evaluation import regression_measures
 from starsift.sources.scratch import materialize
 from starsift.sources.versioned import VersionedTable
@@ -44,7 +46,7 @@ class RatingModel:
 
     def evaluate(self, ratings: DataFrame) -> DataFrame:
         """One row of ``(n, variance, rmse, r2)`` over the ratings that the model can predict."""
-        return self.predict(ratings).agg(*regression_measures("stars", "prediction"))
+        return self.predict(ratings).agg(*named(regression_measures("stars", "prediction")))
 
     def evaluate_by_activity(self, ratings: DataFrame) -> DataFrame:
         """``(kind, min_train_rows, n, rmse, r2)``: how many ratings an id needs to be predictable.
@@ -53,18 +55,15 @@ class RatingModel:
         training rows: 1, 2 to 3, 4 to 7 and so on.
         """
         factors = self.factors.withColumn("known", F.struct("train_rows", "factor"))
-        bands = [
-            F.struct(F.lit(kind).alias("kind"), F.col(f"{kind}_known.train_rows").alias("rows"))
-            for kind in KINDS
-        ]
+        sides = [{"kind": kind, "rows": F.col(f"{kind}_known.train_rows")} for kind in KINDS]
         predicted = with_both_sides(ratings, factors, "known").withColumn(
             "prediction", dot("user_known.factor", "business_known.factor")
         )
         band = F.expr("shiftleft(1L, length(bin(rows)) - 1)").alias("min_train_rows")
         return (
-            predicted.select(F.inline(F.array(*bands)), "stars", "prediction")
+            predicted.select(stacked(sides), "stars", "prediction")
             .groupBy("kind", band)
-            .agg(*regression_measures("stars", "prediction"))
+            .agg(*named(regression_measures("stars", "prediction")))
             .drop("variance")
         )
 

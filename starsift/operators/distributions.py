@@ -9,6 +9,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from starsift.functions.columns import stacked
+from starsift.operators.aggregation import aggregate_rows
 from starsift.operators.ranking import running_totals
 from starsift.sources.literals import literal_frame
 from starsift.sources.scratch import materialize
@@ -98,17 +100,8 @@ def joint_histogram(
             for name, s in summaries.items()
         ]
     )
-    cells = [
-        F.struct(
-            F.lit(x).alias("x"),
-            F.lit(y).alias("y"),
-            F.col(x).alias("x_bin"),
-            F.col(y).alias("y_bin"),
-        )
-        for x, y in pairs
-    ]
-    located = binned.select(F.inline(F.array(*cells))).dropna()
-    return located.groupBy("x", "y", "x_bin", "y_bin").count()
+    cells = stacked({"x": x, "y": y, "x_bin": F.col(x), "y_bin": F.col(y)} for x, y in pairs)
+    return binned.select(cells).dropna().groupBy("x", "y", "x_bin", "y_bin").count()
 
 
 def density_curve(frame: DataFrame, columns: Sequence[str], points: int = 100) -> DataFrame:
@@ -151,19 +144,17 @@ def approx_quantiles(
     """One-pass ``(feature, percent, n, value)``: values within ``n / accuracy`` ranks of true."""
     fractions = [percent / 100 for percent in percents]
     sketches = [
-        F.struct(
-            F.lit(name).alias("feature"),
-            F.count(name).alias("n"),
-            F.percentile_approx(F.col(name).cast("double"), fractions, accuracy).alias("values"),
-        )
+        {
+            "feature": name,
+            "n": F.count(name),
+            "values": F.percentile_approx(F.col(name).cast("double"), fractions, accuracy),
+        }
         for name in columns
     ]
     percent = F.get(F.lit(list(percents)), "place").cast("long")
     # One task merges the sketches, so their number must follow the cluster and not the input.
     return (
-        frame.coalesce(shuffle_partitions(frame))
-        .agg(F.array(*sketches).alias("features"))
-        .select(F.inline("features"))
+        aggregate_rows(frame.coalesce(shuffle_partitions(frame)), sketches)
         .select("feature", "n", F.posexplode("values").alias("place", "value"))
         .select("feature", percent.alias("percent"), "n", "value")
     )

@@ -1,18 +1,15 @@
 """Exact quality measures for scored rows, as DataFrames."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starsift.functions.columns import sum_or_zero
 from starsift.operators.ranking import running_totals
 
 
-def score_counts(
-    scored: DataFrame, score: str, label: str = "positive", groups: Sequence[str] = ()
-) -> DataFrame:
+def score_counts(scored: DataFrame, score: str, label: str = "positive") -> DataFrame:
     """The number of ``rows`` and of ``positives`` at each distinct score, named ``threshold``."""
-    return scored.groupBy(*groups, F.col(score).alias("threshold")).agg(
+    return scored.groupBy(F.col(score).alias("threshold")).agg(
         F.count("*").alias("rows"), F.count_if(F.col(label) == 1).alias("positives")
     )
 
@@ -41,18 +38,18 @@ def precision_and_recall(positives: str) -> list[Column]:
     ]
 
 
-def roc_auc(counts: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
-    """Per group of ``score_counts``: its ``rows`` and the area under its ROC curve.
+def roc_auc(counts: DataFrame) -> DataFrame:
+    """The number of ``rows`` in ``score_counts`` and the area under their ROC curve.
 
     ``auc`` is the chance that a positive row outscores a negative one, a tie counting half. It is
     null unless both labels occur.
     """
     positives = F.col("positives").cast("double")
     negatives = F.col("rows") - positives
-    ascending = running_totals(counts, [F.asc("threshold")], {"outscored": negatives}, groups)
+    ascending = running_totals(counts, [F.asc("threshold")], {"outscored": negatives})
     wins = F.sum(positives * (F.col("outscored") - negatives / 2))
-    return ascending.groupBy(*groups).agg(
-        F.sum("rows").alias("rows"),
+    return ascending.agg(
+        sum_or_zero("rows").alias("rows"),
         F.try_divide(wins, F.sum(positives) * F.sum(negatives)).alias("auc"),
     )
 
@@ -72,7 +69,7 @@ def calibration(
     )
 
 
-def regression_measures(label: str, prediction: str) -> list[Column]:
+def regression_measures(label: str, prediction: str) -> dict[str, Column]:
     """The aggregates ``n``, ``variance`` of the label, ``rmse`` and ``r2``; null if undefined.
 
     ``r2`` compares the error with that of always predicting the mean, so it can be negative.
@@ -80,9 +77,9 @@ def regression_measures(label: str, prediction: str) -> list[Column]:
     error = F.col(label) - F.col(prediction)
     mean_squared_error = F.avg(error * error)
     variance = F.when(F.min(label) == F.max(label), 0.0).otherwise(F.var_pop(label))
-    return [
-        F.count("*").alias("n"),
-        variance.alias("variance"),
-        F.sqrt(mean_squared_error).alias("rmse"),
-        (1 - F.try_divide(mean_squared_error, variance)).alias("r2"),
-    ]
+    return {
+        "n": F.count("*"),
+        "variance": variance,
+        "rmse": F.sqrt(mean_squared_error),
+        "r2": 1 - F.try_divide(mean_squared_error, variance),
+    }

@@ -7,6 +7,7 @@ those steps at most.
 
 import itertools
 import math
+import sys
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -77,7 +78,7 @@ def solve_on_graph(
 
     ``nodes`` has ``(node, scale, constant)``, and the result ``(node, value)``. ``edges`` has a
     ``weight``, the same in both directions, and no loops. A node's absolute weights may add up to
-    at most ``dominance * scale``, with ``dominance`` below 1. That bounds the error by the
+    at most ``dominance * scale``, with ``0 < dominance < 1``. That bounds the error by the
     residual, and the iteration goes on until every value is proven to be within ``tolerance``,
     relative to the largest value if that is over 1.
 
@@ -102,15 +103,15 @@ def solve_on_graph(
         residual.alias("residual"),
     ]
 
-    error = math.inf
+    # Even without momentum, this many sweeps would reach the precision of a double.
+    most_sweeps = math.ceil(math.log(sys.float_info.epsilon, dominance))
     with repeated_lookup(system, "source") as along_edges:
-        while error > tolerance:
+        for _ in range(0, most_sweeps, _SWEEPS_PER_WRITE):
             for _ in range(_SWEEPS_PER_WRITE):
                 state = along_edges(state).groupBy(node).agg(*sweep)
             state = materialize(state)
-            worst, largest = state.agg(F.max(F.abs("residual")), F.max(F.abs("value"))).first()
-            bound = (worst or 0.0) / (1 - dominance) / max(largest or 0.0, 1.0)
-            if not bound < error:
-                raise ArithmeticError(f"the error bound stopped falling at {bound:g}")
-            error = bound
-    return state.select(F.col("source").alias("node"), "value")
+            extremes = state.agg(F.max(F.abs("residual")), F.max(F.abs("value")))
+            worst, largest = extremes.fillna(0).first()
+            if worst / (1 - dominance) <= tolerance * max(largest, 1):
+                return state.select(F.col("source").alias("node"), "value")
+    raise ArithmeticError(f"a residual of {worst:g} is left after {most_sweeps} sweeps")

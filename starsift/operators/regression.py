@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starsift.functions.columns import records, stacked
 from starsift.sources.literals import literal_frame
 
 Pairs = Sequence[tuple[str, str]]
@@ -19,11 +20,9 @@ def correlation_matrix(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
     pairs = list(itertools.combinations_with_replacement(columns, 2))
     correlation = _correlation()
     on_diagonal = (F.col("x") == F.col("y")) & correlation.isNotNull()
-    both_ways = [
-        F.struct(F.col(a).alias("col_a"), F.col(b).alias("col_b")) for a, b in ("xy", "yx")
-    ]
+    both_ways = records({"col_a": F.col(a), "col_b": F.col(b)} for a, b in ("xy", "yx"))
     return _moments(frame, pairs).select(
-        F.inline(F.array_distinct(F.array(*both_ways))),
+        F.inline(F.array_distinct(both_ways)),
         F.when(on_diagonal, 1.0).otherwise(correlation).alias("corr"),
     )
 
@@ -58,14 +57,10 @@ def _correlation() -> Column:
 
 def _moments(frame: DataFrame, pairs: Pairs) -> DataFrame:
     """One row per pair with its count, means and centred sums of squares and products."""
-    points = [
-        F.struct(
-            F.lit(number).alias("pair"),
-            F.col(x).cast("double").alias("u"),
-            F.col(y).cast("double").alias("v"),
-        )
+    points = stacked(
+        {"pair": number, "u": F.col(x).cast("double"), "v": F.col(y).cast("double")}
         for number, (x, y) in enumerate(pairs)
-    ]
+    )
     # A valueless point for each pair gives it a row even when it has no data.
     blanks = literal_frame(
         frame.sparkSession,
@@ -80,7 +75,7 @@ def _moments(frame: DataFrame, pairs: Pairs) -> DataFrame:
 
     xs, ys = zip(*pairs, strict=True)
     return (
-        frame.select(F.inline(F.array(*points)))
+        frame.select(points)
         .dropna()
         .unionByName(blanks)
         .groupBy("pair")

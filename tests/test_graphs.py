@@ -69,7 +69,7 @@ def test_a_system_that_does_not_contract_is_reported(frame):
     nodes = frame([(1, 1.0, 1.0), (2, 1.0, 1.0)], "node long, scale double, constant double")
     edges = graphs.both_directions(frame([(1, 2, 3.0)], "source long, target long, weight double"))
     with pytest.raises(ArithmeticError):
-        graphs.solve_on_graph(nodes, edges, dominance=0.5)
+        graphs.solve_on_graph(nodes, edges, dominance=0.1)
 
 
 @pytest.mark.parametrize(

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starsift.analytics import words
+from starsift.functions.columns import named
 from starsift.operators import distributions, evaluation, regression
 from starsift.operators.bootstrap import bootstrap_bands
 from starsift.plans import common_sql, places, places_sql, trends, users, users_sql, vocabulary
@@ -159,17 +160,19 @@ def test_precision_and_recall_of_hard_predictions(frame):
 
 def test_auc_counts_the_pairs_that_are_in_order(frame, points, at_scale):
     scores, labels = points[0], points[1] > 2
-    rows = [("mixed", score, float(label)) for score, label in zip(scores, labels, strict=True)]
-    scored = frame([*rows, ("pure", 0.5, 1.0)], "part string, score double, positive double")
+    scored = frame(zip(scores, labels * 1.0, strict=True), "score double, positive double")
     margins = scores[labels][:, None] - scores[~labels]
-    expected = [("mixed", 400, (np.sign(margins).mean() + 1) / 2), ("pure", 1, None)]
-    counts = evaluation.score_counts(scored, "score", groups=["part"])
-    assert_same_rows(evaluation.roc_auc(counts, ["part"]), expected)
+    mixed, pure = (
+        evaluation.roc_auc(evaluation.score_counts(rows, "score"))
+        for rows in (scored, scored.where("positive = 1"))
+    )
+    assert_same_rows(mixed, [(400, (np.sign(margins).mean() + 1) / 2)])
+    assert_same_rows(pure, [(labels.sum(), None)])
 
 
 def test_regression_measures(frame):
     scored = frame([(5, 4), (3, 3), (1, 2)], "stars double, prediction double")
-    measures = evaluation.regression_measures("stars", "prediction")
+    measures = named(evaluation.regression_measures("stars", "prediction"))
     assert_same_rows(scored.agg(*measures), [(3, 8 / 3, (2 / 3) ** 0.5, 0.75)])
     assert_same_rows(scored.where("stars = 5").agg(*measures), [(1, 0.0, 1.0, None)])
     assert_same_rows(scored.where("stars = 0").agg(*measures), [(0, None, None, None)])
