@@ -1,5 +1,6 @@
 """The report job: from the four entities to nine CSV reports, restartable after a stop."""
 
+import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
@@ -16,8 +17,7 @@ from starsift.sources.scratch import materialize
 from starsift.sources.tables import read_json_lines, read_stop_words
 from starsift.sources.versioned import VersionedFolder
 
-# What an unfinished Spark write can leave in a report's folder.
-_LEFTOVER_PREFIXES = ("part-", ".part-", "_temporary", "._SUCCESS")
+log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
@@ -65,21 +65,19 @@ def write_reports(
     """Write the reports side by side. Returns ``(report, action, row_count)`` as read back.
 
     An existing report stops the job before any work is done. With ``resume``, complete reports are
-    ``kept`` as they are and the others are ``written`` afresh, as of the same day as before.
+    ``kept`` as they are and partial or missing ones are ``written``, as of the same day as before.
     """
     spark = inputs.businesses.sparkSession
     pending = [report for report in only if not (resume and report.is_complete(spark, report_dir))]
-    unfinished = [r for r in pending if filesystem.exists(spark, r.path(report_dir))]
-    for report in unfinished:
-        names = filesystem.list_names(spark, report.path(report_dir))
-        if not resume or not all(name.startswith(_LEFTOVER_PREFIXES) for name in names):
-            raise FileExistsError(f"refusing to overwrite {report.path(report_dir)}")
+    for report in pending:
+        filesystem.refuse_existing(spark, report.path(report_dir))
+        for draft in report.drafts(spark, report_dir):
+            log.warning("%s was only partly written; %s will not be used", report.name, draft)
     rows = _report_rows(inputs, _pin_day(spark, report_dir, as_of, resume), pending)
 
     def finish(report: Report) -> tuple[str, str, int]:
         if report in pending:
-            mode = "overwrite" if report in unfinished else "errorifexists"
-            report.write(rows[report], report_dir, single_file, mode)
+            report.write(rows[report], report_dir, single_file)
         action = "written" if report in pending else "kept"
         return report.name, action, report.read(spark, report_dir).count()
 

@@ -11,7 +11,7 @@ from starsift.analytics.trending import trending_history
 from starsift.concurrency import run_concurrently
 from starsift.functions.columns import sum_or_zero
 from starsift.functions.times import month_label, parse_time
-from starsift.operators.joins import lookup
+from starsift.operators.joins import filter_by_keys
 from starsift.sources import deliveries, filesystem
 from starsift.sources.schemas import BUSINESS, CHECKIN, REVIEW, Entity
 from starsift.sources.scratch import materialize
@@ -57,7 +57,7 @@ class RecordStore:
     def _take_in(self, latest: DataFrame) -> None:
         stored = self.table.read()
         origins = stored.drop(*self.entity.columns[1:])
-        matched = materialize(lookup(origins, latest, self.entity.key, "semi").distinct())
+        matched = materialize(filter_by_keys(origins, latest, self.entity.key).distinct())
         action = F.when(F.col("replaces"), "updated").otherwise("inserted")
         newer = deliveries.newer_records(latest, matched, self.entity).withColumn("action", action)
         changes = materialize(self._as_stored(newer))
@@ -73,8 +73,7 @@ class RecordStore:
         self.table.replace(self._merged(stored, changes))
 
     def _merged(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
-        key = self.entity.key
-        return lookup(rows, changes.select(key), key, "anti").unionByName(changes)
+        return filter_by_keys(rows, changes, self.entity.key, keep=False).unionByName(changes)
 
     def _set_aside(self, rejected: DataFrame) -> None:
         if self.quarantine.exists():
@@ -121,7 +120,7 @@ class CityTotals:
         reflected = self.totals.manifest()["batch"]
         if reflected < version:
             arrived = table.read(version=version).where(F.col("merged_in") > reflected)
-            left = lookup(table.read(version=reflected), arrived, "business_id", "semi")
+            left = filter_by_keys(table.read(version=reflected), arrived, "business_id")
             moves = _contributions(arrived, 1).union(_contributions(left, -1))
             self.totals.replace(_city_sums(self.totals.read().union(moves)), version)
         return self.totals.read()

@@ -8,7 +8,7 @@ from starsift.models.factorization import DEFAULT_FACTORIZATION
 from starsift.models.least_squares import refit
 from starsift.models.ratings import of_kind
 from starsift.models.recommender import RatingModel
-from starsift.operators.joins import lookup
+from starsift.operators.joins import filter_by_keys, lookup
 from starsift.operators.ranking import ranked
 from starsift.sources.scratch import materialize
 
@@ -28,7 +28,7 @@ def fold_in(
         F.coalesce(F.max(F.size("factor")), F.lit(1)), F.count_if(F.col("kind") == "user")
     ).first()
     added = materialize(lookup(new, of_kind(model.factors, "business"), "business_id", "semi"))
-    earlier = lookup(trained, added.select("user_id").distinct(), "user_id", "semi")
+    earlier = filter_by_keys(trained, added.select("user_id").distinct(), "user_id")
     ratings = _marked(added, is_new=True).union(_marked(earlier, is_new=False))
 
     counts = [

@@ -11,8 +11,9 @@ from collections.abc import Callable, Iterator, Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starsift.functions.columns import sum_or_zero
 from starsift.sources.literals import literal_frame
-from starsift.sources.sizing import clustered, is_small, may_broadcast
+from starsift.sources.sizing import broadcast_threshold, clustered, is_small, may_broadcast
 
 # Session setting: a key with more rows than this is split over several tasks.
 HOT_KEY_SETTING = "spark.starsift.hotKeyRows"
@@ -22,6 +23,9 @@ DEFAULT_HOT_KEY_ROWS = 1_000_000
 _MAX_HOT_KEYS = 10_000
 _PROBES_PER_SHARD = 100
 
+_MAX_BROADCAST_KEY_BYTES = 128 * 1024 * 1024
+_BYTES_PER_HASH_ENTRY = 48
+
 _SALTS = ("_left_salt", "_right_salt")
 _HELPERS = (*_SALTS, "_left_copied", "_right_copied")
 
@@ -68,6 +72,20 @@ def lookup(
     return salted_join(rows, table, key, how, left_hot=hot)
 
 
+def filter_by_keys(rows: DataFrame, keys: DataFrame, key: str, keep: bool = True) -> DataFrame:
+    """Keep, or else drop, the rows whose string ``key`` is among the distinct ones of ``keys``.
+
+    This is how a few changes meet a large table. ``keys`` should be stored or cached: it is
+    measured, since a broadcast of the bare keys spares the shuffle of all of ``rows``.
+    """
+    keys, how = keys.select(key), "semi" if keep else "anti"
+    if not is_small(rows) and not may_broadcast(keys) and broadcast_threshold(keys) >= 0:
+        (size,) = keys.agg(sum_or_zero(F.octet_length(key) + _BYTES_PER_HASH_ENTRY)).first()
+        if size <= _MAX_BROADCAST_KEY_BYTES:
+            return rows.join(F.broadcast(keys), key, how)
+    return lookup(rows, keys, key, how)
+
+
 @contextlib.contextmanager
 def repeated_lookup(rows: DataFrame, key: str) -> Iterator[Callable[[DataFrame], DataFrame]]:
     """A function that inner-joins ``rows`` to one table after another, each with a row per key.

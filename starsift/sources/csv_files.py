@@ -16,9 +16,9 @@ _DIALECT = {
 }
 
 
-def write_csv(frame: DataFrame, path: str, mode: str = "errorifexists") -> None:
-    """Write one headed file per partition. A null is an empty field and an empty string ``""``."""
-    frame.write.options(**_DIALECT).mode(mode).csv(str(path))
+def write_csv(frame: DataFrame, path: str) -> None:
+    """Write a new folder of headed files. A null is an empty field and an empty string ``""``."""
+    frame.write.options(**_DIALECT).mode("errorifexists").csv(str(path))
 
 
 def read_csv(

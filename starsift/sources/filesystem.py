@@ -16,6 +16,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return storage.exists(location)
 
 
+def refuse_existing(spark: SparkSession, path: str) -> None:
+    if exists(spark, path):
+        raise FileExistsError(f"refusing to overwrite {path}")
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names of a folder's children; none if the folder does not exist."""
     storage, location = _resolve(spark, folder)
@@ -36,16 +41,21 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 def publish_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small file that readers see either whole or not at all. It must not exist yet."""
-    storage, location = _resolve(spark, path)
-    if storage.exists(location):
-        raise FileExistsError(path)
-    _, draft = _resolve(spark, join(posixpath.dirname(path), f".draft-{uuid.uuid4().hex}"))
-    stream = storage.create(draft, False)
+    draft = join(posixpath.dirname(path), f".draft-{uuid.uuid4().hex}")
+    storage, location = _resolve(spark, draft)
+    stream = storage.create(location, False)
     try:
         stream.write(text.encode())
     finally:
         stream.close()
-    if not storage.rename(draft, location):
+    publish(spark, draft, path)
+
+
+def publish(spark: SparkSession, draft: str, path: str) -> None:
+    """Give a finished file or folder its final path, which must not exist yet."""
+    refuse_existing(spark, path)
+    storage, location = _resolve(spark, path)
+    if not storage.rename(_resolve(spark, draft)[1], location):
         raise OSError(f"could not publish {path}")
 
 

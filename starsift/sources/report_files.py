@@ -9,6 +9,8 @@ from starsift.functions.columns import ordering
 from starsift.sources import filesystem
 from starsift.sources.csv_files import read_csv, write_csv
 
+_DRAFTS = "_drafts"
+
 
 @dataclass(frozen=True)
 class Report:
@@ -28,23 +30,34 @@ class Report:
         tagged = rows.withColumn("_origin", F.spark_partition_id())
         return tagged.orderBy(*ordering(*self.order), "_origin").drop("_origin")
 
-    def write(
-        self,
-        rows: DataFrame,
-        report_dir: str,
-        single_file: bool = False,
-        mode: str = "errorifexists",
-    ) -> None:
-        """Write the report as files that follow its order when they are taken by name.
+    def write(self, rows: DataFrame, report_dir: str, single_file: bool = False) -> None:
+        """Write the report, which must not exist yet, as files that are in order by name.
 
-        ``single_file`` sends the finished rows through one task, so it suits modest reports only.
+        It is written as a draft and gets its name when it is whole, so a stopped write leaves no
+        part of it there. ``single_file`` sends all rows through one task and suits modest reports.
         """
+        spark = rows.sparkSession
+        filesystem.refuse_existing(spark, self.path(report_dir))
         if single_file:
             rows = rows.repartition(1)
             rows = rows.sortWithinPartitions(*ordering(*self.order)) if self.order else rows
         else:
             rows = self.sorted(rows)
-        write_csv(rows, self.path(report_dir), mode)
+        draft = self.new_draft(spark, report_dir)
+        write_csv(rows, draft)
+        filesystem.publish(spark, draft, self.path(report_dir))
+
+    def new_draft(self, spark: SparkSession, report_dir: str) -> str:
+        """A path for an unfinished write. Only a killed application leaves anything there."""
+        folder = filesystem.temporary_folder(spark, filesystem.join(report_dir, _DRAFTS))
+        return filesystem.join(folder, self.name)
+
+    def drafts(self, spark: SparkSession, report_dir: str) -> list[str]:
+        """The partial writes of this report that stopped runs have left."""
+        parent = filesystem.join(report_dir, _DRAFTS)
+        names = filesystem.list_names(spark, parent)
+        paths = [filesystem.join(parent, name, self.name) for name in names]
+        return [path for path in paths if filesystem.exists(spark, path)]
 
     def read(self, spark: SparkSession, report_dir: str) -> DataFrame:
         """The rows as they were written, in no particular order."""

@@ -27,8 +27,12 @@ def may_broadcast(frame: DataFrame) -> bool:
 
     Spark's own estimate is far too high after a join, and it would learn better only by shuffling.
     """
-    threshold = frame.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return input_bytes(frame) <= min(threshold, _small_input_bytes(frame))
+    return input_bytes(frame) <= min(broadcast_threshold(frame), _small_input_bytes(frame))
+
+
+def broadcast_threshold(frame: DataFrame) -> int:
+    """``spark.sql.autoBroadcastJoinThreshold`` in bytes; negative if broadcasts are turned off."""
+    return frame.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
 def shuffle_partitions(frame: DataFrame) -> int:

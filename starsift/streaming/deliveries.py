@@ -93,7 +93,7 @@ class UserDetailsStream(StreamJob):
 
     def store(self, rows: DataFrame, batch: int) -> None:
         latest = deliveries.latest_records(rows, USER)
-        newer = deliveries.newer_records(latest, self.report.read(latest), USER).drop("replaces")
+        newer = deliveries.newer_records(latest, self.report.find(latest), USER).drop("replaces")
         details = user_details(newer.select(*USER.columns), self.as_of)
         versions = newer.select("user_id", *deliveries.DELIVERY_COLUMNS)
         self.report.upsert(details.join(versions, "user_id", "right"), batch)
@@ -127,7 +127,7 @@ class CheckinPeakStream(StreamJob):
     def store(self, rows: DataFrame, batch: int) -> None:
         unseen = self.log.unseen(rows).persist()
         try:
-            stored = self.peaks.read(unseen.select("business_id").distinct())
+            stored = self.peaks.find(unseen.select("business_id").distinct())
             tallies = (
                 time_tallies(unseen)
                 .unionByName(stored.select("business_id", F.inline("tallies")))

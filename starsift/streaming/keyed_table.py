@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starsift.operators.joins import lookup
+from starsift.operators.joins import filter_by_keys, lookup
+from starsift.operators.ranking import top_k_per_group
 from starsift.sources.versioned import MAX_FOLDERS, VersionedTable
 
 _BEFORE_FIRST_BATCH = -1
@@ -34,20 +35,20 @@ class KeyedTable:
         if len(self.table.manifest()["folders"]) > self.max_folders:
             self.table.replace(self._current())
 
-    def read(self, keys: DataFrame | None = None) -> DataFrame:
-        """The current rows: all, or those of the keys that occur in ``keys``."""
-        return self._current(keys).drop("_batch")
+    def read(self) -> DataFrame:
+        """All current rows."""
+        return self._current().drop("_batch")
 
-    def _current(self, keys: DataFrame | None = None) -> DataFrame:
-        manifest = self.table.manifest()
-
-        def rows_in(folders: list[str]) -> DataFrame:
-            rows = self.table.read_folders(manifest, folders)
-            return rows if keys is None else lookup(rows, keys.select(self.key), self.key, "semi")
+    def find(self, keys: DataFrame) -> DataFrame:
+        """One current row for each stored key that occurs in ``keys``, from a single scan."""
+        rows = filter_by_keys(self.table.read(), keys, self.key)
+        newest = top_k_per_group(rows, [self.key], [F.desc("_batch")], 1)
+        return newest.select(*rows.columns).drop("_batch")
 
-        rows, later_folders = rows_in(manifest["folders"]), manifest["folders"][1:]
-        if not later_folders:
-            return rows
-        newest = rows_in(later_folders).groupBy(self.key).agg(F.max("_batch").alias("_newest"))
+    def _current(self) -> DataFrame:
+        manifest = self.table.manifest()
+        rows = self.table.read_folders(manifest, manifest["folders"])
+        changes = self.table.read_folders(manifest, manifest["folders"][1:])
+        newest = changes.groupBy(self.key).agg(F.max("_batch").alias("_newest"))
         is_current = F.col("_batch") == F.coalesce("_newest", "_batch")
         return lookup(rows, newest, self.key, "left").where(is_current).select(*rows.columns)

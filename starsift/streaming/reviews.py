@@ -153,7 +153,7 @@ class BusinessRatingStream(StreamJob):
         best = rows.groupBy("review", "business_id").agg(F.max("version").alias("version"))
         if not self.versions.exists():
             return best.withColumn("replaced", F.when(F.lit(False), F.col("version")))
-        stored = self.versions.read(best).withColumnRenamed("version", "replaced")
+        stored = self.versions.find(best).withColumnRenamed("version", "replaced")
         wins = F.col("replaced").isNull() | (F.col("version") > F.col("replaced"))
         return best.join(stored, "review", "left").where(wins)
 
@@ -166,7 +166,7 @@ class BusinessRatingStream(StreamJob):
         )
         if self.totals.exists():
             changed = winners.select("business_id").distinct()
-            changes = changes.unionByName(self.totals.read(changed))
+            changes = changes.unionByName(self.totals.find(changed))
         return changes.groupBy("business_id").agg(
             F.sum("review_count").alias("review_count"),
             F.sum("stars").alias("stars"),

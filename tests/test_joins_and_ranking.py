@@ -48,6 +48,14 @@ def test_lookup_broadcasts_a_small_table_unless_the_session_forbids_it(left, rig
     assert "Broadcast" not in plan_of(joins.lookup(left, table, "key"))
 
 
+@pytest.mark.parametrize(("keep", "how"), [(True, "semi"), (False, "anti")])
+def test_few_keys_from_a_large_input_filter_without_a_shuffle(left, right, configure, keep, how):
+    configure({sizing.SMALL_INPUT_SETTING: "-1", "spark.sql.autoBroadcastJoinThreshold": "0"})
+    found = joins.filter_by_keys(left, right.select("key").distinct(), "key", keep)
+    assert "BroadcastHashJoin" in plan_of(found)
+    assert_same_rows(found, left.join(right, "key", how).toArrow())
+
+
 def test_a_key_with_a_third_of_the_rows_goes_to_several_tasks(spark, at_scale, configure):
     configure({joins.HOT_KEY_SETTING: "1000"})
     key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id")).alias("key")

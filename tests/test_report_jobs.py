@@ -16,7 +16,7 @@ from starsift.plans import DUMP_DAY, reports_sql
 from starsift.plans.classifier_sql import LABELLED_REVIEWS
 from starsift.plans.recommending_sql import COLD_START_COVERAGE
 from starsift.sources.csv_files import read_csv
-from starsift.sources.report_files import REPORTS
+from starsift.sources.report_files import REPORTS, Report
 from starsift.sources.schemas import BUSINESS, CHECKIN, ENTITIES, REVIEW, USER
 from starsift.sources.tables import read_stop_words
 from tests import odd_tables
@@ -95,9 +95,10 @@ def test_a_resumed_run_redoes_only_what_is_unfinished(
     stop_words = read_stop_words(spark, dump["stop-words"])
     run_report_job(spark, dump, tmp_path, DUMP_DAY, stop_words, only=REPORTS[:4])
     finished = files_in(tmp_path)
-    # A cut-off part file, made up to look like the remains of a stopped write.
-    (tmp_path / "topReviews").mkdir()
-    (tmp_path / "topReviews" / "part-00000-stopped.csv").write_text("word,count\nstale,1\nst")
+    stopping = spark.range(8).selectExpr("'stale' AS word", "if(id < 7, id, raise_error('stop'))")
+    with pytest.raises(Exception, match="stop"):
+        Report(REPORTS[4].name, REPORTS[4].schema).write(stopping, tmp_path)
+    assert REPORTS[4].drafts(spark, tmp_path) and not REPORTS[4].is_complete(spark, tmp_path)
 
     actions = dict(rows_of(write_reports(tmp_path, "--resume").select("report", "action")))
     assert [actions[report.name] for report in REPORTS] == ["kept"] * 4 + ["written"] * 5

@@ -21,7 +21,7 @@ from starsift.streaming import deliveries, reviews
 from starsift.streaming.job import read_arrivals
 from starsift.streaming.keyed_table import KeyedTable
 from tests import odd_tables
-from tests.support import assert_same_rows, run_sql, write_rows
+from tests.support import assert_same_rows, rows_of, run_sql, write_rows
 
 
 @pytest.fixture
@@ -137,7 +137,8 @@ def test_a_keyed_table_replaces_whole_keys_across_compactions(spark, frame, tmp_
     table.upsert(frame([("b", 9)], schema), 1)
     expected = [("a", 4), ("a", 5), ("b", 0), ("c", 2), ("c", 3), (None, 0)]
     assert_same_rows(table.read(), expected)
-    assert_same_rows(table.read(frame([("a",), ("z",)], "key string")), expected[:2])
+    found = rows_of(table.find(frame([("a",), ("z",)], "key string")))
+    assert found in ([("a", 4)], [("a", 5)])
     assert len(table.table.manifest()["folders"]) == 2
 
 
