@@ -12,9 +12,9 @@ from starsift.sources.scratch import materialize
 
 def top_k(frame: DataFrame, order: Sequence[Column], k: int) -> DataFrame:
     """The first ``k`` rows, led by their ``rank`` from 1. Each task passes on only its own best."""
-    # A limit leaves one partition. Saying so spares the warning about a window over a whole table.
-    rank = F.row_number().over(Window.partitionBy(F.spark_partition_id()).orderBy(*order))
-    return frame.orderBy(*order).limit(k).select(rank.cast("long").alias("rank"), "*")
+    # The window spans only the k rows that the limit leaves.
+    rank = F.row_number().over(Window.orderBy(*order)).cast("long")
+    return frame.orderBy(*order).limit(k).select(rank.alias("rank"), "*")
 
 
 def top_k_per_group(

@@ -54,7 +54,7 @@ class IngestStream(StreamJob):
     input_schema = DELIVERY_LINES
 
     def __init__(self, spark: SparkSession, folder: str, entity: Entity = REVIEW):
-        super().__init__(spark, folder)
+        super().__init__(spark, folder, entity=entity.name)
         self.log = DeliveryLog(spark, self.path(entity.table), entity)
         self.quarantine = VersionedTable(spark, self.path("quarantine"))
 
@@ -80,7 +80,7 @@ class UserDetailsStream(StreamJob):
     input_schema = DELIVERY_LINES
 
     def __init__(self, spark: SparkSession, folder: str, profiles: DataFrame, as_of: date):
-        super().__init__(spark, folder)
+        super().__init__(spark, folder, as_of=as_of.isoformat())
         self.profiles, self.as_of = profiles, as_of
         self.report = KeyedTable(spark, self.path("user_details"), "user_id")
 

@@ -12,6 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from starsift.sources import filesystem
+from starsift.sources.versioned import VersionedFolder
 
 
 def read_arrivals(
@@ -27,18 +28,19 @@ def read_arrivals(
 class StreamJob(ABC):
     """Keeps a result current from a stream. Its tables and its checkpoint all live in ``folder``.
 
-    A job that is created on the folder of a stopped one resumes where that one left off.
+    A job that is created on the folder of a stopped one resumes where that one left off. It must
+    have the same ``settings``, since what is already stored was computed with them.
     """
 
     input_schema: StructType
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, **settings):
         self.spark = spark
         self.folder = str(folder)
+        self.settings = {"job": type(self).__name__, **settings}
 
     def prepare(self) -> None:
         """Store what the batches build on, if the job starts from anything but the stream."""
-        return None
 
     @abstractmethod
     def transform(self, stream: DataFrame) -> DataFrame:
@@ -54,6 +56,7 @@ class StreamJob(ABC):
 
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Run a batch ``every`` so often, say ``1 minute``, or else only on the input so far."""
+        self._pin_settings()
         self.prepare()
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return (
@@ -72,6 +75,14 @@ class StreamJob(ABC):
     def path(self, name: str) -> str:
         return filesystem.join(self.folder, name)
 
+    def _pin_settings(self) -> None:
+        record = VersionedFolder(self.spark, self.path("settings"))
+        if not record.exists():
+            record.publish(1, [], settings=self.settings)
+        earlier = record.manifest()["settings"]
+        if earlier != self.settings:
+            raise ValueError(f"{self.folder} was started with {earlier}, not {self.settings}")
+
     def _run_batch(self, rows: DataFrame, batch: int) -> None:
         rows.persist()
         try:

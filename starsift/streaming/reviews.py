@@ -1,5 +1,6 @@
 """Reports that are kept current from a stream of review rows."""
 
+import dataclasses
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,7 +34,7 @@ class TrendingStream(StreamJob):
         as_of: date,
         rule: trending.TrendingRule = trending.DEFAULT_RULE,
     ):
-        super().__init__(spark, folder)
+        super().__init__(spark, folder, as_of=as_of.isoformat(), **dataclasses.asdict(rule))
         self.businesses, self.checkins, self.as_of, self.rule = businesses, checkins, as_of, rule
         self.checkin_counts = VersionedTable(spark, self.path("recent_checkins"))
         self.report = KeyedTable(spark, self.path("trending"), "business_id")
@@ -67,7 +68,7 @@ class WordCountStream(StreamJob):
     def __init__(
         self, spark: SparkSession, folder: str, stop_words: DataFrame, k: int = REPORTED_WORDS
     ):
-        super().__init__(spark, folder)
+        super().__init__(spark, folder, k=k)
         self.stop_words, self.k = stop_words, k
         self.leaders = VersionedTable(spark, self.path("leading_words"))
 
@@ -130,7 +131,7 @@ class BusinessRatingStream(StreamJob):
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return dated_reviews(stream, "review_id", "business_id", "stars").select(
-            F.to_json(F.array("business_id", "review_id")).alias("review"),
+            F.to_json(F.array("review_id", "business_id")).alias("review"),
             "business_id",
             F.struct("written_at", "stars").alias("version"),
         )

@@ -90,6 +90,11 @@ def test_ranks_put_nulls_last_in_both_directions(frame):
     assert_same_rows(ranking.top_k(table, ordering("-n"), 2), [(1, 2), (2, 1)])
 
 
+def test_a_top_list_longer_than_its_table_ranks_every_row(frame, at_scale):
+    table = frame([(n,) for n in range(8)], "n int")
+    assert_same_rows(ranking.top_k(table, ordering("n"), 10), [(n + 1, n) for n in range(8)])
+
+
 def test_bounded_collection_fails_rather_than_cuts(spark):
     assert len(sizing.collect_at_most(spark.range(3), 3, "rows")) == 3
     with pytest.raises(ValueError, match="at most 3"):

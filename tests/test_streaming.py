@@ -129,6 +129,14 @@ def test_business_ratings_take_back_edited_reviews(spark, replay, tables, at_sca
     assert_same_rows(replay(reviews.BusinessRatingStream(spark, tmp_path)), expected)
 
 
+def test_a_job_cannot_resume_with_other_settings(spark, tables, tmp_path):
+    (tmp_path / "landing").mkdir()
+    stream = read_arrivals(spark, tmp_path / "landing", REVIEW.schema)
+    reviews.WordCountStream(spark, tmp_path, tables.stop_words, k=3).catch_up(stream)
+    with pytest.raises(ValueError, match="was started with"):
+        reviews.WordCountStream(spark, tmp_path, tables.stop_words, k=5).catch_up(stream)
+
+
 def test_a_keyed_table_replaces_whole_keys_across_compactions(spark, frame, tmp_path):
     table, schema = KeyedTable(spark, tmp_path, "key", max_folders=2), "key string, n int"
     table.start_from(frame([("a", 0), ("a", 0), ("b", 0), (None, 0)], schema))
