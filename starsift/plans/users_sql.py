@@ -55,3 +55,18 @@ WITH listed AS (
 named AS (FROM listed WHERE friend <> user_id AND friend IN (SELECT user_id FROM user_profiles))
 SELECT user_id, friend FROM named UNION SELECT friend, user_id FROM named
 """
+
+FRIEND_CIRCLES = f"""
+WITH RECURSIVE links AS MATERIALIZED ({FRIEND_LINKS}),
+circles(user_id, circle_id) USING KEY (user_id) AS (
+    SELECT DISTINCT user_id, user_id FROM user_profiles WHERE user_id IS NOT NULL
+    UNION ALL
+    SELECT friend, min(changed.circle_id)
+    FROM circles changed JOIN links USING (user_id)
+    JOIN recurring.circles known ON known.user_id = friend
+    WHERE changed.circle_id < known.circle_id GROUP BY friend
+)
+SELECT user_id, coalesce(degree, 0) AS linked_friends, circle_id,
+    count(*) OVER (PARTITION BY circle_id) AS circle_size
+FROM circles LEFT JOIN (SELECT user_id, count(*) AS degree FROM links GROUP BY ALL) USING (user_id)
+"""

@@ -9,6 +9,7 @@ DEFAULT_SMALL_INPUT_BYTES = 16 * 1024 * 1024
 # Spark gives a scan task at least this much input, so smaller files leave cores idle.
 _SCAN_BYTES_PER_TASK = 4 * 1024 * 1024
 _WORTHWHILE_BYTES_PER_TASK = 128 * 1024
+_MAX_SMALL_INPUT_TASKS = 32
 
 
 def input_bytes(frame: DataFrame) -> int:
@@ -41,7 +42,7 @@ def shuffle_partitions(frame: DataFrame) -> int:
 
 
 def spread(frame: DataFrame) -> DataFrame:
-    """Share a small input among the cores ahead of costly per-row work. A large one is left be."""
+    """Share a small input among the cores ahead of costly per-row work. Others need no help."""
     if frame.isStreaming:
         return frame
     size = input_bytes(frame)
@@ -57,7 +58,8 @@ def clustered(frame: DataFrame, column: str) -> DataFrame:
     Spark splits a large value over several tasks, unless a later step relies on having it whole.
     """
     if is_small(frame):
-        return frame.repartition(frame.sparkSession.sparkContext.defaultParallelism, column)
+        cores = frame.sparkSession.sparkContext.defaultParallelism
+        return frame.repartition(min(cores, _MAX_SMALL_INPUT_TASKS), column)
     return frame.hint("rebalance", column)
 
 
