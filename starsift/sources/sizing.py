@@ -42,7 +42,7 @@ def shuffle_partitions(frame: DataFrame) -> int:
 
 
 def spread(frame: DataFrame) -> DataFrame:
-    """Share a small input among the cores ahead of costly per-row work. Others need no help."""
+    """Share an input among the cores ahead of costly per-row work, if its scan would not."""
     if frame.isStreaming:
         return frame
     size = input_bytes(frame)
