@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starsift.operators.joins import hot_keys, lookup, repeated_lookup, salted_join
-from starsift.sources.scratch import materialize
+from starsift.sources.scratch import materialize, release
 
 # How far a node looks for its leader before the graph is contracted.
 _HOPS_PER_CONTRACTION = 4
@@ -48,7 +48,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
             links = salted_join(links, leaders.toDF(end, f"new_{end}"), end, left_hot=hot)
         between = links.where(F.col("new_source") != F.col("new_target"))
         contracted = between.select("new_source", "new_target").toDF("source", "target")
-        edges = materialize(both_directions(contracted).distinct())
+        earlier, edges = edges, materialize(both_directions(contracted).distinct())
+        if step:
+            release(earlier)
         if edges.isEmpty():
             break
 
@@ -107,9 +109,11 @@ def solve_on_graph(
     most_sweeps = math.ceil(math.log(sys.float_info.epsilon, dominance))
     with repeated_lookup(system, "source") as along_edges:
         for _ in range(0, most_sweeps, _SWEEPS_PER_WRITE):
+            written = state
             for _ in range(_SWEEPS_PER_WRITE):
                 state = along_edges(state).groupBy(node).agg(*sweep)
             state = materialize(state)
+            release(written)
             extremes = state.agg(F.max(F.abs("residual")), F.max(F.abs("value")))
             worst, largest = extremes.fillna(0).first()
             if worst / (1 - dominance) <= tolerance * max(largest, 1):

@@ -5,6 +5,8 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+_own_folders: set[str] = set()
+
 
 def join(folder: str, *names: str) -> str:
     """Join path segments with ``/``, keeping any URI scheme."""
@@ -65,9 +67,18 @@ def temporary_folder(spark: SparkSession, parent: str) -> str:
     storage, location = _resolve(spark, path)
     storage.mkdirs(location)
     storage.deleteOnExit(location)
+    _own_folders.add(path)
     return path
 
 
+def remove_own(spark: SparkSession, path: str) -> None:
+    """Remove a :func:`temporary_folder` of this run, or a child of one. Refuses any other path."""
+    if not _own_folders & {path, posixpath.dirname(path)}:
+        raise PermissionError(f"{path} was not made by this run")
+    storage, location = _resolve(spark, path)
+    storage.delete(location, True)
+
+
 def _resolve(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(str(path))
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -8,11 +8,14 @@ import functools
 import re
 import tempfile
 import uuid
+import weakref
 
 from pyspark.sql import DataFrame, SparkSession
 
 from starsift.sources import filesystem
 
+_stored_at: weakref.WeakKeyDictionary[DataFrame, str] = weakref.WeakKeyDictionary()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a single-machine session may go without naming one."""
@@ -32,11 +35,20 @@ def new_folder(spark: SparkSession, label: str) -> str:
 
 
 def materialize(frame: DataFrame) -> DataFrame:
-    """Compute ``frame`` once, into a table that lasts as long as the application."""
+    """Compute ``frame`` once, into a table that lasts until it is released or the run ends."""
     spark = frame.sparkSession
     path = filesystem.join(_intermediates_folder(spark), uuid.uuid4().hex)
     frame.write.parquet(path)
-    return spark.read.schema(frame.schema).parquet(path)
+    stored = spark.read.schema(frame.schema).parquet(path)
+    _stored_at[stored] = path
+    return stored
+
+
+def release(*frames: DataFrame) -> None:
+    """Free the tables behind results of :func:`materialize`. Other frames are left alone."""
+    for frame in frames:
+        if path := _stored_at.pop(frame, None):
+            filesystem.remove_own(frame.sparkSession, path)
 
 
 @functools.lru_cache(maxsize=8)
