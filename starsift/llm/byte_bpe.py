@@ -25,8 +25,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starsift.llm.corpus import whole_text
-from starsift.llm.words import in_slices
-from starsift.operators.arrays import ship_with_tasks
+from starsift.llm.words import in_slices, utf8
+from starsift.operators.arrays import ship_with_tasks, to_lists
 from starsift.sources.sizing import spread
 
 # The pattern that the public byte-level vocabularies of about 50,000 tokens were trained with.
@@ -42,14 +42,15 @@ _MAX_QUERIED_WORD_BYTES = 128
 # A token's id is its rank, and any two tokens that spell a third merge into it.
 MERGE_TABLE = """
 CREATE TABLE merges AS
-SELECT head.id AS token, tail.id AS next_token, whole.id AS merged
+SELECT head.id::BIGINT << 32 | tail.id AS pair, whole.id AS merged
 FROM (SELECT id, hex, unnest(range(2, length(hex), 2)) AS cut FROM tokens) whole
 JOIN tokens head ON head.hex = whole.hex[:cut]
 JOIN tokens tail ON tail.hex = whole.hex[cut + 1:]
 """
 
 # A row is a token, its bytes from start to stop, its right neighbour and what the two merge into.
-# A contraction drops the pair's left row, widens its right row, and tells the row before.
+# A contraction drops the pair's left row, widens its right row and tells the row before; only these
+# two look up their merge again. Rank, start and stop are packed so that one minimum finds the pair.
 ENCODED_WORDS = """
 INSERT INTO known
 WITH RECURSIVE
@@ -62,27 +63,33 @@ state AS (
     FROM bytes
     JOIN byte_tokens this ON this.hex = substr(bytes.hex, 2 * start + 1, 2)
     LEFT JOIN byte_tokens following ON following.hex = substr(bytes.hex, 2 * start + 3, 2)
-    LEFT JOIN merges ON merges.token = this.id AND merges.next_token = following.id
+    LEFT JOIN merges ON pair = (this.id::BIGINT << 32 | following.id)
     UNION ALL
-    SELECT number, start, stop, token, next_token, merges.merged, settled
+    SELECT number, start, stop, token, next_token, if(changed, merged, unchanged_merge), settled
     FROM (
         SELECT number, state.stop, best.merged IS NULL AS settled,
             if(state.start = best.stop, best.start, state.start) AS start,
             if(state.start = best.stop, best.merged, token) AS token,
-            if(state.stop = best.start, best.merged, next_token) AS next_token
+            if(state.stop = best.start, best.merged, next_token) AS next_token,
+            state.start = best.stop OR state.stop = best.start AS changed,
+            state.merged AS unchanged_merge
         FROM state
         LEFT JOIN (
-            SELECT number, min(merged) AS merged,
-                arg_min(start, (merged::BIGINT << 32) + start) AS start,
-                arg_min(stop, (merged::BIGINT << 32) + start) AS stop
+            SELECT number, min(merged::BIGINT << 32 | (start << 16 | stop)) AS least,
+                (least >> 32)::INTEGER AS merged,
+                (least >> 16 & 65535)::INTEGER AS start,
+                (least & 65535)::INTEGER AS stop
             FROM state WHERE merged IS NOT NULL GROUP BY number
         ) best USING (number)
         WHERE NOT state.settled AND state.start IS DISTINCT FROM best.start
     )
-    LEFT JOIN merges USING (token, next_token)
+    LEFT JOIN merges ON pair = if(changed, token::BIGINT << 32 | next_token, NULL)
+)
+SELECT word, [(item & 4294967295)::INTEGER FOR item IN list_sort(placed)]
+FROM (
+    SELECT number, list(start::BIGINT << 32 | token) AS placed
+    FROM state WHERE settled GROUP BY number
 )
-SELECT word, ids
-FROM (SELECT number, list(token ORDER BY start) AS ids FROM state WHERE settled GROUP BY number)
 JOIN unknown USING (number)
 """
 
@@ -96,21 +103,20 @@ GROUP BY text
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """The rank of every token, among them all 256 bytes, and the pattern that splits words."""
+    """The rank of every token, among them all 256 bytes, for words split by the usual pattern."""
 
     ranks: Mapping[bytes, int]
-    pattern: str = SPLIT_PATTERN
 
     def __post_init__(self) -> None:
         if any(bytes([byte]) not in self.ranks for byte in range(256)):
             raise ValueError("a byte-level vocabulary needs a token for every byte")
 
     @classmethod
-    def read(cls, path: str, pattern: str = SPLIT_PATTERN) -> "Vocabulary":
+    def read(cls, path: str) -> "Vocabulary":
         """Load a local ``.tiktoken`` file: a token in Base64 and its rank on each line."""
         with open(path, "rb") as lines:
             pairs = [line.split() for line in lines if line.strip()]
-        return cls({base64.b64decode(token): int(rank) for token, rank in pairs}, pattern)
+        return cls({base64.b64decode(token): int(rank) for token, rank in pairs})
 
 
 def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -143,8 +149,8 @@ def round_trip(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 class _Codec:
     """One task's database: the vocabulary, its merge table, and the words encoded so far."""
 
-    def __init__(self, vocabulary: Vocabulary, database: duckdb.DuckDBPyConnection) -> None:
-        self._ranks, self._split = vocabulary.ranks, regex.compile(vocabulary.pattern).findall
+    def __init__(self, ranks: Mapping[bytes, int], database: duckdb.DuckDBPyConnection) -> None:
+        self._ranks, self._split = ranks, regex.compile(SPLIT_PATTERN).findall
         self._database = database
         ids = pa.array(self._ranks.values(), pa.int32())
         database.register("ranks", pa.table({"id": ids, "token": list(self._ranks)}))
@@ -154,10 +160,7 @@ class _Codec:
         self._forget()
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
-        split = pa.array(map(self._split, texts.to_pylist()), pa.list_(pa.string()))
-        words = split.flatten().cast(pa.binary()).dictionary_encode()
-        ids = self._ids_of(words.dictionary).take(words.indices)
-        return pa.ListArray.from_arrays(ids.offsets.take(split.offsets), ids.values)
+        return _assembled(_cut_at_spaces(texts), self._encode_chunks)
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
         flat = ids.flatten()
@@ -168,11 +171,16 @@ class _Codec:
         decoded = dict(self._database.sql(DECODED_TEXTS).fetchall())
         return pa.array([decoded.get(row, b"") for row in range(len(ids))], pa.binary())
 
-    def _ids_of(self, words: pa.Array) -> pa.ListArray:
+    def _encode_chunks(self, chunks: pa.Array) -> pa.ListArray:
+        split = map(self._split, chunks.to_numpy(zero_copy_only=False))
+        return _assembled(pa.array(split, pa.list_(pa.binary())), self._encode_words)
+
+    def _encode_words(self, words: pa.Array) -> pa.ListArray:
         database = self._database
         if database.sql("SELECT count(*) FROM known").fetchall()[0][0] > _MAX_REMEMBERED_WORDS:
             self._forget()
-        database.register("words", pa.table({"number": np.arange(len(words)), "word": words}))
+        numbers = np.arange(len(words), dtype=np.int32)
+        database.register("words", pa.table({"number": numbers, "word": words}))
         self._learn(database.sql("FROM words ANTI JOIN known USING (word)").to_arrow_table())
         found = database.sql("SELECT ids FROM words JOIN known USING (word) ORDER BY number")
         return found.to_arrow_table()["ids"].combine_chunks()
@@ -203,12 +211,12 @@ def _with_results(
 ) -> DataFrame:
     """Add the columns of ``schema``, which ``compute`` makes from slices of ``values``."""
     ranks = rows.sparkSession.sparkContext.broadcast(dict(vocabulary.ranks))
-    pattern, names = vocabulary.pattern, StructType.fromDDL(schema).fieldNames()
+    names = StructType.fromDDL(schema).fieldNames()
 
     @F.arrow_udf(schema)
     def byte_pairs(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         with duckdb.connect(config={"threads": 1, "temp_directory": ""}) as database:
-            codec = _Codec(Vocabulary(ranks.value, pattern), database)
+            codec = _Codec(ranks.value, database)
             for batch in batches:
                 slices = in_slices([pa.record_batch({"values": batch})], _BYTES_PER_SLICE, "values")
                 for part in slices:
@@ -221,6 +229,28 @@ def _with_results(
     return computed.select(row.alias("row")).select("row.*")
 
 
+def _cut_at_spaces(texts: pa.Array) -> pa.ListArray:
+    """Cut texts into chunks, most of which recur, so that few have to be split by the pattern.
+
+    A space beside a visible ASCII character starts a word whatever else surrounds it.
+    """
+    encoded = utf8(texts)
+    data, borders = np.frombuffer(b"".join(encoded), np.uint8), np.cumsum([0, *map(len, encoded)])
+    visible, is_cut = (data > 0x20) & (data < 0x7F), np.zeros(len(data) + 1, bool)
+    is_cut[1:-2] = (data[1:-1] == 0x20) & (visible[:-2] | visible[2:])
+    is_cut[borders] = True
+    cuts = np.flatnonzero(is_cut)
+    chunks = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
+    return to_lists(chunks, np.diff(np.searchsorted(cuts, borders)))
+
+
+def _assembled(parts: pa.ListArray, encode_parts: Callable[[pa.Array], pa.Array]) -> pa.ListArray:
+    """The ids of each row's parts, one after the other. Each distinct part is encoded once."""
+    distinct = parts.flatten().dictionary_encode()
+    ids = encode_parts(distinct.dictionary).take(distinct.indices)
+    return pa.ListArray.from_arrays(ids.offsets.take(parts.offsets), ids.values)
+
+
 def _contracted(word: bytes, ranks: Mapping[bytes, int]) -> list[int]:
     """A word's ids in n log n steps. Tokens are known by the byte that they start at."""
     if word in ranks:
