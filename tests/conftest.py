@@ -45,6 +45,8 @@ def frame(spark):
 
 @pytest.fixture(scope="session")
 def sample_dir():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds the sample tables", pytrace=False)
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
@@ -65,8 +67,11 @@ def configure(spark):
 
         def apply(settings):
             for key, value in settings.items():
+                if (before := spark.conf.get(key, None)) is None:
+                    undo.callback(spark.conf.unset, key)
+                else:
+                    undo.callback(spark.conf.set, key, before)
                 spark.conf.set(key, value)
-                undo.callback(spark.conf.unset, key)
 
         yield apply
 
