@@ -1,5 +1,6 @@
 """The tables of a corpus, and the ways in which operators store and select its rows."""
 
+import contextlib
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,7 +17,13 @@ SCHEMAS = {
     "pages": "page_id long, url string, html string",
 }
 
-_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_WHILE_STORING = {
+    # Spark would keep shuffle files until its next garbage collection, so that those of consecutive
+    # steps, each about as large as the corpus, would pile up on the executors' disks.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # A batch of texts is held off the heap several times over, by the JVM and by Python.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+}
 
 
 @dataclass(frozen=True)
@@ -69,18 +76,13 @@ def without_rows(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
 
 
 def store(frame: DataFrame) -> DataFrame:
-    """Write ``frame`` to the shared folder, and free the shuffle files that led to it at once.
-
-    Spark would keep them until its next garbage collection, so that the shuffles of consecutive
-    steps, each about as large as the corpus, would pile up on the executors' disks.
-    """
+    """Write ``frame`` to the shared folder, with small batches and leaving no shuffle files."""
     settings = frame.sparkSession.conf
-    before = settings.get(_SHUFFLE_CLEANUP_SETTING)
-    settings.set(_SHUFFLE_CLEANUP_SETTING, True)
-    try:
+    with contextlib.ExitStack() as undo:
+        for name, value in _WHILE_STORING.items():
+            undo.callback(settings.set, name, settings.get(name))
+            settings.set(name, value)
         return materialize(frame)
-    finally:
-        settings.set(_SHUFFLE_CLEANUP_SETTING, before)
 
 
 def store_numbered(frame: DataFrame, name: str) -> DataFrame:

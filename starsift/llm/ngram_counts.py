@@ -1,6 +1,6 @@
 """Corpus-wide n-gram counts, delivered to every place where an n-gram occurs.
 
-Texts are tokenized once, into blocks of about a million tokens. A block sends its distinct n-grams
+Texts are tokenized once, into blocks of up to a million tokens. A block sends its distinct n-grams
 with their local counts to the shards that own their hashes, so the commonest n-gram weighs no more
 than a rare one. A shard adds them up and answers with bare counts in the order of the request.
 Nothing is pruned or broadcast, and no key travels twice.
@@ -31,8 +31,8 @@ from starsift.sources.sizing import shuffle_partitions, spread
 # A text's role. Retained and deleted texts are counted; the latter can also be left out again.
 RETAINED, DELETED, UNSEEN = range(3)
 
-_TEXT_BYTES_PER_BLOCK = 6 << 20
-_TOKENS_PER_SHARD = 2_000_000
+_TEXT_BYTES_PER_BLOCK = 5 << 20
+_TOKENS_PER_SHARD = 1_000_000
 
 # Stands in for a word's hash after the last word of a text, and for the context of the first.
 _BOUNDARY = np.uint64(1)
