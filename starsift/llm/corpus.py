@@ -5,6 +5,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from starsift.operators.joins import filter_by_keys
 from starsift.sources import filesystem
@@ -13,7 +14,7 @@ from starsift.sources.scratch import materialize
 SCHEMAS = {
     "documents": "doc_id long, text string, lang string, source string, n_chars long",
     "labels": "doc_id long, quality int, toxic int",
-    "embeddings": "vec_id long, embedding array<float>",
+    "embeddings": "vec_id long, embedding array<double>",
     "pages": "page_id long, url string, html string",
 }
 
@@ -50,8 +51,9 @@ class Corpus:
         return self._read("pages")
 
     def _read(self, table: str) -> DataFrame:
-        path = filesystem.join(self.folder, f"{table}.parquet")
-        return self.spark.read.schema(SCHEMAS[table]).parquet(path)
+        stored = self.spark.read.parquet(filesystem.join(self.folder, f"{table}.parquet"))
+        fields = StructType.fromDDL(SCHEMAS[table])
+        return stored.select(*[F.col(field.name).cast(field.dataType) for field in fields])
 
 
 def whole_text() -> Column:
