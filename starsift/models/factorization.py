@@ -1,25 +1,26 @@
-"""Fitting non-negative user and business factors by alternating least squares."""
+"""Fitting non-negative user and business factors by alternating least squares.
 
-import math
+MLlib's ALS needs all ratings of an id in one task, which the busiest business outgrows. Here each
+half-step is a salted join and an aggregation instead. The start follows from the ids and the seed,
+so the factors are the same, up to rounding, at any size, partitioning or tuning.
+"""
+
+import contextlib
+from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
 
-from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starsift.concurrency import run_concurrently
 from starsift.functions.ratings import KINDS
-from starsift.models.least_squares import refit
-from starsift.models.ratings import index_ids, with_both_sides
-from starsift.operators.joins import rows_per_shard
-from starsift.sources.scratch import materialize
+from starsift.models.least_squares import best_factors
+from starsift.models.ratings import index_ids
+from starsift.operators.joins import HotKeys, hot_keys, repeated_lookup
+from starsift.sources.scratch import materialize, release
 
-# A block holds plain numbers, so it takes several times the rows of a join's task. The block count
-# follows the data and not the cluster, which lets a seed give the same model anywhere.
-_SHARDS_PER_BLOCK = 5
-_MIN_BLOCKS = 8
-# MLlib keeps track of every pair of blocks, and packs a block and an id's place in it into 32 bits.
-_MAX_BLOCKS = 4_096
-_MAX_IDS = 2**31
+# Losing an executor repeats at most this many iterations.
+_ITERATIONS_PER_WRITE = 2
 
 
 @dataclass(frozen=True)
@@ -39,64 +40,52 @@ class Factorization:
 DEFAULT_FACTORIZATION = Factorization()
 
 
+@dataclass(frozen=True)
 class Factorizer:
-    """Training ratings, indexed and stored once for any number of fits.
-
-    MLlib's ALS shuffles least, but it needs all ratings of an id in one block in memory. Ratings
-    that do not fit its blocks go through the same steps as joins and aggregations instead.
-    """
-
-    def __init__(self, ratings: DataFrame):
-        self.index = materialize(index_ids(ratings))
-        sizes = self.index.agg(F.sum("train_rows"), F.max("train_rows"), F.max("idx")).fillna(0)
-        rated, busiest, last_index = sizes.first()
-        self.size = rated // len(KINDS)
-
-        block_size = _SHARDS_PER_BLOCK * rows_per_shard(ratings.sparkSession)
-        self.blocks = max(_MIN_BLOCKS, math.ceil(self.size / block_size))
-        self.fits_blocks = (
-            busiest <= block_size and self.blocks <= _MAX_BLOCKS and last_index < _MAX_IDS
-        )
-        if self.fits_blocks:
-            indexed = with_both_sides(ratings, self.index, "idx")
-            self.ratings = materialize(indexed.select("user_idx", "business_idx", "stars"))
-        else:
-            self.ratings = materialize(ratings.select("user_id", "business_id", "stars"))
+    """Training ratings that are ready for any number of fits; see :func:`prepared`."""
+
+    index: DataFrame
+    size: int
+    # For each kind, a function that joins the ratings to a table with a row per id of that kind.
+    joins: Mapping[str, Callable[[DataFrame], DataFrame]]
+    busy: Mapping[str, HotKeys]
 
     def fit(self, settings: Factorization) -> DataFrame:
         """The index with each id's fitted ``factor``, as a stored table."""
-        if self.size == 0:
-            return self.index.withColumn("factor", F.lit(None).cast("array<double>"))
-        fitted = self._in_blocks(settings) if self.fits_blocks else self._by_aggregation(settings)
-        return materialize(fitted.select(*self.index.columns, "factor"))
-
-    def _in_blocks(self, settings: Factorization) -> DataFrame:
-        model = ALS(
-            userCol="user_idx",
-            itemCol="business_idx",
-            ratingCol="stars",
-            rank=settings.rank,
-            regParam=settings.reg,
-            maxIter=settings.iterations,
-            seed=settings.seed,
-            nonnegative=True,
-            numUserBlocks=self.blocks,
-            numItemBlocks=self.blocks,
-            checkpointInterval=4,
-        ).fit(self.ratings)
-        columns = ["bigint(id) AS idx", "CAST(features AS array<double>) AS factor"]
-        users = model.userFactors.selectExpr("'user' AS kind", *columns)
-        businesses = model.itemFactors.selectExpr("'business' AS kind", *columns)
-        return self.index.join(users.union(businesses), ["kind", "idx"])
-
-    def _by_aggregation(self, settings: Factorization) -> DataFrame:
-        # Hashes stand in for random numbers, so a repeated task starts from the same factors.
+
+        def refit(kind: str, other: str, fixed: DataFrame) -> DataFrame:
+            rated = self.joins[other](fixed.toDF(f"{other}_id", "fixed"))
+            by_id = rated.withColumnRenamed(f"{kind}_id", "id")
+            return best_factors(by_id, settings.rank, settings.reg, self.busy[kind])
+
+        written = []
         draws = [F.hash("id", F.lit(settings.seed), F.lit(part)) for part in range(settings.rank)]
-        start = F.array(*[draw / 2**32 + 0.5 for draw in draws]).alias("factor")
-        starts = self.index.select("kind", "id", start)
-        sides = {kind: starts.where(F.col("kind") == kind) for kind in KINDS}
-        for kind in ("business", "user") * settings.iterations:
-            factors = sides["user"].union(sides["business"])
-            solved = refit(kind, factors, self.ratings, settings.rank, settings.reg)
-            sides[kind] = materialize(solved.select(*starts.columns))
-        return self.index.join(sides["user"].union(sides["business"]), ["kind", "id"])
+        start = F.array(*[draw / 2**32 + 0.5 for draw in draws])
+        users = self.index.where(F.col("kind") == "user").select("id", start)
+        for remaining in reversed(range(settings.iterations)):
+            businesses = refit("business", "user", users)
+            if remaining % _ITERATIONS_PER_WRITE == 0:
+                businesses = materialize(businesses)
+                release(*written)
+                written = [businesses]
+            users = refit("user", "business", businesses)
+
+        factors = users.withColumn("kind", F.lit("user"))
+        factors = factors.union(businesses.withColumn("kind", F.lit("business")))
+        fitted = materialize(self.index.join(factors, ["kind", "id"]))
+        release(*written)
+        return fitted
+
+
+@contextlib.contextmanager
+def prepared(ratings: DataFrame) -> Iterator[Factorizer]:
+    """Index the ratings and place them once per side, so that a join moves only the factors."""
+    stored = materialize(ratings.select("user_id", "business_id", "stars"))
+    index, size = run_concurrently(
+        ratings.sparkSession, lambda: materialize(index_ids(stored)), stored.count
+    )
+    with contextlib.ExitStack() as placed:
+        placed.callback(release, stored, index)
+        joins = [placed.enter_context(repeated_lookup(stored, f"{kind}_id")) for kind in KINDS]
+        busy = {kind: hot_keys(stored, f"{kind}_id") for kind in KINDS}
+        yield Factorizer(index, size, dict(zip(KINDS, joins, strict=True)), busy)

@@ -1,14 +1,15 @@
 """Bringing the rating model up to date with new ratings, without retraining it."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starsift.functions.columns import ordering
+from starsift.functions.vectors import dot
 from starsift.models.factorization import DEFAULT_FACTORIZATION
-from starsift.models.least_squares import refit
+from starsift.models.least_squares import best_factors
 from starsift.models.ratings import of_kind
 from starsift.models.recommender import RatingModel
-from starsift.operators.joins import filter_by_keys, lookup
+from starsift.operators.joins import filter_by_keys, hot_keys, lookup
 from starsift.operators.ranking import ranked
 from starsift.sources.scratch import materialize
 
@@ -21,31 +22,54 @@ def fold_in(
 ) -> tuple[RatingModel, DataFrame]:
     """Refit users with ``new`` ratings of known businesses, to those and their ``trained`` ones.
 
-    Businesses and other users keep their factors. Returns the refreshed model, and for each
-    refitted user ``(user_id, old_ratings, new_ratings, loss_before, loss_after)``.
+    The model remembers the ratings of earlier fold-ins, and they count too. Businesses and other
+    users keep their factors. Returns the refreshed model, and for each refitted user
+    ``(user_id, old_ratings, new_ratings, loss_before, loss_after)``.
     """
     rank, user_count = model.factors.agg(
         F.coalesce(F.max(F.size("factor")), F.lit(1)), F.count_if(F.col("kind") == "user")
     ).first()
     added = materialize(lookup(new, of_kind(model.factors, "business"), "business_id", "semi"))
-    earlier = filter_by_keys(trained, added.select("user_id").distinct(), "user_id")
-    ratings = _marked(added, is_new=True).union(_marked(earlier, is_new=False))
+    known, folded = _marked(trained, is_new=False), added
+    if model.folded is not None:
+        known = known.union(_marked(model.folded, is_new=False))
+        folded = model.folded.unionByName(added, allowMissingColumns=True)
+    earlier = filter_by_keys(known, added.select("user_id").distinct(), "user_id")
+    ratings = _marked(added, is_new=True).union(earlier)
 
-    counts = [
+    solved = materialize(_refitted_users(model, ratings, rank, reg))
+    losses = solved.drop("kind", "factor").withColumnRenamed("id", "user_id")
+    return RatingModel(_with_users(model, solved, user_count), folded), losses
+
+
+def _refitted_users(model: RatingModel, ratings: DataFrame, rank: int, reg: float) -> DataFrame:
+    """Each rating user's counts, losses and new ``factor``. A new user comes from zero."""
+    fixed = of_kind(model.factors, "business", "factor").toDF("business_id", "fixed")
+    rated = materialize(lookup(ratings, fixed, "business_id").withColumnRenamed("user_id", "id"))
+    starts = of_kind(model.factors, "user", "factor").toDF("id", "start")
+    factors = best_factors(rated, rank, reg, hot_keys(rated, "id")).join(starts, "id", "left")
+    factors = factors.withColumn("start", F.coalesce("start", F.array_repeat(F.lit(0.0), rank)))
+
+    def loss(factor: str) -> Column:
+        return F.avg((F.col("stars") - dot(factor, "fixed")) ** 2 + reg * dot(factor, factor))
+
+    users = lookup(rated, factors, "id").groupBy(F.lit("user").alias("kind"), "id")
+    return users.agg(
         F.count_if(~F.col("is_new")).alias("old_ratings"),
         F.count_if("is_new").alias("new_ratings"),
-    ]
-    solved = materialize(refit("user", model.factors, ratings, rank, reg, *counts))
-    losses = solved.drop("kind", "factor").withColumnRenamed("id", "user_id")
-    return _with_users(model, solved, user_count), losses
+        loss("start").alias("loss_before"),
+        # A factor that was already at its minimum must not seem to lose by rounding.
+        F.least(loss("factor"), loss("start")).alias("loss_after"),
+        F.any_value("factor").alias("factor"),
+    )
 
 
 def _marked(ratings: DataFrame, is_new: bool) -> DataFrame:
     return ratings.select("user_id", "business_id", "stars", F.lit(is_new).alias("is_new"))
 
 
-def _with_users(model: RatingModel, solved: DataFrame, user_count: int) -> RatingModel:
-    """The model with the solved users in place. New ones take the indexes after the existing."""
+def _with_users(model: RatingModel, solved: DataFrame, user_count: int) -> DataFrame:
+    """The factors with the solved users in place. New ones are indexed after the existing."""
     keys = ["kind", "id"]
     train_rows = (F.col("old_ratings") + F.col("new_ratings")).alias("train_rows")
     refitted = solved.select(*keys, train_rows, "factor")
@@ -53,4 +77,4 @@ def _with_users(model: RatingModel, solved: DataFrame, user_count: int) -> Ratin
     newcomers = ranked(refitted.join(model.factors, keys, "anti"), ordering("-train_rows", "id"))
     numbered = newcomers.withColumn("idx", F.col("rank") + (user_count - 1)).drop("rank")
     unchanged = model.factors.join(refitted, keys, "anti")
-    return RatingModel(unchanged.unionByName(known).unionByName(numbered))
+    return unchanged.unionByName(known).unionByName(numbered)

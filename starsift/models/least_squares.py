@@ -1,103 +1,104 @@
 """A step of alternating least squares: the best non-negative factors for users or businesses.
 
-With the other side fixed, an id's loss is a quadratic in its factor. Spark averages the quadratic's
-coefficients over the id's ratings, so even an id with billions reaches the solver as a short row.
+An id's loss is its mean squared error plus ``reg`` times its factor's squared length. With the
+other side fixed, that is a quadratic in the factor, given by the *moments* of the id's ratings: the
+sum of ``r r'`` over the rows ``r = (fixed factor, stars, 1)``. Most ids have few ratings, which are
+cheaper to shuffle than their moments. A busy id's moments are summed before the shuffle.
 """
 
 import functools
 import itertools
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 
-from starsift.functions.ratings import KINDS
-from starsift.models.ratings import of_kind
-from starsift.operators.arrays import ship_with_tasks, to_matrix, to_vectors
-from starsift.operators.joins import lookup
+from starsift.operators.arrays import in_blocks, ship_with_tasks, to_matrix, to_vectors
 
 ship_with_tasks(__name__)
 
-_SETTLED_STEP = 1e-11
-_SOLVER_INPUTS = ["quadratic", "linear", "constant", "start"]
+_ROWS_AT_ONCE = 1024
+_NEGLIGIBLE = 1e-12
+_BOLD_EXCHANGES = 8
 
 
-def refit(
-    kind: str, factors: DataFrame, ratings: DataFrame, rank: int, reg: float, *measures: Column
-) -> DataFrame:
-    """Fit the ids of one ``kind`` in ``ratings`` to the other's rows of ``(kind, id, factor)``.
+def best_factors(rated: DataFrame, rank: int, reg: float, busy: Collection[str] = ()) -> DataFrame:
+    """``(id, factor)`` from ``(id, stars, fixed)`` rows; ``busy`` ids change only the plan."""
+    terms = rated.selectExpr("id", "concat(fixed, array(stars, 1D)) AS terms")
+    if busy:
+        condense = functools.partial(_condensed, pa.array(list(busy), pa.string()), rank + 2)
+        terms = terms.mapInArrow(condense, "id string, terms array<double>")
+    by_id = terms.repartition("id").sortWithinPartitions("id")
+    solve = functools.partial(_solved, rank, reg)
+    return by_id.mapInArrow(solve, "id string, factor array<double>")
 
-    The loss is the id's mean squared error plus ``reg`` times its factor's squared length. Returns
-    ``(kind, id)``, any further aggregate ``measures`` of the ratings, ``loss_before``,
-    ``loss_after`` and the new ``factor``. An id that ``factors`` lacks starts from zero.
-    """
-    (other,) = set(KINDS) - {kind}
-    fixed = of_kind(factors, other, "factor").withColumnRenamed(f"{other}_factor", "fixed")
-    starts = of_kind(factors, kind, "factor").toDF("id", "start")
-    problems = (
-        lookup(ratings, fixed, f"{other}_id")
-        .groupBy(F.lit(kind).alias("kind"), F.col(f"{kind}_id").alias("id"))
-        .agg(*measures, *_loss_terms(rank))
-        .join(starts, "id", "left")
-        .withColumn("start", F.coalesce("start", F.array_repeat(F.lit(0.0), rank)))
-    )
-    kept = problems.drop(*_SOLVER_INPUTS).schema.toDDL()
-    schema = f"{kept}, loss_before double, loss_after double, factor array<double>"
-    return problems.mapInArrow(functools.partial(_solve, reg), schema)
-
-
-def _loss_terms(rank: int) -> list[Column]:
-    """Means of ``v v'`` (upper triangle), ``stars v`` and ``stars^2`` for the fixed factors v."""
-    parts = [f"fixed[{i}]" for i in range(rank)]
-
-    def means(pairs: Iterator[tuple[str, str]]) -> Column:
-        return F.expr("array(" + ", ".join(f"sum({a} * {b}) / count(*)" for a, b in pairs) + ")")
-
-    return [
-        means(itertools.combinations_with_replacement(parts, 2)).alias("quadratic"),
-        means(itertools.product(["stars"], parts)).alias("linear"),
-        F.avg(F.col("stars") * F.col("stars")).alias("constant"),
-    ]
-
-
-def _solve(reg: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+
+def _condensed(
+    busy: pa.Array, width: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Replace all of a task's rows of each busy id by one row of their moments."""
+    sums = np.zeros((len(busy), width**2))
     for batch in batches:
-        start, linear = to_matrix(batch["start"]), to_matrix(batch["linear"])
-        count, rank = start.shape
-        upper, lower = np.triu_indices(rank)
-        quadratic = np.zeros((count, rank, rank))
-        quadratic[:, upper, lower] = quadratic[:, lower, upper] = to_matrix(batch["quadratic"])
-        quadratic += reg * np.eye(rank)
-
-        factor = _nonnegative_minimum(quadratic, linear, start)
-        before, after = (
-            np.einsum("ui,uij,uj->u", x, quadratic, x)
-            - 2 * (linear * x).sum(axis=1)
-            + batch["constant"].to_numpy()
-            for x in (start, factor)
-        )
-        # A factor that was already at its minimum stays, rather than lose to rounding.
-        yield (
-            batch.drop_columns(_SOLVER_INPUTS)
-            .append_column("loss_before", pa.array(before))
-            .append_column("loss_after", pa.array(np.minimum(after, before)))
-            .append_column("factor", to_vectors(np.where((after < before)[:, None], factor, start)))
-        )
-
-
-def _nonnegative_minimum(
-    quadratic: np.ndarray, linear: np.ndarray, start: np.ndarray
-) -> np.ndarray:
-    """Minimise each id's ``x'Qx - 2 l'x`` over ``x >= 0`` by coordinate descent."""
-    factor, moving = start.copy(), np.arange(len(start))
-    while len(moving):
-        x, curvature, pull = factor[moving], quadratic[moving], linear[moving]
-        for i in range(x.shape[1]):
-            slope = (curvature[:, i] * x).sum(axis=1) - pull[:, i]
-            x[:, i] = np.maximum(x[:, i] - slope / curvature[:, i, i], 0.0)
-        step = abs(x - factor[moving]).max(axis=1) / (1 + x.max(axis=1))
-        factor[moving] = x
-        moving = moving[step > _SETTLED_STEP]
-    return factor
+        slots = pc.index_in(batch["id"], busy)
+        own = batch["terms"].filter(slots.is_valid())
+        np.add.at(sums, slots.drop_null().to_numpy(), _moments(own, width))
+        yield batch.filter(slots.is_null())
+    if (met := sums[:, -1] > 0).any():
+        yield pa.record_batch([busy.filter(met), to_vectors(sums[met])], schema=batch.schema)
+
+
+def _solved(rank: int, reg: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for ids, sums in _sums_by_id(batches, rank + 2):
+        means = (sums / sums[:, -1:]).reshape(-1, rank + 2, rank + 2)[:, :rank]
+        factors = _nonnegative_minimum(means[:, :, :rank] + reg * np.eye(rank), means[:, :, rank])
+        yield pa.record_batch({"id": ids, "factor": to_vectors(factors)})
+
+
+def _sums_by_id(
+    batches: Iterator[pa.RecordBatch], width: int
+) -> Iterator[tuple[pa.Array, np.ndarray]]:
+    """The ids of sorted rows, with their moments. A batch's last id may go on in the next."""
+    open_id, open_sum = pa.array([], pa.string()), np.zeros((0, width**2))
+    for batch in in_blocks(batches, _ROWS_AT_ONCE):
+        runs = pc.run_end_encode(pa.concat_arrays([open_id, batch["id"]]))
+        moments = np.concatenate([open_sum, _moments(batch["terms"], width)])
+        sums = np.add.reduceat(moments, np.append(0, runs.run_ends.to_numpy()[:-1]))
+        yield runs.values[:-1], sums[:-1]
+        open_id, open_sum = runs.values[-1:], sums[-1:]
+    yield open_id, open_sum
+
+
+def _moments(terms: pa.Array, width: int) -> np.ndarray:
+    """The moments of each row, which holds either one rating or moments already."""
+    is_rating = terms.value_lengths().to_numpy() == width
+    moments = np.empty((len(terms), width**2))
+    if is_rating.any():
+        rows = to_matrix(terms.filter(is_rating))
+        moments[is_rating] = np.einsum("ui,uj->uij", rows, rows).reshape(len(rows), -1)
+    if not is_rating.all():
+        moments[~is_rating] = to_matrix(terms.filter(~is_rating))
+    return moments
+
+
+def _nonnegative_minimum(quadratic: np.ndarray, linear: np.ndarray) -> np.ndarray:
+    """Minimise each id's ``x'Qx - 2 l'x`` over ``x >= 0`` by principal pivoting.
+
+    Some components are held at zero and the others solved for. Then those on the wrong side change
+    sides: all at once at first, which mostly settles it, and later only the first, which must end
+    (Murty, 1974).
+    """
+    factor, free = np.zeros_like(linear), np.ones(linear.shape, bool)
+    unsettled, identity = np.arange(len(linear)), np.eye(linear.shape[1])
+    for exchange in itertools.count():
+        is_free, curvature, pull = free[unsettled], quadratic[unsettled], linear[unsettled]
+        system = np.where(is_free[:, :, None] & is_free[:, None, :], curvature, identity)
+        solved = np.linalg.solve(system, (pull * is_free)[..., None])
+        factor[unsettled] = solved[..., 0]
+        slack = np.where(is_free, solved[..., 0], (curvature @ solved)[..., 0] - pull)
+        wrong = slack < -_NEGLIGIBLE * (1 + abs(pull).max(axis=1, keepdims=True))
+        free[unsettled] ^= wrong if exchange < _BOLD_EXCHANGES else wrong & (wrong.cumsum(1) == 1)
+        unsettled = unsettled[wrong.any(axis=1)]
+        if not len(unsettled):
+            return np.where(factor > 0, factor, 0.0)

@@ -15,10 +15,10 @@ from starsift.sources.literals import literal_frame
 from starsift.sources.scratch import materialize
 
 
-def usable_ratings(reviews: DataFrame) -> DataFrame:
-    """The reviews with a user, a business and stars, without their date and text."""
+def usable_ratings(reviews: DataFrame, *columns: str) -> DataFrame:
+    """The reviews with a user, a business and stars, as those, their id and any ``columns``."""
     complete = reviews.where(all_present("user_id", "business_id", "stars"))
-    return complete.select("review_id", "user_id", "business_id", "stars")
+    return complete.select("review_id", "user_id", "business_id", "stars", *columns)
 
 
 def of_kind(table: DataFrame, kind: str, *columns: str) -> DataFrame:

@@ -13,9 +13,10 @@ from starsift.concurrency import map_concurrently
 from starsift.functions.columns import named, stacked
 from starsift.functions.ratings import KINDS
 from starsift.functions.vectors import dot
-from starsift.models.factorization import DEFAULT_FACTORIZATION, Factorization, Factorizer
+from starsift.models.factorization import DEFAULT_FACTORIZATION, Factorization, prepared
 from starsift.models.ratings import with_both_sides
 from starsift.operators.evaluation import regression_measures
+from starsift.sources import filesystem
 from starsift.sources.scratch import materialize
 from starsift.sources.versioned import VersionedTable
 
@@ -35,9 +36,13 @@ class Trial(NamedTuple):
 
 @dataclass(frozen=True)
 class RatingModel:
-    """``factors`` has ``(kind, id, idx, train_rows, factor)``, a row per user and per business."""
+    """``factors`` has ``(kind, id, idx, train_rows, factor)``, a row per user and per business.
+
+    ``folded`` holds the ratings that were folded in after training, if any were.
+    """
 
     factors: DataFrame
+    folded: DataFrame | None = None
 
     def predict(self, ratings: DataFrame) -> DataFrame:
         """Add the unclipped ``prediction``. Rows of unknown users or businesses are dropped."""
@@ -69,17 +74,27 @@ class RatingModel:
 
     def save(self, model_dir: str) -> None:
         """Make this the model that ``model_dir`` holds. A failed save leaves the earlier one."""
-        VersionedTable(self.factors.sparkSession, model_dir, "kind").replace(self.factors)
+        spark, notes = self.factors.sparkSession, {}
+        if self.folded is not None:
+            ratings = _folded_ratings(spark, model_dir)
+            ratings.replace(self.folded)
+            notes["folded_version"] = ratings.version
+        VersionedTable(spark, model_dir, "kind").replace(self.factors, **notes)
 
     @classmethod
     def load(cls, spark: SparkSession, model_dir: str) -> "RatingModel":
         """The model that was last saved to ``model_dir``."""
-        return cls(VersionedTable(spark, model_dir).read())
+        table = VersionedTable(spark, model_dir)
+        manifest, folded = table.manifest(), None
+        if "folded_version" in manifest:
+            folded = _folded_ratings(spark, model_dir).read(version=manifest["folded_version"])
+        return cls(table.read(version=manifest["version"]), folded)
 
 
 def train(ratings: DataFrame, settings: Factorization = DEFAULT_FACTORIZATION) -> RatingModel:
     """Index the ids of ``ratings`` and fit their factors."""
-    return RatingModel(Factorizer(ratings).fit(settings))
+    with prepared(ratings) as factorizer:
+        return RatingModel(factorizer.fit(settings))
 
 
 def tune(
@@ -93,7 +108,7 @@ def tune(
     The ratings are indexed once for all fits. Among equal results the smaller rank wins, then the
     smaller penalty.
     """
-    factorizer, validation = Factorizer(fit), materialize(validation)
+    validation = materialize(validation)
 
     def run(settings: Factorization) -> Trial:
         measured = RatingModel(factorizer.fit(settings)).evaluate(validation).first()
@@ -104,5 +119,10 @@ def tune(
         for rank in sorted(ranks)
         for reg in sorted(penalties)
     ]
-    trials = map_concurrently(fit.sparkSession, run, grid)
+    with prepared(fit) as factorizer:
+        trials = map_concurrently(fit.sparkSession, run, grid)
     return sorted(trials, key=lambda trial: math.inf if trial.rmse is None else trial.rmse)
+
+
+def _folded_ratings(spark: SparkSession, model_dir: str) -> VersionedTable:
+    return VersionedTable(spark, filesystem.join(model_dir, "_folded_ratings"))

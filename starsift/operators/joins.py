@@ -6,6 +6,7 @@ go through these functions. Their results are those of a plain join.
 """
 
 import contextlib
+import weakref
 from collections.abc import Callable, Iterator, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,6 +32,8 @@ _HELPERS = (*_SALTS, "_left_copied", "_right_copied")
 
 HotKeys = Mapping[object, int]
 
+_estimates: weakref.WeakKeyDictionary[DataFrame, dict[tuple, HotKeys]] = weakref.WeakKeyDictionary()
+
 
 def rows_per_shard(spark: SparkSession) -> int:
     """The most rows of one key that a single task is expected to take."""
@@ -40,14 +43,17 @@ def rows_per_shard(spark: SparkSession) -> int:
 def hot_keys(frame: DataFrame, key: str) -> HotKeys:
     """Estimate which keys are too frequent for one task, and how many shards each needs.
 
-    Only the key column is read, and a small input not at all. The estimate decides where rows are
-    joined, never whether they are.
+    Only the key column is read, once per frame, and a small input not at all. The estimate decides
+    where rows are joined, never whether they are.
     """
     if is_small(frame):
         return {}
-    fraction = min(1.0, _PROBES_PER_SHARD / rows_per_shard(frame.sparkSession))
-    probed = frame.select(key).sample(fraction, seed=0)
-    return hot_keys_from_counts(probed.groupBy(key).agg(F.count("*") / fraction))
+    shard_rows, known = rows_per_shard(frame.sparkSession), _estimates.setdefault(frame, {})
+    if (key, shard_rows) not in known:
+        fraction = min(1.0, _PROBES_PER_SHARD / shard_rows)
+        probed = frame.select(key).sample(fraction, seed=0).groupBy(key)
+        known[key, shard_rows] = hot_keys_from_counts(probed.agg(F.count("*") / fraction))
+    return known[key, shard_rows]
 
 
 def hot_keys_from_counts(counts: DataFrame) -> HotKeys:

@@ -2,17 +2,22 @@
 
 import collections
 import math
-from unittest import mock
+import os
 
 import numpy as np
 import pytest
+from pyspark.ml.recommendation import ALS
 
-from starsift.models import factorization, recommendations, recommender
+from starsift.jobs.training import refresh_recommender
+from starsift.models import least_squares, recommendations, recommender
 from starsift.models.fold_in import fold_in
+from starsift.models.ratings import usable_ratings
 from starsift.models.recommender import RatingModel
 from starsift.operators.joins import HOT_KEY_SETTING
 from starsift.plans import recommending
 from starsift.plans.recommending_sql import RATINGS
+from starsift.sources.sizing import SMALL_INPUT_SETTING
+from starsift.sources.tables import Tables
 from tests.support import assert_same_rows, rows_of, run_sql
 
 RATING_SCHEMA = "review_id string, user_id string, business_id string, stars double, lot long"
@@ -97,20 +102,34 @@ def test_errors_are_banded_by_each_sides_training_rows(spark, sample_dir, traine
     assert_same_rows(recommending.rating_error_by_activity(spark, sample_dir), expected)
 
 
-def test_ids_too_busy_for_a_block_are_fitted_as_well_by_aggregation(
-    frame, model, ratings, configure
-):
-    configure({HOT_KEY_SETTING: "100"})
-    copies = [("r", "echo", "chamber", 4.0, 0)] * (len(ratings[0]) // 2)
-    with mock.patch.object(factorization, "ALS", side_effect=AssertionError):
-        aggregated = recommender.train(frame([*ratings[0], *copies], RATING_SCHEMA))
+def test_the_factors_do_not_depend_on_salts_or_partitions(frame, model, ratings, configure):
+    configure({HOT_KEY_SETTING: 300, SMALL_INPUT_SETTING: -1, "spark.sql.shuffle.partitions": 3})
+    salted = recommender.train(frame(ratings[0][::-1], RATING_SCHEMA))
+    for found, expected in zip(factors_of(salted), factors_of(model), strict=True):
+        assert found.keys() == expected.keys()
+        assert max(abs(found[key] - expected[key]).max() for key in expected) < 1e-9
 
-    test = frame(ratings[1], RATING_SCHEMA)
-    blocked, summed = (fitted.evaluate(test).first() for fitted in (model, aggregated))
-    assert summed.n == blocked.n and summed.rmse < 1.02 * blocked.rmse
-    # A pair with no other ratings is best predicted at its stars less the penalty.
-    prediction = aggregated.predict(frame(copies[:1], RATING_SCHEMA)).first().prediction
-    assert prediction == pytest.approx(3.8, abs=0.1)
+
+def test_the_fit_is_as_good_as_that_of_mllib(frame, model, ratings):
+    def numbered(rows):
+        return frame(rows, RATING_SCHEMA).selectExpr(
+            "hash(user_id) AS user", "hash(business_id) AS item", "stars AS rating"
+        )
+
+    als = ALS(maxIter=8, regParam=0.2, nonnegative=True, coldStartStrategy="drop", seed=1)
+    predicted = als.setNumBlocks(2).fit(numbered(ratings[0])).transform(numbered(ratings[1]))
+    count, rmse = predicted.selectExpr("count(*)", "sqrt(avg(pow(rating - prediction, 2)))").first()
+    own = model.evaluate(frame(ratings[1], RATING_SCHEMA)).first()
+    assert own.n == count and own.rmse < 1.02 * rmse
+
+
+def test_the_solver_reaches_the_constrained_minimum():
+    generator = np.random.default_rng(0)
+    roots, linear = generator.normal(size=(5000, 10, 4)), generator.normal(size=(5000, 10))
+    quadratic = roots @ roots.transpose(0, 2, 1) + 0.01 * np.eye(10)
+    factors = least_squares._nonnegative_minimum(quadratic, linear)
+    gradient = np.einsum("uij,uj->ui", quadratic, factors) - linear
+    assert factors.min() == 0 and abs(np.minimum(gradient, factors)).max() < 1e-8
 
 
 def test_recommendations_are_the_best_unreviewed_businesses(spark, sample_dir, model, ratings):
@@ -159,6 +178,17 @@ def test_similar_businesses_have_the_highest_cosines(spark, sample_dir, model):
         assert similarity == pytest.approx(cosines[business][rank - 1], abs=1e-12)
 
 
+def test_nine_in_ten_similar_businesses_are_right_where_few_cells_are_searched(spark, sample_dir):
+    larger = os.path.join(os.path.dirname(sample_dir), "sf0.1")
+    model = recommender.train(usable_ratings(Tables(spark, larger).reviews))
+    _, businesses = factors_of(model)
+    units = np.array([vector / (np.linalg.norm(vector) or 1) for vector in businesses.values()])
+    tenth = dict(zip(businesses, np.sort(units @ units.T, axis=1)[:, -11], strict=True))
+    found = rows_of(recommendations.similar_businesses(model))
+    assert len(found) == 10 * len(businesses) > 20_000
+    assert np.mean([cosine >= tenth[business] - 1e-12 for business, *_, cosine in found]) > 0.95
+
+
 def test_twins_and_zero_factors_tie_by_id(frame):
     factors = {**{f"t{n}": [2.0, 0.0] for n in range(5)}, "up": [3.0, 4.0], "zero": [0.0, 0.0]}
     rows = [("business", business, factor) for business, factor in factors.items()]
@@ -197,7 +227,7 @@ def test_folding_in_minimises_each_users_loss_and_touches_nothing_else(frame, mo
     assert sorted(indexes) == list(range(len(users) + 3))
 
 
-def test_a_refresh_saves_the_new_users(spark, odd_dir, tmp_path):
+def test_a_refresh_saves_the_new_users_and_remembers_their_ratings(spark, frame, odd_dir, tmp_path):
     losses = recommending.recommender_refresh(spark, odd_dir, str(tmp_path)).collect()
     assert {row.user_id: row.old_ratings > 0 for row in losses} == {
         "u1": True,
@@ -205,7 +235,15 @@ def test_a_refresh_saves_the_new_users(spark, odd_dir, tmp_path):
         "newcomer": False,
     }
     assert all(row.loss_after <= row.loss_before for row in losses)
-    assert "newcomer" in factors_of(RatingModel.load(spark, str(tmp_path)))[0]
+    refreshed, nothing = RatingModel.load(spark, str(tmp_path)), frame([], RATING_SCHEMA)
+    users, businesses = factors_of(refreshed)
+    assert "newcomer" in users
+
+    lines = Tables(spark, odd_dir).delivery_lines
+    assert refresh_recommender(str(tmp_path), nothing, lines).isEmpty()
+    another = frame([(None, "newcomer", min(businesses), 1.0, 0)], RATING_SCHEMA)
+    (again,) = fold_in(RatingModel.load(spark, str(tmp_path)), nothing, another)[1].collect()
+    assert again.old_ratings == next(row.new_ratings for row in losses if row.user_id == "newcomer")
 
 
 def test_tuning_saves_the_setting_with_the_lowest_error(spark, sample_dir, ratings, tmp_path):
