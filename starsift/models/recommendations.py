@@ -70,6 +70,7 @@ def ranking_quality(
 def similar_businesses(model: RatingModel, k: int = 10) -> DataFrame:
     """Each business's ``k`` nearest by cosine: ``(business_id, rank, similar_id, similarity)``.
 
+    The search is approximate: it looks into the nearest cells of a k-means index only.
     Businesses with the same few ratings get the same factor. Only the ``k + 1`` smallest ids among
     such twins take part in the search, as no other could win a tie; the rest share their result.
     """
@@ -80,7 +81,7 @@ def similar_businesses(model: RatingModel, k: int = 10) -> DataFrame:
     searched = materialize(top_k_per_group(businesses, ["twins"], ordering("business_id"), k + 1))
     firsts = searched.where(F.col("rank") == 1).select(F.col("business_id").alias("query"), "twins")
     items = searched.select(F.col("business_id").alias("item"), "vector")
-    nearest = nearest_directions(items, k + 1).join(firsts, "query")
+    nearest = nearest_directions(items, k + 1, exact=False).join(firsts, "query")
     ids = businesses.drop("vector")
     others = (
         salted_join(ids, nearest, "twins", left_hot=hot_keys(ids, "twins"))

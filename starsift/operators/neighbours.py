@@ -1,8 +1,9 @@
-"""Exact top-k search among vectors that does not score every pair.
+"""Top-k search among vectors that does not score every pair.
 
 A first pass scores each query's most promising cells of an index, and its k-th best score becomes a
-floor. A second pass scores only the other cells in which that floor could be reached. Queries and
-items meet in a join, in blocks of bounded size that are scored as one matrix product.
+floor. A second pass scores only the other cells in which that floor could be reached, which makes
+the search exact. Queries and items meet in a join, in blocks of bounded size that are scored as one
+matrix product. A block that many queries ask for is shared among several tasks.
 """
 
 import functools
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 from starsift.concurrency import run_concurrently
 from starsift.functions.columns import ordering
 from starsift.operators.arrays import in_blocks, ship_with_tasks, to_lists, to_matrix
-from starsift.operators.joins import salted_join
+from starsift.operators.joins import HotKeys, rows_per_shard, salted_join
 from starsift.operators.ranking import top_k_per_group
 from starsift.operators.vector_index import CellIndex, by_length, by_pivot
 from starsift.sources.literals import literal_frame
@@ -29,6 +30,8 @@ ship_with_tasks(__name__)
 CELL_SIZE = 512
 
 _ITEMS_PER_BLOCK = 4_096
+# Scoring a block for a query is about as much work as joining this many rows.
+_ROWS_PER_PROBE = 16
 # How far a score from a matrix product may be from the same score summed on its own.
 _SCORE_SLACK = 1e-9
 _PLAN_SCHEMA = "query string, vector array<double>, wanted long, cells array<long>, floor double"
@@ -54,14 +57,19 @@ def top_inner_products(
     return _search(asking, placed, index, k, excluded)
 
 
-def nearest_directions(items: DataFrame, k: int, cell_size: int = CELL_SIZE) -> DataFrame:
+def nearest_directions(
+    items: DataFrame, k: int, cell_size: int | None = None, exact: bool = True
+) -> DataFrame:
     """Each item's ``k`` nearest items by cosine, itself included: ``(query, rank, item, score)``.
 
-    ``items`` has ``(item, vector)`` with unique string ids and vectors of length 1 or 0.
+    ``items`` has ``(item, vector)`` with unique string ids and vectors of length 1 or 0. In ten
+    dimensions the bounds of an ``exact`` search rule out little. Without it, only a fixed number of
+    cells are scored, so the work per item grows with the square root of their number.
     """
     index, placed = by_pivot(items, cell_size)
     wanted = F.lit(k).cast("long").alias("wanted")
-    return _search(placed.select(F.col("item").alias("query"), "vector", wanted), placed, index, k)
+    queries = placed.select(F.col("item").alias("query"), "vector", wanted)
+    return _search(queries, placed, index, k, exact=exact)
 
 
 def _search(
@@ -70,26 +78,30 @@ def _search(
     index: CellIndex,
     k: int,
     excluded: DataFrame | None = None,
+    exact: bool = True,
 ) -> DataFrame:
     plans = queries.mapInArrow(functools.partial(_first_cells, index), _PLAN_SCHEMA)
     blocks, planned = run_concurrently(
         queries.sparkSession, lambda: _ItemBlocks(placed, index), lambda: materialize(plans)
     )
 
-    def scored(probes: DataFrame) -> DataFrame:
-        found = blocks.score(probes)
+    def scored(plans: DataFrame) -> DataFrame:
+        found = blocks.score(plans)
         return found if excluded is None else found.join(excluded, ["query", "item"], "anti")
 
     def best(found: DataFrame) -> DataFrame:
         return top_k_per_group(found, ["query"], ordering("-score", "item"), k)
 
-    first = materialize(best(scored(planned.mapInArrow(_by_cell, _PROBE_SCHEMA))))
+    if not exact:
+        return best(scored(planned))
+    first = materialize(best(scored(planned)))
 
     # A query that found fewer than k items has already seen every cell.
     floors = first.where(F.col("rank") == k).select("query", F.col("score").alias("floor"))
     floored = planned.drop("floor").join(floors, "query").sortWithinPartitions("cells")
-    probes = floored.mapInArrow(lambda rows: _by_cell(_remaining_cells(index, rows)), _PROBE_SCHEMA)
-    return best(first.drop("rank").unionByName(scored(probes)))
+    remaining = floored.mapInArrow(functools.partial(_remaining_cells, index), floored.schema)
+    replanned = materialize(remaining.where(F.size("cells") > 0))
+    return best(first.drop("rank").unionByName(scored(replanned)))
 
 
 class _ItemBlocks:
@@ -97,7 +109,9 @@ class _ItemBlocks:
 
     def __init__(self, placed: DataFrame, index: CellIndex):
         counts = np.ceil(index.sizes / _ITEMS_PER_BLOCK).astype(int)
-        spans = zip(range(len(counts)), counts.cumsum() - counts, counts, strict=True)
+        starts = counts.cumsum() - counts
+        self.blocks_of = [*map(range, starts, starts + counts)]
+        spans = zip(range(len(counts)), starts, counts, strict=True)
         layout = literal_frame(placed.sparkSession, spans, "cell long, start long, blocks long")
         self.layout = F.broadcast(layout.where(F.col("blocks") > 0))
         self.blocks = materialize(
@@ -105,16 +119,25 @@ class _ItemBlocks:
             .groupBy((F.col("start") + F.pmod(F.hash("item"), "blocks")).alias("block"))
             .agg(F.sort_array(F.collect_list(F.struct("item", "vector"))).alias("items"))
         )
-        crowded = 0 if is_small(self.blocks) else counts[: index.crowded_cells].sum()
-        self.hot = dict.fromkeys(range(crowded), shuffle_partitions(placed))
 
-    def score(self, probes: DataFrame) -> DataFrame:
-        """For ``(cell, queries)`` rows: the best ``(query, item, score)`` in each block."""
+    def score(self, plans: DataFrame) -> DataFrame:
+        """For stored queries with their ``cells``: the best ``(query, item, score)`` per block."""
+        probes = plans.mapInArrow(_by_cell, _PROBE_SCHEMA)
         block = F.explode(F.sequence("start", F.col("start") + F.col("blocks") - 1))
         addressed = probes.join(self.layout, "cell").select(block.alias("block"), "queries")
-        pairs = salted_join(addressed, self.blocks, "block", left_hot=self.hot)
+        pairs = salted_join(addressed, self.blocks, "block", left_hot=self._crowded(plans))
         return pairs.mapInArrow(_score, "query string, item string, score double")
 
+    def _crowded(self, plans: DataFrame) -> HotKeys:
+        """The blocks that more queries ask for than one task should serve, with their tasks."""
+        if is_small(plans):
+            return {}
+        needed = F.ceil(F.count("*") * _ROWS_PER_PROBE / rows_per_shard(plans.sparkSession))
+        tasks = F.least(needed, F.lit(shuffle_partitions(plans))).alias("tasks")
+        loads = plans.select(F.explode("cells").alias("cell")).groupBy("cell").agg(tasks)
+        crowded = loads.where(F.col("tasks") > 1).collect()
+        return {block: tasks for cell, tasks in crowded for block in self.blocks_of[cell]}
+
 
 def _first_cells(index: CellIndex, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Give each query its promising ``cells`` and no ``floor``."""

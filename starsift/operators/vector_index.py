@@ -1,7 +1,7 @@
 """Two ways to group vectors into cells so that a search can rule out most cells unseen.
 
-The items stay in a table with a ``cell`` column. An index holds only a few numbers for each of a
-bounded number of cells, and travels with the tasks.
+The items stay in a table with a ``cell`` column. An index holds only a few numbers for each cell,
+of which there are at most about the square root of the items, and travels with the tasks.
 """
 
 import math
@@ -23,8 +23,10 @@ from starsift.sources.sizing import clustered
 
 ship_with_tasks(__name__)
 
-_MAX_PIVOTS = 16_384
-_NEAREST_CELLS = 4
+# Pivots are trained on this many items per cell, and on at most this many in all.
+_SAMPLE_PER_CELL, _MAX_SAMPLE = 32, 1_000_000
+_TRAINING_STEPS = 6
+_NEAREST_CELLS = 16
 # An allowance for rounding, so that a bound never cuts off a true result.
 _SLACK = 1e-7
 
@@ -33,8 +35,6 @@ class CellIndex(Protocol):
     """Tells a search where to look. Masks have a row per query and a column per cell."""
 
     sizes: np.ndarray
-    # The first cells that nearly every query looks into.
-    crowded_cells: int
 
     def promising(self, queries: np.ndarray, wanted: np.ndarray) -> np.ndarray:
         """The cells to try first. They hold ``wanted`` items, or else all items."""
@@ -53,7 +53,6 @@ class LengthBands:
 
     sizes: np.ndarray
     lengths: np.ndarray
-    crowded_cells = 4
 
     def promising(self, queries: np.ndarray, wanted: np.ndarray) -> np.ndarray:
         return self.sizes.cumsum() - self.sizes < wanted[:, None]
@@ -65,7 +64,7 @@ class LengthBands:
 
 @dataclass(frozen=True)
 class PivotCells:
-    """For cosines of unit or zero vectors: every item belongs to the nearest of some pivot items.
+    """For cosines of unit or zero vectors: every item belongs to the nearest of some pivots.
 
     A cell lies beyond the plane halfway between its pivot and the query's nearest one, so it is
     ruled out when that plane is farther away than the query's k-th neighbour (Lu et al., 2012).
@@ -73,7 +72,6 @@ class PivotCells:
 
     pivots: np.ndarray
     sizes: np.ndarray
-    crowded_cells = 0
 
     def promising(self, queries: np.ndarray, wanted: np.ndarray) -> np.ndarray:
         order = np.argsort(-_nearness(queries, self.pivots), axis=1)
@@ -103,11 +101,17 @@ def by_length(items: DataFrame, cell_size: int) -> tuple[LengthBands, DataFrame]
     return LengthBands(sizes, lengths), placed
 
 
-def by_pivot(items: DataFrame, cell_size: int) -> tuple[PivotCells, DataFrame]:
-    """Index ``(item, vector)`` rows for cosines; also returns them sorted into their ``cell``."""
-    cells = min(math.ceil(items.count() / cell_size), _MAX_PIVOTS)
-    chosen = items.orderBy(F.xxhash64("item"), "item").take(cells)
-    pivots = np.array([row.vector for row in chosen])
+def by_pivot(items: DataFrame, cell_size: int | None = None) -> tuple[PivotCells, DataFrame]:
+    """Index ``(item, vector)`` rows for cosines; also returns them sorted into their ``cell``.
+
+    By default there are as many cells as items in a cell, which balances choosing and scoring them.
+    """
+    size = items.count()
+    cells = min(math.ceil(size / cell_size if cell_size else math.sqrt(size)), _MAX_SAMPLE)
+    wanted = min(_SAMPLE_PER_CELL * cells, _MAX_SAMPLE)
+    draw = F.xxhash64("item") / 2.0**64 + 0.5
+    drawn = items.where(draw * size <= 2 * wanted).orderBy(draw, "item").select("vector")
+    pivots = _k_means(np.array([row.vector for row in drawn.take(wanted)]), cells)
 
     def with_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in in_blocks(batches):
@@ -120,6 +124,18 @@ def by_pivot(items: DataFrame, cell_size: int) -> tuple[PivotCells, DataFrame]:
     return PivotCells(pivots, np.array([counts.get(cell, 0) for cell in range(cells)])), placed
 
 
+def _k_means(sample: np.ndarray, cells: int) -> np.ndarray:
+    """Start from the first vectors, and move each pivot to the mean of those nearest to it."""
+    pivots = sample[:cells].copy()
+    for _ in range(_TRAINING_STEPS if cells else 0):
+        blocks = np.array_split(sample, math.ceil(len(sample) / 512))
+        nearest = np.concatenate([_nearness(block, pivots).argmax(axis=1) for block in blocks])
+        sums, counts = np.zeros_like(pivots), np.bincount(nearest, minlength=cells)[:, None]
+        np.add.at(sums, nearest, sample)
+        np.divide(sums, counts, out=pivots, where=counts > 0)
+    return pivots
+
+
 def _nearness(vectors: np.ndarray, pivots: np.ndarray) -> np.ndarray:
     """Minus half the squared distance to each pivot, up to a constant per vector."""
     return vectors @ pivots.T - (pivots**2).sum(axis=1) / 2

@@ -78,3 +78,18 @@ def test_the_indexes_rule_out_most_items(frame, build_index, prepare):
     matrix = np.array(list(items.values()))
     floors = np.sort(matrix[:100] @ matrix.T, axis=1)[:, -10]
     assert (index.reachable(matrix[:100], floors) @ index.sizes).mean() < len(items) / 10
+
+
+def test_the_nearest_cells_hold_the_neighbours_at_a_cost_that_grows_slowly(frame):
+    def scored_per_item(count):
+        matrix = abs(np.random.default_rng(7).normal(size=(count, 10)))
+        matrix /= np.linalg.norm(matrix, axis=1, keepdims=True)
+        rows = [(str(number), vector) for number, vector in enumerate(matrix.tolist())]
+        index, placed = by_pivot(frame(rows, "item string, vector array<double>"))
+        cells = np.array(sorted(placed.selectExpr("int(item)", "cell").collect()))[:, 1]
+        searched = index.promising(matrix[:200], np.full(200, 11))
+        neighbours = np.argsort(matrix[:200] @ matrix.T, axis=1)[:, -11:-1]
+        assert np.take_along_axis(searched, cells[neighbours], axis=1).mean() > 0.95
+        return (searched @ index.sizes).mean()
+
+    assert scored_per_item(50_000) < 6 * scored_per_item(2_000)
