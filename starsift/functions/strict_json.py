@@ -16,9 +16,13 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DoubleType, LongType, StringType
 
+# By default the parser gives up on a string of over 20 million characters, as a long history is.
+UNLIMITED_STRINGS = {"maxStringLen": str(2**31 - 1)}
+
 _MARK = "~"
 _STRING_PATTERN = r'(?s)"((?:[^"\\]++|\\.)*+"?)'
 _OPTIONS = {
+    **UNLIMITED_STRINGS,
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "error",

@@ -1,30 +1,37 @@
 """Jobs that turn raw input into typed tables, and set aside whatever does not fit."""
 
 import functools
+import logging
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starsift.analytics import quality
 from starsift.analytics.checkins import checkin_events, rejected_checkins
 from starsift.concurrency import map_concurrently, run_concurrently
 from starsift.sources import deliveries, filesystem
+from starsift.sources.dumps import Dump, MissingFieldsError, load_dump, require_fields
+from starsift.sources.literals import literal_frame
 from starsift.sources.schemas import ENTITIES, Entity
+from starsift.sources.scratch import materialize, release
 from starsift.sources.versioned import VersionedTable
 
+log = logging.getLogger(__name__)
+
 
 def load_deliveries(lines: DataFrame, output_dir: str) -> DataFrame:
     """Write each entity's accepted lines to ``<table>.parquet`` and all others to ``quarantine``.
 
     Returns one ``(line_id, entity, status, record_id, filled_fields)`` row per line, as read back.
     """
-    parsed = {entity: deliveries.parse_lines(lines, entity) for entity in ENTITIES}
+    rejected_line = F.when(F.col("status") != deliveries.ACCEPTED, F.col("line"))
+    parsed = materialize(deliveries.parse_all_lines(lines).withColumn("line", rejected_line))
 
     def load(entity: Entity) -> DataFrame:
-        records = deliveries.accepted(parsed[entity])
+        records = deliveries.accepted(parsed).where(F.col("entity") == entity.name)
         stored = _stored(
-            records.select(*entity.columns, *deliveries.DELIVERY_COLUMNS),
+            records.select(f"{entity.table}.*", *deliveries.DELIVERY_COLUMNS),
             filesystem.join(output_dir, f"{entity.table}.parquet"),
         )
         filled = sum(F.isnotnull(column).cast("long") for column in entity.columns)
@@ -37,12 +44,49 @@ def load_deliveries(lines: DataFrame, output_dir: str) -> DataFrame:
         )
 
     def quarantine() -> DataFrame:
-        bad = [*map(deliveries.rejected, parsed.values()), deliveries.unknown_entity_lines(lines)]
-        stored = _stored(_union(bad), filesystem.join(output_dir, "quarantine"))
+        stored = _stored(deliveries.rejected(parsed), filesystem.join(output_dir, "quarantine"))
         return stored.select("line_id", "entity", "status")
 
     loads = [functools.partial(load, entity) for entity in ENTITIES]
-    return _union(run_concurrently(lines.sparkSession, *loads, quarantine))
+    outcomes = run_concurrently(lines.sparkSession, *loads, quarantine)
+    release(parsed)
+    return _union(outcomes)
+
+
+def check_dump_fields(
+    spark: SparkSession, paths: Mapping[str, str], field_names: Mapping[str, str] | None = None
+) -> DataFrame:
+    """Load a dump of the four entities as the jobs do, and tell how each column fared.
+
+    A column is ``missing`` if its ``source_field`` is ``present`` in none of the table's
+    ``records``. Then the whole dump is ``refused``, and the count of ``loaded`` values is null.
+    """
+    dumps = map_concurrently(
+        spark, lambda entity: load_dump(spark, paths[entity.name], entity, field_names), ENTITIES
+    )
+    try:
+        require_fields(dumps)
+    except MissingFieldsError as refusal:
+        log.warning("%s", refusal)
+        refused = True
+    else:
+        refused = False
+
+    def account(dump: Dump) -> list[tuple]:
+        counts = [F.count(name).alias(name) for name in dump.fields]
+        loaded = {} if refused else dump.records.agg(*counts).first().asDict()
+        return [
+            (dump.entity.table, name, field, dump.line_count, dump.present[name])
+            + (name in dump.missing_columns(), refused, loaded.get(name))
+            for name, field in dump.fields.items()
+        ]
+
+    return literal_frame(
+        spark,
+        [row for rows in map_concurrently(spark, account, dumps) for row in rows],
+        "table_name string, field string, source_field string, records long, present long, "
+        "missing boolean, refused boolean, loaded long",
+    )
 
 
 def validate_inputs(tables: Mapping[Entity, DataFrame], output_dir: str) -> DataFrame:
@@ -73,6 +117,8 @@ def store_checkin_events(checkins: DataFrame, output_dir: str) -> DataFrame:
     by_year = checkin_events(checkins).withColumn("year", F.year("checked_in_at"))
     rejected = rejected_checkins(checkins)
     run_concurrently(spark, lambda: events.replace(by_year), lambda: quarantine.replace(rejected))
+    events.retire_replaced()
+    quarantine.retire_replaced()
     return events.read().drop("year")
 
 

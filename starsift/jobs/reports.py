@@ -1,6 +1,5 @@
 """The report job: from the four entities to nine CSV reports, restartable after a stop."""
 
-import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
@@ -11,13 +10,14 @@ from pyspark.sql import functions as F
 from starsift.analytics import reports, trending, words
 from starsift.concurrency import map_concurrently
 from starsift.sources import filesystem, report_files, schemas
+from starsift.sources.dumps import Dump, load_dump, require_fields
 from starsift.sources.literals import literal_frame
 from starsift.sources.report_files import REPORTS, Report
 from starsift.sources.scratch import materialize
-from starsift.sources.tables import read_json_lines, read_stop_words
+from starsift.sources.tables import read_stop_words
 from starsift.sources.versioned import VersionedFolder
 
-log = logging.getLogger(__name__)
+_REVIEW_COLUMNS = ("review_id", "business_id", "stars", "date", "text")
 
 
 @dataclass(frozen=True)
@@ -44,14 +44,23 @@ def run_report_job(
 
     ``paths`` has the keys ``business``, ``checkin``, ``review`` and ``user``. ``stop_words``
     defaults to Spark's English list; ``field_names`` maps columns to differently named fields.
+    A dump that lacks a needed field is refused, and broken lines are kept in ``_quarantine``.
     """
-    entities = {
-        entity.table: read_json_lines(spark, paths[entity.name], entity, field_names)
-        for entity in schemas.ENTITIES
-    }
+
+    def load(entity: schemas.Entity) -> Dump:
+        columns = _REVIEW_COLUMNS if entity is schemas.REVIEW else entity.columns
+        return load_dump(spark, paths[entity.name], entity, field_names, columns)
+
+    for report in () if resume else only:
+        filesystem.refuse_existing(spark, report.path(report_dir))
+    dumps = map_concurrently(spark, load, schemas.ENTITIES)
+    require_fields(dumps)
     stop_words = read_stop_words(spark) if stop_words is None else stop_words
-    inputs = ReportInputs(**entities, stop_words=stop_words)
-    return write_reports(inputs, report_dir, as_of, single_file, resume, only)
+    inputs = ReportInputs(*(dump.records for dump in dumps), stop_words)
+    outcome = write_reports(inputs, report_dir, as_of, single_file, resume, only)
+    for dump in dumps:
+        dump.quarantine(report_dir)
+    return outcome
 
 
 def write_reports(
@@ -66,13 +75,16 @@ def write_reports(
 
     An existing report stops the job before any work is done. With ``resume``, complete reports are
     ``kept`` as they are and partial or missing ones are ``written``, as of the same day as before.
+    What the stopped run had written of those is set aside in ``_replaced``.
     """
     spark = inputs.businesses.sparkSession
     pending = [report for report in only if not (resume and report.is_complete(spark, report_dir))]
     for report in pending:
+        if resume:
+            report.clear_partial(spark, report_dir)
         filesystem.refuse_existing(spark, report.path(report_dir))
-        for draft in report.drafts(spark, report_dir):
-            log.warning("%s was only partly written; %s will not be used", report.name, draft)
+    for draft in filesystem.abandoned_folders(spark, report_dir) if resume else ():
+        filesystem.set_aside(spark, draft, report_dir)
     rows = _report_rows(inputs, _pin_day(spark, report_dir, as_of, resume), pending)
 
     def finish(report: Report) -> tuple[str, str, int]:
@@ -101,21 +113,12 @@ def _pin_day(spark: SparkSession, report_dir: str, as_of: date | None, resume: b
 def _report_rows(
     inputs: ReportInputs, as_of: date, pending: Sequence[Report]
 ) -> dict[Report, DataFrame]:
-    """Every report's rows. What several of the pending reports need is computed only once."""
+    """Every report's rows. The words are counted once for both of their lists."""
+    businesses, checkins = inputs.businesses, inputs.checkins
     counts = words.word_counts(inputs.reviews, inputs.stop_words)
-    joined = {report_files.BUSINESS_CHECKINS, report_files.TRENDING, report_files.CHECKIN_PEAKS}
-    word_lists = {report_files.POSITIVE_WORDS, report_files.NEGATIVE_WORDS}
-    uses = [
-        (inputs.businesses, set(REPORTS) - word_lists - {report_files.USER_DETAILS}),
-        (inputs.checkins, joined),
-        (words.leading_words(counts, reports.REPORTED_WORDS), word_lists),
-    ]
-
-    def share(use: tuple[DataFrame, set[Report]]) -> DataFrame:
-        frame, readers = use
-        return materialize(frame) if len(readers.intersection(pending)) > 1 else frame
-
-    businesses, checkins, leaders = map_concurrently(counts.sparkSession, share, uses)
+    leaders = words.leading_words(counts, reports.REPORTED_WORDS)
+    if {report_files.POSITIVE_WORDS, report_files.NEGATIVE_WORDS} <= set(pending):
+        leaders = materialize(leaders)
 
     def word_list(polarity: str) -> DataFrame:
         return leaders.where(F.col("polarity") == polarity).select("word", "count")

@@ -90,6 +90,10 @@ class ReviewStore(RecordStore):
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder, REVIEW)
 
+    def merge(self, lines: DataFrame) -> None:
+        super().merge(lines)
+        self.table.retire_replaced()
+
     def _as_stored(self, rows: DataFrame) -> DataFrame:
         month = F.coalesce(month_label(parse_time(F.col("date"))), F.lit("unknown"))
         return super()._as_stored(rows).withColumn("review_month", month)
@@ -153,6 +157,7 @@ def backfill_trending(
     """Store the trending list of each month end in its own folder, leaving other days' alone."""
     table = VersionedTable(reviews.sparkSession, table_dir, partition_by="as_of")
     table.replace_partitions(trending_history(checkins, reviews, month_ends), month_ends)
+    table.retire_replaced()
     return table.read(month_ends)
 
 

@@ -16,9 +16,10 @@ _DIALECT = {
 }
 
 
-def write_csv(frame: DataFrame, path: str) -> None:
+def write_csv(frame: DataFrame, path: str, mark_success: bool = True) -> None:
     """Write a new folder of headed files. A null is an empty field and an empty string ``""``."""
-    frame.write.options(**_DIALECT).mode("errorifexists").csv(str(path))
+    writer = frame.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", mark_success)
+    writer.options(**_DIALECT).mode("errorifexists").csv(str(path))
 
 
 def read_csv(

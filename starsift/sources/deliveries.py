@@ -14,7 +14,9 @@ A line's ``status`` is the first of these that applies:
     Absent fields are null, other fields are ignored, and a repeated field has its last value.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starsift.functions import strict_json
@@ -30,26 +32,22 @@ QUARANTINE_COLUMNS = ("line_id", "entity", "file_name", "exported_at", "line", "
 
 def parse_lines(lines: DataFrame, entity: Entity) -> DataFrame:
     """The entity's lines, with their ``status`` and the entity's columns added."""
-    line = F.col("line")
-    parsed = spread(lines.where(F.col("entity") == entity.name)).withColumn(
-        "parsed", evaluated_once(strict_json.parse_line(line, entity.columns))
-    )
-    record = strict_json.sole_object(F.col("parsed"))
-    values, misfits = [], []
-    for field in entity.schema:
-        literal = strict_json.field_literal(record, field.name)
-        value = strict_json.literal_value(literal, field.dataType)
-        values.append(value.alias(field.name))
-        misfits.append(literal.isNotNull() & value.isNull())
-    status = (
-        F.when(strict_json.is_blank(line), "blank")
-        .when(record.isNull(), "malformed")
-        .when(any_of(misfits), "wrong_type")
-        .otherwise(ACCEPTED)
-    )
+    parsed = _with_parsed(lines.where(F.col("entity") == entity.name), entity.columns)
+    status, values = _reading(entity)
     return parsed.select(*lines.columns, status.alias("status"), *values)
 
 
+def parse_all_lines(lines: DataFrame) -> DataFrame:
+    """All lines, each parsed once, with their ``status`` and a record column per entity's table."""
+    status, records = F.lit("unknown_entity"), []
+    for entity in ENTITIES:
+        is_own, (own_status, values) = F.col("entity") == entity.name, _reading(entity)
+        status = F.when(is_own, own_status).otherwise(status)
+        records.append(F.when(is_own, F.struct(*values)).alias(entity.table))
+    names = sorted({column for entity in ENTITIES for column in entity.columns})
+    return _with_parsed(lines, names).select(*lines.columns, status.alias("status"), *records)
+
+
 def accepted(parsed: DataFrame) -> DataFrame:
     """The parsed lines that hold a record."""
     return parsed.where(F.col("status") == ACCEPTED)
@@ -102,9 +100,7 @@ def field_types(lines: DataFrame) -> DataFrame:
 
     Returns ``(entity, field, json_type, line_count, first_line_id, declared)``.
     """
-    parsed = spread(lines).withColumn(
-        "parsed", evaluated_once(strict_json.parse_line(F.col("line")))
-    )
+    parsed = _with_parsed(lines)
     literals = strict_json.field_literals(strict_json.sole_object(F.col("parsed")))
     declared = any_of(
         (F.col("entity") == entity.name) & F.col("field").isin(entity.columns)
@@ -116,3 +112,26 @@ def field_types(lines: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("line_count"), F.min("line_id").alias("first_line_id"))
         .withColumn("declared", declared)
     )
+
+
+def _with_parsed(lines: DataFrame, names: Iterable[str] | None = None) -> DataFrame:
+    parsed = evaluated_once(strict_json.parse_line(F.col("line"), names))
+    return spread(lines).withColumn("parsed", parsed)
+
+
+def _reading(entity: Entity) -> tuple[Column, list[Column]]:
+    """The status of a ``parsed`` line and its values, if it is taken as the entity's."""
+    record = strict_json.sole_object(F.col("parsed"))
+    values, misfits = [], []
+    for field in entity.schema:
+        literal = strict_json.field_literal(record, field.name)
+        value = strict_json.literal_value(literal, field.dataType)
+        values.append(value.alias(field.name))
+        misfits.append(literal.isNotNull() & value.isNull())
+    status = (
+        F.when(strict_json.is_blank(F.col("line")), "blank")
+        .when(record.isNull(), "malformed")
+        .when(any_of(misfits), "wrong_type")
+        .otherwise(ACCEPTED)
+    )
+    return status, values

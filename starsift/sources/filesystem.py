@@ -1,10 +1,17 @@
-"""File operations on whatever storage the session's Hadoop configuration can reach."""
+"""File operations on whatever storage the session's Hadoop configuration can reach.
 
+Only temporary folders that this run has made are ever removed. Anything else that is in the way is
+kept in a folder ``_replaced``, where its owner's retention policy decides over it.
+"""
+
+import contextlib
 import posixpath
 import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
 
+_TEMPORARY = "temporary-"
 _own_folders: set[str] = set()
 
 
@@ -25,10 +32,15 @@ def refuse_existing(spark: SparkSession, path: str) -> None:
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names of a folder's children; none if the folder does not exist."""
+    return sorted(sizes(spark, folder))
+
+
+def sizes(spark: SparkSession, folder: str) -> dict[str, int]:
+    """The bytes of a folder's children by name; none if the folder does not exist."""
     storage, location = _resolve(spark, folder)
     if not storage.exists(location):
-        return []
-    return sorted(status.getPath().getName() for status in storage.listStatus(location))
+        return {}
+    return {status.getPath().getName(): status.getLen() for status in storage.listStatus(location)}
 
 
 def read_text(spark: SparkSession, path: str) -> str:
@@ -61,9 +73,34 @@ def publish(spark: SparkSession, draft: str, path: str) -> None:
         raise OSError(f"could not publish {path}")
 
 
+def set_aside(spark: SparkSession, path: str, parent: str) -> None:
+    """Keep whatever is at ``path`` under ``_replaced`` in ``parent``, where readers skip it."""
+    if exists(spark, path):
+        shelf = join(parent, "_replaced", uuid.uuid4().hex)
+        storage, location = _resolve(spark, shelf)
+        storage.mkdirs(location)
+        publish(spark, path, join(shelf, posixpath.basename(path)))
+
+
+@contextlib.contextmanager
+def draft_in(spark: SparkSession, parent: str) -> Iterator[str]:
+    """An unused path under ``parent`` to write to. What is not published from there is removed."""
+    folder = temporary_folder(spark, parent)
+    try:
+        yield join(folder, "draft")
+    finally:
+        remove_own(spark, folder)
+
+
+def abandoned_folders(spark: SparkSession, parent: str) -> list[str]:
+    """The temporary folders that other runs have left under ``parent``."""
+    names = [name for name in list_names(spark, parent) if name.startswith(_TEMPORARY)]
+    return [path for name in names if (path := join(parent, name)) not in _own_folders]
+
+
 def temporary_folder(spark: SparkSession, parent: str) -> str:
     """Create a folder with a new name under ``parent``; it is removed when the application ends."""
-    path = join(parent, f"temporary-{uuid.uuid4().hex}")
+    path = join(parent, _TEMPORARY + uuid.uuid4().hex)
     storage, location = _resolve(spark, path)
     storage.mkdirs(location)
     storage.deleteOnExit(location)

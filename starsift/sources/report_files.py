@@ -9,7 +9,9 @@ from starsift.functions.columns import ordering
 from starsift.sources import filesystem
 from starsift.sources.csv_files import read_csv, write_csv
 
-_DRAFTS = "_drafts"
+_MARKER = "_SUCCESS"
+# How the names begin of the files that a write, finished or not, puts into a report's folder.
+_OWN_FILES = ("part-", _MARKER, "_temporary", ".draft-")
 
 
 @dataclass(frozen=True)
@@ -43,29 +45,38 @@ class Report:
             rows = rows.sortWithinPartitions(*ordering(*self.order)) if self.order else rows
         else:
             rows = self.sorted(rows)
-        draft = self.new_draft(spark, report_dir)
-        write_csv(rows, draft)
-        filesystem.publish(spark, draft, self.path(report_dir))
-
-    def new_draft(self, spark: SparkSession, report_dir: str) -> str:
-        """A path for an unfinished write. Only a killed application leaves anything there."""
-        folder = filesystem.temporary_folder(spark, filesystem.join(report_dir, _DRAFTS))
-        return filesystem.join(folder, self.name)
-
-    def drafts(self, spark: SparkSession, report_dir: str) -> list[str]:
-        """The partial writes of this report that stopped runs have left."""
-        parent = filesystem.join(report_dir, _DRAFTS)
-        names = filesystem.list_names(spark, parent)
-        paths = [filesystem.join(parent, name, self.name) for name in names]
-        return [path for path in paths if filesystem.exists(spark, path)]
+        path = self.path(report_dir)
+        with filesystem.draft_in(spark, report_dir) as draft:
+            write_csv(rows, draft, mark_success=False)
+            parts = _parts(spark, draft)
+            filesystem.publish(spark, draft, path)
+        # On an object store a folder is renamed file by file, so the marker has to come after that.
+        filesystem.publish_text(spark, filesystem.join(path, _MARKER), parts)
+
+    def clear_partial(self, spark: SparkSession, report_dir: str) -> None:
+        """Set aside what a stopped write has left. A folder with any other file is refused."""
+        path = self.path(report_dir)
+        if not all(name.startswith(_OWN_FILES) for name in filesystem.list_names(spark, path)):
+            raise FileExistsError(f"{path} holds something other than a report")
+        filesystem.set_aside(spark, path, report_dir)
 
     def read(self, spark: SparkSession, report_dir: str) -> DataFrame:
         """The rows as they were written, in no particular order."""
         return read_csv(spark, self.path(report_dir), self.schema, keep_empty_strings=True)
 
     def is_complete(self, spark: SparkSession, report_dir: str) -> bool:
-        """Whether the folder has the marker that Spark adds once every file is in place."""
-        return filesystem.exists(spark, filesystem.join(self.path(report_dir), "_SUCCESS"))
+        """Whether the folder has its marker, and exactly the files that the marker lists."""
+        marker = filesystem.join(self.path(report_dir), _MARKER)
+        if not filesystem.exists(spark, marker):
+            return False
+        listed = filesystem.read_text(spark, marker)
+        return bool(listed) and listed == _parts(spark, self.path(report_dir))
+
+
+def _parts(spark: SparkSession, folder: str) -> str:
+    """The name and size of each data file, one per line."""
+    files = sorted(filesystem.sizes(spark, folder).items())
+    return "".join(f"{name} {size}\n" for name, size in files if name.startswith("part-"))
 
 
 BUSINESS_RANKING = Report(

@@ -6,8 +6,8 @@ names it is published::
     <path>/_versions/0000000002.json
     <path>/data/write=<id>/[<column>=<value>/]part-*.parquet
 
-Nothing is changed or removed in place, so running readers keep the version they started with.
-Each path takes one writer at a time.
+Nothing is changed or removed in place, so running readers keep the version they started with until
+its folders are retired. Each path takes one writer at a time.
 """
 
 import bisect
@@ -106,9 +106,9 @@ class VersionedTable(VersionedFolder):
         reader = self.spark.read.schema(schema).option("basePath", self.location())
         return reader.parquet(*map(self.location, folders)).select(*schema.fieldNames())
 
-    def replace(self, frame: DataFrame, batch: int | None = None) -> None:
-        """Make ``frame`` the whole table."""
-        self._write(frame, batch, keeps=lambda folder: False)
+    def replace(self, frame: DataFrame, batch: int | None = None, **notes) -> None:
+        """Make ``frame`` the whole table, with ``notes`` in its manifest."""
+        self._write(frame, batch, keeps=lambda folder: False, **notes)
 
     def append(self, frame: DataFrame, batch: int | None = None) -> None:
         """Add the rows of ``frame``."""
@@ -131,7 +131,25 @@ class VersionedTable(VersionedFolder):
         replaced = {str(value) for value in partitions}
         self._write(frame, None, keeps=lambda folder: _partition_of(folder) not in replaced)
 
-    def _write(self, frame: DataFrame, batch: int | None, keeps: Callable[[str], bool]) -> None:
+    def replace_folders(self, frame: DataFrame, folders: list[str]) -> None:
+        """Put ``frame`` in the place of some of the current manifest's folders."""
+        self._write(frame, None, keeps=lambda folder: folder not in folders)
+
+    def retire_replaced(self) -> None:
+        """Set aside all folders but the current version's, which ends the earlier versions.
+
+        After this, a plain Parquet read of the table's path gives the current rows.
+        """
+        for path in self.superseded():
+            filesystem.set_aside(self.spark, path, self.path)
+        current = set(self.manifest()["folders"])
+        for written in {folder.split("/")[0] for folder in current}:
+            for folder in set(self._partition_folders(written)) - current:
+                filesystem.set_aside(self.spark, self.location(folder), self.path)
+
+    def _write(
+        self, frame: DataFrame, batch: int | None, keeps: Callable[[str], bool], **notes
+    ) -> None:
         current = self.manifest() if self.exists() else {"version": 0, "folders": [], "batch": None}
         if batch is not None and current["batch"] is not None and batch <= current["batch"]:
             return
@@ -140,6 +158,7 @@ class VersionedTable(VersionedFolder):
             [*filter(keeps, current["folders"]), *self._write_folders(frame)],
             batch=current["batch"] if batch is None else batch,
             schema=frame.schema.toNullable().jsonValue(),
+            **notes,
         )
 
     def _write_folders(self, frame: DataFrame) -> list[str]:
@@ -149,6 +168,9 @@ class VersionedTable(VersionedFolder):
             return [folder]
         writer = clustered(frame, self.partition_by).write.partitionBy(self.partition_by)
         writer.parquet(self.location(folder))
+        return self._partition_folders(folder)
+
+    def _partition_folders(self, folder: str) -> list[str]:
         names = filesystem.list_names(self.spark, self.location(folder))
         return [f"{folder}/{name}" for name in names if name.startswith(f"{self.partition_by}=")]
 

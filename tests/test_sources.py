@@ -10,10 +10,11 @@ import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
-from starsift.sources import deliveries, scratch
+from starsift.sources import deliveries, filesystem, scratch
 from starsift.sources.csv_files import read_csv, write_csv
+from starsift.sources.dumps import MissingFieldsError, load_dump, require_fields
 from starsift.sources.schemas import BUSINESS, DELIVERY_LINES, USER
-from starsift.sources.tables import read_json_lines, read_stop_words
+from starsift.sources.tables import read_stop_words
 from starsift.sources.versioned import VersionedTable
 from tests.support import assert_same_rows, rows_of
 
@@ -85,11 +86,32 @@ def test_csv_of_other_columns_is_refused(spark, frame, tmp_path):
 def test_json_lines_ignore_extra_fields_and_follow_renamed_ones(spark, tmp_path):
     record = {"user_id": "u", "average_stars": 4, "joined": "2020-01-01", "fans": 3}
     (tmp_path / "users.json").write_text(json.dumps(record))
-    users = read_json_lines(spark, tmp_path / "users.json", USER, {"member_since": "joined"})
+    users = load_dump(spark, tmp_path / "users.json", USER, {"member_since": "joined"}).records
     assert users.schema == USER.schema
     assert rows_of(users) == [("u", None, 4.0, "2020-01-01", None)]
 
 
+def test_a_dump_accounts_for_broken_lines_and_missing_fields(spark, tmp_path):
+    broken = ['{"user_id": "cut', '{"user_id": "v", "review_count": "many", "friends": "u"}']
+    lines = ['{"user_id": "", "review_count": 1}', '{"Friends": "v"}', *broken]
+    (tmp_path / "users.json").write_text("\n".join(lines))
+    columns = ["user_id", "review_count", "friends"]
+    dump = load_dump(spark, tmp_path / "users.json", USER, columns=columns)
+    assert_same_rows(dump.records, [("", 1, None), (None, None, None)])
+    assert_same_rows(dump.broken, [(line,) for line in broken])
+    assert (dump.line_count, dump.broken_count, dump.missing_columns()) == (4, 2, ["friends"])
+    with pytest.raises(MissingFieldsError, match="--field friends"):
+        require_fields([dump])
+
+
+def test_a_delivered_value_of_over_twenty_million_characters_is_read(frame):
+    line = F.concat(F.lit('{"name": "'), F.repeat("line", 21_000_000), F.lit('"}'))
+    lines = business_lines(frame, ["x"]).repartition(1).withColumn("line", line)
+    parsed = deliveries.parse_lines(lines, BUSINESS).select("status", F.length("name"))
+    assert rows_of(parsed) == [("accepted", 21_000_000)]
+    assert rows_of(deliveries.field_types(lines)) == [("business", "name", "string", 1, 0, True)]
+
+
 def test_stop_words_come_from_a_file_or_from_spark(spark, tmp_path):
     (tmp_path / "stop.txt").write_text("der\ndie\n")
     assert_same_rows(read_stop_words(spark, tmp_path / "stop.txt"), [("der",), ("die",)])
@@ -190,6 +212,16 @@ def test_intermediates_go_to_the_shared_folder(spark):
     assert scratch.shared_folder(spark).removeprefix("file:") in file
 
 
+def test_only_what_this_run_has_made_is_removed(spark, tmp_path):
+    stored = scratch.materialize(spark.range(1).coalesce(1))
+    (file,) = stored.inputFiles()
+    scratch.release(stored, stored, spark.range(1))
+    assert not filesystem.exists(spark, file)
+    with pytest.raises(PermissionError):
+        filesystem.remove_own(spark, str(tmp_path))
+    assert tmp_path.exists()
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
