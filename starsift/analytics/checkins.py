@@ -9,8 +9,8 @@ from starsift.functions.lists import fields
 from starsift.functions.times import TIME_UNITS, month_label, parse_time, time_parts
 from starsift.sources.sizing import spread
 
-# About 1 GB of text. A year has fewer seconds, so its distinct times always fit.
-MAX_LIST_ENTRIES = 50_000_000
+# As many entries as fit the 2 GB that one string can hold.
+MAX_LIST_ENTRIES = 100_000_000
 
 _ENTRY_SEPARATOR = ", "
 
@@ -38,16 +38,20 @@ def rejected_checkins(checkins: DataFrame) -> DataFrame:
     )
 
 
-def peak_times(checkins: DataFrame) -> DataFrame:
-    """Each business's most frequent year, month, day and hour; the smallest wins a tie.
+def peaks() -> list[Column]:
+    """Aggregates of the most frequent year, month, day and hour; the smallest wins a tie.
 
     The partial result of a mode is one counter per calendar value, so no entry is shuffled.
     """
-    modes = [
+    return [
         F.mode(part("checked_in_at"), deterministic=True).cast("long").alias(unit)
         for unit, part in TIME_UNITS.items()
     ]
-    return checkin_events(checkins).groupBy("business_id").agg(*modes)
+
+
+def peak_times(checkins: DataFrame) -> DataFrame:
+    """Each business's :func:`peaks`."""
+    return checkin_events(checkins).groupBy("business_id").agg(*peaks())
 
 
 def time_tallies(checkins: DataFrame) -> DataFrame:
@@ -80,7 +84,7 @@ def merge_histories(
     Returns ``(business_id, date, entries, added)``, where ``added`` counts the times that
     ``stored`` lacked. Times are de-duplicated, sorted and packed a month at a time, so the last
     step for even the busiest business only joins finished pieces of text. A history of more than
-    ``max_entries`` is too long for one value and gets a row per year.
+    ``max_entries`` cannot be one value, and is an error.
     """
     events = checkin_events(stored).withColumn("is_new", F.lit(False))
     events = events.unionByName(checkin_events(delivered).withColumn("is_new", F.lit(True)))
@@ -91,14 +95,13 @@ def merge_histories(
         F.count("*").alias("entries"),
         F.count_if("is_new").alias("added"),
     )
-    too_long = F.sum("entries").over(Window.partitionBy("business_id")) > max_entries
-    parts = months.withColumn("year", F.when(too_long, F.substring("piece", 1, 4)))
-    lists = parts.groupBy("business_id", "year").agg(
-        F.array_join(F.sort_array(F.collect_list("piece")), _ENTRY_SEPARATOR).alias("date"),
+    packed = F.array_join(F.sort_array(F.collect_list("piece")), _ENTRY_SEPARATOR)
+    too_long = F.raise_error(F.concat("business_id", F.lit(" has too many check-ins for one list")))
+    return months.groupBy("business_id").agg(
+        F.when(F.sum("entries") <= max_entries, packed).otherwise(too_long).alias("date"),
         F.sum("entries").alias("entries"),
         F.sum("added").alias("added"),
     )
-    return lists.drop("year")
 
 
 def _entries(checkins: DataFrame) -> DataFrame:

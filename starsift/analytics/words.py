@@ -84,16 +84,23 @@ def approx_leading_words(reviews: DataFrame, stop_words: DataFrame, k: int = 100
 
     rows = []
     for side, estimates, total in sketches.collect():
-        # A sketch names only words that stand out from its error. If too few do, count exactly.
+        # A sketch names only words that stand out from its error. Any other word's count is within
+        # that error of 1, so if too few stand out, any others may fill the list.
         if len(estimates) < k and sum(count for _, count in estimates) < total:
-            counts = found.where(F.col("polarity") == side).groupBy("word").count()
-            estimates = counts.orderBy(*ordering("-count", "word")).take(k)
+            fillers = _some_words(found.where(F.col("polarity") == side))
+            estimates = (dict.fromkeys(fillers, 1) | dict(estimates)).items()
         leaders = sorted(estimates, key=lambda estimate: (-estimate[1], estimate[0]))[:k]
         rows += [(side, rank, *leader, total) for rank, leader in enumerate(leaders, start=1)]
     schema = "polarity string, rank long, word string, estimate long, total_words long"
     return literal_frame(reviews.sparkSession, rows, schema)
 
 
+def _some_words(found: DataFrame) -> list[str]:
+    """The first word in each of a fixed number of hash slots."""
+    slots = found.groupBy(F.pmod(F.hash("word"), F.lit(_SKETCH_ITEMS)))
+    return [word for _, word in slots.agg(F.min("word")).collect()]
+
+
 def distinctive_words(reviews: DataFrame, stop_words: DataFrame, k: int = 100) -> DataFrame:
     """The ``k`` words of each polarity that are most over-represented against the other one.
 

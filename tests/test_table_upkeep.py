@@ -58,6 +58,7 @@ def test_failing_rows_are_written_with_their_checks(spark, odd_dir, tmp_path):
 def test_rerunning_the_event_table_replaces_it(spark, odd_dir, tmp_path):
     first = rows_of(upkeep.checkin_event_table(spark, odd_dir, str(tmp_path)))
     assert_same_rows(upkeep.checkin_event_table(spark, odd_dir, str(tmp_path)), first)
+    assert spark.read.parquet(str(tmp_path / "events")).count() == len(first)
     years = folders_by_partition(VersionedTable(spark, tmp_path / "events"))
     assert years.keys() == {str(time.year) for _, time in first}
     quarantined = rows_of(VersionedTable(spark, tmp_path / "quarantine").read())
@@ -78,17 +79,13 @@ def test_merging_the_same_checkins_again_changes_no_history(spark, odd_dir, tmp_
     assert_same_rows(table.read(), first.select("business_id", "date"))
 
 
-def test_a_history_too_long_for_one_value_is_kept_whole_in_a_row_per_year(frame):
-    stored = frame([("busy", "2024-02-01,2023-05-01"), ("calm", "2024-01-01,2020-01-01")], CHECKIN)
-    merged = merge_histories(stored, frame([("busy", "2024-01-01")], CHECKIN), max_entries=2)
-    assert_same_rows(
-        merged,
-        [
-            ("busy", "2023-05-01 00:00:00", 1, 0),
-            ("busy", "2024-01-01 00:00:00, 2024-02-01 00:00:00", 2, 1),
-            ("calm", "2020-01-01 00:00:00, 2024-01-01 00:00:00", 2, 0),
-        ],
-    )
+def test_a_history_is_one_row_or_else_an_error(frame):
+    stored = frame([("busy", "2024-02-01,2023-05-01")], CHECKIN)
+    delivered = frame([("busy", "2024-01-01")], CHECKIN)
+    times = "2023-05-01 00:00:00, 2024-01-01 00:00:00, 2024-02-01 00:00:00"
+    assert rows_of(merge_histories(stored, delivered, max_entries=3)) == [("busy", times, 3, 1)]
+    with pytest.raises(Exception, match="busy has too many check-ins"):
+        merge_histories(stored, delivered, max_entries=2).collect()
 
 
 def test_late_and_repeated_lines_change_nothing(spark, frame, deliver, tmp_path):
@@ -125,6 +122,7 @@ def test_a_review_merge_rewrites_only_touched_months_and_survives_a_stop(
             ("neighbour", "2020-03", "kept"),
         ],
     )
+    assert spark.read.parquet(store.table.path).count() == 3
     after = folders_by_partition(store.table)
     assert after.keys() == {"2020-02", "2020-03"}
     assert after["2020-02"] == folders["2020-02"] and after["2020-03"] != folders["2020-03"]
@@ -155,6 +153,7 @@ def test_rerunning_one_month_end_replaces_only_its_folder(spark, frame, tmp_path
     first = folders_by_partition(table)
     updates.backfill_trending(checkins, reviews.union(reviews), [june], str(tmp_path))
     assert_same_rows(table.read(), [(may, "b", 51, None, 1), (june, "b", 102, None, 1)])
+    assert len(list(tmp_path.glob("data/*/as_of=*"))) == spark.read.parquet(table.path).count() == 2
     updates.backfill_trending(checkins, reviews.limit(50), [june], str(tmp_path))
     assert folders_by_partition(table) == {str(may): first[str(may)]}
     with pytest.raises(ValueError, match="last days"):
