@@ -2,17 +2,17 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starsift.analytics.checkins import time_tallies
+from starsift.analytics.checkins import checkin_events, peaks
 from starsift.analytics.reports import user_details
-from starsift.functions.times import TIME_UNITS
 from starsift.models import sentiment
 from starsift.sources import deliveries
 from starsift.sources.schemas import CHECKIN, DELIVERY_LINES, REVIEW, USER, Entity
-from starsift.sources.versioned import VersionedTable
-from starsift.streaming.job import StreamJob
+from starsift.sources.sizing import spread
+from starsift.sources.versioned import VersionedFolder, VersionedTable
+from starsift.streaming.job import StreamJob, read_arrivals
 from starsift.streaming.keyed_table import KeyedTable
 
 
@@ -32,7 +32,7 @@ class DeliveryLog:
         sent = deliveries.accepted(parsed).select(
             "exported_at",
             *self.entity.columns,
-            F.unhex(F.sha2("line", 256)).alias("digest"),
+            _line_digest(),
             F.to_date("exported_at").alias("export_day"),
         )
         if not self.table.exists():
@@ -73,8 +73,8 @@ class IngestStream(StreamJob):
 class UserDetailsStream(StreamJob):
     """The user report, starting from stored profiles and following each user's newest record.
 
-    An incomplete record leaves a hidden row behind, which stops an older one that comes late from
-    bringing the user back.
+    That record is in the state store, so one that comes late cannot replace it. An incomplete
+    record leaves a hidden row in the report, in the place of the user's earlier rows.
     """
 
     input_schema = DELIVERY_LINES
@@ -86,27 +86,25 @@ class UserDetailsStream(StreamJob):
 
     def prepare(self) -> None:
         if not self.report.exists():
-            self.report.start_from(deliveries.undelivered(user_details(self.profiles, self.as_of)))
+            self.report.start_from(user_details(self.profiles, self.as_of))
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        return deliveries.parse_lines(stream, USER)
+        latest = deliveries.latest_records(deliveries.parse_lines(stream, USER), USER)
+        return latest.select(*USER.columns)
 
     def store(self, rows: DataFrame, batch: int) -> None:
-        latest = deliveries.latest_records(rows, USER)
-        newer = deliveries.newer_records(latest, self.report.find(latest), USER).drop("replaces")
-        details = user_details(newer.select(*USER.columns), self.as_of)
-        versions = newer.select("user_id", *deliveries.DELIVERY_COLUMNS)
-        self.report.upsert(details.join(versions, "user_id", "right"), batch)
+        details = user_details(rows, self.as_of)
+        self.report.upsert(rows.select("user_id").join(details, "user_id", "left"), batch)
 
     def result(self) -> DataFrame:
-        return self.report.read().dropna(subset="member_for").drop(*deliveries.DELIVERY_COLUMNS)
+        return self.report.read().dropna(subset="member_for")
 
 
 class CheckinPeakStream(StreamJob):
     """Each business's check-in count and peak times, starting from the stored histories.
 
-    A business's row carries its count for every calendar value, so a batch updates the peaks
-    without reading any earlier check-in.
+    The histories enter with the first batch. A business's state is its count for every calendar
+    value, and a delivery's state is its digest, by which a resend is known.
     """
 
     input_schema = DELIVERY_LINES
@@ -114,44 +112,43 @@ class CheckinPeakStream(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, histories: DataFrame):
         super().__init__(spark, folder)
         self.histories = histories
-        self.log = DeliveryLog(spark, self.path("delivered_checkins"), CHECKIN)
+        self.snapshot = VersionedTable(spark, self.path("starting_histories"))
         self.peaks = KeyedTable(spark, self.path("peaks"), "business_id")
 
     def prepare(self) -> None:
-        if not self.peaks.exists():
-            self.peaks.start_from(_peaks(time_tallies(self.histories)))
+        if not self.snapshot.exists():
+            self.snapshot.replace(spread(self.histories.select(*CHECKIN.columns)))
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        return deliveries.parse_lines(stream, CHECKIN)
+        sent = deliveries.accepted(deliveries.parse_lines(stream, CHECKIN))
+        sent = sent.select("exported_at", _line_digest(), *CHECKIN.columns)
+        delivered = sent.dropDuplicates(["exported_at", "digest"]).select(*CHECKIN.columns)
+        snapshot = self.snapshot.location(*self.snapshot.manifest()["folders"])
+        stored = read_arrivals(self.spark, snapshot, CHECKIN.schema)
+        events = checkin_events(delivered.union(stored))
+        return events.groupBy("business_id").agg(F.count("*").alias("checkins"), *peaks())
 
     def store(self, rows: DataFrame, batch: int) -> None:
-        unseen = self.log.unseen(rows).persist()
-        try:
-            stored = self.peaks.find(unseen.select("business_id").distinct())
-            tallies = (
-                time_tallies(unseen)
-                .unionByName(stored.select("business_id", F.inline("tallies")))
-                .groupBy("business_id", "unit", "value")
-                .agg(F.sum("checkins").alias("checkins"))
-            )
-            # The log goes last: a replay finds the same lines unseen for as long as it needs them.
-            self.peaks.upsert(_peaks(tallies), batch)
-            self.log.add(unseen, batch)
-        finally:
-            unseen.unpersist()
+        self.peaks.upsert(rows, batch)
 
     def result(self) -> DataFrame:
-        return self.peaks.read().drop("tallies")
+        return self.peaks.read()
 
 
 class SentimentStream(StreamJob):
-    """Scores every delivered review that has a text with the classifier saved in ``model_dir``."""
+    """Scores every delivered review that has a text with the classifier saved in ``model_dir``.
+
+    The job keeps the version of the model that it first started with, also after a retraining.
+    """
 
     input_schema = DELIVERY_LINES
 
     def __init__(self, spark: SparkSession, folder: str, model_dir: str):
         super().__init__(spark, folder)
-        self.model = sentiment.load_model(spark, model_dir)
+        pinned = self.earlier_settings().get("model_version")
+        saved = VersionedFolder(spark, model_dir).manifest(pinned)
+        self.settings |= {"model_version": saved["version"], "model_folders": saved["folders"]}
+        self.model = sentiment.load_model(spark, model_dir, saved["version"])
         self.scores = VersionedTable(spark, self.path("scores"), partition_by="scored_on")
 
     def transform(self, stream: DataFrame) -> DataFrame:
@@ -167,14 +164,5 @@ class SentimentStream(StreamJob):
         return self.scores.read().drop("scored_on")
 
 
-def _peaks(tallies: DataFrame) -> DataFrame:
-    """One row per business: its check-ins, the peak of each unit, and the tallies themselves."""
-    by_frequency = F.struct(-F.col("checkins"), "value")
-    return tallies.groupBy("business_id").agg(
-        F.sum(F.when(F.col("unit") == "year", F.col("checkins"))).alias("checkins"),
-        *[
-            F.min(F.when(F.col("unit") == unit, by_frequency))["value"].alias(unit)
-            for unit in TIME_UNITS
-        ],
-        F.collect_list(F.struct("unit", "value", "checkins")).alias("tallies"),
-    )
+def _line_digest() -> Column:
+    return F.unhex(F.sha2("line", 256)).alias("digest")

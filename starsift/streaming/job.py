@@ -2,7 +2,8 @@
 
 Spark records a batch's input before running it and runs it again after a stop. Every table notes
 the last batch it took and skips a replay, so each input row takes effect exactly once. There are no
-watermarks: a row counts however late it comes, and state grows with keys, not with rows.
+watermarks: a row counts however late it comes, and state grows with keys, not with rows. What a job
+must remember of a key is in Spark's state store, so a batch costs only the keys that it has.
 """
 
 from abc import ABC, abstractmethod
@@ -38,6 +39,7 @@ class StreamJob(ABC):
         self.spark = spark
         self.folder = str(folder)
         self.settings = {"job": type(self).__name__, **settings}
+        self._record = VersionedFolder(spark, self.path("settings"))
 
     def prepare(self) -> None:
         """Store what the batches build on, if the job starts from anything but the stream."""
@@ -75,11 +77,14 @@ class StreamJob(ABC):
     def path(self, name: str) -> str:
         return filesystem.join(self.folder, name)
 
+    def earlier_settings(self) -> dict:
+        """The settings that the folder was first started with; none if it never was."""
+        return self._record.manifest()["settings"] if self._record.exists() else {}
+
     def _pin_settings(self) -> None:
-        record = VersionedFolder(self.spark, self.path("settings"))
-        if not record.exists():
-            record.publish(1, [], settings=self.settings)
-        earlier = record.manifest()["settings"]
+        if not self._record.exists():
+            self._record.publish(1, [], settings=self.settings)
+        earlier = self.earlier_settings()
         if earlier != self.settings:
             raise ValueError(f"{self.folder} was started with {earlier}, not {self.settings}")
 

@@ -1,10 +1,12 @@
-"""A stored table that micro-batches upsert into at the cost of their own rows."""
+"""Stored tables that micro-batches upsert into at the cost of their own rows."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starsift.operators.joins import filter_by_keys, lookup
-from starsift.operators.ranking import top_k_per_group
+from starsift.operators.joins import lookup
+from starsift.sources import filesystem
 from starsift.sources.versioned import MAX_FOLDERS, VersionedTable
 
 _BEFORE_FIRST_BATCH = -1
@@ -13,8 +15,9 @@ _BEFORE_FIRST_BATCH = -1
 class KeyedTable:
     """Rows by ``key``: those that a batch has for a key replace all that came before.
 
-    A batch is appended as it is, and readers skip the rows that it made stale. Once there are more
-    than ``max_folders`` batches, the table is rewritten without the stale rows.
+    A batch is appended as a folder, and readers skip the rows that it made stale. Beyond
+    ``max_folders``, the latest folders are merged, as far back as they outweigh the one before. So
+    the bulk of the table is rewritten only once as much has changed as it holds.
     """
 
     def __init__(self, spark: SparkSession, path: str, key: str, max_folders: int = MAX_FOLDERS):
@@ -32,23 +35,39 @@ class KeyedTable:
     def upsert(self, rows: DataFrame, batch: int) -> None:
         """Apply a batch. Applying it a second time does nothing."""
         self.table.append(rows.withColumn("_batch", F.lit(batch).cast("long")), batch)
-        if len(self.table.manifest()["folders"]) > self.max_folders:
-            self.table.replace(self._current())
+        manifest = self.table.manifest()
+        if len(manifest["folders"]) > self.max_folders:
+            latest = self._worth_merging(manifest["folders"])
+            self.table.replace_folders(self._merged(manifest, latest), latest)
 
     def read(self) -> DataFrame:
         """All current rows."""
-        return self._current().drop("_batch")
+        manifest = self.table.manifest()
+        return self._merged(manifest, manifest["folders"]).drop("_batch")
 
-    def find(self, keys: DataFrame) -> DataFrame:
-        """One current row for each stored key that occurs in ``keys``, from a single scan."""
-        rows = filter_by_keys(self.table.read(), keys, self.key)
-        newest = top_k_per_group(rows, [self.key], [F.desc("_batch")], 1)
-        return newest.select(*rows.columns).drop("_batch")
+    def _worth_merging(self, folders: list[str]) -> list[str]:
+        paths = map(self.table.location, folders)
+        sizes = [sum(filesystem.sizes(self.table.spark, path).values()) for path in paths]
+        first = len(folders) - 2
+        while first > 0 and sizes[first - 1] <= sum(sizes[first:]):
+            first -= 1
+        return folders[first:]
 
-    def _current(self) -> DataFrame:
-        manifest = self.table.manifest()
-        rows = self.table.read_folders(manifest, manifest["folders"])
-        changes = self.table.read_folders(manifest, manifest["folders"][1:])
+    def _merged(self, manifest: dict, folders: list[str]) -> DataFrame:
+        rows = self.table.read_folders(manifest, folders)
+        changes = self.table.read_folders(manifest, folders[1:])
         newest = changes.groupBy(self.key).agg(F.max("_batch").alias("_newest"))
         is_current = F.col("_batch") == F.coalesce("_newest", "_batch")
         return lookup(rows, newest, self.key, "left").where(is_current).select(*rows.columns)
+
+
+class TotalsTable(KeyedTable):
+    """One row per ``key``, into which a batch's row is merged by ``totals`` such as sums."""
+
+    def __init__(self, spark: SparkSession, path: str, key: str, totals: Sequence[Column]):
+        super().__init__(spark, path, key)
+        self.totals = totals
+
+    def _merged(self, manifest: dict, folders: list[str]) -> DataFrame:
+        rows = self.table.read_folders(manifest, folders)
+        return rows.groupBy(self.key).agg(*self.totals, F.max("_batch").alias("_batch"))

@@ -13,7 +13,7 @@ from starsift.functions.ratings import is_positive
 from starsift.sources.schemas import REVIEW
 from starsift.sources.versioned import VersionedTable
 from starsift.streaming.job import StreamJob
-from starsift.streaming.keyed_table import KeyedTable
+from starsift.streaming.keyed_table import KeyedTable, TotalsTable
 
 
 class TrendingStream(StreamJob):
@@ -118,58 +118,44 @@ class DailyBalanceStream(StreamJob):
 class BusinessRatingStream(StreamJob):
     """Each business's review count and mean stars, by the current version of every review.
 
-    A review's current version is its latest, then its highest rated. A batch adds the versions that
-    beat the stored ones to the totals, and takes back those they replace.
+    A review's current version is its latest, then its highest rated. Its state is its distinct
+    versions, each with the time of the batch that brought it. So a batch can tell what it changes:
+    it adds the versions that beat the earlier ones to the totals, and takes those back.
     """
 
     input_schema = REVIEW.schema
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.versions = KeyedTable(spark, self.path("review_versions"), "review")
-        self.totals = KeyedTable(spark, self.path("business_totals"), "business_id")
+        self.sums = [
+            F.sum("review_count").alias("review_count"),
+            F.sum("stars").alias("stars"),
+            F.max("last_review_at").alias("last_review_at"),
+        ]
+        self.totals = TotalsTable(spark, self.path("business_totals"), "business_id", self.sums)
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        return dated_reviews(stream, "review_id", "business_id", "stars").select(
-            F.to_json(F.array("review_id", "business_id")).alias("review"),
+        # Spark records this time with the batch, so it is the same when the batch is replayed.
+        batch_time = F.current_timestamp()
+        reviews = (
+            dated_reviews(stream, "review_id", "business_id", "stars")
+            .withColumn("seen_at", batch_time)
+            .groupBy("business_id", "review_id")
+            .agg(F.collect_set(F.struct("written_at", "stars", "seen_at")).alias("versions"))
+            .withColumn("now", batch_time)
+        )
+        current = F.array_max("versions")
+        replaced = F.array_max(F.filter("versions", lambda seen: seen["seen_at"] != F.col("now")))
+        return reviews.select(
             "business_id",
-            F.struct("written_at", "stars").alias("version"),
+            replaced.isNull().cast("long").alias("review_count"),
+            (current["stars"] - F.coalesce(replaced["stars"], F.lit(0.0))).alias("stars"),
+            current["written_at"].alias("last_review_at"),
         )
 
     def store(self, rows: DataFrame, batch: int) -> None:
-        winners = self._winning_versions(rows).persist()
-        try:
-            # The versions go last: a replay finds the same winners for as long as it needs them.
-            self.totals.upsert(self._new_totals(winners), batch)
-            self.versions.upsert(winners.select("review", "version"), batch)
-        finally:
-            winners.unpersist()
+        self.totals.upsert(rows.groupBy("business_id").agg(*self.sums), batch)
 
     def result(self) -> DataFrame:
         mean = (F.col("stars") / F.col("review_count")).alias("avg_stars")
         return self.totals.read().select("business_id", "review_count", mean, "last_review_at")
-
-    def _winning_versions(self, rows: DataFrame) -> DataFrame:
-        """The batch's best ``version`` of each review, where it beats the ``replaced`` one."""
-        best = rows.groupBy("review", "business_id").agg(F.max("version").alias("version"))
-        if not self.versions.exists():
-            return best.withColumn("replaced", F.when(F.lit(False), F.col("version")))
-        stored = self.versions.find(best).withColumnRenamed("version", "replaced")
-        wins = F.col("replaced").isNull() | (F.col("version") > F.col("replaced"))
-        return best.join(stored, "review", "left").where(wins)
-
-    def _new_totals(self, winners: DataFrame) -> DataFrame:
-        changes = winners.select(
-            "business_id",
-            F.col("replaced").isNull().cast("long").alias("review_count"),
-            (F.col("version.stars") - F.coalesce("replaced.stars", F.lit(0.0))).alias("stars"),
-            F.col("version.written_at").alias("last_review_at"),
-        )
-        if self.totals.exists():
-            changed = winners.select("business_id").distinct()
-            changes = changes.unionByName(self.totals.find(changed))
-        return changes.groupBy("business_id").agg(
-            F.sum("review_count").alias("review_count"),
-            F.sum("stars").alias("stars"),
-            F.max("last_review_at").alias("last_review_at"),
-        )

@@ -5,6 +5,7 @@ from unittest import mock
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from starsift import cli
@@ -19,7 +20,7 @@ from starsift.sources.tables import Tables
 from starsift.sources.versioned import VersionedFolder
 from starsift.streaming import deliveries, reviews
 from starsift.streaming.job import read_arrivals
-from starsift.streaming.keyed_table import KeyedTable
+from starsift.streaming.keyed_table import KeyedTable, TotalsTable
 from tests import odd_tables
 from tests.support import assert_same_rows, rows_of, run_sql, write_rows
 
@@ -96,6 +97,11 @@ def test_scores_equal_those_outside_a_stream(spark, replay, tables, odd_dir, tmp
     job = deliveries.SentimentStream(spark, tmp_path, tmp_path / "model")
     assert_same_rows(replay(job), expected.drop("text").toArrow())
 
+    retrained = PipelineModel(model.stages[:1])
+    sentiment.save_model(spark, retrained, tmp_path / "model")
+    restarted = deliveries.SentimentStream(spark, tmp_path, tmp_path / "model")
+    assert restarted.model.uid == model.uid and restarted.settings == restarted.earlier_settings()
+
 
 def test_trending_equals_the_batch_report(spark, replay, tables, tmp_path):
     fixed = tables.businesses, tables.checkins
@@ -145,9 +151,18 @@ def test_a_keyed_table_replaces_whole_keys_across_compactions(spark, frame, tmp_
     table.upsert(frame([("b", 9)], schema), 1)
     expected = [("a", 4), ("a", 5), ("b", 0), ("c", 2), ("c", 3), (None, 0)]
     assert_same_rows(table.read(), expected)
-    found = rows_of(table.find(frame([("a",), ("z",)], "key string")))
-    assert found in ([("a", 4)], [("a", 5)])
-    assert len(table.table.manifest()["folders"]) == 2
+    assert len(table.table.manifest()["folders"]) <= table.max_folders
+
+
+def test_small_batches_are_merged_without_rewriting_the_bulk(spark, frame, tmp_path):
+    table = TotalsTable(spark, tmp_path, "key", [F.sum("n").alias("n")])
+    table.max_folders = 2
+    table.start_from(spark.range(50_000).selectExpr("id AS key", "1L AS n"))
+    (bulk,) = table.table.manifest()["folders"]
+    for batch in range(3):
+        table.upsert(frame([(7, 10)], "key long, n long"), batch)
+    assert table.table.manifest()["folders"][:-1] == [bulk]
+    assert rows_of(table.read().where("n > 1")) == [(7, 31)]
 
 
 def test_a_stream_runs_from_the_command_line_with_the_recommended_state_store(
