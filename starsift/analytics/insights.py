@@ -88,16 +88,10 @@ def peak_time_distribution(peaks: DataFrame, units: Sequence[str] = tuple(TIME_U
     )
 
 
-def trending_histograms(trending: DataFrame) -> DataFrame:
-    """Histograms of the two trending figures, with missing check-ins at their mean."""
+def trending_value_counts(trending: DataFrame) -> DataFrame:
+    """How often each value of the two trending figures occurs; missing check-ins are their mean."""
     filled = distributions.impute_mean(trending.select(*TRENDING_FEATURES), ["checkins"])
-    return distributions.histogram(filled, TRENDING_FEATURES)
-
-
-def trending_density_curves(trending: DataFrame) -> DataFrame:
-    """Density curves of the two trending figures, with missing check-ins at their mean."""
-    filled = distributions.impute_mean(trending.select(*TRENDING_FEATURES), ["checkins"])
-    return distributions.density_curve(filled, TRENDING_FEATURES)
+    return distributions.value_counts(filled, TRENDING_FEATURES)
 
 
 def trending_linear_fit(trending: DataFrame) -> DataFrame:

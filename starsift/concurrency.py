@@ -1,5 +1,7 @@
 """Running independent Spark actions side by side, so one's last tasks do not idle the cluster."""
 
+import functools
+import threading
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
@@ -28,3 +30,14 @@ def map_concurrently(
 def run_concurrently(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
     """:func:`map_concurrently` for actions that have nothing in common."""
     return map_concurrently(spark, lambda action: action(), actions)
+
+
+def once(action: Callable[[], Result]) -> Callable[[], Result]:
+    """Share a step among concurrent actions: the first to need it runs it, and the others wait."""
+    lock, remembered = threading.Lock(), functools.cache(action)
+
+    def result() -> Result:
+        with lock:
+            return remembered()
+
+    return result

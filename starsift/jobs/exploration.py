@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starsift.analytics import cities, insights
 from starsift.analytics.insights import USER_FEATURES, USER_PAIRS
-from starsift.concurrency import map_concurrently
+from starsift.concurrency import map_concurrently, once
 from starsift.operators import distributions, regression
 from starsift.sources import filesystem, report_files
 from starsift.sources.csv_files import read_csv, write_csv
@@ -37,14 +37,12 @@ def _datasets(spark: SparkSession, report_dir: str) -> dict[str, Callable[[], Da
     word_lists = read(report_files.POSITIVE_WORDS), read(report_files.NEGATIVE_WORDS)
     by_city, by_status = read(report_files.BUSINESS_BY_CITY), read(report_files.BUSINESS_BY_STATUS)
     trending, peaks = read(report_files.TRENDING), read(report_files.CHECKIN_PEAKS)
-    users = materialize(read(report_files.USER_DETAILS).select(*USER_FEATURES))
+    users = once(lambda: materialize(read(report_files.USER_DETAILS).select(*USER_FEATURES)))
+    user_counts = once(lambda: distributions.value_counts(users(), USER_FEATURES))
+    trending_counts = once(lambda: insights.trending_value_counts(trending))
     return {
-        "user_histograms": lambda: distributions.histogram(users, USER_FEATURES),
-        "user_density_curves": lambda: distributions.density_curve(users, USER_FEATURES),
-        "user_correlation_matrix": lambda: regression.correlation_matrix(users, USER_FEATURES),
-        "user_linear_fits": lambda: regression.linear_fits(users, USER_PAIRS),
-        "trending_histograms": lambda: insights.trending_histograms(trending),
-        "trending_density_curves": lambda: insights.trending_density_curves(trending),
+        "user_histograms": lambda: distributions.histogram_of_counts(user_counts()),
+        "trending_histograms": lambda: distributions.histogram_of_counts(trending_counts()),
         "trending_linear_fit": lambda: insights.trending_linear_fit(trending),
         "trending_high_activity": lambda: insights.high_activity(trending),
         "top_cities_by_businesses": lambda: cities.largest_cities(by_city),
@@ -56,4 +54,8 @@ def _datasets(spark: SparkSession, report_dir: str) -> dict[str, Callable[[], Da
         "status_averages": lambda: insights.status_averages(visited),
         "top_words": lambda: insights.top_words(*word_lists),
         "peak_time_distribution": lambda: insights.peak_time_distribution(peaks),
+        "user_density_curves": lambda: distributions.density_of_counts(user_counts()),
+        "trending_density_curves": lambda: distributions.density_of_counts(trending_counts()),
+        "user_correlation_matrix": lambda: regression.correlation_matrix(users(), USER_FEATURES),
+        "user_linear_fits": lambda: regression.linear_fits(users(), USER_PAIRS),
     }

@@ -41,10 +41,10 @@ def impute_mean(frame: DataFrame, columns: Sequence[str], flag: str | None = Non
 
 
 def value_counts(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The ``count`` of each ``(feature, value)``, where ``feature`` is one of ``columns``."""
+    """The stored ``count`` of each ``(feature, value)``; a feature is one of ``columns``."""
     numbers = frame.select(*[F.col(column).cast("double") for column in columns])
     values = numbers.unpivot([], list(columns), "feature", "value").dropna()
-    return values.groupBy("feature", "value").count()
+    return materialize(values.groupBy("feature", "value").count())
 
 
 def histogram(frame: DataFrame, columns: Sequence[str], bins: int | None = None) -> DataFrame:
@@ -53,9 +53,12 @@ def histogram(frame: DataFrame, columns: Sequence[str], bins: int | None = None)
     Unless ``bins`` is given, it follows Freedman and Diaconis (1981) from exact quartiles, up to
     ``MAX_BINS``. Empty bins are listed. A constant column has one bin, without a density.
     """
-    counts = running_totals(
-        value_counts(frame, columns), [F.asc("value")], {"seen": F.col("count")}, ["feature"]
-    )
+    return histogram_of_counts(value_counts(frame, columns), bins)
+
+
+def histogram_of_counts(counts: DataFrame, bins: int | None = None) -> DataFrame:
+    """:func:`histogram` from :func:`value_counts`."""
+    counts = running_totals(counts, [F.asc("value")], {"seen": F.col("count")}, ["feature"])
     summaries = counts.groupBy("feature").agg(
         F.sum("count").alias("n"),
         F.min("value").alias("low"),
@@ -63,7 +66,7 @@ def histogram(frame: DataFrame, columns: Sequence[str], bins: int | None = None)
         (_quantile(0.75) - _quantile(0.25)).alias("iqr"),
     )
     layout = literal_frame(
-        frame.sparkSession,
+        counts.sparkSession,
         [(s.feature, s.n, s.low, s.high, _bin_count(s, bins)) for s in summaries.collect()],
         "feature string, n long, low double, high double, bins long",
     ).withColumn("width", (F.col("high") - F.col("low")) / F.col("bins"))
@@ -110,25 +113,37 @@ def density_curve(frame: DataFrame, columns: Sequence[str], points: int = 100) -
     The bandwidth follows Scott (1992). Each distinct value is evaluated once, weighted by its
     count. A column with fewer than two distinct values has no curve.
     """
-    values, summaries = summarized(frame, columns)
+    return density_of_counts(value_counts(frame, columns), points)
+
+
+def density_of_counts(counts: DataFrame, points: int = 100) -> DataFrame:
+    """:func:`density_curve` from :func:`value_counts`."""
+    value, count = F.col("value"), F.col("count")
+    means = counts.groupBy("feature").agg((F.sum(count * value) / F.sum(count)).alias("mean"))
+    centred = counts.join(F.broadcast(means), "feature")
+    summaries = centred.groupBy("feature").agg(
+        F.sum(count).alias("n"),
+        F.min(value).alias("low"),
+        F.max(value).alias("high"),
+        F.sum(count * (value - F.col("mean")) ** 2).alias("squares"),
+    )
     grids = []
-    for name, summary in summaries.items():
+    for summary in summaries.collect():
         if summary.low != summary.high:
-            bandwidth = summary.deviation * summary.n ** (-1 / 5)
+            bandwidth = math.sqrt(summary.squares / (summary.n - 1)) * summary.n ** (-1 / 5)
             start = summary.low - _TAIL_BANDWIDTHS * bandwidth
             step = (summary.high + _TAIL_BANDWIDTHS * bandwidth - start) / (points - 1)
-            grids.append((name, start, step, bandwidth, summary.n))
+            grids.append((summary.feature, start, step, bandwidth, summary.n))
     grid = literal_frame(
-        frame.sparkSession, grids, "feature string, start double, step double, h double, n long"
+        counts.sparkSession, grids, "feature string, start double, step double, h double, n long"
     )
 
     x = F.col("start") + (F.col("point") - 1) * F.col("step")
-    z = (x - F.col("value")) / F.col("h")
+    z = (x - value) / F.col("h")
     kernel = F.exp(-0.5 * z * z) / (F.col("n") * F.col("h") * math.sqrt(2 * math.pi))
-    density = F.sum(F.col("count") * kernel)
+    density = F.sum(count * kernel)
     return (
-        value_counts(values, columns)
-        .join(F.broadcast(grid), "feature")
+        counts.join(F.broadcast(grid), "feature")
         .withColumn("point", F.explode(F.sequence(F.lit(1), F.lit(points).cast("long"))))
         .groupBy("feature", "point")
         .agg(

@@ -28,14 +28,16 @@ def trending_impute_mean(spark: SparkSession, data_dir: str, as_of: date = DUMP_
 
 def trending_histograms(spark: SparkSession, data_dir: str, as_of: date = DUMP_DAY) -> DataFrame:
     """Density histograms of trending businesses' positive reviews and check-ins."""
-    return insights.trending_histograms(_trending(spark, data_dir, as_of))
+    counts = insights.trending_value_counts(_trending(spark, data_dir, as_of))
+    return distributions.histogram_of_counts(counts)
 
 
 def trending_density_curves(
     spark: SparkSession, data_dir: str, as_of: date = DUMP_DAY
 ) -> DataFrame:
     """Kernel density curves of trending businesses' positive reviews and check-ins."""
-    return insights.trending_density_curves(_trending(spark, data_dir, as_of))
+    counts = insights.trending_value_counts(_trending(spark, data_dir, as_of))
+    return distributions.density_of_counts(counts)
 
 
 def trending_linear_fit(spark: SparkSession, data_dir: str, as_of: date = DUMP_DAY) -> DataFrame:
