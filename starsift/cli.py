@@ -9,7 +9,9 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from starsift.jobs.exploration import run_exploration_job
-from starsift.jobs.reports import run_report_job
+from starsift.jobs.loading import check_dump_fields
+from starsift.jobs.month_end import run_month_end
+from starsift.jobs.reports import ReportInputs, run_report_job
 from starsift.jobs.training import run_recommender_job, run_sentiment_job
 from starsift.models.text_features import TextFeatures, stop_list
 from starsift.operators.split import DEFAULT_SPLIT, Split
@@ -70,7 +72,7 @@ def _reports(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Write the nine CSV reports from the four entities as JSON lines."""
     return run_report_job(
         spark,
-        {entity.name: getattr(options, entity.name) for entity in ENTITIES},
+        _dump_paths(options),
         options.output,
         as_of=options.as_of,
         stop_words=read_stop_words(spark, options.stop_words),
@@ -80,6 +82,19 @@ def _reports(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     )
 
 
+def _check_dump(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Count the records that hold each field, and tell whether the jobs would refuse the dump."""
+    return check_dump_fields(spark, _dump_paths(options), dict(options.field))
+
+
+def _month_end(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Merge the deliveries into the tables, write the reports anew and show what has changed."""
+    tables = Tables(spark, options.data)
+    inputs = ReportInputs(*map(tables.entity, ENTITIES), tables.stop_words)
+    folders = options.earlier_reports, options.output
+    return run_month_end(inputs, tables.delivery_lines, *folders, options.as_of, options.resume)
+
+
 def _explore(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Write the numbers behind every chart from the nine reports."""
     return run_exploration_job(spark, options.reports, options.output)
@@ -90,13 +105,15 @@ def _sentiment(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     dropped = stop_list(read_stop_words(spark)) if options.remove_stop_words else ()
     split = Split(seed=options.seed, train_share=options.train_share)
     features = TextFeatures(stop_words=dropped)
-    return run_sentiment_job(spark, options.review, options.model, features, split)
+    paths = options.review, options.model
+    return run_sentiment_job(spark, *paths, features, split, dict(options.field))
 
 
 def _recommender(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Train, save and judge the rating model."""
     split = Split(seed=options.seed, train_share=options.train_share)
-    return run_recommender_job(spark, options.review, options.model, split=split)
+    paths = options.review, options.model
+    return run_recommender_job(spark, *paths, split=split, field_names=dict(options.field))
 
 
 def _query(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -125,6 +142,10 @@ def _stream(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return job.result()
 
 
+def _dump_paths(options: argparse.Namespace) -> dict[str, str]:
+    return {entity.name: getattr(options, entity.name) for entity in ENTITIES}
+
+
 def _flag(name: str) -> str:
     return "--" + name.replace("_", "-")
 
@@ -133,6 +154,13 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="starsift", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
     as_of = {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"}
+    field = {
+        "nargs": 2,
+        "action": "append",
+        "default": [],
+        "metavar": ("COLUMN", "FIELD"),
+        "help": "read a column from a JSON field of another name",
+    }
 
     def command(name: str, run: Callable, **settings) -> Callable:
         subparser = commands.add_parser(name, help=run.__doc__, description=run.__doc__, **settings)
@@ -141,23 +169,29 @@ def _parser() -> argparse.ArgumentParser:
         subparser.add_argument("--save", help="write the whole result to this new Parquet folder")
         return subparser.add_argument
 
-    option = command("reports", _reports)
-    for entity in ENTITIES:
-        option(f"--{entity.name}", required=True, help=f"JSON lines of {entity.name} records")
+    def dump_command(name: str, run: Callable) -> Callable:
+        option = command(name, run)
+        for entity in ENTITIES:
+            option(f"--{entity.name}", required=True, help=f"JSON lines of {entity.name} records")
+        option("--field", **field)
+        return option
+
+    dump_command("check-dump", _check_dump)
+
+    option = dump_command("reports", _reports)
     option("--output", required=True, help="the folder for the nine reports")
     option("--as-of", **as_of, help="the day that ages are counted to (default: today)")
     option("--stop-words", help="a file with one word per line (default: Spark's English list)")
-    option(
-        "--field",
-        nargs=2,
-        action="append",
-        default=[],
-        metavar=("COLUMN", "FIELD"),
-        help="read a column from a JSON field of another name",
-    )
     option("--single-file", action="store_true", help="write each report as one file")
     option("--resume", action="store_true", help="keep complete reports and write the others")
 
+    option = command("month-end", _month_end)
+    option("--data", required=True, help="the folder of Parquet tables, with the deliveries")
+    option("--earlier-reports", required=True, help="the folder of the reports to compare with")
+    option("--output", required=True, help="the folder for the tables, reports and changes")
+    option("--as-of", **as_of, required=True, help="the day that ages are counted to")
+    option("--resume", action="store_true", help="go on with a run that was stopped")
+
     option = command("explore", _explore)
     option("--reports", required=True, help="the folder that holds the nine reports")
     option("--output", required=True, help="the folder for the data sets")
@@ -166,6 +200,7 @@ def _parser() -> argparse.ArgumentParser:
         option = command(name, run)
         option("--review", required=True, help="JSON lines of review records")
         option("--model", required=True, help="the folder to save the model in")
+        option("--field", **field)
         option("--seed", type=int, default=DEFAULT_SPLIT.seed, help="the seed of the split")
         option("--train-share", type=float, default=DEFAULT_SPLIT.train_share, help="from 0 to 1")
         if run is _sentiment:

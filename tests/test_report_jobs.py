@@ -1,24 +1,29 @@
 """The report, exploration and model jobs from end to end, mostly through the command line."""
 
+import collections
 import csv
 import json
 import logging
 from datetime import date
 
 import pytest
+from pyspark.ml import PipelineModel
 
 from starsift import cli
 from starsift.analytics import insights, reports, trending
+from starsift.jobs.export import export_classifier
 from starsift.jobs.reports import run_report_job
 from starsift.models import sentiment
 from starsift.models.recommender import RatingModel
-from starsift.plans import DUMP_DAY, reports_sql
+from starsift.plans import DUMP_DAY, classifier, reports_sql
 from starsift.plans.classifier_sql import LABELLED_REVIEWS
 from starsift.plans.recommending_sql import COLD_START_COVERAGE
 from starsift.sources.csv_files import read_csv
-from starsift.sources.report_files import REPORTS, Report
+from starsift.sources.dumps import MissingFieldsError
+from starsift.sources.report_files import BUSINESS_BY_CITY, BUSINESS_CHECKINS, REPORTS, Report
 from starsift.sources.schemas import BUSINESS, CHECKIN, ENTITIES, REVIEW, USER
 from starsift.sources.tables import read_stop_words
+from starsift.sources.versioned import VersionedTable
 from tests import odd_tables
 from tests.support import assert_same_rows, files_in, rows_of, run_sql, sql_of
 
@@ -98,13 +103,22 @@ def test_a_resumed_run_redoes_only_what_is_unfinished(
     stopping = spark.range(8).selectExpr("'stale' AS word", "if(id < 7, id, raise_error('stop'))")
     with pytest.raises(Exception, match="stop"):
         Report(REPORTS[4].name, REPORTS[4].schema).write(stopping, tmp_path)
-    assert REPORTS[4].drafts(spark, tmp_path) and not REPORTS[4].is_complete(spark, tmp_path)
+    assert not (tmp_path / "topReviews").exists()
+    # What a killed run may leave, made up for the test: a cut-off file in place, and a draft.
+    for folder in ("topReviews", "temporary-killed"):
+        (tmp_path / folder).mkdir()
+        (tmp_path / folder / "part-00000-cut.csv").write_text("word,count\ncut-off,1\ncut")
 
     actions = dict(rows_of(write_reports(tmp_path, "--resume").select("report", "action")))
     assert [actions[report.name] for report in REPORTS] == ["kept"] * 4 + ["written"] * 5
     assert finished.items() <= files_in(tmp_path).items()
     assert_reports_are_right(spark, tmp_path, odd_dir)
+    assert not list(tmp_path.glob("*/part-00000-cut.csv"))
     assert rows_of(write_reports(tmp_path, "--resume").select("action")) == [("kept",)] * 9
+
+    next((tmp_path / "userDetails").glob("part-*")).unlink()
+    redone = write_reports(tmp_path, "--resume").where("action = 'written'").drop("action")
+    assert rows_of(redone) == [("userDetails", len(run_sql(reports_sql.USER_DETAILS, odd_dir)))]
     with pytest.raises(ValueError, match="as of 2024-06-30"):
         write_reports(tmp_path, "--resume", "--as-of", "2024-07-31")
 
@@ -117,6 +131,65 @@ def test_resuming_leaves_a_folder_with_other_files_alone(write_reports, tmp_path
     assert [path.name for path in files_in(tmp_path)] == ["notes.txt"]
 
 
+def test_a_huge_history_counts_and_a_broken_line_does_not(spark, dump, tmp_path):
+    # A business with a million check-ins, and a cut-off line, both made up for the test.
+    business = dict(zip(BUSINESS.columns, ("busy", "Busy", "Aston", 4.0, 1, 1), strict=True))
+    history = {"business_id": "busy", "date": ", ".join(["2024-01-01 12:00:00"] * 1_000_000)}
+    paths = {**dump, "business": tmp_path / "business.json", "checkin": tmp_path / "checkin.json"}
+    paths["business"].write_text(json.dumps(business) + '\n{"business_id": "cut')
+    paths["checkin"].write_text(json.dumps(history))
+
+    wanted, folder = [BUSINESS_BY_CITY, BUSINESS_CHECKINS], tmp_path / "reports"
+    run_report_job(spark, paths, folder, DUMP_DAY, only=wanted)
+    found = [rows_of(report.read(spark, folder)) for report in wanted]
+    assert found == [[("Aston", 1)], [("Busy", "Aston", 1, 1, 4.0, 1_000_000)]]
+    quarantined = VersionedTable(spark, folder / "_quarantine" / "business").read()
+    assert rows_of(quarantined) == [('{"business_id": "cut',)]
+
+
+def test_jobs_refuse_a_dump_without_a_field_before_writing(run, write_reports, dump, tmp_path):
+    with pytest.raises(MissingFieldsError, match="'joined'.*--field member_since"):
+        write_reports(tmp_path, "--field", "member_since", "joined")
+    for job in ("sentiment", "recommender"):
+        with pytest.raises(MissingFieldsError, match="'rating'.*--field stars"):
+            run(job, "--review", dump["review"], "--model", tmp_path, "--field", "stars", "rating")
+    assert not files_in(tmp_path)
+
+
+def test_month_end_shows_what_the_deliveries_changed(spark, run, write_reports, odd_dir, tmp_path):
+    def records(report, folder):
+        return collections.Counter(rows_of(read_csv(spark, report.path(folder), report.schema)))
+
+    june, july = tmp_path / "june", tmp_path / "july"
+    write_reports(june, "--as-of", DUMP_DAY)
+    untouched = files_in(june)
+    folders = "--data", odd_dir, "--earlier-reports", june, "--output", july
+    outcome = {row[0]: row[1:] for row in rows_of(run("month-end", *folders, "--as-of", DUMP_DAY))}
+    assert files_in(june) == untouched and outcome["businessByReviews"][3] > 0
+    for report in REPORTS:
+        before, after = records(report, june), records(report, july / "reports")
+        counts = before, after, before & after, after - before, before - after
+        assert outcome[report.name] == tuple(counted.total() for counted in counts)
+        schema = f"{report.schema}, unchanged long, added long, removed long"
+        changes = rows_of(read_csv(spark, report.path(july / "changes"), schema))
+        assert {row[:-3]: row[-2] + row[-1] for row in changes} == counts[3] + counts[4]
+    with pytest.raises(FileExistsError):
+        run("month-end", *folders, "--as-of", DUMP_DAY)
+
+
+def test_exports_load_from_their_own_folders_and_score_alike(spark, sample_dir, tmp_path):
+    (tmp_path / "sentiment" / "metadata").mkdir(parents=True)
+    ratings, tones = sorted(classifier.model_export(spark, sample_dir, str(tmp_path)).collect())
+    assert (ratings.differing_rows, tones.differing_rows) == (0, 0)
+    assert tones.scored_rows == tones.test_rows and 0 < ratings.scored_rows < ratings.test_rows
+    assert tones.error < 0.25 and ratings.error < 0.95
+
+    model = PipelineModel.load(str(tmp_path / "sentiment"))
+    (tmp_path / "sentiment" / "notes.txt").write_text("not a model")
+    with pytest.raises(FileExistsError):
+        export_classifier(spark, model, tmp_path / "sentiment")
+
+
 def test_empty_inputs_still_give_nine_headed_reports(spark, tmp_path):
     (tmp_path / "empty.json").write_text("")
     paths = {entity.name: tmp_path / "empty.json" for entity in ENTITIES}
@@ -153,7 +226,7 @@ def test_sentiment_job(spark, run, dump, odd_dir, tmp_path, caplog):
     ((train, test, positives),) = rows_of(run_sql(counts, odd_dir))
     assert everything == (0.0, train, test, positives, test, positives, positives / test, 1.0)
     assert predicted.precision > 0.9 and predicted.recall > 0.9
-    assert sentiment.load_model(spark, tmp_path).stages
+    assert PipelineModel.load(sentiment.model_path(spark, tmp_path)).stages
 
 
 def test_recommender_job(spark, run, dump, odd_dir, tmp_path):
