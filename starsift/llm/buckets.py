@@ -1,45 +1,97 @@
-"""Joining the members of hash buckets with each other, without ever listing their pairs.
+"""From hash buckets to connected components, without ever listing the pairs in a bucket.
 
-A bucket becomes one *tile*: a row with the list of its members. A crowded bucket is cut into
-chunks, and an equality join makes a tile of every two chunks. So any two members of a bucket meet
-in some tile, and every tile is small and can go to any task. The caller verifies within tiles and
-reports only enough links to connect what it found, fewer than a tile has members.
+Members with an equal bucket key are joined into a *tile*, a row with the list of them. The caller
+verifies within tiles, and reports only enough links to connect what it finds.
+
+A crowded bucket is cut into chunks that are first verified by themselves. Each bucket is cut
+differently, so that already unites a group of near copies, at a cost in proportion to its size. A
+link that is still missing must have an end outside its bucket's largest component. So only chunks
+of such outsiders are then joined with the other chunks. No link that matters is lost, and no tile
+has more than about two chunks.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable, Iterator
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starsift.llm.corpus import store
 from starsift.operators.graphs import both_directions, connected_components
+from starsift.operators.joins import lookup
 from starsift.sources.scratch import release
 from starsift.sources.sizing import shuffle_partitions
 
-LINKS = "source long, target long"
+# Turns batches of sorted ``members`` into batches of ``(source, target)`` nodes.
+Verifier = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
+
+
+def linked_components(
+    entries: DataFrame, crowded: DataFrame, node: Column, verify: Verifier, chunk_size: int
+) -> DataFrame:
+    """Stored ``(node, component)`` rows for all members that ``verify`` links to another.
+
+    ``entries`` has ``(bucket, member)``, and ``node`` gives a member's number. ``crowded`` has
+    ``(bucket, chunks)`` for the buckets that need several chunks of ``chunk_size``.
+    """
+    marked = lookup(entries, crowded, "bucket", "left")
+    tiles = marked.groupBy("bucket", _one_of(F.coalesce("chunks", F.lit(1)), node)).agg(_members())
+    components = _components(_links(tiles.where(F.size("members") > 1), verify))
+    if crowded.isEmpty():
+        return components
+
+    members = lookup(entries, crowded, "bucket", "semi").withColumn("node", node)
+    labelled = lookup(members, components, "node", "left")
+    labelled = store(labelled.withColumn("component", F.coalesce("component", "node")))
+    missing = _links(_outsider_tiles(labelled, chunk_size), verify)
+    completed = _components(missing.union(components))
+    release(labelled, components)
+    return completed
+
+
+def _outsider_tiles(labelled: DataFrame, chunk_size: int) -> DataFrame:
+    """Tiles in which each member outside its bucket's largest component meets all the others.
+
+    The outsiders fill the first ``outer`` chunks of a bucket, and the rest ``inner`` more.
+    """
+    sizes = labelled.groupBy("bucket", "component").count()
+    layouts = sizes.groupBy("bucket").agg(
+        F.max_by("component", F.struct("count", "component")).alias("largest"),
+        F.ceil((F.sum("count") - F.max("count")) / chunk_size).alias("outer"),
+        F.ceil(F.max("count") / chunk_size).alias("inner"),
+    )
+    node, chunk, outer, inner = map(F.col, ("node", "chunk", "outer", "inner"))
+    is_inside = F.col("component") == F.col("largest")
+    place = F.when(is_inside, outer + _one_of(inner, node)).otherwise(_one_of(outer, node))
+    divided = lookup(labelled, store(layouts.where(outer > 0)), "bucket")
+    chunks = divided.groupBy("bucket", outer, inner, place.alias("chunk")).agg(_members())
+
+    def side(rows: DataFrame, first: Column, second: Column, name: str) -> DataFrame:
+        keyed = rows.select("bucket", first, second, "members").toDF(*keys, name)
+        # A tile is few bytes but much work, so adaptive execution must not merge these partitions.
+        return keyed.repartition(shuffle_partitions(rows), *keys)
+
+    keys = ["bucket", "first", "second"]
+    later = F.explode(F.sequence(chunk + 1, outer + inner - 1))
+    earlier = F.explode(F.sequence(F.lit(0), F.least(chunk, outer) - 1))
+    left = side(chunks.where(chunk < outer), chunk, later, "left")
+    right = side(chunks.where(chunk > 0), earlier, chunk, "right")
+    return left.join(right, keys).select(F.sort_array(F.concat("left", "right")).alias("members"))
+
+
+def _one_of(chunks: Column, node: Column) -> Column:
+    return F.pmod(F.xxhash64("bucket", node), chunks)
 
 
-def tiles(entries: DataFrame) -> DataFrame:
-    """Tiles of ``members`` from ``(bucket, chunks, member)`` rows; null ``chunks`` count as 1."""
-    members = F.sort_array(F.collect_list("member")).alias("members")
-    crowded = F.coalesce("chunks", F.lit(1)) > 1
-    whole = entries.where(~crowded).groupBy("bucket").agg(members)
+def _members() -> Column:
+    return F.sort_array(F.collect_list("member")).alias("members")
 
-    chunk = F.pmod(F.xxhash64("member"), "chunks").alias("chunk")
-    chunked = entries.where(F.col("chunks") > 1).groupBy("bucket", "chunks", chunk).agg(members)
-    other = F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)).alias("other")
-    pair = F.struct("bucket", F.least("chunk", "other"), F.greatest("chunk", "other"))
-    # A tile is few bytes but much work, so adaptive execution must not merge these partitions.
-    sides = chunked.select("*", other).withColumn("pair", pair)
-    sides = sides.repartition(shuffle_partitions(entries), "pair")
-    lower = sides.where("chunk < other").select("pair", F.col("members").alias("lower"))
-    upper = sides.where("chunk > other").select("pair", F.col("members").alias("upper"))
-    both = F.flatten(F.array_compact(F.array("lower", "upper")))
-    paired = lower.join(upper, "pair", "full").select(F.sort_array(both))
 
-    return whole.select("members").union(paired).where(F.size("members") > 1)
+def _links(tiles: DataFrame, verify: Verifier) -> DataFrame:
+    return tiles.select("members").mapInArrow(verify, "source long, target long")
 
 
-def components_of(links: DataFrame) -> DataFrame:
-    """Stored ``(node, component)`` rows for both ends of all ``(source, target)`` links."""
+def _components(links: DataFrame) -> DataFrame:
     edges = store(both_directions(links).distinct())
     components = store(connected_components(edges))
     release(edges)

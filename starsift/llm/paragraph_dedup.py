@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starsift.llm.buckets import LINKS, components_of, tiles
+from starsift.llm.buckets import linked_components
 from starsift.llm.corpus import row_key, store
 from starsift.llm.passages import RepeatRule, cut_passages
 from starsift.operators.arrays import ship_with_tasks
@@ -69,15 +69,17 @@ def _similar_paragraphs(
     alike = sizes.where("size > 1").groupBy("size", "membership")
     buckets = alike.agg(F.min("bucket").alias("bucket"))
     buckets = store(buckets.select("bucket", F.ceil(F.col("size") / chunk_size).alias("chunks")))
-    colliding = store(lookup(entries, buckets, "bucket"))
+    colliding = store(lookup(entries, buckets, "bucket", "semi"))
 
     wanted = paragraphs.join(colliding.select("content").distinct(), "content")
     texts = store(_texts_of(wanted, docs))
-    release(paragraphs, buckets)
-    members = lookup(colliding, texts, "content").withColumn("member", F.struct("content", "text"))
+    release(paragraphs)
+    member = F.struct("content", "text").alias("member")
+    members = lookup(colliding, texts, "content").select("bucket", member)
     verify = functools.partial(_spanning_links, rule=rule)
-    components = components_of(tiles(members).mapInArrow(verify, LINKS))
-    release(colliding, texts)
+    crowded = buckets.where("chunks > 1")
+    components = linked_components(members, crowded, F.col("member.content"), verify, chunk_size)
+    release(buckets, colliding, texts)
     return components
 
 
@@ -114,12 +116,9 @@ def _keepers(passages: DataFrame, components: DataFrame) -> DataFrame:
 
 def _cuts(shared: DataFrame) -> DataFrame:
     """``(row_key, removed)``: the union of each row's passages that another document keeps."""
-
-    def ascending(edge: str) -> Column:
-        return F.sort_array(F.collect_list(F.when(_place() > F.col("keeper"), F.col(edge))))
-
+    spans = F.collect_set(F.when(_place() > F.col("keeper"), F.struct("start", "end")))
     edges = shared.groupBy("doc_id", "text_hash").agg(
-        ascending("start").alias("starts"), ascending("end").alias("ends")
+        F.sort_array(spans["start"]).alias("starts"), F.sort_array(spans["end"]).alias("ends")
     )
     # With starts and ends sorted apart, a gap opens where a start lies beyond the end before it.
     starts = F.filter("starts", lambda start, i: (i == 0) | (start > F.get("ends", i - 1)))

@@ -17,7 +17,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starsift.llm.buckets import LINKS, components_of, tiles
+from starsift.llm.buckets import linked_components
 from starsift.llm.corpus import row_key, store, whole_text, without_rows
 from starsift.llm.words import utf8
 from starsift.operators.arrays import ship_with_tasks
@@ -91,9 +91,8 @@ def link_fingerprints(rows: DataFrame, max_distance: int = 4, chunk_size: int =
 
     coarse = crowded(probes)
     entries, probes = (_refined(frame, coarse, max_distance) for frame in (entries, probes))
-    joined = tiles(lookup(entries, crowded(probes), "bucket", "left"))
     verify = functools.partial(_spanning_links, max_distance=max_distance)
-    return components_of(joined.mapInArrow(verify, LINKS))
+    return linked_components(entries, crowded(probes), F.col("member"), verify, chunk_size)
 
 
 def _variants(fingerprints: DataFrame, max_distance: int) -> DataFrame:
