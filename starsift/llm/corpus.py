@@ -70,11 +70,20 @@ def row_key(text_hash: Column | None = None) -> Column:
     return F.concat_ws(":", "doc_id", F.hex(text_hash)).alias("row_key")
 
 
+def keyed(docs: DataFrame) -> DataFrame:
+    """``(row_key, row)``. Inside the struct ``row``, no column's name can clash with another."""
+    return docs.select(row_key(), F.struct("*").alias("row"))
+
+
 def without_rows(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
     """``docs`` with all their columns, less the rows whose ``row_key`` is in ``unwanted``."""
-    keyed = docs.select(row_key(), F.struct("*").alias("row"))
     keys = store(unwanted.select("row_key").distinct())
-    return filter_by_keys(keyed, keys, "row_key", keep=False).select("row.*")
+    return filter_by_keys(keyed(docs), keys, "row_key", keep=False).select("row.*")
+
+
+def one_row_per_key(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """One :func:`keyed` row for each ``row_key`` of the stored, distinct ``wanted``."""
+    return filter_by_keys(keyed(docs), wanted, "row_key").dropDuplicates(["row_key"])
 
 
 def store(frame: DataFrame) -> DataFrame:

@@ -14,10 +14,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starsift.llm.buckets import linked_components
-from starsift.llm.corpus import row_key, store
+from starsift.llm.corpus import keyed, one_row_per_key, row_key, store
 from starsift.llm.passages import RepeatRule, cut_passages
 from starsift.operators.arrays import ship_with_tasks
-from starsift.operators.joins import filter_by_keys, lookup
+from starsift.operators.joins import lookup
 from starsift.sources.scratch import release
 
 _AFTER_ALL_IDS = 2**63 - 1
@@ -42,7 +42,7 @@ def remove_repeats(
     cuts = store(_cuts(lookup(passages.drop("bands"), keepers, "content")))
     release(passages, components, keepers)
 
-    rows = lookup(docs.select(row_key(), F.struct("*").alias("row")), cuts, "row_key", "left")
+    rows = lookup(keyed(docs), cuts, "row_key", "left")
     text, removed = F.col("row.text"), F.coalesce("removed", F.array())
     gaps = F.zip_with(
         F.array_prepend(removed["end"], 0),
@@ -87,11 +87,10 @@ def _texts_of(paragraphs: DataFrame, docs: DataFrame) -> DataFrame:
     """``(content, text)`` for the given paragraphs."""
     spans = F.collect_list(F.struct("content", "start", "end")).alias("spans")
     wanted = store(paragraphs.groupBy(row_key(F.col("text_hash"))).agg(spans))
-    holders = filter_by_keys(docs.select(row_key(), "text"), wanted, "row_key")
-    joined = holders.dropDuplicates(["row_key"]).join(wanted, "row_key")
+    joined = one_row_per_key(docs.select("doc_id", "text"), wanted).join(wanted, "row_key")
 
     def cut(span: Column) -> Column:
-        text = F.substr("text", span["start"] + 1, span["end"] - span["start"])
+        text = F.substr("row.text", span["start"] + 1, span["end"] - span["start"])
         return F.struct(span["content"].alias("content"), text.alias("text"))
 
     return joined.select(F.inline(F.transform("spans", cut)))

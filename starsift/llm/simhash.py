@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starsift.llm.buckets import linked_components
-from starsift.llm.corpus import row_key, store, whole_text, without_rows
+from starsift.llm.corpus import one_row_per_key, row_key, store, whole_text, without_rows
 from starsift.llm.words import utf8
 from starsift.operators.arrays import ship_with_tasks
 from starsift.operators.joins import lookup
@@ -58,9 +58,11 @@ def mark_near_copies(
 
 
 def drop_near_copies(docs: DataFrame, shingle_words: int = 4, max_distance: int = 4) -> DataFrame:
-    """``docs`` with all their columns, less the rows that :func:`mark_near_copies` doesn't keep."""
+    """``docs`` with all their columns and one row per component, even where whole rows repeat."""
     marked = mark_near_copies(docs, shingle_words, max_distance)
-    return without_rows(docs, marked.where(~F.col("kept")))
+    surplus = store(marked.groupBy("row_key", "kept").count().where("NOT kept OR count > 1"))
+    repeated_keepers = one_row_per_key(docs, store(surplus.where("kept"))).select("row.*")
+    return without_rows(docs, surplus).union(repeated_keepers)
 
 
 def fingerprint(text: Column, shingle_words: int = 4) -> Column:

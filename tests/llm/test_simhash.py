@@ -33,6 +33,8 @@ def test_odd_rows_match_the_plain_definition(odd_docs):
     first = {n: rows[least][0] for n, least in components(range(len(rows)), links).items()}
     expected = [(row[0], prints[n], first[n], row[0] == first[n]) for n, row in enumerate(rows)]
     assert_same_rows(simhash.mark_near_copies(odd_docs).drop("row_key"), expected)
+    keepers = {row for row, (*_, kept) in zip(rows, expected, strict=True) if kept}
+    assert_same_rows(simhash.drop_near_copies(odd_docs), keepers)
 
 
 @pytest.mark.parametrize(("max_distance", "chunk_size"), [(4, 1024), (4, 3), (3, 1024)])
