@@ -5,12 +5,15 @@ return rows with the columns of ``docs``, whatever else is among them. A null te
 and an empty table passes through every stage.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starsift.llm import exact_dedup, mixing, quality, simhash
 from starsift.llm.corpus import Corpus, store
 from starsift.llm.queries import quality_by_source, tokenized, training_mixture
+from starsift.session import build_session
 from starsift.sources.scratch import release
 
 
@@ -25,7 +28,7 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document by id, null last, of each group that SimHash links."""
+    """Keep one row of each group that SimHash links, repeats too: the first by id, null last."""
     return simhash.drop_near_copies(docs, shingle_words=4, max_distance=4)
 
 
@@ -59,3 +62,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         earlier, docs = docs, store(stage(spark, docs, sf_dir))
         release(earlier)
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=run.__doc__)
+    parser.add_argument("corpus", help="the folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="a new folder for the table of token ids")
+    options = parser.parse_args()
+    run(build_session("corpus pipeline"), options.corpus).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
