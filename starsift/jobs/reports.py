@@ -1,6 +1,6 @@
 """The report job: from the four entities to nine CSV reports, restartable after a stop."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
 
@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starsift.analytics import reports, trending, words
-from starsift.concurrency import map_concurrently
+from starsift.concurrency import map_concurrently, once
 from starsift.sources import filesystem, report_files, schemas
 from starsift.sources.dumps import Dump, load_dump, require_fields
 from starsift.sources.literals import literal_frame
@@ -85,11 +85,11 @@ def write_reports(
         filesystem.refuse_existing(spark, report.path(report_dir))
     for draft in filesystem.abandoned_folders(spark, report_dir) if resume else ():
         filesystem.set_aside(spark, draft, report_dir)
-    rows = _report_rows(inputs, _pin_day(spark, report_dir, as_of, resume), pending)
+    rows = _report_rows(inputs, _pin_day(spark, report_dir, as_of, resume))
 
     def finish(report: Report) -> tuple[str, str, int]:
         if report in pending:
-            report.write(rows[report], report_dir, single_file)
+            report.write(rows[report](), report_dir, single_file)
         action = "written" if report in pending else "kept"
         return report.name, action, report.read(spark, report_dir).count()
 
@@ -110,29 +110,25 @@ def _pin_day(spark: SparkSession, report_dir: str, as_of: date | None, resume: b
     return as_of
 
 
-def _report_rows(
-    inputs: ReportInputs, as_of: date, pending: Sequence[Report]
-) -> dict[Report, DataFrame]:
-    """Every report's rows. The words are counted once for both of their lists."""
+def _report_rows(inputs: ReportInputs, as_of: date) -> dict[Report, Callable[[], DataFrame]]:
+    """How to compute each report's rows. The words are counted once for both of their lists."""
     businesses, checkins = inputs.businesses, inputs.checkins
     counts = words.word_counts(inputs.reviews, inputs.stop_words)
-    leaders = words.leading_words(counts, reports.REPORTED_WORDS)
-    if {report_files.POSITIVE_WORDS, report_files.NEGATIVE_WORDS} <= set(pending):
-        leaders = materialize(leaders)
+    leaders = once(lambda: materialize(words.leading_words(counts, reports.REPORTED_WORDS)))
 
     def word_list(polarity: str) -> DataFrame:
-        return leaders.where(F.col("polarity") == polarity).select("word", "count")
+        return leaders().where(F.col("polarity") == polarity).select("word", "count")
 
     return {
-        report_files.BUSINESS_RANKING: reports.business_ranking(businesses),
-        report_files.BUSINESS_BY_CITY: reports.business_by_city(businesses),
-        report_files.BUSINESS_BY_STATUS: reports.business_by_status(businesses),
-        report_files.BUSINESS_CHECKINS: reports.business_checkins(businesses, checkins),
-        report_files.POSITIVE_WORDS: word_list("positive"),
-        report_files.NEGATIVE_WORDS: word_list("negative"),
-        report_files.USER_DETAILS: reports.user_details(inputs.user_profiles, as_of),
-        report_files.TRENDING: trending.trending_businesses(
+        report_files.BUSINESS_RANKING: lambda: reports.business_ranking(businesses),
+        report_files.BUSINESS_BY_CITY: lambda: reports.business_by_city(businesses),
+        report_files.BUSINESS_BY_STATUS: lambda: reports.business_by_status(businesses),
+        report_files.BUSINESS_CHECKINS: lambda: reports.business_checkins(businesses, checkins),
+        report_files.POSITIVE_WORDS: lambda: word_list("positive"),
+        report_files.NEGATIVE_WORDS: lambda: word_list("negative"),
+        report_files.USER_DETAILS: lambda: reports.user_details(inputs.user_profiles, as_of),
+        report_files.TRENDING: lambda: trending.trending_businesses(
             businesses, checkins, inputs.reviews, as_of
         ),
-        report_files.CHECKIN_PEAKS: reports.checkin_peaks(businesses, checkins),
+        report_files.CHECKIN_PEAKS: lambda: reports.checkin_peaks(businesses, checkins),
     }

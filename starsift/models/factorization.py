@@ -12,11 +12,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starsift.concurrency import run_concurrently
+from starsift.concurrency import once, run_concurrently
 from starsift.functions.ratings import KINDS
 from starsift.models.least_squares import best_factors
 from starsift.models.ratings import index_ids
-from starsift.operators.joins import HotKeys, hot_keys, repeated_lookup
+from starsift.operators.joins import hot_keys, repeated_lookup
 from starsift.sources.scratch import materialize, release
 
 # Losing an executor repeats at most this many iterations.
@@ -40,52 +40,58 @@ class Factorization:
 DEFAULT_FACTORIZATION = Factorization()
 
 
-@dataclass(frozen=True)
 class Factorizer:
-    """Training ratings that are ready for any number of fits; see :func:`prepared`."""
+    """Stored training ratings that are ready for any number of fits; see :func:`prepared`.
+
+    ``joins`` has, for each kind, a function that joins the ratings to a table of that kind's ids.
+    """
 
-    index: DataFrame
-    size: int
-    # For each kind, a function that joins the ratings to a table with a row per id of that kind.
-    joins: Mapping[str, Callable[[DataFrame], DataFrame]]
-    busy: Mapping[str, HotKeys]
+    def __init__(self, ratings: DataFrame, joins: Mapping[str, Callable[[DataFrame], DataFrame]]):
+        self.ratings, self.joins = ratings, joins
+        self.index = once(lambda: materialize(index_ids(ratings)))
+        self.size = once(ratings.count)
 
     def fit(self, settings: Factorization) -> DataFrame:
         """The index with each id's fitted ``factor``, as a stored table."""
+        index, businesses = run_concurrently(
+            self.ratings.sparkSession, self.index, lambda: self._business_factors(settings)
+        )
+        users = self._refit("user", self._rated_with("business", businesses), settings)
+        factors = users.withColumn("kind", F.lit("user"))
+        factors = factors.union(businesses.withColumn("kind", F.lit("business")))
+        fitted = materialize(index.join(factors, ["kind", "id"]))
+        release(businesses)
+        return fitted
 
-        def refit(kind: str, other: str, fixed: DataFrame) -> DataFrame:
-            rated = self.joins[other](fixed.toDF(f"{other}_id", "fixed"))
-            by_id = rated.withColumnRenamed(f"{kind}_id", "id")
-            return best_factors(by_id, settings.rank, settings.reg, self.busy[kind])
-
+    def _business_factors(self, settings: Factorization) -> DataFrame:
+        """The stored ``(id, factor)`` of the businesses in the last iteration."""
+        draws = [F.hash("user_id", F.lit(settings.seed), F.lit(i)) for i in range(settings.rank)]
+        rated = self.ratings.withColumn("fixed", F.array(*[draw / 2**32 + 0.5 for draw in draws]))
         written = []
-        draws = [F.hash("id", F.lit(settings.seed), F.lit(part)) for part in range(settings.rank)]
-        start = F.array(*[draw / 2**32 + 0.5 for draw in draws])
-        users = self.index.where(F.col("kind") == "user").select("id", start)
         for remaining in reversed(range(settings.iterations)):
-            businesses = refit("business", "user", users)
+            businesses = self._refit("business", rated, settings)
             if remaining % _ITERATIONS_PER_WRITE == 0:
                 businesses = materialize(businesses)
                 release(*written)
                 written = [businesses]
-            users = refit("user", "business", businesses)
+            users = self._refit("user", self._rated_with("business", businesses), settings)
+            rated = self._rated_with("user", users)
+        return businesses
 
-        factors = users.withColumn("kind", F.lit("user"))
-        factors = factors.union(businesses.withColumn("kind", F.lit("business")))
-        fitted = materialize(self.index.join(factors, ["kind", "id"]))
-        release(*written)
-        return fitted
+    def _rated_with(self, kind: str, factors: DataFrame) -> DataFrame:
+        return self.joins[kind](factors.toDF(f"{kind}_id", "fixed"))
+
+    def _refit(self, kind: str, rated: DataFrame, settings: Factorization) -> DataFrame:
+        by_id = rated.withColumnRenamed(f"{kind}_id", "id")
+        busy = hot_keys(self.ratings, f"{kind}_id")
+        return best_factors(by_id, settings.rank, settings.reg, busy)
 
 
 @contextlib.contextmanager
 def prepared(ratings: DataFrame) -> Iterator[Factorizer]:
-    """Index the ratings and place them once per side, so that a join moves only the factors."""
+    """Store the ratings and place them once per side, so that a join moves only the factors."""
     stored = materialize(ratings.select("user_id", "business_id", "stars"))
-    index, size = run_concurrently(
-        ratings.sparkSession, lambda: materialize(index_ids(stored)), stored.count
-    )
     with contextlib.ExitStack() as placed:
-        placed.callback(release, stored, index)
+        placed.callback(release, stored)
         joins = [placed.enter_context(repeated_lookup(stored, f"{kind}_id")) for kind in KINDS]
-        busy = {kind: hot_keys(stored, f"{kind}_id") for kind in KINDS}
-        yield Factorizer(index, size, dict(zip(KINDS, joins, strict=True)), busy)
+        yield Factorizer(stored, dict(zip(KINDS, joins, strict=True)))

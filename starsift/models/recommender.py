@@ -112,7 +112,7 @@ def tune(
 
     def run(settings: Factorization) -> Trial:
         measured = RatingModel(factorizer.fit(settings)).evaluate(validation).first()
-        return Trial(settings.rank, settings.reg, factorizer.size, measured.n, measured.rmse)
+        return Trial(settings.rank, settings.reg, factorizer.size(), measured.n, measured.rmse)
 
     grid = [
         dataclasses.replace(DEFAULT_FACTORIZATION, rank=rank, reg=reg)

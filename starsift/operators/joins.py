@@ -12,6 +12,7 @@ from collections.abc import Callable, Iterator, Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starsift.concurrency import once
 from starsift.functions.columns import sum_or_zero
 from starsift.sources.literals import literal_frame
 from starsift.sources.sizing import broadcast_threshold, clustered, is_small, may_broadcast
@@ -32,7 +33,7 @@ _HELPERS = (*_SALTS, "_left_copied", "_right_copied")
 
 HotKeys = Mapping[object, int]
 
-_estimates: weakref.WeakKeyDictionary[DataFrame, dict[tuple, HotKeys]] = weakref.WeakKeyDictionary()
+_estimates: weakref.WeakKeyDictionary[DataFrame, dict] = weakref.WeakKeyDictionary()
 
 
 def rows_per_shard(spark: SparkSession) -> int:
@@ -48,12 +49,11 @@ def hot_keys(frame: DataFrame, key: str) -> HotKeys:
     """
     if is_small(frame):
         return {}
-    shard_rows, known = rows_per_shard(frame.sparkSession), _estimates.setdefault(frame, {})
-    if (key, shard_rows) not in known:
-        fraction = min(1.0, _PROBES_PER_SHARD / shard_rows)
-        probed = frame.select(key).sample(fraction, seed=0).groupBy(key)
-        known[key, shard_rows] = hot_keys_from_counts(probed.agg(F.count("*") / fraction))
-    return known[key, shard_rows]
+    shard_rows = rows_per_shard(frame.sparkSession)
+    fraction = min(1.0, _PROBES_PER_SHARD / shard_rows)
+    probed = frame.select(key).sample(fraction, seed=0)
+    estimate = once(lambda: hot_keys_from_counts(probed.groupBy(key).agg(F.count("*") / fraction)))
+    return _estimates.setdefault(frame, {}).setdefault((key, shard_rows), estimate)()
 
 
 def hot_keys_from_counts(counts: DataFrame) -> HotKeys:
