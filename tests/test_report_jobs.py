@@ -22,7 +22,7 @@ from starsift.sources.csv_files import read_csv
 from starsift.sources.dumps import MissingFieldsError
 from starsift.sources.report_files import BUSINESS_BY_CITY, BUSINESS_CHECKINS, REPORTS, Report
 from starsift.sources.schemas import BUSINESS, CHECKIN, ENTITIES, REVIEW, USER
-from starsift.sources.tables import read_stop_words
+from starsift.sources.tables import Tables, read_stop_words
 from starsift.sources.versioned import VersionedTable
 from tests import odd_tables
 from tests.support import assert_same_rows, files_in, rows_of, run_sql, sql_of
@@ -238,6 +238,16 @@ def test_recommender_job(spark, run, dump, odd_dir, tmp_path):
     assert factors.groupBy().sum("train_rows").first()[0] == 2 * outcome.train_rows
 
 
+def test_the_model_jobs_reach_their_quality_on_the_sample(spark, run, sample_dir, tmp_path):
+    Tables(spark, sample_dir).reviews.write.json(str(tmp_path / "reviews"))
+    tones, ratings = (
+        max(run(job, "--review", tmp_path / "reviews", "--model", tmp_path / job).collect())
+        for job in ("sentiment", "recommender")
+    )
+    assert tones.train_rows >= 5000 and min(tones.precision, tones.recall) >= 0.75
+    assert ratings.r2 >= 0.25
+
+
 def test_named_queries_run_from_the_command_line(spark, run, odd_dir, tmp_path, capsys):
     arguments = ["--data", odd_dir, "--output", tmp_path, "--as-of", "2030-01-01"]
     assert run("query", "user_details", *arguments).groupBy().max("member_for").first()[0] == 24
