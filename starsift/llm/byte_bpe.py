@@ -32,6 +32,13 @@ from starsift.sources.sizing import spread
 # The pattern that the public byte-level vocabularies of about 50,000 tokens were trained with.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# A task has one core, and a slice needs no disk. Each join here has the side to hash on its right,
+# since DuckDB misjudges sizes inside a recursion.
+_DATABASE_SETTINGS = {
+    "threads": 1,
+    "temp_directory": "",
+    "disabled_optimizers": "join_order,build_side_probe_side,join_filter_pushdown",
+}
 _BYTES_PER_SLICE = 2 << 20
 _MAX_REMEMBERED_WORDS = 500_000
 
@@ -48,6 +55,10 @@ JOIN tokens head ON head.hex = whole.hex[:cut]
 JOIN tokens tail ON tail.hex = whole.hex[cut + 1:]
 """
 
+NEW_WORDS = """
+FROM words ANTI JOIN (SELECT number FROM known JOIN words USING (word)) USING (number)
+"""
+
 # A row is a token, its bytes from start to stop, its right neighbour and what the two merge into.
 # A contraction drops the pair's left row, widens its right row and tells the row before; only these
 # two look up their merge again. Rank, start and stop are packed so that one minimum finds the pair.
@@ -181,8 +192,8 @@ class _Codec:
             self._forget()
         numbers = np.arange(len(words), dtype=np.int32)
         database.register("words", pa.table({"number": numbers, "word": words}))
-        self._learn(database.sql("FROM words ANTI JOIN known USING (word)").to_arrow_table())
-        found = database.sql("SELECT ids FROM words JOIN known USING (word) ORDER BY number")
+        self._learn(database.sql(NEW_WORDS).to_arrow_table())
+        found = database.sql("SELECT ids FROM known JOIN words USING (word) ORDER BY number")
         return found.to_arrow_table()["ids"].combine_chunks()
 
     def _learn(self, words: pa.Table) -> None:
@@ -215,7 +226,7 @@ def _with_results(
 
     @F.arrow_udf(schema)
     def byte_pairs(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        with duckdb.connect(config={"threads": 1, "temp_directory": ""}) as database:
+        with duckdb.connect(config=_DATABASE_SETTINGS) as database:
             codec = _Codec(ranks.value, database)
             for batch in batches:
                 slices = in_slices([pa.record_batch({"values": batch})], _BYTES_PER_SLICE, "values")

@@ -42,7 +42,7 @@ def encoding(vocabulary):
 
 @pytest.fixture(scope="module")
 def codec(vocabulary):
-    with duckdb.connect(config={"threads": 1}) as database:
+    with duckdb.connect(config=byte_bpe._DATABASE_SETTINGS) as database:
         yield byte_bpe._Codec(vocabulary.ranks, database)
 
 
@@ -67,7 +67,7 @@ def test_ranks_in_any_order_and_a_short_memory(monkeypatch):
     draw = random.Random(1)
     spelled = ["".join(draw.choices("abc", k=draw.randint(2, 4))).encode() for _ in range(40)]
     ranks = BYTES | {token: 256 + n for n, token in enumerate(dict.fromkeys(spelled))}
-    with duckdb.connect(config={"threads": 1}) as database:
+    with duckdb.connect(config=byte_bpe._DATABASE_SETTINGS) as database:
         codec = byte_bpe._Codec(ranks, database)
         for longest in (12, 12, 200):
             texts = ["".join(draw.choices("abc", k=draw.randint(1, longest))) for _ in range(100)]
