@@ -13,7 +13,7 @@ from starsift.sources import filesystem, report_files, schemas
 from starsift.sources.dumps import Dump, load_dump, require_fields
 from starsift.sources.literals import literal_frame
 from starsift.sources.report_files import REPORTS, Report
-from starsift.sources.scratch import materialize
+from starsift.sources.scratch import materialize, release
 from starsift.sources.tables import read_stop_words
 from starsift.sources.versioned import VersionedFolder
 
@@ -51,8 +51,8 @@ def run_report_job(
         columns = _REVIEW_COLUMNS if entity is schemas.REVIEW else entity.columns
         return load_dump(spark, paths[entity.name], entity, field_names, columns)
 
-    for report in () if resume else only:
-        filesystem.refuse_existing(spark, report.path(report_dir))
+    if not resume:
+        _make_room(spark, report_dir, only, resume=False)
     dumps = map_concurrently(spark, load, schemas.ENTITIES)
     require_fields(dumps)
     stop_words = read_stop_words(spark) if stop_words is None else stop_words
@@ -60,6 +60,7 @@ def run_report_job(
     outcome = write_reports(inputs, report_dir, as_of, single_file, resume, only)
     for dump in dumps:
         dump.quarantine(report_dir)
+        release(dump.stored)
     return outcome
 
 
@@ -79,12 +80,7 @@ def write_reports(
     """
     spark = inputs.businesses.sparkSession
     pending = [report for report in only if not (resume and report.is_complete(spark, report_dir))]
-    for report in pending:
-        if resume:
-            report.clear_partial(spark, report_dir)
-        filesystem.refuse_existing(spark, report.path(report_dir))
-    for draft in filesystem.abandoned_folders(spark, report_dir) if resume else ():
-        filesystem.set_aside(spark, draft, report_dir)
+    _make_room(spark, report_dir, pending, resume)
     rows = _report_rows(inputs, _pin_day(spark, report_dir, as_of, resume))
 
     def finish(report: Report) -> tuple[str, str, int]:
@@ -97,6 +93,19 @@ def write_reports(
     return literal_frame(spark, outcomes, "report string, action string, row_count long")
 
 
+def _make_room(
+    spark: SparkSession, report_dir: str, pending: Sequence[Report], resume: bool
+) -> None:
+    """Refuse reports that exist, after setting aside a stopped run's leftovers if resuming."""
+    if resume:
+        for report in pending:
+            report.clear_partial(spark, report_dir)
+        for draft in filesystem.abandoned_folders(spark, report_dir):
+            filesystem.set_aside(spark, draft, report_dir)
+    for report in pending:
+        filesystem.refuse_existing(spark, report.path(report_dir))
+
+
 def _pin_day(spark: SparkSession, report_dir: str, as_of: date | None, resume: bool) -> date:
     """Note the run's day with its reports, so that a resumed run cannot mix two days."""
     runs = VersionedFolder(spark, filesystem.join(report_dir, "_runs"))

@@ -25,19 +25,25 @@ class MissingFieldsError(ValueError):
 
 @dataclass(frozen=True)
 class Dump:
-    """A parsed and stored dump. ``fields`` and ``present`` are by column.
-
-    ``records`` has the lines that fit the schema, and ``broken`` the text of the others.
-    """
+    """A parsed dump, ``stored`` with a row per line. ``fields`` and ``present`` are by column."""
 
     entity: Entity
-    records: DataFrame
-    broken: DataFrame
+    stored: DataFrame
     line_count: int
     broken_count: int
     fields: Mapping[str, str]
     present: Mapping[str, int]
 
+    @property
+    def records(self) -> DataFrame:
+        """The lines that fit the schema."""
+        return self.stored.where(F.isnull(_BROKEN)).drop(_BROKEN, _FILLED)
+
+    @property
+    def broken(self) -> DataFrame:
+        """The text of every other ``line``."""
+        return self.stored.select(F.col(_BROKEN).alias("line")).dropna()
+
     def missing_columns(self) -> list[str]:
         """The columns that no record has a value for, unless the dump is empty."""
         return [column for column, count in self.present.items() if self.line_count and not count]
@@ -72,18 +78,11 @@ def load_dump(
     is_record = F.isnull(_BROKEN)
     filled = F.struct(*[(is_record & F.isnotnull(name)).alias(name) for name in fields])
     stored = materialize(condense(parsed.toDF(*fields, _BROKEN).withColumn(_FILLED, filled)))
-    line_count, broken_count, *present = stored.agg(
+    line_count, broken_count, *counts = stored.agg(
         F.count("*"), F.count(_BROKEN), *[F.count_if(F.col(_FILLED)[name]) for name in fields]
     ).first()
-    return Dump(
-        entity,
-        stored.where(is_record).drop(_BROKEN, _FILLED),
-        stored.where(~is_record).select(F.col(_BROKEN).alias("line")),
-        line_count,
-        broken_count,
-        fields,
-        dict(zip(fields, present, strict=True)),
-    )
+    present = dict(zip(fields, counts, strict=True))
+    return Dump(entity, stored, line_count, broken_count, fields, present)
 
 
 def require_fields(dumps: Iterable[Dump]) -> None:
