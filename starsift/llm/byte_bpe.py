@@ -39,7 +39,7 @@ _DATABASE_SETTINGS = {
     "temp_directory": "",
     "disabled_optimizers": "join_order,build_side_probe_side,join_filter_pushdown",
 }
-_BYTES_PER_SLICE = 2 << 20
+_BYTES_PER_SLICE = 1_300_000
 _MAX_REMEMBERED_WORDS = 500_000
 
 # The recursion visits all of a word's rows for each contraction, so its work is quadratic in the
