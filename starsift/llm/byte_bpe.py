@@ -32,6 +32,9 @@ from starsift.sources.sizing import spread
 # The pattern that the public byte-level vocabularies of about 50,000 tokens were trained with.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# Most chunks of prose are one word as they stand, which is far cheaper to test than to split them.
+_PLAIN_WORD = r"^ ?\p{L}+$"
+
 # A task has one core, and a slice needs no disk. Each join here has the side to hash on its right,
 # since DuckDB misjudges sizes inside a recursion.
 _DATABASE_SETTINGS = {
@@ -41,6 +44,7 @@ _DATABASE_SETTINGS = {
 }
 _BYTES_PER_SLICE = 1_300_000
 _MAX_REMEMBERED_WORDS = 500_000
+_TOKENS_PER_RUN = 64
 
 # The recursion visits all of a word's rows for each contraction, so its work is quadratic in the
 # word's length. The rare longer word is contracted by the same rule with a priority queue.
@@ -104,10 +108,10 @@ FROM (
 JOIN unknown USING (number)
 """
 
+# Sorting is most of the cost of an ordered aggregation, so a row holds a short run of tokens.
 DECODED_TEXTS = """
-SELECT text,
-    unhex(string_agg(coalesce(hex, error('unknown token id ' || id)), '' ORDER BY position))
-FROM positions LEFT JOIN tokens USING (id)
+SELECT text, unhex(string_agg(list_aggregate(run, 'string_agg', ''), '' ORDER BY position))
+FROM runs
 GROUP BY text
 """
 
@@ -168,23 +172,34 @@ class _Codec:
         database.execute("CREATE TABLE tokens AS SELECT id, hex(token) AS hex FROM ranks")
         database.execute("CREATE TABLE byte_tokens AS FROM tokens WHERE length(hex) = 2")
         database.execute(MERGE_TABLE)
+        self._tokens = database.sql("FROM tokens").to_arrow_table()
         self._forget()
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         return _assembled(_cut_at_spaces(texts), self._encode_chunks)
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
-        flat = ids.flatten()
-        text = np.repeat(np.arange(len(ids), dtype=np.int32), ids.value_lengths().to_numpy())
-        position = np.arange(len(flat), dtype=np.int32)
-        positions = pa.table({"text": text, "position": position, "id": flat})
-        self._database.register("positions", positions)
+        flat, ends = self._spelled(ids.flatten()), ids.value_lengths().to_numpy().cumsum()
+        cuts = np.union1d(np.arange(0, len(flat), _TOKENS_PER_RUN), ends)
+        text = np.searchsorted(ends, cuts[:-1], side="right")
+        runs = pa.table({"text": text, "position": cuts[:-1], "run": to_lists(flat, np.diff(cuts))})
+        self._database.register("runs", runs)
         decoded = dict(self._database.sql(DECODED_TEXTS).fetchall())
         return pa.array([decoded.get(row, b"") for row in range(len(ids))], pa.binary())
 
+    def _spelled(self, ids: pa.Array) -> pa.Array:
+        rows = pc.index_in(ids, self._tokens["id"])
+        if rows.null_count:
+            raise ValueError(f"unknown token id {ids.filter(rows.is_null())[0]}")
+        return self._tokens["hex"].take(rows).combine_chunks()
+
     def _encode_chunks(self, chunks: pa.Array) -> pa.ListArray:
-        split = map(self._split, chunks.to_numpy(zero_copy_only=False))
-        return _assembled(pa.array(split, pa.list_(pa.binary())), self._encode_words)
+        is_plain = pc.match_substring_regex(chunks, _PLAIN_WORD)
+        plain = to_lists(chunks.filter(is_plain).cast("binary"), np.ones(is_plain.true_count, int))
+        others = chunks.filter(pc.invert(is_plain)).to_numpy(zero_copy_only=False)
+        words = pa.concat_arrays([pa.array(map(self._split, others), plain.type), plain])
+        places = np.argsort(pc.sort_indices(is_plain).to_numpy(), kind="stable")
+        return _assembled(words.take(places), self._encode_words)
 
     def _encode_words(self, words: pa.Array) -> pa.ListArray:
         database = self._database

@@ -5,7 +5,9 @@ import random
 import duckdb
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
+import regex
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -74,9 +76,36 @@ def test_ranks_in_any_order_and_a_short_memory(monkeypatch):
             assert_like_the_library(codec, library(ranks), texts)
 
 
-def test_unknown_ids_and_incomplete_vocabularies_fail(codec):
-    with pytest.raises(duckdb.Error, match="unknown token id 99999"):
-        codec.decode(pa.array([[1, 99999]], pa.list_(pa.int32())))
+def test_every_plain_word_is_one_word_of_the_pattern():
+    characters = pa.array(chr(code) for code in range(0x110000) if not 0xD800 <= code < 0xE000)
+    letters = characters.filter(pc.match_substring_regex(characters, byte_bpe._PLAIN_WORD))
+    word = " " + "".join(letters.to_pylist())
+    assert len(word) > 100_000 and regex.findall(byte_bpe.SPLIT_PATTERN, word) == [word]
+
+
+@pytest.mark.parametrize("texts", [["only plain words"], ["1!", "word\n"], ["", ""]])
+def test_slices_with_one_kind_of_chunk(codec, encoding, texts):
+    assert_like_the_library(codec, encoding, texts)
+
+
+def test_texts_that_end_at_and_around_the_end_of_a_run(codec, encoding):
+    draw, run = random.Random(2), byte_bpe._TOKENS_PER_RUN
+    lengths = (0, run, 0, 0, run - 1, 1, run + 1, 5_000 * run, 0)
+    ids = [draw.choices(range(encoding.n_vocab), k=length) for length in lengths]
+    decoded = codec.decode(pa.array(ids, pa.list_(pa.int32())))
+    assert decoded.to_pylist() == [encoding.decode_bytes(row) for row in ids]
+
+
+@pytest.mark.parametrize("unknown", [-2, -1, 256, 301, 2**31 - 1])
+def test_unknown_ids_fail(unknown):
+    with duckdb.connect(config=byte_bpe._DATABASE_SETTINGS) as database:
+        codec = byte_bpe._Codec(BYTES | {b"ab": 300}, database)
+        assert codec.decode(pa.array([[300, 0]], pa.list_(pa.int32()))).to_pylist() == [b"ab\0"]
+        with pytest.raises(ValueError, match=f"unknown token id {unknown}"):
+            codec.decode(pa.array([[1, unknown]], pa.list_(pa.int32())))
+
+
+def test_an_incomplete_vocabulary_is_refused():
     with pytest.raises(ValueError, match="every byte"):
         byte_bpe.Vocabulary({b"a": 0})
 
