@@ -52,13 +52,27 @@ _MAX_QUERIED_WORD_BYTES = 128
 
 # A token's id is its rank, and any two tokens that spell a third merge into it.
 MERGE_TABLE = """
-CREATE TABLE merges AS
+CREATE TABLE all_merges AS
 SELECT head.id::BIGINT << 32 | tail.id AS pair, whole.id AS merged
 FROM (SELECT id, hex, unnest(range(2, length(hex), 2)) AS cut FROM tokens) whole
 JOIN tokens head ON head.hex = whole.hex[:cut]
 JOIN tokens tail ON tail.hex = whole.hex[cut + 1:]
 """
 
+# A merge applies only if its token's first and last three bytes occur in the words. The recursion
+# hashes the merge table at every step, so it pays to leave the other merges out.
+USABLE_MERGES = """
+CREATE OR REPLACE TABLE merges AS
+WITH triples AS MATERIALIZED (
+    SELECT DISTINCT substr(hex, start, 6)
+    FROM (SELECT hex, unnest(range(1, length(hex) - 4, 2)) AS start FROM unknown)
+)
+FROM all_merges SEMI JOIN (
+    SELECT id AS merged FROM tokens
+    WHERE length(hex) < 6 OR (hex[:6] IN (FROM triples) AND hex[-6:] IN (FROM triples))
+) USING (merged)
+"""
+
 NEW_WORDS = """
 FROM words ANTI JOIN (SELECT number FROM known JOIN words USING (word)) USING (number)
 """
@@ -222,6 +236,7 @@ class _Codec:
         database.execute("INSERT INTO known SELECT word, ids FROM ready")
         database.register("rest", words.filter(pc.invert(direct)))
         database.execute("CREATE OR REPLACE TABLE unknown AS SELECT *, hex(word) AS hex FROM rest")
+        database.execute(USABLE_MERGES)
         database.execute(ENCODED_WORDS)
 
     def _forget(self) -> None:
