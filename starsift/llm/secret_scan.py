@@ -62,18 +62,23 @@ _DETECTORS = (
 )
 _SCOPE_BREAK = re.compile(r"\n[ \t]*(?:\[[^\]\n]+\][ \t]*|-{3,}[ \t]*)?\r?(?=\n)")
 
-_PART = pa.struct({"kind": pa.string(), **dict.fromkeys(("scope", "start", "end"), pa.int32())})
-_PARTS_PER_TEXT = "doc_id long, parts array<struct<kind string, scope int, start int, end int>>"
+_PLACES = ("scope", "start", "end", "match_start")
+_PART = pa.struct({"kind": pa.string(), **dict.fromkeys(_PLACES, pa.int32())})
+_PARTS_PER_TEXT = (
+    "doc_id long, parts array<struct<kind string, scope int, start int, end int, match_start int>>"
+)
 
 
 def find_secrets(docs: DataFrame, reach: int = 256) -> DataFrame:
     """``(doc_id, spans)`` for every row, by a scan of its whole text.
 
-    A span is ``(kind, start, end, linked)`` in code points, the end exclusive. ``linked`` tells
-    whether a complementary part lies in its scope with at most ``reach`` code points in between;
-    only :data:`STRONG_KINDS` are reported without. Spans may overlap, and are ordered by start and
-    then as in :data:`KINDS`. A null or empty text has none. Every row is scanned by itself, so
-    repeated rows repeat in the result, and rows that share an id never confirm each other's parts.
+    A span is ``(kind, start, end, linked, match_start)`` in code points, the end exclusive. It
+    covers the value; its whole match, with the name of an assignment, begins at ``match_start``.
+    ``linked`` tells whether a complementary part lies in its scope with at most ``reach`` code
+    points in between; only :data:`STRONG_KINDS` are reported without. Spans may overlap, and are
+    ordered by start and then as in :data:`KINDS`. A null or empty text has none. Every row is
+    scanned by itself, so repeated rows repeat in the result, and rows that share an id never
+    confirm each other's parts.
     """
     if reach < 1:
         raise ValueError("reach must be positive")
@@ -82,7 +87,7 @@ def find_secrets(docs: DataFrame, reach: int = 256) -> DataFrame:
 
     parts = _with_links(scanned.select("row", "doc_id", F.inline("parts")), reach)
     precedence = F.array_position(F.lit(list(KINDS)), F.col("kind")).alias("precedence")
-    span = F.struct("kind", "start", "end", "linked").alias("span")
+    span = F.struct("kind", "start", "end", "linked", "match_start").alias("span")
     reported = F.col("linked") | F.col("kind").isin(*STRONG_KINDS)
     listed = F.sort_array(F.collect_list(F.when(reported, F.struct("start", precedence, span))))
     found = parts.groupBy("row", "doc_id").agg(listed["span"].alias("spans")).drop("row")
@@ -130,16 +135,16 @@ def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _parts(text: str, detectors: Sequence[Detector]) -> list[tuple]:
     """A text's candidate parts. A weak one that only restates a strong one is left out."""
-    found = set()
+    found = {}
     for detector in detectors:
         pattern = re.compile(detector.pattern, re.ASCII)
         for match in pattern.finditer(text):
             if detector.accepts(match[pattern.groups]):
-                found.add((detector.kind, match.span(pattern.groups)))
+                found.setdefault((detector.kind, match.span(pattern.groups)), match.start())
     strong = {span for kind, span in found if kind in STRONG_KINDS}
     breaks = [match.end() for match in _SCOPE_BREAK.finditer(text)]
     return [
-        (kind, bisect.bisect(breaks, span[0]), *span)
+        (kind, bisect.bisect(breaks, span[0]), *span, found[kind, span])
         for kind, span in sorted(found)
         if kind in STRONG_KINDS or span not in strong
     ]

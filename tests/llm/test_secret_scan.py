@@ -73,7 +73,7 @@ def test_strong_kinds_match_their_plain_patterns(spark, documents, tmp_path):
     expected = []
     for doc_id, text in enumerate(texts):
         found = sorted(
-            (match.start(pattern.groups), place, f"{kind}:%d:%d" % match.span(pattern.groups))
+            (match.start(), place, f"{kind}:%d:%d" % match.span())
             for place, (kind, (pattern, least)) in enumerate(plain.items())
             for match in pattern.finditer(text)
             if len(match[pattern.groups]) >= least
@@ -86,6 +86,15 @@ def test_strong_kinds_match_their_plain_patterns(spark, documents, tmp_path):
     assert_same_rows(result.drop("spans", "n_linked"), expected)
 
 
+def test_a_listed_assignment_includes_its_name(spark, documents, tmp_path):
+    texts = [f"é token = '{HEX}'", "user=sam secret=madeup!"]
+    documents(texts).write.parquet(str(tmp_path / "documents.parquet"))
+    assert_same_rows(
+        queries.document_secrets(spark, str(tmp_path)).select("doc_id", "spans"),
+        [(0, "assign:2:35,hex:11:35"), (1, "login:5:8,assign:9:22,passphrase:16:23")],
+    )
+
+
 def test_odd_rows_and_empty_tables(odd_docs, no_docs):
     assert_same_rows(find_secrets(odd_docs), [(row[0], []) for row in ODD_DOCUMENTS])
     assert find_secrets(no_docs).isEmpty()
