@@ -1,22 +1,22 @@
 """Fitting non-negative user and business factors by alternating least squares.
 
-MLlib's ALS needs all ratings of an id in one task, which the busiest business outgrows. Here each
-half-step is a salted join and an aggregation instead. The start follows from the ids and the seed,
-so the factors are the same, up to rounding, at any size, partitioning or tuning.
+MLlib's ALS needs all ratings of an id in one task, which the busiest business outgrows. Here the
+ratings stay in blocks, and a half-step sends each block the factors that it needs, or for a busy id
+their sums. The start follows from the ids and the seed, so the factors are the same, up to
+rounding, at any size, partitioning or tuning.
 """
 
 import contextlib
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starsift.concurrency import once, run_concurrently
-from starsift.functions.ratings import KINDS
-from starsift.models.least_squares import best_factors
+from starsift.models.least_squares import refit_rule
 from starsift.models.ratings import index_ids
-from starsift.operators.joins import hot_keys, repeated_lookup
+from starsift.operators.blocks import Blocks, in_tiles
 from starsift.sources.scratch import materialize, release
 
 # Losing an executor repeats at most this many iterations.
@@ -41,13 +41,10 @@ DEFAULT_FACTORIZATION = Factorization()
 
 
 class Factorizer:
-    """Stored training ratings that are ready for any number of fits; see :func:`prepared`.
+    """Stored training ratings that are ready for any number of fits; see :func:`prepared`."""
 
-    ``joins`` has, for each kind, a function that joins the ratings to a table of that kind's ids.
-    """
-
-    def __init__(self, ratings: DataFrame, joins: Mapping[str, Callable[[DataFrame], DataFrame]]):
-        self.ratings, self.joins = ratings, joins
+    def __init__(self, ratings: DataFrame, users: Blocks, businesses: Blocks):
+        self.ratings, self.users, self.businesses = ratings, users, businesses
         self.index = once(lambda: materialize(index_ids(ratings)))
         self.size = once(ratings.count)
 
@@ -56,42 +53,38 @@ class Factorizer:
         index, businesses = run_concurrently(
             self.ratings.sparkSession, self.index, lambda: self._business_factors(settings)
         )
-        users = self._refit("user", self._rated_with("business", businesses), settings)
+        refit = refit_rule(settings.rank, settings.reg)
+        users = self.users.receive(refit, self.businesses.send(refit, businesses))
         factors = users.withColumn("kind", F.lit("user"))
         factors = factors.union(businesses.withColumn("kind", F.lit("business")))
-        fitted = materialize(index.join(factors, ["kind", "id"]))
+        fitted = materialize(index.join(factors.toDF("id", "factor", "kind"), ["kind", "id"]))
         release(businesses)
         return fitted
 
     def _business_factors(self, settings: Factorization) -> DataFrame:
-        """The stored ``(id, factor)`` of the businesses in the last iteration."""
-        draws = [F.hash("user_id", F.lit(settings.seed), F.lit(i)) for i in range(settings.rank)]
-        rated = self.ratings.withColumn("fixed", F.array(*[draw / 2**32 + 0.5 for draw in draws]))
+        """The businesses with their factors of the last iteration, as stored ``(node, state)``."""
+        refit = refit_rule(settings.rank, settings.reg)
+        draws = [F.hash("node", F.lit(settings.seed), F.lit(i)) for i in range(settings.rank)]
+        start = F.array(*[draw / 2**32 + 0.5 for draw in draws])
+        from_users = self.users.send(refit, self.users.nodes().withColumn("state", start))
         written = []
         for remaining in reversed(range(settings.iterations)):
-            businesses = self._refit("business", rated, settings)
             if remaining % _ITERATIONS_PER_WRITE == 0:
-                businesses = materialize(businesses)
+                businesses = materialize(self.businesses.receive(refit, from_users))
                 release(*written)
                 written = [businesses]
-            users = self._refit("user", self._rated_with("business", businesses), settings)
-            rated = self._rated_with("user", users)
+                from_businesses = self.businesses.send(refit, businesses)
+            else:
+                from_businesses = self.businesses.relay(refit, from_users)
+            from_users = self.users.relay(refit, from_businesses)
         return businesses
 
-    def _rated_with(self, kind: str, factors: DataFrame) -> DataFrame:
-        return self.joins[kind](factors.toDF(f"{kind}_id", "fixed"))
-
-    def _refit(self, kind: str, rated: DataFrame, settings: Factorization) -> DataFrame:
-        by_id = rated.withColumnRenamed(f"{kind}_id", "id")
-        busy = hot_keys(self.ratings, f"{kind}_id")
-        return best_factors(by_id, settings.rank, settings.reg, busy)
-
 
 @contextlib.contextmanager
 def prepared(ratings: DataFrame) -> Iterator[Factorizer]:
-    """Store the ratings and place them once per side, so that a join moves only the factors."""
+    """Store the ratings and place them once per side, so that a fit moves only the factors."""
     stored = materialize(ratings.select("user_id", "business_id", "stars"))
+    links = stored.selectExpr("user_id AS source", "business_id AS target", "stars", "1D AS times")
     with contextlib.ExitStack() as placed:
         placed.callback(release, stored)
-        joins = [placed.enter_context(repeated_lookup(stored, f"{kind}_id")) for kind in KINDS]
-        yield Factorizer(stored, dict(zip(KINDS, joins, strict=True)))
+        yield Factorizer(stored, *placed.enter_context(in_tiles(links)))

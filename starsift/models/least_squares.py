@@ -16,6 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from starsift.operators.arrays import in_blocks, ship_with_tasks, to_matrix, to_vectors
+from starsift.operators.blocks import Rule
 
 ship_with_tasks(__name__)
 
@@ -24,6 +25,29 @@ _NEGLIGIBLE = 1e-12
 _BOLD_EXCHANGES = 8
 
 
+def refit_rule(rank: int, reg: float) -> Rule:
+    """:func:`best_factors` for ratings that stay in blocks, as links of ``(stars, times)``."""
+    rows, columns = np.triu_indices(rank)
+
+    def terms(fixed: np.ndarray, weights: np.ndarray) -> Iterator[np.ndarray]:
+        stars, times = weights
+        weighted = fixed * times
+        yield times
+        yield from fixed * stars
+        yield from (weighted[i] * fixed[j] for i, j in zip(rows, columns, strict=True))
+
+    def update(sums: np.ndarray, _own: np.ndarray, _constants: np.ndarray) -> np.ndarray:
+        factors = []
+        for start in range(0, sums.shape[1], _ROWS_AT_ONCE):
+            some = sums.T[start : start + _ROWS_AT_ONCE]
+            means, quadratic = some[:, 1:] / some[:, :1], np.empty((len(some), rank, rank))
+            quadratic[:, rows, columns] = quadratic[:, columns, rows] = means[:, rank:]
+            factors.append(_nonnegative_minimum(quadratic + reg * np.eye(rank), means[:, :rank]))
+        return np.concatenate(factors).T
+
+    return Rule(terms, update, shown=rank)
+
+
 def best_factors(rated: DataFrame, rank: int, reg: float, busy: Collection[str] = ()) -> DataFrame:
     """``(id, factor)`` from ``(id, stars, fixed)`` rows; ``busy`` ids change only the plan."""
     terms = rated.selectExpr("id", "concat(fixed, array(stars, 1D)) AS terms")

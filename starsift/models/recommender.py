@@ -17,7 +17,7 @@ from starsift.models.factorization import DEFAULT_FACTORIZATION, Factorization,
 from starsift.models.ratings import with_both_sides
 from starsift.operators.evaluation import regression_measures
 from starsift.sources import filesystem
-from starsift.sources.scratch import materialize
+from starsift.sources.scratch import materialize, release, short_lived_shuffles
 from starsift.sources.versioned import VersionedTable
 
 TUNING_RANKS = (5, 10)
@@ -111,7 +111,9 @@ def tune(
     validation = materialize(validation)
 
     def run(settings: Factorization) -> Trial:
-        measured = RatingModel(factorizer.fit(settings)).evaluate(validation).first()
+        factors = factorizer.fit(settings)
+        measured = RatingModel(factors).evaluate(validation).first()
+        release(factors)
         return Trial(settings.rank, settings.reg, factorizer.size(), measured.n, measured.rmse)
 
     grid = [
@@ -119,8 +121,9 @@ def tune(
         for rank in sorted(ranks)
         for reg in sorted(penalties)
     ]
-    with prepared(fit) as factorizer:
+    with prepared(fit) as factorizer, short_lived_shuffles(fit.sparkSession):
         trials = map_concurrently(fit.sparkSession, run, grid)
+    release(validation)
     return sorted(trials, key=lambda trial: math.inf if trial.rmse is None else trial.rmse)
 
 

@@ -4,13 +4,14 @@ import contextlib
 import importlib
 import io
 import math
+import uuid
 from collections.abc import Callable, Iterable, Sequence
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -93,3 +94,19 @@ def plan_of(frame: DataFrame) -> str:
 def files_in(folder: Path | str) -> dict[Path, int]:
     """Every file under a folder with the time it was last changed."""
     return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*") if path.is_file()}
+
+
+def shuffled_by(spark: SparkSession, action: Callable[[], object]) -> tuple[int, int]:
+    """The rows and the bytes that the jobs of ``action`` write to shuffles."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    jobs = [tracker.getJobInfo(job) for job in tracker.getJobIdsForGroup(group)]
+    numbers = {stage for job in jobs for stage in job.stageIds}
+    stages = [store.lastStageAttempt(stage) for stage in numbers if tracker.getStageInfo(stage)]
+    return sum(s.shuffleWriteRecords() for s in stages), sum(s.shuffleWriteBytes() for s in stages)
