@@ -9,9 +9,11 @@ import itertools
 import math
 import sys
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starsift.operators.blocks import Rule, in_tiles
 from starsift.operators.joins import hot_keys, lookup, repeated_lookup, salted_join
 from starsift.sources.scratch import materialize, release
 
@@ -85,37 +87,33 @@ def solve_on_graph(
     relative to the largest value if that is over 1.
 
     Sweeps are Jacobi steps with momentum (Golub and Varga, 1961), which need a third as many as
-    plain ones. A sweep is one join and one aggregation: a node keeps its own state by sending it
-    along a loop to itself.
+    plain ones. The edges stay in blocks, so a sweep shuffles only the nodes' packed values.
     """
     momentum = 2 / (1 + math.sqrt(1 - dominance**2))
-    loops = nodes.select(
-        F.col("node").alias("source"), F.col("node").alias("target"), "scale", "constant"
-    )
-    system = materialize(edges.unionByName(loops, allowMissingColumns=True))
-    state = nodes.selectExpr("node AS source", "0D AS value", "0D AS earlier")
-
-    # Only a node's loop has a scale and a constant, and only the other edges have a weight.
-    residual = F.expr("sum(nvl(weight * value, constant - scale * value)) / max(scale)")
-    value, earlier = (F.expr(f"max(if(source = target, {c}, NULL))") for c in ("value", "earlier"))
-    node = F.col("target").alias("source")
-    sweep = [
-        (earlier + momentum * (value + residual - earlier)).alias("value"),
-        value.alias("earlier"),
-        residual.alias("residual"),
-    ]
+
+    def update(sums: np.ndarray, own: np.ndarray, constants: np.ndarray) -> np.ndarray:
+        (value, earlier), (scale, constant) = own, constants
+        residual = (sums[0] + constant - scale * value) / scale
+        return np.array([earlier + momentum * (value + residual - earlier), value, residual])
+
+    sweep = Rule(np.multiply, update, shown=1, kept=2)
+    one_way = edges.where(F.col("source") < F.col("target"))
+    links = materialize(one_way.select("source", "target", "weight"))
+    states = nodes.selectExpr("node", "array(0D, 0D) AS state")
+    value, residual = F.col("state")[0], F.col("state")[2]
 
     # Even without momentum, this many sweeps would reach the precision of a double.
     most_sweeps = math.ceil(math.log(sys.float_info.epsilon, dominance))
-    with repeated_lookup(system, "source") as along_edges:
+    with in_tiles(links, nodes.select("node", "scale", "constant")) as (blocks,):
+        release(links)
         for _ in range(0, most_sweeps, _SWEEPS_PER_WRITE):
-            written = state
-            for _ in range(_SWEEPS_PER_WRITE):
-                state = along_edges(state).groupBy(node).agg(*sweep)
-            state = materialize(state)
+            messages = blocks.send(sweep, states)
+            for _ in range(_SWEEPS_PER_WRITE - 1):
+                messages = blocks.relay(sweep, messages)
+            written, states = states, materialize(blocks.receive(sweep, messages))
             release(written)
-            extremes = state.agg(F.max(F.abs("residual")), F.max(F.abs("value")))
-            worst, largest = extremes.fillna(0).first()
+            extremes = states.agg(F.max(F.abs(residual)), F.max(F.abs(value)))
+            worst, largest = extremes.toDF("worst", "largest").fillna(0).first()
             if worst / (1 - dominance) <= tolerance * max(largest, 1):
-                return state.select(F.col("source").alias("node"), "value")
+                return states.select("node", value.alias("value"))
     raise ArithmeticError(f"a residual of {worst:g} is left after {most_sweeps} sweeps")

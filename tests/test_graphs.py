@@ -8,7 +8,7 @@ import pytest
 from starsift.operators import graphs
 from starsift.plans import recommending, users, users_sql
 from tests import odd_tables
-from tests.support import assert_same_rows, rows_of, run_sql
+from tests.support import assert_same_rows, rows_of, run_sql, shuffled_by
 
 USER_IDS = sorted({profile[0] for profile in odd_tables.USER_PROFILES} - {None})
 
@@ -65,6 +65,18 @@ def test_biases_minimise_the_penalised_error(spark, odd_dir):
     assert_same_rows(recommending.rating_biases(spark, odd_dir), expected)
 
 
+def test_sweeps_shuffle_no_row_per_node_or_link(spark):
+    nodes = spark.range(2_001).selectExpr("id AS node", "4D AS scale", "2D AS constant")
+    ring = spark.range(2_000).selectExpr("id source", "(id + 1) % 2000 target", "1D weight")
+
+    def solve():
+        values = graphs.solve_on_graph(nodes, graphs.both_directions(ring), dominance=0.5)
+        assert_same_rows(values, [*[(node, 1.0) for node in range(2_000)], (2_000, 0.5)])
+
+    rows, _ = shuffled_by(spark, solve)
+    assert 0 < rows < 8 * 2_000
+
+
 def test_a_system_that_does_not_contract_is_reported(frame):
     nodes = frame([(1, 1.0, 1.0), (2, 1.0, 1.0)], "node long, scale double, constant double")
     edges = graphs.both_directions(frame([(1, 2, 3.0)], "source long, target long, weight double"))
