@@ -9,11 +9,18 @@ from starsift.analytics.cities import business_cities
 from starsift.functions import text
 from starsift.functions.columns import all_present, ordering, stacked, sum_or_zero
 from starsift.functions.ratings import polarity
-from starsift.operators.joins import hot_keys_from_counts, lookup, salted_join, salted_repartition
+from starsift.operators.joins import (
+    hot_keys,
+    hot_keys_from_counts,
+    keys_fit_broadcast,
+    lookup,
+    salted_join,
+    salted_repartition,
+)
 from starsift.operators.ranking import top_k_per_group
 from starsift.sources.literals import literal_frame
 from starsift.sources.scratch import materialize
-from starsift.sources.sizing import is_small, shuffle_partitions, spread
+from starsift.sources.sizing import in_small_parts, is_small, shuffle_partitions, spread
 
 # A sketch of this size has 16,384 counters, and is off by under 1/4,680 of the words it has seen.
 _SKETCH_ITEMS = 12_288
@@ -159,15 +166,25 @@ def business_keywords(
         .select("token", F.log((F.lit(text_count) + 1) / (F.col("rows") + 1)).alias("idf"))
     )
 
+    def counted(placed: DataFrame) -> DataFrame:
+        found = placed.select("business_id", F.explode(tokens).alias("token"))
+        return found.groupBy("business_id", "token").count()
+
     # Shuffling a business's texts together is far cheaper than shuffling their scattered tokens.
-    counts = (
-        salted_repartition(reviews.where(all_present("business_id")), "business_id")
-        .select("business_id", F.explode(tokens).alias("token"))
-        .groupBy("business_id", "token")
-        .count()
-    )
-    hot = {} if is_small(frequencies) else hot_keys_from_counts(frequencies)
-    scored = salted_join(counts, weights, "token", left_hot=hot).select(
+    # Only a busy business is split over tasks, so only its counts need a second shuffle.
+    described = texts.where(all_present("business_id"))
+    busy = hot_keys(reviews.where(all_present("business_id")), "business_id")
+    is_busy = F.col("business_id").isin(*busy)
+    counts = counted(in_small_parts(described.where(~is_busy), "business_id"))
+    if busy:
+        counts = counts.union(counted(salted_repartition(described.where(is_busy), "business_id")))
+
+    if not is_small(texts) and keys_fit_broadcast(weights, "token"):
+        weighted = counts.join(F.broadcast(weights), "token")
+    else:
+        hot = {} if is_small(frequencies) else hot_keys_from_counts(frequencies)
+        weighted = salted_join(counts, weights, "token", left_hot=hot)
+    scored = weighted.select(
         "business_id", "token", "count", (F.col("count") * F.col("idf")).alias("score")
     )
     order = [F.round("score", _SCORE_DECIMALS).desc(), F.asc("token")]
