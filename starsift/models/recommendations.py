@@ -33,7 +33,7 @@ def recommend(
     found = top_inner_products(
         tastes.toDF("query", "vector"),
         of_kind(model.factors, "business", "factor").toDF("item", "vector"),
-        rated.select(*_PAIR).distinct().toDF("query", "item"),
+        rated.select(*_PAIR).toDF("query", "item"),
         k,
     )
     return found.toDF("user_id", "rank", "business_id", "score")

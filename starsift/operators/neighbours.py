@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from starsift.concurrency import run_concurrently
 from starsift.functions.columns import ordering
 from starsift.operators.arrays import in_blocks, ship_with_tasks, to_lists, to_matrix
-from starsift.operators.joins import HotKeys, rows_per_shard, salted_join
+from starsift.operators.joins import HotKeys, filter_by_keys, rows_per_shard, salted_join
 from starsift.operators.ranking import top_k_per_group
 from starsift.operators.vector_index import CellIndex, by_length, by_pivot
 from starsift.sources.literals import literal_frame
@@ -47,14 +47,32 @@ def top_inner_products(
     """Each query's ``k`` best items, as ``(query, rank, item, score)``; the smaller id wins a tie.
 
     ``queries`` has ``(query, vector)`` and ``items`` has ``(item, vector)``, with unique string ids
-    and arrays of doubles. ``excluded`` lists distinct ``(query, item)`` pairs to pass over. A query
-    asks for one more item per exclusion, so its exclusions never have to fit in one row.
+    and arrays of doubles. ``excluded`` lists ``(query, item)`` pairs to leave out. Each pass takes
+    those that it can meet: the first those of the longest items, the second those of the queries
+    that are left. A query asks for one more item for each, so they never have to fit in one row.
     """
     index, placed = by_length(items, cell_size)
-    excluded = materialize(excluded)
-    counted = queries.join(excluded.groupBy("query").count(), "query", "left")
-    asking = counted.select("query", "vector", (k + F.coalesce("count", F.lit(0))).alias("wanted"))
-    return _search(asking, placed, index, k, excluded)
+    # Twice the items wanted leave a floor to all queries but those that exclude most of them.
+    leading = index.leading(2 * k)
+    plans = queries.select(
+        "query",
+        "vector",
+        F.lit(k).cast("long").alias("wanted"),
+        F.lit(leading).cast("array<long>").alias("cells"),
+        F.lit(-math.inf).alias("floor"),
+    )
+    blocks = _ItemBlocks(placed, index)
+
+    def scored(plans: DataFrame, within: DataFrame, key: str) -> DataFrame:
+        met = materialize(filter_by_keys(excluded, within, key).distinct())
+        counted = plans.join(met.groupBy("query").count(), "query", "left")
+        asking = counted.withColumn("wanted", k + F.coalesce("count", F.lit(0))).drop("count")
+        found = blocks.score(materialize(asking.sortWithinPartitions("cells")))
+        return found.join(met, ["query", "item"], "anti")
+
+    first = materialize(_best(scored(plans, placed.where(F.col("cell").isin(leading)), "item"), k))
+    replanned = _replanned(plans, first, index, k)
+    return _best(first.drop("rank").unionByName(scored(replanned, replanned, "query")), k)
 
 
 def nearest_directions(
@@ -69,39 +87,32 @@ def nearest_directions(
     index, placed = by_pivot(items, cell_size)
     wanted = F.lit(k).cast("long").alias("wanted")
     queries = placed.select(F.col("item").alias("query"), "vector", wanted)
-    return _search(queries, placed, index, k, exact=exact)
-
-
-def _search(
-    queries: DataFrame,
-    placed: DataFrame,
-    index: CellIndex,
-    k: int,
-    excluded: DataFrame | None = None,
-    exact: bool = True,
-) -> DataFrame:
     plans = queries.mapInArrow(functools.partial(_first_cells, index), _PLAN_SCHEMA)
     blocks, planned = run_concurrently(
-        queries.sparkSession, lambda: _ItemBlocks(placed, index), lambda: materialize(plans)
+        items.sparkSession, lambda: _ItemBlocks(placed, index), lambda: materialize(plans)
     )
-
-    def scored(plans: DataFrame) -> DataFrame:
-        found = blocks.score(plans)
-        return found if excluded is None else found.join(excluded, ["query", "item"], "anti")
-
-    def best(found: DataFrame) -> DataFrame:
-        return top_k_per_group(found, ["query"], ordering("-score", "item"), k)
-
-    if not exact:
-        return best(scored(planned))
-    first = materialize(best(scored(planned)))
-
-    # A query that found fewer than k items has already seen every cell.
-    floors = first.where(F.col("rank") == k).select("query", F.col("score").alias("floor"))
-    floored = planned.drop("floor").join(floors, "query").sortWithinPartitions("cells")
-    remaining = floored.mapInArrow(functools.partial(_remaining_cells, index), floored.schema)
-    replanned = materialize(remaining.where(F.size("cells") > 0))
-    return best(first.drop("rank").unionByName(scored(replanned)))
+    first = _best(blocks.score(planned), k)
+    # With fewer than k items, every query has already seen them all.
+    if not exact or index.sizes.sum() < k:
+        return first
+    first = materialize(first)
+    replanned = _replanned(planned, first, index, k)
+    return _best(first.drop("rank").unionByName(blocks.score(replanned)), k)
+
+
+def _best(found: DataFrame, k: int) -> DataFrame:
+    return top_k_per_group(found, ["query"], ordering("-score", "item"), k)
+
+
+def _replanned(plans: DataFrame, first: DataFrame, index: CellIndex, k: int) -> DataFrame:
+    """The stored plans of the second pass. A query that is short of ``k`` items has no floor."""
+    floors = first.where(F.col("rank") == k).select("query", "score")
+    floor = F.coalesce("score", F.lit(-math.inf))
+    floored = plans.join(floors, "query", "left").withColumn("floor", floor).drop("score")
+    remaining = floored.sortWithinPartitions("cells").mapInArrow(
+        functools.partial(_remaining_cells, index), _PLAN_SCHEMA
+    )
+    return materialize(remaining.where(F.size("cells") > 0))
 
 
 class _ItemBlocks:

@@ -54,6 +54,10 @@ class LengthBands:
     sizes: np.ndarray
     lengths: np.ndarray
 
+    def leading(self, wanted: int) -> list[int]:
+        """The promising cells, which are the same for every query that wants as many items."""
+        return np.flatnonzero(self.promising(np.empty((1, 0)), np.array([wanted]))).tolist()
+
     def promising(self, queries: np.ndarray, wanted: np.ndarray) -> np.ndarray:
         return self.sizes.cumsum() - self.sizes < wanted[:, None]
 

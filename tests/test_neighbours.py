@@ -5,7 +5,9 @@ import pytest
 
 from starsift.operators.neighbours import nearest_directions, top_inner_products
 from starsift.operators.vector_index import by_length, by_pivot
-from tests.support import assert_same_rows
+from starsift.sources.scratch import materialize
+from starsift.sources.sizing import SMALL_INPUT_SETTING
+from tests.support import assert_same_rows, shuffled_by
 
 
 def vectors(prefix, count, seed, signed):
@@ -52,6 +54,28 @@ def test_search_is_exact_with_copies_zeros_and_exclusions(frame, cell_size, sign
     assert_same_rows(found, brute_force(queries, items, 10, excluded))
 
 
+def test_exclusions_that_no_search_can_meet_are_not_shuffled(spark, frame, configure):
+    configure({SMALL_INPUT_SETTING: -1, "spark.sql.autoBroadcastJoinThreshold": 1})
+    queries = {f"q{n}": [1.0, 1.0 + n / 100] for n in range(100)}
+    items = {f"i{n}": [0.99**n, 0.99**n] for n in range(1_000)}
+    pairs = [(query, f"i{n}") for query in queries for n in (3, 3, *range(500, 1_000))]
+    found = []
+
+    def search():
+        best = top_inner_products(
+            frame(queries.items(), "query string, vector array<double>"),
+            frame(items.items(), "item string, vector array<double>"),
+            materialize(frame(pairs, "query string, item string")),
+            k=10,
+            cell_size=64,
+        )
+        found.extend(map(tuple, best.collect()))
+
+    rows, _ = shuffled_by(spark, search)
+    assert_same_rows(found, brute_force(queries, items, 10, set(pairs)))
+    assert rows < len(pairs) / 4
+
+
 @pytest.mark.parametrize(("cell_size", "signed"), [(3, True), (25, False)])
 def test_nearest_directions_are_exact_with_copies_and_zeros(frame, at_scale, cell_size, signed):
     items = directions(vectors("i", 400, 3, signed))
