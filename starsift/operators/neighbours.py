@@ -34,6 +34,7 @@ _ITEMS_PER_BLOCK = 4_096
 _ROWS_PER_PROBE = 16
 # How far a score from a matrix product may be from the same score summed on its own.
 _SCORE_SLACK = 1e-9
+_LEAST_COSINE = -1.0
 _PLAN_SCHEMA = "query string, vector array<double>, wanted long, cells array<long>, floor double"
 _PROBE_SCHEMA = (
     "cell long, "
@@ -82,12 +83,11 @@ def nearest_directions(
 
     ``items`` has ``(item, vector)`` with unique string ids and vectors of length 1 or 0. In ten
     dimensions the bounds of an ``exact`` search rule out little. Without it, only a fixed number of
-    cells are scored, so the work per item grows with the square root of their number.
+    cells are scored, so the work per item grows with the square root of their number. Either way an
+    item starts with a floor from those stored beside it, so that most cells return nothing for it.
     """
     index, placed = by_pivot(items, cell_size)
-    wanted = F.lit(k).cast("long").alias("wanted")
-    queries = placed.select(F.col("item").alias("query"), "vector", wanted)
-    plans = queries.mapInArrow(functools.partial(_first_cells, index), _PLAN_SCHEMA)
+    plans = placed.mapInArrow(functools.partial(_first_cells, index, k), _PLAN_SCHEMA)
     blocks, planned = run_concurrently(
         items.sparkSession, lambda: _ItemBlocks(placed, index), lambda: materialize(plans)
     )
@@ -150,13 +150,28 @@ class _ItemBlocks:
         return {block: tasks for cell, tasks in crowded for block in self.blocks_of[cell]}
 
 
-def _first_cells(index: CellIndex, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Give each query its promising ``cells`` and no ``floor``."""
-    for block in in_blocks(batches):
-        mask = index.promising(to_matrix(block["vector"]), block["wanted"].to_numpy())
-        cells = to_lists(mask.nonzero()[1], mask.sum(axis=1))
-        floors = pa.repeat(-math.inf, len(block))
-        yield block.append_column("cells", cells).append_column("floor", floors)
+def _first_cells(
+    index: CellIndex, k: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Plan the search for each of the directions, which come sorted by their ``cell``.
+
+    Its ``floor`` is the k-th best cosine among the rows around it that lie in its promising cells.
+    Those are candidates too, so nothing below that floor could be among the results.
+    """
+    for batch in in_blocks(batches, _ITEMS_PER_BLOCK):
+        around, homes = to_matrix(batch["vector"]), batch["cell"].to_numpy()
+        for block in in_blocks([batch]):
+            vectors, wanted = to_matrix(block["vector"]), np.full(len(block), k)
+            mask, floors = index.promising(vectors, wanted), np.full(len(block), _LEAST_COSINE)
+            if k <= len(around):
+                cosines = np.where(mask[:, homes], vectors @ around.T, _LEAST_COSINE)
+                floors = np.partition(cosines, -k, axis=1)[:, -k]
+            mask &= index.reachable(vectors, floors)
+            cells = to_lists(mask.nonzero()[1], mask.sum(axis=1))
+            yield pa.record_batch(
+                [block["item"], block["vector"], wanted, cells, floors],
+                names=["query", "vector", "wanted", "cells", "floor"],
+            )
 
 
 def _remaining_cells(
@@ -202,9 +217,9 @@ def _best_pairs(
     queries: np.ndarray, items: np.ndarray, wanted: np.ndarray, floors: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Row numbers of the queries and items, and scores. The earlier item wins a tie."""
-    estimates = queries @ items.T
-    if np.isinf(floors).all():
-        floors = np.sort(estimates, axis=1)[np.arange(len(queries)), -wanted.clip(1, len(items))]
+    estimates, floors = queries @ items.T, floors.copy()
+    low = np.flatnonzero((estimates >= floors[:, None]).sum(axis=1) > wanted)
+    floors[low] = np.sort(estimates[low], axis=1)[np.arange(len(low)), -wanted[low]]
     query, item = np.nonzero(estimates >= (floors - _SCORE_SLACK * (1 + abs(floors)))[:, None])
 
     # A product's last digits depend on the position in the block, so ties need pairwise scores.

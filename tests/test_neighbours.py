@@ -83,6 +83,33 @@ def test_nearest_directions_are_exact_with_copies_and_zeros(frame, at_scale, cel
     assert_same_rows(nearest_directions(table, 10, cell_size), brute_force(items, items, 10, set()))
 
 
+def test_the_searched_cells_pass_on_little_more_than_their_best(spark, frame, configure):
+    configure(
+        {
+            "spark.sql.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        }
+    )
+    matrix = abs(np.random.default_rng(8).normal(size=(3_000, 6)))
+    matrix /= np.linalg.norm(matrix, axis=1, keepdims=True)
+    items = [(str(number), vector) for number, vector in enumerate(matrix.tolist())]
+    table, found = frame(items, "item string, vector array<double>"), []
+    rows, _ = shuffled_by(
+        spark, lambda: found.extend(nearest_directions(table, 10, exact=False).collect())
+    )
+
+    index, placed = by_pivot(table)
+    cells = np.array(sorted(placed.selectExpr("int(item)", "cell").collect()))[:, 1]
+    searched = index.promising(matrix, np.full(len(matrix), 10))[:, cells]
+    expected = [
+        (str(query), rank, str(item), cosines[item])
+        for query, cosines in enumerate(np.where(searched, matrix @ matrix.T, -1))
+        for rank, item in enumerate(np.argsort(-cosines)[:10], start=1)
+    ]
+    assert_same_rows([*map(tuple, found)], expected)
+    assert rows < 3 * len(expected)
+
+
 def test_cells_of_several_blocks_are_searched_whole(frame, at_scale):
     items = directions(vectors("i", 20_000, 4, True))
     queries = dict(list(vectors("q", 12, 5, True).items())[3:])
