@@ -6,6 +6,7 @@ the states of its nodes, packed in an agreed order. So no ids are shuffled, and
 neighbouring block at most, where a join would shuffle it once per link.
 
 A busy node's links would not fit in its block. They stay with its neighbours, who send it sums.
+A popular node gets sums too, in any tile where they are fewer numbers than the states they replace.
 """
 
 import contextlib
@@ -53,6 +54,14 @@ class Rule(NamedTuple):
     kept: int = 0
 
 
+class _Links(NamedTuple):
+    """A tile's links in one direction, by the places of their ends among the tile's nodes."""
+
+    origins: np.ndarray
+    goals: np.ndarray
+    weights: np.ndarray
+
+
 class Blocks:
     """The cached ports of the nodes at one end of the links, or at both; see :func:`in_tiles`."""
 
@@ -230,13 +239,17 @@ def _receive(rule: Rule, weights: int, ports: pa.Table, messages: pa.Table) -> p
 def _updated(rule: Rule, weights: int, ports: dict, messages: pa.Table) -> np.ndarray:
     """The new states of a block's nodes."""
     inbox, size = _opened(messages), len(ports[_HOME]["slots"])
-    terms = sum(1 for _ in rule.terms(np.empty((rule.shown, 0)), np.empty((weights, 0))))
+    terms = _term_count(rule, weights)
     sums = np.zeros((size, terms))
     for number, port in ports.items():
         if number != _HOME:
             slots, got = _numbers(port["slots"]), _numbers(inbox[number]["numbers"])
             if not port["gets_sums"].as_py():
-                got = _sums(rule, port, got.reshape(rule.shown, -1), "other_at", "own_at")
+                links = _links(port, "other_at", "own_at")
+                if port["sends_sums"].as_py():
+                    got = _sums(rule, links, got.reshape(rule.shown, -1))
+                else:
+                    got = _completed(rule, links, got)
             sums[slots] += got.reshape(terms, -1).T
     own = _numbers(inbox[_HOME]["numbers"]) if rule.kept else np.empty(0)
     constants = _numbers(ports[_HOME]["weights"])
@@ -255,19 +268,62 @@ def _messages(rule: Rule, ports: dict, states: np.ndarray) -> pa.Table:
         if number != _HOME:
             told = shown.take(_numbers(port["slots"]), axis=1)
             if port["sends_sums"].as_py():
-                told = _sums(rule, port, told, "own_at", "other_at")
+                told = _sums(rule, _links(port, "own_at", "other_at"), told)
+            elif not port["gets_sums"].as_py():
+                told = _abridged(rule, _links(port, "own_at", "other_at"), told)
             post(port["peer"], number ^ 1, told)
         elif rule.kept:
             post(port["block"], _HOME, states[: rule.kept])
     return pa.Table.from_batches(messages) if messages else pa.table({})
 
 
-def _sums(rule: Rule, port: dict, states: np.ndarray, origin: str, goal: str) -> np.ndarray:
+def _abridged(rule: Rule, links: _Links, states: np.ndarray) -> np.ndarray:
+    """The states that a tile's ordinary goals need, followed by the sums of its popular ones."""
+    popular, needed = _division(rule, links)
+    if not popular.any():
+        return states
+    origins, goals, weights = (part[..., popular[links.goals]] for part in links)
+    sums = _sums(rule, _Links(origins, popular.cumsum()[goals] - 1, weights), states)
+    return np.append(states[:, needed], sums)
+
+
+def _completed(rule: Rule, links: _Links, message: np.ndarray) -> np.ndarray:
+    """The sums of all of a tile's goals, from a message of :func:`_abridged`."""
+    popular, needed = _division(rule, links)
+    if not popular.any():
+        return _sums(rule, links, message.reshape(rule.shown, -1))
+    told, summed = np.split(message, [rule.shown * needed.sum()])
+    states = np.zeros((rule.shown, len(needed)))
+    states[:, needed] = told.reshape(rule.shown, -1)
+    sums = _sums(rule, links, states)
+    sums[:, popular] = summed.reshape(len(sums), -1)
+    return sums
+
+
+def _division(rule: Rule, links: _Links) -> tuple[np.ndarray, np.ndarray]:
+    """Which goals are popular, and which origins the others need. Both ports work out the same.
+
+    Only the states that nothing else in the tile needs count as saved, so no message gets longer.
+    """
+    link_counts = np.bincount(links.origins)
+    saved = rule.shown * np.bincount(links.goals, link_counts[links.origins] == 1)
+    popular = saved > _term_count(rule, len(links.weights))
+    return popular, np.bincount(links.origins, ~popular[links.goals]) > 0
+
+
+def _sums(rule: Rule, links: _Links, states: np.ndarray) -> np.ndarray:
     """The sums of the nodes at one end of a tile, from the states of those at the other."""
-    goals = _numbers(port[goal]).astype(np.intp)
-    weights = _numbers(port["weights"]).reshape(-1, len(goals))
-    terms = rule.terms(states.take(_numbers(port[origin]), axis=1), weights)
-    return np.array([np.bincount(goals, term) for term in terms])
+    terms = rule.terms(states.take(links.origins, axis=1), links.weights)
+    return np.array([np.bincount(links.goals, term) for term in terms])
+
+
+def _term_count(rule: Rule, weights: int) -> int:
+    return sum(1 for _ in rule.terms(np.empty((rule.shown, 0)), np.empty((weights, 0))))
+
+
+def _links(port: dict, origin: str, goal: str) -> _Links:
+    origins, goals = (_numbers(port[end]).astype(np.intp) for end in (origin, goal))
+    return _Links(origins, goals, _numbers(port["weights"]).reshape(-1, len(goals)))
 
 
 def _opened(table: pa.Table) -> dict[int, dict[str, pa.Scalar]]:

@@ -9,6 +9,7 @@ import pytest
 
 from starsift.models import recommender
 from starsift.models.factorization import Factorization, prepared
+from starsift.models.least_squares import refit_rule
 from starsift.operators.blocks import Rule, in_tiles
 from starsift.operators.joins import HOT_KEY_SETTING
 from starsift.sources.scratch import materialize
@@ -48,6 +49,25 @@ def test_a_fit_shuffles_factors_and_no_ratings(spark, configure):
     assert 0 < rows < 30_000 and size < 80 * 30_000
 
 
+def test_popular_businesses_get_sums_in_place_of_their_users_factors(frame):
+    generator = np.random.default_rng(0)
+    tastes, refit = generator.random((3_000, 10)), refit_rule(10, 0.2)
+    pairs = [(user, user % 3) for user in range(3_000)] + [(n, 3 + n % 20) for n in range(60)]
+    links = [(*pair, float(generator.integers(1, 6)), 1.0) for pair in pairs + pairs[::50]]
+    table = frame(links, "source long, target long, stars double, times double")
+    with in_tiles(table) as (users, businesses):
+        start = frame(enumerate(tastes.tolist()), "node long, state array<double>")
+        messages = users.send(refit, start)
+        assert sum(len(message.numbers) for message in messages.collect()) < tastes.size / 5
+        found = dict(businesses.receive(refit, messages).collect())
+    assert len(found) == 23
+    for business, factor in found.items():
+        own = [link for link in links if link[1] == business]
+        matrix, stars = tastes[[link[0] for link in own]], [link[2] for link in own]
+        gradient = matrix.T @ (matrix @ factor - stars) / len(own) + 0.2 * np.array(factor)
+        assert abs(np.minimum(gradient, factor)).max() < 1e-10
+
+
 def test_tuning_leaves_no_trial_on_disk(spark):
     folder = pathlib.Path(urlparse(materialize(spark.range(1)).inputFiles()[0]).path).parents[1]
     before, ratings = set(folder.rglob("_SUCCESS")), dense_ratings(spark, 1_000)
