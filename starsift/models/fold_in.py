@@ -1,17 +1,16 @@
 """Bringing the rating model up to date with new ratings, without retraining it."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starsift.functions.columns import ordering
-from starsift.functions.vectors import dot
 from starsift.models.factorization import DEFAULT_FACTORIZATION
 from starsift.models.least_squares import best_factors
 from starsift.models.ratings import of_kind
 from starsift.models.recommender import RatingModel
 from starsift.operators.joins import filter_by_keys, hot_keys, lookup
 from starsift.operators.ranking import ranked
-from starsift.sources.scratch import materialize
+from starsift.sources.scratch import materialize, release
 
 
 def fold_in(
@@ -34,34 +33,25 @@ def fold_in(
     if model.folded is not None:
         known = known.union(_marked(model.folded, is_new=False))
         folded = model.folded.unionByName(added, allowMissingColumns=True)
-    earlier = filter_by_keys(known, added.select("user_id").distinct(), "user_id")
-    ratings = _marked(added, is_new=True).union(earlier)
+    users = materialize(added.select("user_id").distinct())
+    earlier = filter_by_keys(known, users, "user_id")
+    ratings = materialize(_marked(added, is_new=True).dropna(subset="user_id").union(earlier))
 
-    solved = materialize(_refitted_users(model, ratings, rank, reg))
+    solved = materialize(_refitted_users(model, users, ratings, rank, reg))
+    release(users, ratings)
     losses = solved.drop("kind", "factor").withColumnRenamed("id", "user_id")
     return RatingModel(_with_users(model, solved, user_count), folded), losses
 
 
-def _refitted_users(model: RatingModel, ratings: DataFrame, rank: int, reg: float) -> DataFrame:
+def _refitted_users(
+    model: RatingModel, users: DataFrame, ratings: DataFrame, rank: int, reg: float
+) -> DataFrame:
     """Each rating user's counts, losses and new ``factor``. A new user comes from zero."""
     fixed = of_kind(model.factors, "business", "factor").toDF("business_id", "fixed")
-    rated = materialize(lookup(ratings, fixed, "business_id").withColumnRenamed("user_id", "id"))
-    starts = of_kind(model.factors, "user", "factor").toDF("id", "start")
-    factors = best_factors(rated, rank, reg, hot_keys(rated, "id")).join(starts, "id", "left")
-    factors = factors.withColumn("start", F.coalesce("start", F.array_repeat(F.lit(0.0), rank)))
-
-    def loss(factor: str) -> Column:
-        return F.avg((F.col("stars") - dot(factor, "fixed")) ** 2 + reg * dot(factor, factor))
-
-    users = lookup(rated, factors, "id").groupBy(F.lit("user").alias("kind"), "id")
-    return users.agg(
-        F.count_if(~F.col("is_new")).alias("old_ratings"),
-        F.count_if("is_new").alias("new_ratings"),
-        loss("start").alias("loss_before"),
-        # A factor that was already at its minimum must not seem to lose by rounding.
-        F.least(loss("factor"), loss("start")).alias("loss_after"),
-        F.any_value("factor").alias("factor"),
-    )
+    rated = lookup(ratings, fixed, "business_id").withColumnRenamed("user_id", "id")
+    starts = filter_by_keys(of_kind(model.factors, "user", "factor"), users, "user_id")
+    refitted = best_factors(rated, starts, rank, reg, hot_keys(ratings, "user_id"))
+    return refitted.withColumn("kind", F.lit("user"))
 
 
 def _marked(ratings: DataFrame, is_new: bool) -> DataFrame:

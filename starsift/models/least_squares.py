@@ -23,6 +23,12 @@ ship_with_tasks(__name__)
 _ROWS_AT_ONCE = 1024
 _NEGLIGIBLE = 1e-12
 _BOLD_EXCHANGES = 8
+# A rating's row holds the fixed factor, and then its stars, whether it is new, and a 1.
+_BESIDE_FACTOR = 3
+_REFITTED = (
+    "id string, old_ratings long, new_ratings long, loss_before double, loss_after double, "
+    "factor array<double>"
+)
 
 
 def refit_rule(rank: int, reg: float) -> Rule:
@@ -48,62 +54,96 @@ def refit_rule(rank: int, reg: float) -> Rule:
     return Rule(terms, update, shown=rank)
 
 
-def best_factors(rated: DataFrame, rank: int, reg: float, busy: Collection[str] = ()) -> DataFrame:
-    """``(id, factor)`` from ``(id, stars, fixed)`` rows; ``busy`` ids change only the plan."""
-    terms = rated.selectExpr("id", "concat(fixed, array(stars, 1D)) AS terms")
+def best_factors(
+    rated: DataFrame, starts: DataFrame, rank: int, reg: float, busy: Collection[str] = ()
+) -> DataFrame:
+    """Refit the ids of ``(id, stars, fixed, is_new)`` rows; ``busy`` ids change only the plan.
+
+    Returns ``(id, old_ratings, new_ratings, loss_before, loss_after, factor)``. The loss before is
+    that of the id's ``(id, factor)`` row in ``starts``, or of zeros. Counts and losses follow from
+    the moments too, with ``is_new`` as a further component, so the ratings move only once.
+    """
+    terms = rated.selectExpr("id", "concat(fixed, array(stars, double(is_new), 1D)) AS terms")
     if busy:
-        condense = functools.partial(_condensed, pa.array(list(busy), pa.string()), rank + 2)
+        condense = functools.partial(_condensed, pa.array(list(busy), pa.string()), rank)
         terms = terms.mapInArrow(condense, "id string, terms array<double>")
-    by_id = terms.repartition("id").sortWithinPartitions("id")
-    solve = functools.partial(_solved, rank, reg)
-    return by_id.mapInArrow(solve, "id string, factor array<double>")
+    by_id = terms.union(starts).repartition("id").sortWithinPartitions("id")
+    return by_id.mapInArrow(functools.partial(_solved, rank, reg), _REFITTED)
 
 
 def _condensed(
-    busy: pa.Array, width: int, batches: Iterator[pa.RecordBatch]
+    busy: pa.Array, rank: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """Replace all of a task's rows of each busy id by one row of their moments."""
-    sums = np.zeros((len(busy), width**2))
+    sums = _no_sums(len(busy), rank)
     for batch in batches:
         slots = pc.index_in(batch["id"], busy)
         own = batch["terms"].filter(slots.is_valid())
-        np.add.at(sums, slots.drop_null().to_numpy(), _moments(own, width))
+        np.add.at(sums, slots.drop_null().to_numpy(), _summands(own, rank))
         yield batch.filter(slots.is_null())
     if (met := sums[:, -1] > 0).any():
         yield pa.record_batch([busy.filter(met), to_vectors(sums[met])], schema=batch.schema)
 
 
 def _solved(rank: int, reg: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for ids, sums in _sums_by_id(batches, rank + 2):
-        means = (sums / sums[:, -1:]).reshape(-1, rank + 2, rank + 2)[:, :rank]
-        factors = _nonnegative_minimum(means[:, :, :rank] + reg * np.eye(rank), means[:, :, rank])
-        yield pa.record_batch({"id": ids, "factor": to_vectors(factors)})
+    for ids, sums in _sums_by_id(batches, rank):
+        if (has_ratings := sums[:, -1] > 0).any():
+            yield _refitted(ids.filter(has_ratings), sums[has_ratings], rank, reg)
+
+
+def _refitted(ids: pa.Array, sums: np.ndarray, rank: int, reg: float) -> pa.RecordBatch:
+    starts, moments = sums[:, :rank], sums[:, rank:].reshape(len(ids), rank + _BESIDE_FACTOR, -1)
+    new_ratings, ratings = moments[:, -1, -2:].T.astype(np.int64)
+    means = moments / ratings[:, None, None]
+    quadratic, linear = means[:, :rank, :rank] + reg * np.eye(rank), means[:, :rank, rank]
+    factors = _nonnegative_minimum(quadratic, linear)
+    before, after = (
+        np.einsum("ui,uij,uj->u", x, quadratic, x) - 2 * (linear * x).sum(1) + means[:, rank, rank]
+        for x in (starts, factors)
+    )
+    return pa.record_batch(
+        {
+            "id": ids,
+            "old_ratings": ratings - new_ratings,
+            "new_ratings": new_ratings,
+            "loss_before": before,
+            # A factor that was already at its minimum must not seem to lose by rounding.
+            "loss_after": np.fmin(after, before),
+            "factor": to_vectors(factors),
+        }
+    )
 
 
 def _sums_by_id(
-    batches: Iterator[pa.RecordBatch], width: int
+    batches: Iterator[pa.RecordBatch], rank: int
 ) -> Iterator[tuple[pa.Array, np.ndarray]]:
-    """The ids of sorted rows, with their moments. A batch's last id may go on in the next."""
-    open_id, open_sum = pa.array([], pa.string()), np.zeros((0, width**2))
+    """The ids of sorted rows, with their sums. A batch's last id may go on in the next."""
+    open_id, open_sum = pa.array([], pa.string()), _no_sums(0, rank)
     for batch in in_blocks(batches, _ROWS_AT_ONCE):
         runs = pc.run_end_encode(pa.concat_arrays([open_id, batch["id"]]))
-        moments = np.concatenate([open_sum, _moments(batch["terms"], width)])
-        sums = np.add.reduceat(moments, np.append(0, runs.run_ends.to_numpy()[:-1]))
+        summands = np.concatenate([open_sum, _summands(batch["terms"], rank)])
+        sums = np.add.reduceat(summands, np.append(0, runs.run_ends.to_numpy()[:-1]))
         yield runs.values[:-1], sums[:-1]
         open_id, open_sum = runs.values[-1:], sums[-1:]
     yield open_id, open_sum
 
 
-def _moments(terms: pa.Array, width: int) -> np.ndarray:
-    """The moments of each row, which holds either one rating or moments already."""
-    is_rating = terms.value_lengths().to_numpy() == width
-    moments = np.empty((len(terms), width**2))
-    if is_rating.any():
-        rows = to_matrix(terms.filter(is_rating))
-        moments[is_rating] = np.einsum("ui,uj->uij", rows, rows).reshape(len(rows), -1)
-    if not is_rating.all():
-        moments[~is_rating] = to_matrix(terms.filter(~is_rating))
-    return moments
+def _summands(terms: pa.Array, rank: int) -> np.ndarray:
+    """What each row adds to its id's sums. By its length, it is a start, a rating or sums."""
+    lengths, summands = terms.value_lengths().to_numpy(), _no_sums(len(terms), rank)
+    for length in np.unique(lengths):
+        alike = lengths == length
+        rows = to_matrix(terms.filter(alike))
+        if length == rank + _BESIDE_FACTOR:
+            summands[alike, rank:] = np.einsum("ui,uj->uij", rows, rows).reshape(len(rows), -1)
+        else:
+            summands[alike, :length] = rows
+    return summands
+
+
+def _no_sums(ids: int, rank: int) -> np.ndarray:
+    """Zeros for each id's sums, which are its start followed by its moments."""
+    return np.zeros((ids, rank + (rank + _BESIDE_FACTOR) ** 2))
 
 
 def _nonnegative_minimum(quadratic: np.ndarray, linear: np.ndarray) -> np.ndarray:

@@ -18,7 +18,7 @@ from starsift.plans import recommending
 from starsift.plans.recommending_sql import RATINGS
 from starsift.sources.sizing import SMALL_INPUT_SETTING
 from starsift.sources.tables import Tables
-from tests.support import assert_same_rows, rows_of, run_sql
+from tests.support import assert_same_rows, rows_of, run_sql, shuffled_by
 
 RATING_SCHEMA = "review_id string, user_id string, business_id string, stars double, lot long"
 
@@ -227,6 +227,30 @@ def test_folding_in_minimises_each_users_loss_and_touches_nothing_else(frame, mo
     assert sorted(indexes) == list(range(len(users) + 3))
 
 
+def test_folding_in_shuffles_a_rating_once_to_each_side(spark, frame, configure):
+    configure({SMALL_INPUT_SETTING: -1, "spark.sql.autoBroadcastJoinThreshold": 1})
+    factors = np.random.default_rng(0).random((200, 10))
+    rows = [
+        (kind, str(number), number, 200, factor)
+        for kind in ("user", "business")
+        for number, factor in enumerate(factors.tolist())
+    ]
+    schema = "kind string, id string, idx long, train_rows long, factor array<double>"
+    rated = spark.range(40_000).selectExpr(
+        "string(id % 200) AS user_id", "string(id div 200) AS business_id", "3D AS stars"
+    )
+    known, new, losses = RatingModel(frame(rows, schema)), rated.where("business_id = '0'"), []
+    shuffled, _ = shuffled_by(spark, lambda: losses.append(fold_in(known, rated, new)[1]))
+
+    fixed = factors[[0, *range(200)]]
+    expected = [
+        (str(number), 200, 1, np.mean((fixed @ start - 3) ** 2) + 0.2 * start @ start)
+        for number, start in enumerate(factors)
+    ]
+    assert_same_rows(losses[0].drop("loss_after"), expected)
+    assert shuffled < 2.5 * 40_000
+
+
 def test_a_refresh_saves_the_new_users_and_remembers_their_ratings(spark, frame, odd_dir, tmp_path):
     losses = recommending.recommender_refresh(spark, odd_dir, str(tmp_path)).collect()
     assert {row.user_id: row.old_ratings > 0 for row in losses} == {
