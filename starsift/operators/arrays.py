@@ -1,5 +1,6 @@
 """Moving vectors between Arrow columns and NumPy matrices inside tasks."""
 
+import struct
 import sys
 from collections.abc import Iterator
 
@@ -7,6 +8,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
 
+# The type and the count of packed numbers.
+_HEADER = "<cq"
+
 
 def ship_with_tasks(module_name: str) -> None:
     """Send a module's functions along with the tasks that use them, so workers need no install."""
@@ -29,6 +33,25 @@ def to_lists(values: pa.Array | np.ndarray, lengths: np.ndarray) -> pa.ListArray
     return pa.ListArray.from_arrays(np.append(0, lengths.cumsum()).astype(np.int32), values)
 
 
+def to_bytes(numbers: np.ndarray) -> bytes:
+    """Pack numbers without loss. Their first bytes are compressed together, and so on.
+
+    That sets the exponents of doubles, and the high bytes of small integers, apart from the noise
+    among which the compression of a shuffle would not find them.
+    """
+    planes = numbers.ravel().view(np.uint8).reshape(-1, numbers.itemsize).T
+    frames = [pa.compress(plane.tobytes(), "zstd", asbytes=True) for plane in planes]
+    return b"".join([struct.pack(_HEADER, numbers.dtype.char.encode(), numbers.size), *frames])
+
+
+def from_bytes(packed: bytes | pa.Buffer) -> np.ndarray:
+    """The numbers of :func:`to_bytes`, as one row."""
+    code, count = struct.unpack_from(_HEADER, packed)
+    kind, frames = np.dtype(code.decode()), packed[struct.calcsize(_HEADER) :]
+    planes = np.frombuffer(pa.decompress(frames, count * kind.itemsize, "zstd"), np.uint8)
+    return np.stack(planes.reshape(kind.itemsize, count), axis=1).ravel().view(kind)
+
+
 def in_blocks(batches: Iterator[pa.RecordBatch], rows: int = 512) -> Iterator[pa.RecordBatch]:
     """Cut batches to at most ``rows``, which bounds the matrices that are computed from them."""
     for batch in batches:

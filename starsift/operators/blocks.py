@@ -3,7 +3,8 @@
 Nodes are dealt into blocks by a hash. The links between two blocks form a *tile*, and each of the
 two caches its end of the tile as a *port*. In a step every port sends one message to its opposite:
 the states of its nodes, packed in an agreed order. So no ids are shuffled, and a state once per
-neighbouring block at most, where a join would shuffle it once per link.
+neighbouring block at most, where a join would shuffle it once per link. Links and messages are
+compressed without loss, and a task unpacks those of one tile at a time.
 
 A busy node's links would not fit in its block. They stay with its neighbours, who send it sums.
 A popular node gets sums too, in any tile where they are fewer numbers than the states they replace.
@@ -22,7 +23,14 @@ from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from starsift.concurrency import run_concurrently
-from starsift.operators.arrays import ship_with_tasks, to_lists, to_matrix, to_vectors
+from starsift.operators.arrays import (
+    from_bytes,
+    ship_with_tasks,
+    to_bytes,
+    to_lists,
+    to_matrix,
+    to_vectors,
+)
 from starsift.operators.joins import hot_keys
 from starsift.sources.scratch import materialize, release
 from starsift.sources.sizing import is_small
@@ -37,7 +45,7 @@ _LINKS_PER_BLOCK, _NODES_PER_BLOCK = 2_000_000, 400_000
 _WORTHWHILE_LINKS, _MAX_OPTIONAL_BLOCKS = 50_000, 8
 # The port that lists a block's nodes, and by which the block passes their states on to itself.
 _HOME = -1
-_MESSAGES = "block int, port long, numbers array<double>"
+_MESSAGES = "block int, port long, numbers binary"
 
 
 class Rule(NamedTuple):
@@ -145,12 +153,12 @@ def _tiles(links: DataFrame, count: int, busy: list) -> DataFrame:
         links = links.where(~both).union(merged)
     blocks = _block_of("source", count).cast("long") * count + _block_of("target", count)
     tile = 4 * blocks + busy_source.cast("int") + 2 * busy_target.cast("int")
-    ends = ", ".join(f"{end}s array<{node}>, {end}_at array<int>" for end in ENDS)
+    ends = ", ".join(f"{end}s array<{node}>, {end}_at binary" for end in ENDS)
     return (
         links.withColumn("tile", tile)
         .repartition(2 * count - 1, "tile")
         .groupBy("tile")
-        .applyInArrow(_packed, f"tile long, {ends}, weights array<double>")
+        .applyInArrow(_packed, f"tile long, {ends}, weights binary")
     )
 
 
@@ -159,9 +167,10 @@ def _packed(links: pa.Table) -> pa.Table:
     packed = {"tile": links["tile"][:1]}
     for end in ENDS:
         coded = links[end].combine_chunks().dictionary_encode()
-        packed |= {f"{end}s": _one_list(coded.dictionary), f"{end}_at": _one_list(coded.indices)}
+        packed[f"{end}s"] = _one_list(coded.dictionary)
+        packed[f"{end}_at"] = [to_bytes(coded.indices.to_numpy())]
     weights = [column.to_numpy() for column in links.drop_columns(["tile", *ENDS]).columns]
-    return pa.table({**packed, "weights": _one_list(np.concatenate(weights, dtype=float))})
+    return pa.table({**packed, "weights": [to_bytes(np.concatenate(weights, dtype=float))]})
 
 
 def _ports(tiles: DataFrame, ends: tuple, nodes: DataFrame | None, count: int) -> DataFrame:
@@ -210,7 +219,7 @@ def _numbered(ports: pa.Table, nodes: pa.Table | None) -> pa.Table:
     home = {
         "block": (ports if len(ports) else nodes)["block"][:1],
         "port": [_HOME],
-        "weights": _one_list(np.array([column[order] for column in constants], float).ravel()),
+        "weights": [to_bytes(np.array([column[order] for column in constants], float))],
         "nodes": _one_list(members),
         "slots": _one_list(np.arange(len(members), dtype=np.int32)),
     }
@@ -243,7 +252,7 @@ def _updated(rule: Rule, weights: int, ports: dict, messages: pa.Table) -> np.nd
     sums = np.zeros((size, terms))
     for number, port in ports.items():
         if number != _HOME:
-            slots, got = _numbers(port["slots"]), _numbers(inbox[number]["numbers"])
+            slots, got = _slots(port), _numbers(inbox[number]["numbers"])
             if not port["gets_sums"].as_py():
                 links = _links(port, "other_at", "own_at")
                 if port["sends_sums"].as_py():
@@ -261,12 +270,12 @@ def _messages(rule: Rule, ports: dict, states: np.ndarray) -> pa.Table:
     messages, shown = [], np.ascontiguousarray(states[: rule.shown])
 
     def post(block: pa.Scalar, number: int, numbers: np.ndarray) -> None:
-        message = {"block": pa.repeat(block, 1), "port": [number]}
-        messages.append(pa.record_batch({**message, "numbers": _one_list(numbers.ravel())}))
+        message = {"block": pa.repeat(block, 1), "port": [number], "numbers": [to_bytes(numbers)]}
+        messages.append(pa.record_batch(message))
 
     for number, port in ports.items():
         if number != _HOME:
-            told = shown.take(_numbers(port["slots"]), axis=1)
+            told = shown.take(_slots(port), axis=1)
             if port["sends_sums"].as_py():
                 told = _sums(rule, _links(port, "own_at", "other_at"), told)
             elif not port["gets_sums"].as_py():
@@ -333,8 +342,12 @@ def _opened(table: pa.Table) -> dict[int, dict[str, pa.Scalar]]:
     return dict(sorted((row["port"].as_py(), row) for row in rows))
 
 
-def _numbers(cell: pa.ListScalar) -> np.ndarray:
-    return cell.values.to_numpy()
+def _slots(port: dict) -> np.ndarray:
+    return port["slots"].values.to_numpy()
+
+
+def _numbers(cell: pa.BinaryScalar) -> np.ndarray:
+    return from_bytes(cell.as_buffer())
 
 
 def _one_list(values: pa.Array | np.ndarray) -> pa.ListArray:

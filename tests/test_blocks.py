@@ -10,6 +10,7 @@ import pytest
 from starsift.models import recommender
 from starsift.models.factorization import Factorization, prepared
 from starsift.models.least_squares import refit_rule
+from starsift.operators import arrays
 from starsift.operators.blocks import Rule, in_tiles
 from starsift.operators.joins import HOT_KEY_SETTING
 from starsift.sources.scratch import materialize
@@ -68,6 +69,30 @@ def test_popular_businesses_get_sums_in_place_of_their_users_factors(frame):
         assert abs(np.minimum(gradient, factor)).max() < 1e-10
 
 
+@pytest.mark.parametrize(
+    "numbers",
+    [
+        np.empty(0),
+        np.array([0.0, -0.0, 5e-324, np.nan, -np.inf]),
+        np.random.default_rng(0).normal(size=(20_000, 10)).T,
+        np.arange(-5, 70_000, dtype=np.int32)[::3],
+    ],
+)
+def test_packed_numbers_keep_every_bit(numbers):
+    unpacked = arrays.from_bytes(arrays.to_bytes(numbers))
+    assert unpacked.dtype == numbers.dtype and unpacked.tobytes() == numbers.tobytes()
+
+
+def test_factors_travel_in_fewer_bytes_than_doubles_take(spark, frame):
+    tastes, refit = np.random.default_rng(0).random((3_000, 10)), refit_rule(10, 0.2)
+    links = spark.range(3_000).selectExpr("id AS source", "id AS target", "3D AS stars", "1D AS n")
+    with in_tiles(links) as (users, businesses):
+        start = frame(enumerate(tastes.tolist()), "node long, state array<double>")
+        messages = materialize(users.send(refit, start))
+        _, size = shuffled_by(spark, businesses.receive(refit, messages).collect)
+    assert 0 < size < 0.9 * tastes.nbytes
+
+
 def test_tuning_leaves_no_trial_on_disk(spark):
     folder = pathlib.Path(urlparse(materialize(spark.range(1)).inputFiles()[0]).path).parents[1]
     before, ratings = set(folder.rglob("_SUCCESS")), dense_ratings(spark, 1_000)
