@@ -28,12 +28,19 @@ def of_kind(table: DataFrame, kind: str, *columns: str) -> DataFrame:
 
 
 def with_both_sides(
-    ratings: DataFrame, table: DataFrame, column: str, how: str = "inner"
+    ratings: DataFrame,
+    table: DataFrame,
+    column: str,
+    how: str = "inner",
+    probe: DataFrame | None = None,
 ) -> DataFrame:
-    """Add ``user_<column>`` and ``business_<column>`` from a ``(kind, id, column)`` table."""
-    joined = ratings
+    """Add ``user_<column>`` and ``business_<column>`` from a ``(kind, id, column)`` table.
+
+    Where ``ratings`` is costly to compute, ``probe`` names a cheaper frame with the same busy ids.
+    """
+    joined, probe = ratings, ratings if probe is None else probe
     for kind in KINDS:
-        joined = lookup(joined, of_kind(table, kind, column), f"{kind}_id", how, probe=ratings)
+        joined = lookup(joined, of_kind(table, kind, column), f"{kind}_id", how, probe)
     return joined
 
 

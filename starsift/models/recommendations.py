@@ -11,7 +11,7 @@ from starsift.functions.ratings import is_positive
 from starsift.functions.vectors import direction
 from starsift.models.ratings import of_kind, with_both_sides
 from starsift.models.recommender import RatingModel
-from starsift.operators.joins import hot_keys, salted_join
+from starsift.operators.joins import hot_keys, lookup, salted_join, without_rows
 from starsift.operators.neighbours import nearest_directions, top_inner_products
 from starsift.operators.ranking import top_k_per_group
 from starsift.sources.scratch import materialize
@@ -47,22 +47,27 @@ def ranking_quality(
     Returns ``(user_id, relevant, recommended, hits, ndcg)`` for each known user who liked a known
     business that they had not rated in training.
     """
-    liked = with_both_sides(test.where(is_positive()), model.factors, "idx").select(*_PAIR)
-    relevant = materialize(liked.distinct().join(train.select(*_PAIR).distinct(), _PAIR, "anti"))
-    judged = relevant.groupBy("user_id").agg(F.count("*").alias("relevant"))
+    liked = without_rows(test.where(is_positive()).select(*_PAIR), train)
+    known = with_both_sides(liked, model.factors, "idx", probe=test)
+    relevant = materialize(known.select(*_PAIR).distinct())
 
-    listed = recommend(model, train, k, judged).join(
-        relevant.withColumn("hit", F.lit(1)), _PAIR, "left"
-    )
+    # The search ends with each user's list in one task, so the relevant businesses go there.
+    listed = recommend(model, train, k, relevant.select("user_id").distinct())
     in_order = F.sort_array(F.collect_list(F.struct("rank", "business_id")))["business_id"]
-    lists = listed.groupBy("user_id").agg(
-        F.array_join(in_order, ",").alias("recommended"),
-        F.count("hit").alias("hits"),
-        F.sum(F.coalesce("hit", F.lit(0)) / F.log2(F.col("rank") + 1)).alias("gain"),
+    lists = listed.groupBy("user_id").agg(in_order.alias("list"))
+    rank = F.nullif(F.array_position("list", F.col("business_id")), F.lit(0))
+    judged = (
+        lookup(relevant, lists, "user_id")
+        .groupBy("user_id", F.array_join("list", ",").alias("recommended"))
+        .agg(
+            F.count("*").alias("relevant"),
+            F.count(rank).alias("hits"),
+            F.sum(F.coalesce(1 / F.log2(rank + 1), F.lit(0.0))).alias("gain"),
+        )
     )
     best_gains = list(itertools.accumulate(1 / math.log2(rank + 1) for rank in range(1, k + 1)))
     best_gain = F.element_at(F.lit(best_gains), F.least("relevant", F.lit(k)).cast("int"))
-    return judged.join(lists, "user_id").select(
+    return judged.select(
         "user_id", "relevant", "recommended", "hits", (F.col("gain") / best_gain).alias("ndcg")
     )
 

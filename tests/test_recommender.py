@@ -1,26 +1,31 @@
 """The rating model and its lists, against NumPy on the saved factors."""
 
 import collections
+import hashlib
 import math
 import os
 
 import numpy as np
 import pytest
 from pyspark.ml.recommendation import ALS
+from pyspark.sql import functions as F
 
 from starsift.jobs.training import refresh_recommender
 from starsift.models import least_squares, recommendations, recommender
 from starsift.models.fold_in import fold_in
 from starsift.models.ratings import usable_ratings
 from starsift.models.recommender import RatingModel
+from starsift.operators import joins
 from starsift.operators.joins import HOT_KEY_SETTING
 from starsift.plans import recommending
 from starsift.plans.recommending_sql import RATINGS
+from starsift.sources.scratch import materialize
 from starsift.sources.sizing import SMALL_INPUT_SETTING
 from starsift.sources.tables import Tables
 from tests.support import assert_same_rows, rows_of, run_sql, shuffled_by
 
 RATING_SCHEMA = "review_id string, user_id string, business_id string, stars double, lot long"
+FACTOR_SCHEMA = "kind string, id string, idx long, train_rows long, factor array<double>"
 
 
 def factors_of(model):
@@ -164,6 +169,33 @@ def test_ranking_quality_discounts_hits_by_position(spark, sample_dir, model, ra
     assert_same_rows(recommending.recommender_ranking_quality(spark, sample_dir), expected)
 
 
+def test_ranking_quality_shuffles_no_ids_of_pairs_only_trained_on(spark, frame, configure):
+    configure({SMALL_INPUT_SETTING: -1})
+    names = [hashlib.sha256(bytes(number)).hexdigest() for number in range(2_000)]
+    rows = [("user", name, n, 1, [1.0]) for n, name in enumerate(names[:200])]
+    rows += [("business", name, n, 1, [2_000.0 - n]) for n, name in enumerate(names)]
+    known = RatingModel(frame(rows, FACTOR_SCHEMA))
+    users = known.factors.where("kind = 'user'").selectExpr("id AS user_id")
+    weakest = known.factors.where("idx >= 1500").selectExpr("id AS business_id")
+    train = materialize(users.crossJoin(weakest).orderBy(F.hash("user_id", "business_id")))
+    liked = [(None, names[0], names[n], 5.0, 0) for n in (2, 2, 50, 1_600)]
+    test, found = frame([*liked, (None, names[1], names[1_700], 5.0, 0)], RATING_SCHEMA), []
+
+    _, size = shuffled_by(
+        spark, lambda: found.extend(recommendations.ranking_quality(known, train, test).collect())
+    )
+    assert_same_rows(found, [(names[0], 2, ",".join(names[:10]), 1, 0.5 / (1 + 1 / math.log2(3)))])
+    assert size < 30 * train.count()
+
+
+def test_rows_are_told_apart_though_their_hashes_agree(frame, at_scale):
+    # Spark's hash skips nulls, so the first two rows share theirs with a row of the others.
+    rows = [("a", None), (None, "a"), ("a", "b"), ("b", "a"), ("b", "a")]
+    others = [(None, "a"), *[("a", "b")] * 5, ("c", "c")]
+    found = joins.without_rows(*(frame(side, "one string, two string") for side in (rows, others)))
+    assert_same_rows(found, [row for row in rows if row != ("a", "b")])
+
+
 def test_similar_businesses_have_the_highest_cosines(spark, sample_dir, model):
     _, businesses = factors_of(model)
     units = {b: vector / (np.linalg.norm(vector) or 1) for b, vector in businesses.items()}
