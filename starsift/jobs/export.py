@@ -77,11 +77,15 @@ def _ratings(train: DataFrame, test: DataFrame, folder: str) -> DataFrame:
     model = recommender.train(train)
     export_rating_model(model, folder)
     reader = train.sparkSession.read.schema("id string, factor array<double>, kind string")
-    rows = model.predict(test).withColumnRenamed("prediction", "fitted")
-    for kind in ("user", "business"):
+
+    def with_exported(rows: DataFrame, kind: str) -> DataFrame:
         factors = reader.parquet(folder).where(F.col("kind") == kind).drop("kind")
-        rows = rows.join(factors.toDF(f"{kind}_id", f"{kind}_factor"), f"{kind}_id")
-    products = F.zip_with("user_factor", "business_factor", lambda a, b: a * b)
+        return rows.join(factors.toDF(f"{kind}_id", f"exported_{kind}"), f"{kind}_id")
+
+    # The model also joins by user and then by business, so both share the shuffles of the rows.
+    fitted = model.predict(with_exported(test, "user"), probe=test)
+    rows = with_exported(fitted.withColumnRenamed("prediction", "fitted"), "business")
+    products = F.zip_with("exported_user", "exported_business", lambda a, b: a * b)
     return rows.withColumn("exported", F.aggregate(products, F.lit(0.0), lambda a, b: a + b))
 
 

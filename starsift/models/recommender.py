@@ -44,10 +44,14 @@ class RatingModel:
     factors: DataFrame
     folded: DataFrame | None = None
 
-    def predict(self, ratings: DataFrame) -> DataFrame:
-        """Add the unclipped ``prediction``. Rows of unknown users or businesses are dropped."""
+    def predict(self, ratings: DataFrame, probe: DataFrame | None = None) -> DataFrame:
+        """Add the unclipped ``prediction``. Rows of unknown users or businesses are dropped.
+
+        ``probe`` is that of :func:`with_both_sides`.
+        """
         prediction = dot("user_factor", "business_factor").alias("prediction")
-        return with_both_sides(ratings, self.factors, "factor").select(*ratings.columns, prediction)
+        joined = with_both_sides(ratings, self.factors, "factor", probe=probe)
+        return joined.select(*ratings.columns, prediction)
 
     def evaluate(self, ratings: DataFrame) -> DataFrame:
         """One row of ``(n, variance, rmse, r2)`` over the ratings that the model can predict."""

@@ -10,6 +10,7 @@ import pytest
 from pyspark.ml.recommendation import ALS
 from pyspark.sql import functions as F
 
+from starsift.jobs import export
 from starsift.jobs.training import refresh_recommender
 from starsift.models import least_squares, recommendations, recommender
 from starsift.models.fold_in import fold_in
@@ -283,6 +284,21 @@ def test_folding_in_shuffles_a_rating_once_to_each_side(spark, frame, configure)
     assert shuffled < 2.5 * 40_000
 
 
+def test_a_model_and_its_export_share_the_shuffles_of_the_held_out_rows(spark, configure, tmp_path):
+    configure({SMALL_INPUT_SETTING: -1, "spark.sql.autoBroadcastJoinThreshold": -1})
+    columns = "string(id % 21) AS user_id", "string(id % 20) AS business_id", "3D AS stars"
+    train, test = (spark.range(size).selectExpr(*columns) for size in (20, 21_000))
+    found = []
+
+    def score():
+        scored = export._ratings(train, test, str(tmp_path / "export"))
+        found.extend(rows_of(scored.select("fitted", "exported")))
+
+    shuffled, _ = shuffled_by(spark, score)
+    assert len(found) == 20_000 and all(0 < fitted == exported for fitted, exported in found)
+    assert shuffled < 2.5 * 21_000
+
+
 def test_a_refresh_saves_the_new_users_and_remembers_their_ratings(spark, frame, odd_dir, tmp_path):
     losses = recommending.recommender_refresh(spark, odd_dir, str(tmp_path)).collect()
     assert {row.user_id: row.old_ratings > 0 for row in losses} == {
