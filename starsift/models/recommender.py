@@ -83,7 +83,7 @@ class RatingModel:
             ratings = _folded_ratings(spark, model_dir)
             ratings.replace(self.folded)
             notes["folded_version"] = ratings.version
-        VersionedTable(spark, model_dir, "kind").replace(self.factors, **notes)
+        VersionedTable(spark, model_dir, "kind", gather=False).replace(self.factors, **notes)
 
     @classmethod
     def load(cls, spark: SparkSession, model_dir: str) -> "RatingModel":

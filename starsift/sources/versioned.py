@@ -83,11 +83,16 @@ class VersionedTable(VersionedFolder):
     Partition values must be plain non-null labels, such as years, months or dates. A write may
     carry a ``batch`` number; it is skipped if the table has already seen that number or a later
     one, which makes a retried write harmless.
+
+    A write first gathers each partition's rows, or every task would leave a file in every folder.
+    A table with only a few partitions can do without that shuffle, by ``gather=False``.
     """
 
-    def __init__(self, spark: SparkSession, path: str, partition_by: str | None = None):
+    def __init__(
+        self, spark: SparkSession, path: str, partition_by: str | None = None, gather: bool = True
+    ):
         super().__init__(spark, path)
-        self.partition_by = partition_by
+        self.partition_by, self.gather = partition_by, gather
 
     def read(self, partitions: Iterable | None = None, version: int | None = None) -> DataFrame:
         """The rows of a version, by default the current one, from all or the given partitions."""
@@ -166,8 +171,8 @@ class VersionedTable(VersionedFolder):
         if self.partition_by is None:
             frame.write.parquet(self.location(folder))
             return [folder]
-        writer = clustered(frame, self.partition_by).write.partitionBy(self.partition_by)
-        writer.parquet(self.location(folder))
+        rows = clustered(frame, self.partition_by) if self.gather else frame
+        rows.write.partitionBy(self.partition_by).parquet(self.location(folder))
         return self._partition_folders(folder)
 
     def _partition_folders(self, folder: str) -> list[str]:

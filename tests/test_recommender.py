@@ -91,6 +91,15 @@ def test_predictions_cover_known_ids_and_beat_the_mean(spark, sample_dir, model,
     assert math.sqrt(np.mean((stars - predictions) ** 2)) < 0.87 * stars.std()
 
 
+def test_a_model_is_saved_without_a_shuffle_and_predicts_as_before(spark, frame, tmp_path):
+    rows = [(kind, str(n), n, 1, [n / 2, 1.0]) for kind in ("user", "business") for n in range(9)]
+    fitted = RatingModel(materialize(frame(rows, FACTOR_SCHEMA).repartition(3)))
+    assert shuffled_by(spark, lambda: fitted.save(str(tmp_path))) == (0, 0)
+    loaded, rating = RatingModel.load(spark, str(tmp_path)), ("r", "2", "6", 5.0, 0)
+    assert_same_rows(loaded.factors, rows)
+    assert_same_rows(loaded.predict(frame([rating], RATING_SCHEMA)), [(*rating, 4.0)])
+
+
 def test_errors_are_banded_by_each_sides_training_rows(spark, sample_dir, trained, ratings):
     (users, businesses), bands = factors_of(trained[0]), collections.defaultdict(list)
     train_rows = {row[:2]: row[2] for row in trained[1]}
