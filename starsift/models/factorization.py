@@ -50,25 +50,28 @@ class Factorizer:
 
     def fit(self, settings: Factorization) -> DataFrame:
         """The index with each id's fitted ``factor``, as a stored table."""
-        index, businesses = run_concurrently(
+        _, businesses = run_concurrently(
             self.ratings.sparkSession, self.index, lambda: self._business_factors(settings)
         )
         refit = refit_rule(settings.rank, settings.reg)
-        users = self.users.receive(refit, self.businesses.send(refit, businesses))
-        factors = users.withColumn("kind", F.lit("user"))
-        factors = factors.union(businesses.withColumn("kind", F.lit("business")))
-        fitted = materialize(index.join(factors.toDF("id", "factor", "kind"), ["kind", "id"]))
+        from_businesses = self.businesses.send(refit, businesses)
+        users = self.users.receive_into(refit, from_businesses, self._indexed("user"))
+        factors = users.union(businesses).withColumnsRenamed({"node": "id", "state": "factor"})
+        fitted = materialize(factors)
         release(businesses)
         return fitted
 
+    def _indexed(self, kind: str) -> DataFrame:
+        return self.index().where(F.col("kind") == kind).withColumnRenamed("id", "node")
+
     def _business_factors(self, settings: Factorization) -> DataFrame:
-        """The businesses with their factors of the last iteration, as stored ``(node, state)``."""
+        """The businesses' stored rows of the index, with the last iteration's ``state``."""
         refit = refit_rule(settings.rank, settings.reg)
         draws = [F.hash("node", F.lit(settings.seed), F.lit(i)) for i in range(settings.rank)]
         start = F.array(*[draw / 2**32 + 0.5 for draw in draws])
-        from_users = self.users.send(refit, self.users.nodes().withColumn("state", start))
+        from_users = self.users.start(refit, start)
         written = []
-        for remaining in reversed(range(settings.iterations)):
+        for remaining in reversed(range(1, settings.iterations)):
             if remaining % _ITERATIONS_PER_WRITE == 0:
                 businesses = materialize(self.businesses.receive(refit, from_users))
                 release(*written)
@@ -77,6 +80,9 @@ class Factorizer:
             else:
                 from_businesses = self.businesses.relay(refit, from_users)
             from_users = self.users.relay(refit, from_businesses)
+        labels = self._indexed("business")
+        businesses = materialize(self.businesses.receive_into(refit, from_users, labels))
+        release(*written)
         return businesses
 
 

@@ -80,25 +80,47 @@ class Blocks:
         """One row per ``node``."""
         return self.ports.select(F.explode("nodes").alias("node"))
 
+    def start(self, rule: Rule, state: Column) -> DataFrame:
+        """:meth:`send` for a ``state`` that follows from the ``node``, and is made in its block."""
+        placed = self.ports.select("block", F.explode("nodes").alias("node"))
+        placed = placed.withColumn("state", state)
+        return self._meet(self.ports, placed, functools.partial(_send, rule), _MESSAGES)
+
     def send(self, rule: Rule, states: DataFrame) -> DataFrame:
         """The messages to the neighbours, from a ``(node, state)`` row for every node."""
-        placed = states.select(_block_of("node", self.count).alias("block"), "node", "state")
+        placed = self._delivered(self._addressed(states.select("node", "state")))
         return self._meet(self.ports, placed, functools.partial(_send, rule), _MESSAGES)
 
     def relay(self, rule: Rule, messages: DataFrame) -> DataFrame:
         """:meth:`receive` and then :meth:`send`, in one task per block."""
         relay = functools.partial(_relay, rule, self.weights)
-        return self._meet(self.ports.drop("nodes"), messages, relay, _MESSAGES)
+        return self._meet(self.ports.drop("nodes"), self._delivered(messages), relay, _MESSAGES)
 
     def receive(self, rule: Rule, messages: DataFrame) -> DataFrame:
         """Every node's new ``(node, state)``, from the messages of its neighbours."""
         node = self.ports.schema["nodes"].dataType.elementType.simpleString()
         receive = functools.partial(_receive, rule, self.weights)
-        return self._meet(self.ports, messages, receive, f"node {node}, state array<double>")
+        schema = f"node {node}, state array<double>"
+        return self._meet(self.ports, self._delivered(messages), receive, schema)
+
+    def receive_into(self, rule: Rule, messages: DataFrame, labels: DataFrame) -> DataFrame:
+        """:meth:`receive`, as each node's row of ``labels`` with its new ``state`` added.
+
+        The labels go to the blocks, where a join would shuffle the far longer states as well.
+        """
+        both = messages.unionByName(self._addressed(labels), allowMissingColumns=True)
+        receive = functools.partial(_receive_into, rule, self.weights, labels.columns)
+        schema = f"{labels.schema.toNullable().toDDL()}, state array<double>"
+        return self._meet(self.ports, self._delivered(both), receive, schema)
+
+    def _addressed(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn("block", _block_of("node", self.count))
+
+    def _delivered(self, rows: DataFrame) -> DataFrame:
+        return rows.repartitionById(self.count, "block")
 
     def _meet(self, ports: DataFrame, rows: DataFrame, work: Callable, schema: str) -> DataFrame:
-        both = _by_block(ports).cogroup(_by_block(rows.repartitionById(self.count, "block")))
-        return both.applyInArrow(work, schema)
+        return _by_block(ports).cogroup(_by_block(rows)).applyInArrow(work, schema)
 
 
 @contextlib.contextmanager
@@ -245,6 +267,17 @@ def _receive(rule: Rule, weights: int, ports: pa.Table, messages: pa.Table) -> p
     return pa.table({"node": opened[_HOME]["nodes"].values, "state": to_vectors(states.T)})
 
 
+def _receive_into(
+    rule: Rule, weights: int, columns: list[str], ports: pa.Table, rows: pa.Table
+) -> pa.Table:
+    if not len(ports):
+        return pa.table({})
+    states = _receive(rule, weights, ports, rows.filter(rows["port"].is_valid()))
+    labels = rows.select(columns).filter(rows["port"].is_null())
+    own = labels.take(pc.index_in(states["node"], labels["node"].combine_chunks()))
+    return own.append_column("state", states["state"])
+
+
 def _updated(rule: Rule, weights: int, ports: dict, messages: pa.Table) -> np.ndarray:
     """The new states of a block's nodes."""
     inbox, size = _opened(messages), len(ports[_HOME]["slots"])

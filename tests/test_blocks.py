@@ -50,6 +50,26 @@ def test_a_fit_shuffles_factors_and_no_ratings(spark, configure):
     assert 0 < rows < 30_000 and size < 80 * 30_000
 
 
+def test_a_fit_shuffles_neither_the_first_nor_the_last_factors_of_its_users(spark, configure):
+    configure({SMALL_INPUT_SETTING: -1, "spark.sql.autoBroadcastJoinThreshold": -1})
+    ratings = spark.range(20_000).selectExpr(
+        "string(id) AS user_id", "string(id % 3) AS business_id", "1 + id / 5e3 AS stars"
+    )
+    with prepared(ratings) as factorizer:
+        index, fitted, settings = factorizer.index(), [], Factorization(iterations=1)
+        rows, size = shuffled_by(spark, lambda: fitted.append(factorizer.fit(settings)))
+    assert rows < 1.5 * 20_000 and size < 40 * 20_000
+    assert_same_rows(fitted[0].where("size(factor) = 10").drop("factor"), index)
+
+
+def test_ratings_without_an_id_leave_their_other_id_unfitted(frame, configure):
+    configure({SMALL_INPUT_SETTING: -1})
+    rows = [("u", "b", 4.0), (None, "c", 1.0), *[(f"v{n}", None, 2.0) for n in range(20)]]
+    ratings = frame(rows, "user_id string, business_id string, stars double")
+    factors = recommender.train(ratings, Factorization(iterations=1)).factors
+    assert_same_rows(factors.select("kind", "id"), [("user", "u"), ("business", "b")])
+
+
 def test_popular_businesses_get_sums_in_place_of_their_users_factors(frame):
     generator = np.random.default_rng(0)
     tastes, refit = generator.random((3_000, 10)), refit_rule(10, 0.2)
