@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from starsift.concurrency import map_concurrently
@@ -14,7 +14,7 @@ from starsift.sources.csv_files import write_csv
 from starsift.sources.literals import literal_frame
 from starsift.sources.report_files import REPORTS, Report
 from starsift.sources.schemas import CHECKIN, ENTITIES, REVIEW, Entity
-from starsift.sources.scratch import materialize, release
+from starsift.sources.scratch import short_lived_shuffles
 from starsift.sources.versioned import VersionedTable
 
 _FIGURES = ("rows_before", "rows_after", "unchanged", "added", "removed")
@@ -46,19 +46,21 @@ def run_month_end(
         return _merged(entity, getattr(tables, entity.table), lines, table_dir)
 
     def compare(report: Report) -> tuple:
-        tallies = materialize(record_changes(earlier[report], report.read(spark, report_dir)))
+        totals = Observation()
+        tallies = record_changes(earlier[report], report.read(spark, report_dir))
+        tallies = tallies.observe(totals, *[sum_or_zero(name).alias(name) for name in _FIGURES])
         changed = tallies.where("added + removed > 0").drop("rows_before", "rows_after")
         with filesystem.draft_in(spark, change_dir) as draft:
             write_csv(changed, draft)
             filesystem.set_aside(spark, report.path(change_dir), change_dir)
             filesystem.publish(spark, draft, report.path(change_dir))
-        figures = tallies.agg(*map(sum_or_zero, _FIGURES)).first()
-        release(tallies)
-        return report.name, *figures
+        figures = totals.get
+        return report.name, *(figures[name] for name in _FIGURES)
 
     strays = VersionedTable(spark, filesystem.join(table_dir, "unknown_entity_quarantine"))
     strays.replace(deliveries.unknown_entity_lines(lines))
-    merged = ReportInputs(*map_concurrently(spark, merge, ENTITIES), tables.stop_words)
+    with short_lived_shuffles(spark):
+        merged = ReportInputs(*map_concurrently(spark, merge, ENTITIES), tables.stop_words)
     write_reports(merged, report_dir, as_of, resume=resume)
     schema = "report string, " + ", ".join(f"{name} long" for name in _FIGURES)
     return literal_frame(spark, map_concurrently(spark, compare, REPORTS), schema)
@@ -90,13 +92,12 @@ def _merged(entity: Entity, rows: DataFrame, lines: DataFrame, table_dir: str) -
     spark = lines.sparkSession
     if entity is CHECKIN:
         path = filesystem.join(table_dir, entity.table)
-        rejected = deliveries.rejected(deliveries.parse_lines(lines, entity))
-        VersionedTable(spark, f"{path}_quarantine").replace(rejected)
-        return updates.merge_checkin_deliveries(rows, lines, path).select(*entity.columns)
+        histories = updates.merge_checkin_deliveries(rows, lines, path, f"{path}_quarantine")
+        return histories.select(*entity.columns)
     if entity is REVIEW:
         store = updates.ReviewStore(spark, table_dir)
     else:
         store = updates.RecordStore(spark, table_dir, entity)
-    store.start_from(rows)
+    store.start_from(rows, defer=True)
     store.merge(lines)
     return store.read().select(*entity.columns)

@@ -1,5 +1,6 @@
 """The report job: from the four entities to nine CSV reports, restartable after a stop."""
 
+import functools
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 
 from starsift.analytics import reports, trending, words
 from starsift.concurrency import map_concurrently, once
+from starsift.functions.columns import named
 from starsift.sources import filesystem, report_files, schemas
 from starsift.sources.dumps import Dump, load_dump, require_fields
 from starsift.sources.literals import literal_frame
@@ -77,20 +79,23 @@ def write_reports(
     An existing report stops the job before any work is done. With ``resume``, complete reports are
     ``kept`` as they are and partial or missing ones are ``written``, as of the same day as before.
     What the stopped run had written of those is set aside in ``_replaced``.
+
+    The reports are written at once, but only read back when the result is used.
     """
     spark = inputs.businesses.sparkSession
     pending = [report for report in only if not (resume and report.is_complete(spark, report_dir))]
     _make_room(spark, report_dir, pending, resume)
     rows = _report_rows(inputs, _pin_day(spark, report_dir, as_of, resume))
 
-    def finish(report: Report) -> tuple[str, str, int]:
+    def finish(report: Report) -> DataFrame:
         if report in pending:
             report.write(rows[report](), report_dir, single_file)
         action = "written" if report in pending else "kept"
-        return report.name, action, report.read(spark, report_dir).count()
+        outcome = {"report": report.name, "action": action, "row_count": F.count("*")}
+        return report.read(spark, report_dir).agg(*named(outcome))
 
-    outcomes = map_concurrently(spark, finish, only)
-    return literal_frame(spark, outcomes, "report string, action string, row_count long")
+    no_outcome = literal_frame(spark, [], "report string, action string, row_count long")
+    return functools.reduce(DataFrame.union, map_concurrently(spark, finish, only), no_outcome)
 
 
 def _make_room(

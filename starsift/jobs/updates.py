@@ -14,7 +14,7 @@ from starsift.functions.times import month_label, parse_time
 from starsift.operators.joins import filter_by_keys
 from starsift.sources import deliveries, filesystem
 from starsift.sources.schemas import BUSINESS, CHECKIN, REVIEW, Entity
-from starsift.sources.scratch import materialize
+from starsift.sources.scratch import materialize, release
 from starsift.sources.versioned import VersionedTable
 
 
@@ -33,21 +33,29 @@ class RecordStore:
         path = filesystem.join(folder, entity.table)
         self.table = VersionedTable(spark, path, self.partition_by)
         self.quarantine = VersionedTable(spark, f"{path}_quarantine")
+        self._deferred: DataFrame | None = None
 
-    def start_from(self, dump: DataFrame) -> None:
-        """Store the rows of the dump, unless the table exists already."""
+    def start_from(self, dump: DataFrame, defer: bool = False) -> None:
+        """Store the rows of the dump, unless the table exists already.
+
+        ``defer`` leaves that to the next :meth:`merge`, which writes them once, with its changes.
+        """
         if not self.table.exists():
-            rows = deliveries.undelivered(dump).withColumn("action", F.lit("kept"))
-            self.table.replace(self._as_stored(rows))
+            rows = self._as_stored(deliveries.undelivered(dump).withColumn("action", F.lit("kept")))
+            if defer:
+                self._deferred = rows
+            else:
+                self.table.replace(rows)
 
     def merge(self, lines: DataFrame) -> None:
         """Let the newest record of each key replace all of that key's rows, or be added."""
-        parsed = deliveries.parse_lines(lines, self.entity)
+        parsed = _parsed_once(lines, self.entity)
         run_concurrently(
             lines.sparkSession,
             lambda: self._take_in(materialize(deliveries.latest_records(parsed, self.entity))),
             lambda: self._set_aside(deliveries.rejected(parsed)),
         )
+        release(parsed)
 
     def read(self) -> DataFrame:
         """The table, with each row's ``action`` and the ``line_id`` that it came from."""
@@ -55,14 +63,18 @@ class RecordStore:
         return self.table.read().select(*self.entity.columns, *partition, "action", "line_id")
 
     def _take_in(self, latest: DataFrame) -> None:
-        stored = self.table.read()
+        is_first = self._deferred is not None and not self.table.exists()
+        stored = self._deferred if is_first else self.table.read()
         origins = stored.drop(*self.entity.columns[1:])
         matched = materialize(filter_by_keys(origins, latest, self.entity.key).distinct())
         action = F.when(F.col("replaces"), "updated").otherwise("inserted")
         newer = deliveries.newer_records(latest, matched, self.entity).withColumn("action", action)
         changes = materialize(self._as_stored(newer))
-        if not changes.isEmpty():
+        if is_first:
+            self.table.replace(self._merged(stored, changes))
+        elif not changes.isEmpty():
             self._apply(changes, stored, matched)
+        release(latest, matched, changes)
 
     def _as_stored(self, rows: DataFrame) -> DataFrame:
         merged_in = F.lit(self.table.version + 1).alias("merged_in")
@@ -140,14 +152,23 @@ def compare_city_totals(before: DataFrame, after: DataFrame) -> DataFrame:
     return both.select(city, *figures).fillna(0)
 
 
-def merge_checkin_deliveries(histories: DataFrame, lines: DataFrame, table_dir: str) -> DataFrame:
+def merge_checkin_deliveries(
+    histories: DataFrame, lines: DataFrame, table_dir: str, quarantine_dir: str | None = None
+) -> DataFrame:
     """Add delivered check-ins to the histories and store those, one clean list per business.
 
-    Returns the lists with their number of ``entries`` and how many of them were ``added``.
+    Returns the lists with their number of ``entries`` and how many of them were ``added``. The
+    lines that hold no record are stored in ``quarantine_dir``, if one is given.
     """
-    delivered = deliveries.accepted(deliveries.parse_lines(lines, CHECKIN))
-    merged = materialize(merge_histories(histories, delivered))
-    VersionedTable(histories.sparkSession, table_dir).replace(merged.select(*CHECKIN.columns))
+    spark = histories.sparkSession
+    if quarantine_dir is None:
+        parsed = deliveries.parse_lines(lines, CHECKIN)
+    else:
+        parsed = _parsed_once(lines, CHECKIN)
+        VersionedTable(spark, quarantine_dir).replace(deliveries.rejected(parsed))
+    merged = materialize(merge_histories(histories, deliveries.accepted(parsed)))
+    release(parsed)
+    VersionedTable(spark, table_dir).replace(merged.select(*CHECKIN.columns))
     return merged
 
 
@@ -161,6 +182,12 @@ def backfill_trending(
     return table.read(month_ends)
 
 
+def _parsed_once(lines: DataFrame, entity: Entity) -> DataFrame:
+    """The parsed lines, stored for the merge and the quarantine. Only rejected ones keep text."""
+    rejected_line = F.when(F.col("status") != deliveries.ACCEPTED, F.col("line"))
+    return materialize(deliveries.parse_lines(lines, entity).withColumn("line", rejected_line))
+
+
 def _contributions(businesses: DataFrame, sign: int) -> DataFrame:
     reviews = (sign * F.col("review_count")).alias("reviews")
     return businesses.select("city", F.lit(sign).alias("count"), reviews)

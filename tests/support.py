@@ -98,6 +98,17 @@ def files_in(folder: Path | str) -> dict[Path, int]:
 
 def shuffled_by(spark: SparkSession, action: Callable[[], object]) -> tuple[int, int]:
     """The rows and the bytes that the jobs of ``action`` write to shuffles."""
+    stages = _stages_of(spark, action)
+    return sum(s.shuffleWriteRecords() for s in stages), sum(s.shuffleWriteBytes() for s in stages)
+
+
+def rows_read_and_written(spark: SparkSession, action: Callable[[], object]) -> tuple[int, int]:
+    """The rows that the jobs of ``action`` read from files, and those that they write to files."""
+    stages = _stages_of(spark, action)
+    return sum(s.inputRecords() for s in stages), sum(s.outputRecords() for s in stages)
+
+
+def _stages_of(spark: SparkSession, action: Callable[[], object]) -> list:
     context, group = spark.sparkContext, uuid.uuid4().hex
     context.setLocalProperty("spark.jobGroup.id", group)
     try:
@@ -108,5 +119,4 @@ def shuffled_by(spark: SparkSession, action: Callable[[], object]) -> tuple[int,
     tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
     jobs = [tracker.getJobInfo(job) for job in tracker.getJobIdsForGroup(group)]
     numbers = {stage for job in jobs for stage in job.stageIds}
-    stages = [store.lastStageAttempt(stage) for stage in numbers if tracker.getStageInfo(stage)]
-    return sum(s.shuffleWriteRecords() for s in stages), sum(s.shuffleWriteBytes() for s in stages)
+    return [store.lastStageAttempt(stage) for stage in numbers if tracker.getStageInfo(stage)]
