@@ -144,26 +144,35 @@ def _exchange_counts(blocks: DataFrame, n: int, shards: int) -> DataFrame:
 
 def _requests(block: pa.RecordBatch, n: int, shards: int) -> pa.RecordBatch:
     """A block's distinct n-grams in ascending order, cut into one row per range of hashes."""
-    ngrams = next(itertools.islice(_ngrams(*_tokens(block)), n - 1, None))
-    ngrams, counts = np.unique(ngrams, return_counts=True)
-    owners, firsts = np.unique((ngrams >> 32) * shards >> 32, return_index=True)
-    runs = np.split(ngrams, firsts[1:])
+    ngrams, counts = _local_counts(block, n)
+    owners = (ngrams >> 32) * shards >> 32
+    firsts = np.flatnonzero(_is_first(owners))
+    gaps = ngrams - _preceding(ngrams, firsts, 0)
     return pa.record_batch(
         {
-            "shard": owners.astype(np.int32),
-            "block": pa.repeat(block["block"][0], len(owners)),
-            "role": pa.repeat(block["role"][0], len(owners)),
-            "gaps": [_pack(np.diff(run, prepend=np.uint64(0))) for run in runs],
+            "shard": owners[firsts].astype(np.int32),
+            "block": pa.repeat(block["block"][0], len(firsts)),
+            "role": pa.repeat(block["role"][0], len(firsts)),
+            "gaps": [_pack(run) for run in np.split(gaps, firsts[1:])],
             "counts": [_pack(run) for run in np.split(counts, firsts[1:])],
         }
     )
 
 
+def _local_counts(block: pa.RecordBatch, n: int) -> tuple[np.ndarray, np.ndarray]:
+    if n == 1:
+        vocabulary, codes = _coded(block)
+        unigrams, places = _distinct(vocabulary)
+        return unigrams, np.bincount(places, np.bincount(codes))
+    ngrams = next(itertools.islice(_ngrams(*_tokens(*_coded(block))), n - 1, None))
+    return np.unique(ngrams, return_counts=True)
+
+
 def _answers(requests: pa.Table) -> pa.Table:
     """A shard's answers. The first also tells how many distinct n-grams the shard has counted."""
     runs = [_unpack(gaps).cumsum() for gaps in requests["gaps"].to_pylist()]
     lengths, roles = np.array([len(run) for run in runs]), requests["role"].to_numpy()
-    _, ngram = np.unique(np.concatenate(runs), return_inverse=True)
+    ngram = _distinct(np.concatenate(runs))[1]
     local = np.concatenate([_unpack(counts) for counts in requests["counts"].to_pylist()])
     counted = np.bincount(ngram, local * np.repeat(roles != UNSEEN, lengths))
     retained = np.bincount(ngram, local * np.repeat(roles == RETAINED, lengths))
@@ -185,12 +194,12 @@ def _answers(requests: pa.Table) -> pa.Table:
 
 
 def _counted_block(block: pa.Table, answers: pa.Table, order: int, totals: Totals) -> CountedBlock:
-    tokens, firsts = _tokens(block)
-    counts, contexts = [], [np.full(len(tokens), totals.tokens)]
-    for n, ngrams in zip(range(1, order + 1), _ngrams(tokens, firsts)):
-        answered = answers.filter(pc.equal(answers["n"], n)).sort_by("shard")["counts"]
-        ascending = np.concatenate([_unpack(run) for run in answered.to_pylist()]).view(np.int64)
-        counts.append(ascending[np.unique(ngrams, return_inverse=True)[1]])
+    vocabulary, codes = _coded(block)
+    tokens, firsts = _tokens(vocabulary, codes)
+    counts = [_look_up(vocabulary, answers, 1)[codes]]
+    for n, ngrams in enumerate(itertools.islice(_ngrams(tokens, firsts), 1, order), start=2):
+        counts.append(_look_up(ngrams, answers, n))
+    contexts = [np.full(len(tokens), totals.tokens)]
     # Every word is followed by some token, so it is a context exactly as often as it occurs.
     contexts += [_preceding(shorter, firsts, totals.texts) for shorter in counts[:-1]]
     lengths = np.diff(firsts, append=len(tokens))
@@ -198,10 +207,21 @@ def _counted_block(block: pa.Table, answers: pa.Table, order: int, totals: Total
     return CountedBlock(role, doc_ids, lengths, counts, contexts)
 
 
-def _tokens(block: pa.Table | pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-    """The hashes of a block's tokens, and the position of each text's first."""
+def _look_up(ngrams: np.ndarray, answers: pa.Table, n: int) -> np.ndarray:
+    """The count of each of a block's n-grams. The answers follow their ascending order."""
+    places = _distinct(ngrams)[1]
+    answered = answers.filter(pc.equal(answers["n"], n)).sort_by("shard")["counts"]
+    return np.concatenate([_unpack(run) for run in answered.to_pylist()]).view(np.int64)[places]
+
+
+def _coded(block: pa.Table | pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of a block's distinct tokens, and each token's index among them."""
     codes = _unpack(block["codes"][0].as_py()).view(np.int64)
-    vocabulary = np.frombuffer(block["vocabulary"][0].as_py(), np.uint64)
+    return np.frombuffer(block["vocabulary"][0].as_py(), np.uint64), codes
+
+
+def _tokens(vocabulary: np.ndarray, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of a block's tokens, and the position of each text's first."""
     return vocabulary[codes], np.append(0, np.flatnonzero(codes == 0)[:-1] + 1)
 
 
@@ -213,6 +233,27 @@ def _ngrams(tokens: np.ndarray, firsts: np.ndarray) -> Iterator[np.ndarray]:
         ngrams = chained(_preceding(ngrams, firsts, _BOUNDARY), tokens)
 
 
+def _distinct(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct hashes in ascending order, and the place of each hash among them."""
+    order = _roughly_ascending(hashes)
+    # A stable sort takes one pass where the order is right, and ``np.unique`` would start afresh.
+    order = order[np.argsort(hashes[order], kind="stable")]
+    ascending, places = hashes[order], np.empty_like(order)
+    is_first = _is_first(ascending)
+    places[order] = is_first.cumsum() - 1
+    return ascending[is_first], places
+
+
+def _roughly_ascending(hashes: np.ndarray) -> np.ndarray:
+    """The order by the two leading 16-bit digits that vary, which NumPy sorts in linear time."""
+    leading = (hashes - hashes.min()) >> max(0, int(np.ptp(hashes)).bit_length() - 32)
+    return np.lexsort([leading.astype(np.uint16), (leading >> 16).astype(np.uint16)])
+
+
+def _is_first(ascending: np.ndarray) -> np.ndarray:
+    return np.append(True, ascending[1:] != ascending[:-1])
+
+
 def _preceding(values: np.ndarray, firsts: np.ndarray, at_start: int) -> np.ndarray:
     shifted = np.roll(values, 1)
     shifted[firsts] = at_start

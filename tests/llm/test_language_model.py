@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from starsift.llm import language_model, queries
+from starsift.llm import language_model, ngram_counts, queries
 from starsift.llm.ngram_counts import DELETED, RETAINED, UNSEEN, count_ngrams
 from tests.llm.texts import words_of
 from tests.support import assert_same_rows
@@ -107,3 +107,12 @@ def test_nothing_to_learn_from(documents, no_docs):
     scored = language_model.score_documents(documents(["a b"]), F.lit(True), order=1)
     assert_same_rows(scored, [(0, True, 3, 0, 0, 0.0, 0.0, 1.0)])
     assert language_model.score_documents(no_docs, F.lit(False)).isEmpty()
+
+
+@pytest.mark.parametrize("low, high", [(0, 2**64), (2**63, 2**63 + 2**50), (0, 50), (7, 8)])
+def test_hashes_are_ranked_exactly_however_many_digits_they_share(low, high):
+    drawn = np.random.default_rng(0).integers(low, high, 500, dtype=np.uint64)
+    assert np.array_equal(drawn[ngram_counts._roughly_ascending(drawn)], np.sort(drawn))
+    for hashes in (drawn[:1], np.concatenate([drawn, drawn ^ 1, drawn])):
+        found, expected = ngram_counts._distinct(hashes), np.unique(hashes, return_inverse=True)
+        assert all(map(np.array_equal, found, expected))
