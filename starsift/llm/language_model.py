@@ -74,10 +74,7 @@ def learn_weights(counts: NgramCounts, tolerance: float = 1e-4, max_steps: int =
     ``tolerance`` in log10 probability per token. Half an observation is added on either side of
     every weight, so that no text becomes impossible.
     """
-    columns = _count_columns(counts.order)
-    tokens = counts.map_deleted(_token_counts, ", ".join(f"{name} long" for name in columns))
-    events = store(tokens.groupBy(*columns).agg(F.count("*").alias("tokens")))
-
+    events = store(_events(counts))
     weights, likelihood = np.full((counts.order, _BUCKETS), 0.5), -np.inf
     weights[:, 0] = 0
     deleted_tokens = counts.counted.tokens - counts.retained.tokens
@@ -91,6 +88,18 @@ def learn_weights(counts: NgramCounts, tolerance: float = 1e-4, max_steps: int =
     return weights
 
 
+def _events(counts: NgramCounts) -> DataFrame:
+    """How many deleted ``tokens`` have each combination of counts, and its contexts' buckets."""
+    columns = _count_columns(counts.order)
+    tokens = counts.map_deleted(_token_counts, ", ".join(f"{name} long" for name in columns))
+    events = tokens.groupBy(*columns).agg(F.count("*").alias("tokens"))
+    for n in range(1, counts.order + 1):
+        context = F.col(f"context{n}")
+        bucket = F.when(context > 0, F.length(F.bin(context))).otherwise(0)
+        events = events.withColumn(f"bucket{n}", bucket)
+    return events
+
+
 def _expectations(
     events: DataFrame, weights: np.ndarray, distinct_tokens: int
 ) -> tuple[np.ndarray, np.ndarray, float]:
@@ -102,8 +111,6 @@ def _expectations(
     mixed = events.withColumn("p0", F.lit(1 / (distinct_tokens + 1)))
     for n in orders:
         context = F.col(f"context{n}")
-        bucket = F.when(context > 0, F.length(F.bin(context))).otherwise(0)
-        mixed = mixed.withColumn(f"bucket{n}", bucket)
         listed = ", ".join(f"{weight!r}D" for weight in weights[n - 1].tolist())
         weight = F.expr(f"array({listed})[bucket{n}]")
         own = weight * F.col(f"count{n}") / F.greatest(context, F.lit(1))
@@ -143,7 +150,16 @@ def _count_columns(order: int) -> list[str]:
 
 
 def _token_counts(block: CountedBlock) -> pa.Table:
-    return pa.table([*block.counts, *block.contexts], names=_count_columns(len(block.counts)))
+    """Each token's counts. Where an n-gram was never seen, only its context's bucket matters.
+
+    Such a context gets the lowest count of its bucket, so that these tokens make few events.
+    """
+    lowest = np.append(0, 1 << np.arange(_BUCKETS - 1))
+    contexts = [
+        np.where(count > 0, context, lowest[np.frexp(context)[1]])
+        for count, context in zip(block.counts, block.contexts, strict=True)
+    ]
+    return pa.table([*block.counts, *contexts], names=_count_columns(len(block.counts)))
 
 
 def _scores(block: CountedBlock, weights: np.ndarray, distinct_tokens: int) -> pa.Table:

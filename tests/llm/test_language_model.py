@@ -88,6 +88,13 @@ def test_weights_match_plain_expectation_maximisation(documents):
     assert ((learned[:, 1:] > 0) & (learned[:, 1:] < 1)).all()
 
 
+def test_unseen_ngrams_after_contexts_of_one_bucket_are_one_event(frame):
+    rows = [(1, RETAINED, "x a a b b b"), (2, DELETED, "a x"), (None, DELETED, "b x")]
+    counts = count_ngrams(frame(rows, "doc_id long, role int, text string"), 2)
+    of_x = language_model._events(counts).where("count2 = 0 AND context2 > 1")
+    assert_same_rows(of_x.select("count1", "bucket2", "tokens"), [(1, 2, 2)])
+
+
 def test_held_out_text_is_likelier_than_its_shuffled_words(documents):
     words = phrases(999).split()
     shuffled = " ".join(random.Random(0).sample(words, len(words)))
