report_batch_resume: read only the dumps that unfinished reports need

Symptom: Every run of the report job parsed and stored all four dumps, whichever reports it had left to write.
Evidence: The reviews were parsed twice, at 10 task seconds each, although none of the first four reports uses them. So were the users.
Fix: Find the unfinished reports first and load only the dumps they are made from; a dump that is not loaded is not validated in that run. Broken lines are now quarantined before the reports are written, so a stop cannot lose them.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 760 -> 685 s, shuffle 0.18 -> 0.18 GB, spill 0.00 -> 0.00 GB, read 6.59 -> 5.08 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 156 -> 156 MB; at 6 GB of input CPU 3283 -> 2557 s, shuffle 1.34 -> 1.34 GB, spill 0.74 -> 0.74 GB, read 38.61 -> 29.57 GB, longest task 24 -> 20 s, peak JVM execution memory of a task 145 -> 145 MB; with hot keys, at 1 GB of input CPU 770 -> 672 s, shuffle 0.17 -> 0.17 GB, spill 0.00 -> 0.00 GB, read 6.44 -> 4.98 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 156 -> 156 MB.

@@ -21,13 +21,28 @@ from starsift.sources.versioned import VersionedFolder
 
 _REVIEW_COLUMNS = ("review_id", "business_id", "stars", "date", "text")
 
+# The entities that each report is made from.
+_SOURCES = {
+    report_files.BUSINESS_RANKING: {"business"},
+    report_files.BUSINESS_BY_CITY: {"business"},
+    report_files.BUSINESS_BY_STATUS: {"business"},
+    report_files.BUSINESS_CHECKINS: {"business", "checkin"},
+    report_files.POSITIVE_WORDS: {"review"},
+    report_files.NEGATIVE_WORDS: {"review"},
+    report_files.USER_DETAILS: {"user"},
+    report_files.TRENDING: {"business", "checkin", "review"},
+    report_files.CHECKIN_PEAKS: {"business", "checkin"},
+}
+
 
 @dataclass(frozen=True)
 class ReportInputs:
-    businesses: DataFrame
-    checkins: DataFrame
-    reviews: DataFrame
-    user_profiles: DataFrame
+    """The tables behind the reports. One may be ``None`` if no report to be written needs it."""
+
+    businesses: DataFrame | None
+    checkins: DataFrame | None
+    reviews: DataFrame | None
+    user_profiles: DataFrame | None
     stop_words: DataFrame
 
 
@@ -46,23 +61,35 @@ def run_report_job(
 
     ``paths`` has the keys ``business``, ``checkin``, ``review`` and ``user``. ``stop_words``
     defaults to Spark's English list; ``field_names`` maps columns to differently named fields.
-    A dump that lacks a needed field is refused, and broken lines are kept in ``_quarantine``.
+
+    Only the dumps that the reports still to be written are made from are read. One of those that
+    lacks a needed field is refused, and their broken lines are kept in ``_quarantine``.
     """
 
     def load(entity: schemas.Entity) -> Dump:
         columns = _REVIEW_COLUMNS if entity is schemas.REVIEW else entity.columns
         return load_dump(spark, paths[entity.name], entity, field_names, columns)
 
+    pending = _pending(spark, report_dir, only, resume)
     if not resume:
-        _make_room(spark, report_dir, only, resume=False)
-    dumps = map_concurrently(spark, load, schemas.ENTITIES)
+        _make_room(spark, report_dir, pending, resume)
+    needed = {name for report in pending for name in _SOURCES[report]}
+    entities = [entity for entity in schemas.ENTITIES if entity.name in needed]
+    dumps = map_concurrently(spark, load, entities)
     require_fields(dumps)
-    stop_words = read_stop_words(spark) if stop_words is None else stop_words
-    inputs = ReportInputs(*(dump.records for dump in dumps), stop_words)
-    outcome = write_reports(inputs, report_dir, as_of, single_file, resume, only)
+    if resume:
+        # A resume that is refused must leave the quarantine as it was.
+        _make_room(spark, report_dir, pending, resume)
+        as_of = _pin_day(spark, report_dir, as_of, resume)
+    # This comes before the reports, since a dump is not read again once they are complete.
     for dump in dumps:
         dump.quarantine(report_dir)
-        release(dump.stored)
+
+    records = {dump.entity.name: dump.records for dump in dumps}
+    stop_words = read_stop_words(spark) if stop_words is None else stop_words
+    inputs = ReportInputs(*(records.get(entity.name) for entity in schemas.ENTITIES), stop_words)
+    outcome = write_reports(inputs, report_dir, as_of, single_file, resume, only)
+    release(*(dump.stored for dump in dumps))
     return outcome
 
 
@@ -82,8 +109,8 @@ def write_reports(
 
     The reports are written at once, but only read back when the result is used.
     """
-    spark = inputs.businesses.sparkSession
-    pending = [report for report in only if not (resume and report.is_complete(spark, report_dir))]
+    spark = inputs.stop_words.sparkSession
+    pending = _pending(spark, report_dir, only, resume)
     _make_room(spark, report_dir, pending, resume)
     rows = _report_rows(inputs, _pin_day(spark, report_dir, as_of, resume))
 
@@ -98,6 +125,12 @@ def write_reports(
     return functools.reduce(DataFrame.union, map_concurrently(spark, finish, only), no_outcome)
 
 
+def _pending(
+    spark: SparkSession, report_dir: str, only: Sequence[Report], resume: bool
+) -> list[Report]:
+    return [report for report in only if not (resume and report.is_complete(spark, report_dir))]
+
+
 def _make_room(
     spark: SparkSession, report_dir: str, pending: Sequence[Report], resume: bool
 ) -> None:
@@ -127,8 +160,11 @@ def _pin_day(spark: SparkSession, report_dir: str, as_of: date | None, resume: b
 def _report_rows(inputs: ReportInputs, as_of: date) -> dict[Report, Callable[[], DataFrame]]:
     """How to compute each report's rows. The words are counted once for both of their lists."""
     businesses, checkins = inputs.businesses, inputs.checkins
-    counts = words.word_counts(inputs.reviews, inputs.stop_words)
-    leaders = once(lambda: materialize(words.leading_words(counts, reports.REPORTED_WORDS)))
+
+    @once
+    def leaders() -> DataFrame:
+        counts = words.word_counts(inputs.reviews, inputs.stop_words)
+        return materialize(words.leading_words(counts, reports.REPORTED_WORDS))
 
     def word_list(polarity: str) -> DataFrame:
         return leaders().where(F.col("polarity") == polarity).select("word", "count")

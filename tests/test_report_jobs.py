@@ -5,6 +5,7 @@ import csv
 import json
 import logging
 from datetime import date
+from unittest import mock
 
 import pytest
 from pyspark.ml import PipelineModel
@@ -19,8 +20,14 @@ from starsift.plans import DUMP_DAY, classifier, reports_sql
 from starsift.plans.classifier_sql import LABELLED_REVIEWS
 from starsift.plans.recommending_sql import COLD_START_COVERAGE
 from starsift.sources.csv_files import read_csv
-from starsift.sources.dumps import MissingFieldsError
-from starsift.sources.report_files import BUSINESS_BY_CITY, BUSINESS_CHECKINS, REPORTS, Report
+from starsift.sources.dumps import MissingFieldsError, load_dump
+from starsift.sources.report_files import (
+    BUSINESS_BY_CITY,
+    BUSINESS_CHECKINS,
+    REPORTS,
+    USER_DETAILS,
+    Report,
+)
 from starsift.sources.schemas import BUSINESS, CHECKIN, ENTITIES, REVIEW, USER
 from starsift.sources.tables import Tables, read_stop_words
 from starsift.sources.versioned import VersionedTable
@@ -123,6 +130,37 @@ def test_a_resumed_run_redoes_only_what_is_unfinished(
         write_reports(tmp_path, "--resume", "--as-of", "2024-07-31")
 
 
+def test_a_resumed_run_reads_only_the_dumps_of_unfinished_reports(spark, dump, odd_dir, tmp_path):
+    stop_words, loaded = read_stop_words(spark, dump["stop-words"]), []
+    for reached in range(1, len(REPORTS) + 2):
+        with mock.patch("starsift.jobs.reports.load_dump", wraps=load_dump) as load:
+            wanted = REPORTS[:reached]
+            run_report_job(spark, dump, tmp_path, DUMP_DAY, stop_words, resume=True, only=wanted)
+        loaded.append(" ".join(sorted(call.args[2].name for call in load.call_args_list)))
+    assert loaded[:6] == ["business"] * 3 + ["business checkin", "review", "review"]
+    assert loaded[6:] == ["user", "business checkin review", "business checkin", ""]
+    assert_reports_are_right(spark, tmp_path, odd_dir)
+
+
+def test_broken_lines_outlast_a_stop_and_a_refused_resume(spark, dump, tmp_path):
+    # The cut-off lines are made up for the test.
+    paths, folder = {**dump, "user": tmp_path / "user.json"}, tmp_path / "reports"
+    paths["user"].write_text(dump["user"].read_text() + '\n{"user_id": "cut')
+    wanted = [BUSINESS_BY_CITY, USER_DETAILS]
+    with mock.patch.object(reports, "business_by_city", side_effect=OSError):
+        with pytest.raises(OSError):
+            run_report_job(spark, paths, folder, DUMP_DAY, only=wanted)
+    outcome = run_report_job(spark, paths, folder, resume=True, only=wanted)
+    assert rows_of(outcome.select("action")) == [("written",), ("kept",)]
+
+    (folder / "userDetails" / "_SUCCESS").unlink()
+    paths["user"].write_text(dump["user"].read_text() + '\n{"user_id": "later')
+    with pytest.raises(ValueError, match="as of 2024-06-30"):
+        run_report_job(spark, paths, folder, date(2024, 7, 31), resume=True, only=wanted)
+    quarantined = VersionedTable(spark, folder / "_quarantine" / "user").read()
+    assert rows_of(quarantined) == [('{"user_id": "cut',)]
+
+
 def test_resuming_leaves_a_folder_with_other_files_alone(write_reports, tmp_path):
     (tmp_path / "topReviews").mkdir()
     (tmp_path / "topReviews" / "notes.txt").write_text("not a report")
