report_batch_resume: count a dump's lines and fields while storing it

Symptom: Each loaded dump was read a second time before any report was started.
Evidence: Six extra scans of the stored dumps, 1,229,246 rows in all, only counted lines, broken lines and filled fields.
Fix: Take those counts as observed metrics of the write that stores the dump.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 760 -> 685 s, shuffle 0.18 -> 0.18 GB, spill 0.00 -> 0.00 GB, read 6.59 -> 5.08 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 156 -> 156 MB; at 6 GB of input CPU 3283 -> 2557 s, shuffle 1.34 -> 1.34 GB, spill 0.74 -> 0.74 GB, read 38.61 -> 29.57 GB, longest task 24 -> 20 s, peak JVM execution memory of a task 145 -> 145 MB; with hot keys, at 1 GB of input CPU 770 -> 672 s, shuffle 0.17 -> 0.17 GB, spill 0.00 -> 0.00 GB, read 6.44 -> 4.98 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 156 -> 156 MB.

@@ -4,7 +4,7 @@ import logging
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -37,7 +37,7 @@ class Dump:
     @property
     def records(self) -> DataFrame:
         """The lines that fit the schema."""
-        return self.stored.where(F.isnull(_BROKEN)).drop(_BROKEN, _FILLED)
+        return self.stored.where(F.isnull(_BROKEN)).drop(_BROKEN)
 
     @property
     def broken(self) -> DataFrame:
@@ -77,12 +77,19 @@ def load_dump(
 
     is_record = F.isnull(_BROKEN)
     filled = F.struct(*[(is_record & F.isnotnull(name)).alias(name) for name in fields])
-    stored = materialize(condense(parsed.toDF(*fields, _BROKEN).withColumn(_FILLED, filled)))
-    line_count, broken_count, *counts = stored.agg(
-        F.count("*"), F.count(_BROKEN), *[F.count_if(F.col(_FILLED)[name]) for name in fields]
-    ).first()
-    present = dict(zip(fields, counts, strict=True))
-    return Dump(entity, stored, line_count, broken_count, fields, present)
+    rows = condense(parsed.toDF(*fields, _BROKEN).withColumn(_FILLED, filled))
+    # The writing tasks count, as Spark takes their figures only once even if they run again.
+    account = Observation()
+    counted = rows.observe(
+        account,
+        F.count("*").alias("_lines"),
+        F.count(_BROKEN).alias(_BROKEN),
+        *[F.count_if(F.col(_FILLED)[name]).alias(name) for name in fields],
+    )
+    stored = materialize(counted.drop(_FILLED))
+    counts = account.get
+    present = {name: counts[name] for name in fields}
+    return Dump(entity, stored, counts["_lines"], counts[_BROKEN], fields, present)
 
 
 def require_fields(dumps: Iterable[Dump]) -> None:

@@ -16,7 +16,7 @@ from starsift.sources.dumps import MissingFieldsError, load_dump, require_fields
 from starsift.sources.schemas import BUSINESS, DELIVERY_LINES, USER
 from starsift.sources.tables import read_stop_words
 from starsift.sources.versioned import VersionedTable
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, rows_of, rows_read_and_written
 
 AWKWARD = [
     *["a\rb", "a\r\nb", "\n", " a ", '"', '""', "\\", 'a\\"b', ",", "NA", "null", "\\N", "#x"],
@@ -226,3 +226,21 @@ def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+@pytest.mark.parametrize("copies", [0, 2])
+@pytest.mark.parametrize("condense", [lambda rows: rows, lambda rows: rows.repartition(3)])
+def test_a_dump_is_stored_and_counted_in_one_pass(spark, tmp_path, copies, condense):
+    # These lines, the last of them cut off, are made up for the test.
+    lines = '{"user_id": "u", "friends": ""}\n{"user_id": null, "friends": "u"}\n{"user_id": "c\n'
+    (tmp_path / "users.json").write_text(lines * copies)
+    columns, dumps = ["user_id", "friends", "member_since"], []
+
+    def load():
+        dumps.append(load_dump(spark, tmp_path / "users.json", USER, None, columns, condense))
+
+    assert rows_read_and_written(spark, load) == (3 * copies, 3 * copies)
+    (dump,) = dumps
+    assert (dump.line_count, dump.broken_count) == (3 * copies, copies)
+    assert dump.present == {"user_id": copies, "friends": 2 * copies, "member_since": 0}
+    assert_same_rows(dump.records, [("u", "", None), (None, "u", None)] * copies)
