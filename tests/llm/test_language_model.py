@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from starsift.llm import language_model, ngram_counts, queries
 from starsift.llm.ngram_counts import DELETED, RETAINED, UNSEEN, count_ngrams
 from tests.llm.texts import words_of
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, rows_read_and_written
 
 START, END = object(), object()
 
@@ -88,13 +88,27 @@ def test_weights_match_plain_expectation_maximisation(documents):
     assert ((learned[:, 1:] > 0) & (learned[:, 1:] < 1)).all()
 
 
-def test_unseen_ngrams_after_contexts_of_one_bucket_are_one_event(frame):
+def test_unseen_ngrams_after_contexts_of_one_bucket_are_one_event(spark, frame):
     rows = [(1, RETAINED, "x a a b b b"), (2, DELETED, "a x"), (None, DELETED, "b x")]
     counts = count_ngrams(frame(rows, "doc_id long, role int, text string"), 2)
+    _, stored_events = rows_read_and_written(spark, lambda: language_model.learn_weights(counts))
+    assert stored_events == 4
     of_x = language_model._events(counts).where("count2 = 0 AND context2 > 1")
     assert_same_rows(of_x.select("count1", "bucket2", "tokens"), [(1, 2, 2)])
 
 
+def test_events_of_odd_rows_are_as_likely_as_their_tokens(odd_docs):
+    texts = language_model.with_roles(odd_docs, F.col("doc_id") == 2, deleted_percent=50)
+    rows, counts = texts.collect(), count_ngrams(texts, 3)
+    model = PlainModel([row.text for row in rows if row.role == RETAINED], 3)
+    tokens = [grams for row in rows if row.role == DELETED for grams in ngrams(row.text, 3)]
+    weights = np.random.default_rng(0).uniform(0.1, 0.9, (3, 64)) * (np.arange(64) > 0)
+    distinct = counts.distinct_tokens
+    expected = sum(math.log10([*model.steps(g, weights, distinct)][-1][2]) for g in tokens)
+    *_, likelihood = language_model._expectations(language_model._events(counts), weights, distinct)
+    assert tokens and likelihood == pytest.approx(expected, rel=1e-12)
+
+
 def test_held_out_text_is_likelier_than_its_shuffled_words(documents):
     words = phrases(999).split()
     shuffled = " ".join(random.Random(0).sample(words, len(words)))
